@@ -1,5 +1,7 @@
 """Date and time expressions."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def is_between(day: Column | str, first: date | None, last: date | None) -> Column:
+    """Whether the day lies from `first` to `last`. None is no bound, and a null day is outside."""
+    day = F.to_date(day)
+    inside = day.isNotNull()
+    if first is not None:
+        inside &= day >= first
+    if last is not None:
+        inside &= day <= last
+    return inside
+
+
 def day_range(first: Column, last: Column, step_days: int = 1) -> Column:
     """The days from `first` to `last`. Null for reversed bounds, where `sequence` would fail."""
     return F.when(first <= last, F.sequence(first, last, F.expr(f"INTERVAL {step_days} DAYS")))

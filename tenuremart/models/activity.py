@@ -44,7 +44,7 @@ def while_open(account_days: DataFrame, dim: DataFrame, by: Sequence[str] = ())
     )
     candidates = account_days.join(spans, ACCOUNT)
     covered = day_sets.between(candidates, F.col("valid_from_date"), F.col("last_day"))
-    return covered.select(*by, USER, "month", "days")
+    return covered.select(*by, USER, *account_days.columns).drop(ACCOUNT)
 
 
 def activity_of(logs: Logs) -> DataFrame:

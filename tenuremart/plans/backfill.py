@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY
+from tenuremart.functions.dates import is_between
 from tenuremart.models.accounts import dimension_of
 from tenuremart.models.activity import active_days, user_activity_daily
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
@@ -54,8 +55,8 @@ def _early_activity(
     earlier history have to be searched.
     """
 
-    def earliest(since: date, until: date) -> date | None:
-        nearby = transactions.where(F.col("date").between(since, until))
+    def earliest(since: date | None, until: date) -> date | None:
+        nearby = transactions.where(is_between("date", since, until))
         return day_sets.earliest(active_days(nearby, dim)).first()[0]
 
-    return earliest(first - LOOKBACK, first + LOOKBACK) or earliest(date.min, last + LOOKBACK)
+    return earliest(first - LOOKBACK, first + LOOKBACK) or earliest(None, last + LOOKBACK)

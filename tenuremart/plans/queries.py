@@ -21,7 +21,12 @@ from tenuremart.operators.rows import stack
 from tenuremart.plans import merges, publishing, snapshots
 from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build, check, inventory, publish
-from tenuremart.plans.refresh import record_missing_days, refresh_open_users, written_on
+from tenuremart.plans.refresh import (
+    OPEN_USERS_REPAIR_DAYS,
+    record_missing_days,
+    refresh_open_users,
+    written_on,
+)
 from tenuremart.quality.metrics import metric_drift
 from tenuremart.quality.report import stored_report
 from tenuremart.sources.catalog import Catalog
@@ -30,6 +35,8 @@ from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Table, Warehouse
 
 UNCHECKED = BuildOptions(check=False)
+MERGING = replace(UNCHECKED, merge_loads=True)
+WINDOWED = replace(MERGING, replace_window=True, activity_repair_days=OPEN_USERS_REPAIR_DAYS)
 
 # A schedule with a seven-week pause, which is longer than both repair windows.
 PAUSED_SCHEDULE = tuple(AS_OF - weeks * WEEK for weeks in (12, 11, 4, 2, 0))
@@ -84,6 +91,17 @@ def nightly_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     return with_refreshed(warehouse[FCT_METRICS], as_of)
 
 
+def windowed_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Refresh without reading or rewriting old days of any large table, and return the fact.
+
+    The cost of this refresh follows the new loads and the windows, not the length of the history.
+    """
+    logs = Logs.at(spark, source_dir)
+    warehouse = _built_on(as_of - WEEK, logs, spark)
+    build(logs, warehouse, as_of, WINDOWED)
+    return with_refreshed(warehouse[FCT_METRICS], as_of)
+
+
 def refresh_drift_audit(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Compare the refreshed fact with a full rebuild, to find the days that need a backfill."""
     stored = nightly_refresh(spark, source_dir, as_of)
@@ -104,8 +122,8 @@ def refresh_restart_after_stop(
     logs = Logs.at(spark, source_dir).loaded_by(as_of)
     warehouse = _built_on(as_of - timedelta(days=1), logs, spark)
     with suppress(DrillStop):
-        build(logs, replace(warehouse, on_staged=stop_at_fact), as_of, UNCHECKED)
-    build(logs, warehouse, as_of, UNCHECKED)
+        build(logs, replace(warehouse, on_staged=stop_at_fact), as_of, MERGING)
+    build(logs, warehouse, as_of, MERGING)
     return with_refreshed(warehouse[FCT_METRICS], as_of)
 
 
@@ -115,7 +133,7 @@ def refresh_run_series(
     """Run on each day of a schedule, and show which run last wrote each day of the fact."""
     logs, warehouse = Logs.at(spark, source_dir), Warehouse.scratch(spark)
     for as_of in schedule:
-        build(logs.loaded_by(as_of), warehouse, as_of, UNCHECKED)
+        build(logs.loaded_by(as_of), warehouse, as_of, MERGING)
     record_missing_days(warehouse, schedule[-1])
     return warehouse[FCT_METRICS].read()
 

@@ -1,6 +1,6 @@
-"""Keeping the two incremental tables current by rewriting only a repair window.
+"""Keeping the four date-partitioned tables current without rewriting their whole history.
 
-Rows before a window are frozen: data that arrives later than that needs a backfill.
+Rows before a repair window are frozen: data that arrives later than that needs a backfill.
 """
 
 import logging
@@ -10,9 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY
+from tenuremart.functions.dates import is_between
+from tenuremart.models.activity import user_activity_daily
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
 from tenuremart.models.open_users import open_users_daily
-from tenuremart.models.relations import DIM_DATE, FCT_METRICS, INT_ACTIVITY, INT_OPEN_USERS
+from tenuremart.models.relations import (
+    DIM_DATE,
+    FCT_METRICS,
+    INT_ACTIVITY,
+    INT_OPEN_USERS,
+    STG_TRANSACTIONS,
+)
+from tenuremart.models.staging import stage_transactions
+from tenuremart.operators.rows import stack
 from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Warehouse
 
@@ -31,6 +41,39 @@ def written_on(rows: DataFrame, as_of: date) -> DataFrame:
     return rows.withColumn("written_on", F.lit(as_of))
 
 
+def refresh_staged_transactions(
+    transactions: DataFrame, warehouse: Warehouse, as_of: date, *, merge_loads: bool = False
+) -> None:
+    """Bring the staged counts fully up to date.
+
+    With `merge_loads`, only the rows loaded since the last run are read, and only the dates that
+    they touch are rewritten. The last run's own day is read again, in case it was incomplete.
+    """
+    table = warehouse[STG_TRANSACTIONS]
+    if merge_loads and (last_run := table.current_as_of()):
+        loads = stage_transactions(transactions.where(F.col("load_date") >= last_run))
+        table.merge(loads, lambda stored, new: stage_transactions(stack([stored, new])))
+    else:
+        table.replace(stage_transactions(transactions))
+    table.mark_current(as_of)
+
+
+def refresh_activity(
+    dim: DataFrame, warehouse: Warehouse, as_of: date, *, repair_days: int | None = None
+) -> None:
+    """Derive activity from the staged counts: all of it, or from `repair_days` before the last run.
+
+    The window is measured from the last run, so a pause leaves no gap.
+    """
+    table, staged = warehouse[INT_ACTIVITY], warehouse[STG_TRANSACTIONS]
+    if repair_days is not None and (last_run := table.current_as_of()):
+        since = min(last_run, as_of) - timedelta(days=repair_days)
+        table.replace_between(user_activity_daily(staged.read_between(since), dim), since)
+    else:
+        table.replace(user_activity_daily(staged.read(), dim))
+    table.mark_current(as_of)
+
+
 def refresh_open_users(
     dim: DataFrame,
     warehouse: Warehouse,
@@ -70,29 +113,30 @@ def refresh_metrics(
     part, so a damaged row cannot move the boundary. Only the window's partitions are read.
     """
     fact, activity = warehouse[FCT_METRICS], warehouse[INT_ACTIVITY]
-    active_dates = activity.require().partitions()
-    calendar = warehouse[DIM_DATE].read()
 
-    def rows_from(first: date) -> DataFrame:
-        days = metric_days(calendar, min(active_dates, default=None), as_of)
+    def rows_from(first: date | None) -> DataFrame:
         rows = metrics_from_daily_rows(
-            days.where(F.col(DAY) >= first),
-            activity.read_between(first - timedelta(days=LOOKBACK_DAYS), as_of),
-            warehouse[INT_OPEN_USERS].require().read_between(first, as_of),
+            fact_days(warehouse, as_of).where(is_between(DAY, first, None)),
+            activity.read_between(first and first - timedelta(days=LOOKBACK_DAYS), as_of),
+            warehouse[INT_OPEN_USERS].read_between(first, as_of),
         )
         return written_on(rows, as_of)
 
     if full_refresh or not fact.exists():
-        fact.replace(rows_from(date.min + timedelta(days=LOOKBACK_DAYS)))
-    elif active_dates:
-        fact.upsert(rows_from(max(active_dates) - timedelta(days=repair_days)))
+        fact.replace(rows_from(None))
+    elif latest_activity := activity.outermost_partition(latest=True):
+        fact.upsert(rows_from(latest_activity - timedelta(days=repair_days)))
+
+
+def fact_days(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The days that a fact built in full from the stored calendar and activity has."""
+    first_active = warehouse[INT_ACTIVITY].outermost_partition(latest=False)
+    return metric_days(warehouse[DIM_DATE].read(), first_active, as_of)
 
 
 def missing_days(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The days that the fact should have but lacks, as after a pause longer than its window."""
-    first_active = min(warehouse[INT_ACTIVITY].partitions(), default=None)
-    days = metric_days(warehouse[DIM_DATE].read(), first_active, as_of)
-    return days.join(warehouse[FCT_METRICS].read(), DAY, "left_anti")
+    return fact_days(warehouse, as_of).join(warehouse[FCT_METRICS].read(), DAY, "left_anti")
 
 
 def record_missing_days(warehouse: Warehouse, as_of: date) -> list[date]:

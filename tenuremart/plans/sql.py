@@ -128,6 +128,19 @@ FROM ({_failure_counts()}) report(relation_name, check_name, failures)"""
 
 REFRESHED_FACT = f"{TWO_RUNS} {refreshed_fact(AS_OF)}"
 
+WINDOWED_FACT = f"""{TWO_RUNS},
+kept_activity AS (
+    SELECT * FROM activity_0 WHERE date < DATE '{LAST_WEEK}' - 30
+    UNION ALL SELECT * FROM activity WHERE date >= DATE '{LAST_WEEK}' - 30),
+kept_open AS (
+    SELECT * FROM open_users_0 WHERE date_day < {TODAY} - 30
+    UNION ALL SELECT * FROM open_users WHERE date_day >= {TODAY} - 30),
+repaired AS (
+    SELECT * FROM calendar WHERE date_day BETWEEN
+        (SELECT greatest(min(date) - 6, max(date) - 14) FROM kept_activity) AND {TODAY})
+SELECT *, true AS refreshed FROM ({fact_query("repaired", "kept_activity", "kept_open")})
+UNION ALL SELECT *, false FROM fact_0 ANTI JOIN repaired USING (date_day)"""
+
 RESTARTED_FACT = f"""{MODELS}, {run_series([date(2024, 3, 26), date(2024, 3, 27)])}
 {refreshed_fact(date(2024, 3, 27))}"""
 

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenuremart.functions.dates import is_between
 from tenuremart.operators.rows import differing_rows, join_skewed, without_keys
 from tenuremart.session import cached, configure, scratch_dir, shuffle_partitions
 from tenuremart.sources.files import Files
@@ -24,6 +25,7 @@ Partition = date | None
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 DESCRIPTION_FILE = "_description.json"
+AS_OF_FILE = "_current_as_of"
 
 
 @dataclass(frozen=True)
@@ -82,14 +84,31 @@ class Table:
         values = [name.removeprefix(prefix) for name in names]
         return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
 
+    def outermost_partition(self, *, latest: bool) -> date | None:
+        """The earliest or the latest partition that has rows, found without scanning the rest."""
+        in_order = sorted(self.require().partitions() - {None}, reverse=latest)
+        folders = ((day, f"{self.path}/{self._folder(day)}") for day in in_order)
+        return next((day for day, folder in folders if not self._scan([folder]).isEmpty()), None)
+
+    def current_as_of(self) -> date | None:
+        """The day last given to `mark_current`, unless the table has been replaced since."""
+        path = f"{self.path}/{AS_OF_FILE}"
+        text = self._files.read_text(path) if self._files.exists(path) else ""
+        return date.fromisoformat(text) if text else None
+
+    def mark_current(self, as_of: date) -> None:
+        """Record that the table has been brought up to `as_of`."""
+        self._files.write_text(f"{self.path}/{AS_OF_FILE}", as_of.isoformat())
+
     def read(self) -> DataFrame:
         """All rows, with their audit columns."""
         return self.require()._scan([self.path])
 
-    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+    def read_between(self, first: date | None, last: date | None = None) -> DataFrame:
         """The rows dated `first` to `last`. Other partitions are not even listed."""
-        rows = self.read_partitions(self._partitions_between(first, last))
-        return rows.where(F.to_date(self._partitioning.column).between(first, last))
+        folders = self.require()._partitions_between(first, last)
+        rows = self._scan([f"{self.path}/{self._folder(partition)}" for partition in folders])
+        return rows.where(is_between(self._partitioning.column, first, last))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. Those that do not exist are empty."""
@@ -138,10 +157,10 @@ class Table:
             self._rewrite(touched, combine(self.read_partitions(touched), batch), may_empty=False)
         return touched
 
-    def replace_between(self, rows: DataFrame, first: date, last: date = date.max) -> None:
+    def replace_between(self, rows: DataFrame, first: date, last: date | None = None) -> None:
         """Make the days `first` to `last` hold exactly `rows`, even where a day becomes empty."""
         self.recover()
-        in_range = F.to_date(self._partitioning.column).between(first, last)
+        in_range = is_between(self._partitioning.column, first, last)
         with cached(self._conform(rows).where(in_range)) as rows:
             touched = self._partitions_between(first, last) | self._partitions_of(rows)
             self._rewrite(touched, self.read_partitions(touched).where(~in_range).union(rows))
@@ -237,6 +256,6 @@ class Table:
         """The partitions that rows fall into: at most one value per day of the calendar."""
         return {row[0] for row in rows.select(self._partitioning.of_rows()).distinct().collect()}
 
-    def _partitions_between(self, first: date, last: date) -> set[date]:
-        first = self._partitioning.of_day(first)
+    def _partitions_between(self, first: date | None, last: date | None) -> set[date]:
+        first, last = self._partitioning.of_day(first or date.min), last or date.max
         return {day for day in self.partitions() if day is not None and first <= day <= last}
