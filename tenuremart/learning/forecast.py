@@ -1,28 +1,29 @@
 """Two-week forecasts of each cohort's daily active users.
 
-A forecast is the cohort's recent level times a learned factor for the weekday, the part of the
-month and the cohort's decay. All cohorts share one Poisson regression for that factor, fitted
-on the forecasts that could have been made in each earlier week.
+One Poisson regression learns each cohort's size and what all cohorts share: their decay with
+age, and the rhythm of the week and of the month. The forecast is that trend, corrected by how
+far the cohort has lately been from it.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY, USER
-from tenuremart.functions.dates import months_apart
 from tenuremart.operators import day_sets
 from tenuremart.operators.spans import fill_days
 from tenuremart.session import materialize
 
 HORIZON_DAYS = 14
-LEVEL_DAYS = 14
-MONTH_PARTS = 6
+RECENT_DAYS = 14
 
-# With fewer active user-days than this to learn from, the recent level itself is the forecast.
+# A deviation that all cohorts share is in part the season, so only this much of it is carried on.
+SHARED_DEVIATION_KEPT = 0.5
+
+# With fewer active user-days than this to learn from, the recent average is the forecast.
 MIN_TRAINING_USER_DAYS = 1000
 
 
@@ -44,50 +45,39 @@ def forecast_cohorts(activity: DataFrame, cutoff: date) -> DataFrame:
     """
     newest_cohort = (cutoff - timedelta(days=1)).replace(day=1)
     series = cohort_series(activity, until=cutoff + timedelta(days=HORIZON_DAYS - 1))
-    cases = _forecast_cases(series.where(F.col("cohort_month") < newest_cohort), cutoff)
-    cases = materialize(cases.withColumn("log_level", F.zeroifnull(F.log("level"))), "forecasts")
-
-    is_settled = F.date_sub("origin", LEVEL_DAYS) > F.last_day("cohort_month")
-    past = cases.where((F.col(DAY) < cutoff) & is_settled & (F.col("level") > 0))
-    present = cases.where(F.col("origin") == cutoff)
-    if past.agg(F.zeroifnull(F.sum("actual_users"))).first()[0] < MIN_TRAINING_USER_DAYS:
-        predicted = present.withColumn("prediction", F.col("level"))
+    series = materialize(series.where(F.col("cohort_month") < newest_cohort), "cohort-series")
+
+    is_past = (F.col(DAY) > F.last_day("cohort_month")) & (F.col(DAY) < cutoff)
+    is_recent = F.datediff(F.lit(cutoff), DAY).between(1, RECENT_DAYS)
+    recent_actual = F.sum(F.when(is_recent, F.col("actual_users")))
+    recent_trend = F.sum(F.when(is_recent, F.col("trend")))
+
+    user_days = dict(series.where(is_past).groupBy("cohort_month").sum("actual_users").collect())
+    if sum(user_days.values()) < MIN_TRAINING_USER_DAYS:
+        fitted, shared = series.withColumn("trend", F.lit(1.0)), 1.0
     else:
+        described = _with_features(series, sorted(user_days))
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual_users", offsetCol="log_level", regParam=1e-4, tol=1e-4
+            family="poisson", labelCol="actual_users", predictionCol="trend", regParam=1e-6
         )
-        predicted = regression.fit(past).transform(present)
-    forecast = F.when(F.col("level") > 0, F.col("prediction")).otherwise(0.0)
-    return predicted.select("cohort_month", DAY, forecast.alias("forecast_users"), "actual_users")
-
-
-def _forecast_cases(series: DataFrame, cutoff: date) -> DataFrame:
-    """One row per cohort, weekly `origin` and day of its horizon, with `level` and `features`."""
-    in_order = Window.partitionBy("cohort_month").orderBy(DAY)
-    before = in_order.rowsBetween(-LEVEL_DAYS, -1)
-    ahead = in_order.rowsBetween(0, HORIZON_DAYS - 1)
-    parts = range(1, MONTH_PARTS)
-    origins = series.select(
-        "cohort_month",
-        F.col(DAY).alias("origin"),
-        F.avg("actual_users").over(before).alias("level"),
-        F.array(*[F.avg(_is_in_part(part)).over(before) for part in parts]).alias("level_parts"),
-        F.collect_list(F.struct(DAY, "actual_users")).over(ahead).alias("horizon"),
-    )
-    cases = origins.where(F.weekday("origin") == cutoff.weekday()).select("*", F.inline("horizon"))
+        fitted = regression.fit(described.where(is_past)).transform(described)
+        shared = fitted.agg(recent_actual / recent_trend).first()[0] or 1.0
 
-    distance = (F.datediff(DAY, "origin") + LEVEL_DAYS / 2) / HORIZON_DAYS
-    features = {
-        **{f"weekday_{n}": (F.weekday(DAY) == n).cast("double") for n in range(1, 7)},
-        **{f"part_{n}": _is_in_part(n) - F.col("level_parts")[n - 1] for n in parts},
-        "decay": distance,
-        "early_decay": distance / (1 + months_apart("cohort_month", "origin")),
-    }
-    described = cases.where(F.isnotnull("level")).withColumns(features)
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
-    return assembled.select("cohort_month", "origin", DAY, "level", "features", "actual_users")
+    cohort = Window.partitionBy("cohort_month")
+    deviation = recent_actual.over(cohort) / recent_trend.over(cohort)
+    forecast = F.col("trend") * deviation / shared ** (1 - SHARED_DEVIATION_KEPT)
+    rows = fitted.select("cohort_month", DAY, forecast.alias("forecast_users"), "actual_users")
+    return rows.where(F.col(DAY) >= cutoff)
 
 
-def _is_in_part(part: int) -> Column:
-    """Months are cut into parts of five days; the last also takes the 31st."""
-    return (F.least(F.floor((F.dayofmonth(DAY) - 1) / 5), F.lit(MONTH_PARTS - 1)) == part).cast("int")
+def _with_features(series: DataFrame, cohorts: list[date]) -> DataFrame:
+    age_in_months = F.greatest(F.datediff(DAY, "cohort_month") - 15, F.lit(1)) / 30
+    features = {
+        "age": age_in_months,
+        "log_age": F.log(age_in_months),
+        **{f"weekday_{n}": F.weekday(DAY) == n for n in range(1, 7)},
+        **{f"after_day_{n}": F.dayofmonth(DAY) > n for n in range(5, 30, 5)},
+        **{f"cohort_{month:%Y_%m}": F.col("cohort_month") == month for month in cohorts[1:]},
+    }
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(series.withColumns(features))

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can write to."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark.sparkContext._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration()
         )
@@ -23,8 +25,12 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        qualified = self._system.makeQualified(self._path(folder))
+        entries = self._system.listStatus(qualified)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One string, '{folder/a,folder/b}', leaves the JVM far faster than a call for each entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{qualified.toString()}/")[1:])
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file."""
