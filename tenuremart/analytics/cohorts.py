@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenuremart.columns import USER
-from tenuremart.functions.dates import day_range, month_of, months_apart, week_of
-from tenuremart.models.metrics import on_days
+from tenuremart.functions.dates import day_range, month_of, months_apart
+from tenuremart.models.metrics import first_positive, on_days
 from tenuremart.operators import day_sets
 from tenuremart.session import small_frame
 
@@ -68,9 +68,9 @@ def weekly_growth(activity: DataFrame, as_of: date) -> DataFrame:
         .groupBy(F.date_add("week_start", "ahead").alias("week_start"))
         .agg(*[total.alias(name) for name, total in own.items()], lapsed.alias("lapsed_users"))
     )
-    every_week = day_range(week_of("first_day"), F.lit(as_of), step_days=7)
-    weeks = day_sets.earliest(activity).select(F.explode(every_week).alias("week_start"))
-    return on_days(weeks, counts)
+    every_week = day_range(F.col("first_day"), F.lit(as_of), step_days=7)
+    first_week = first_positive(counts, "active_users", "week_start")
+    return on_days(first_week.select(F.explode(every_week).alias("week_start")), counts)
 
 
 def weekly_moves(users: DataFrame, as_of: date) -> DataFrame:

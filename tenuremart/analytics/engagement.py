@@ -5,15 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenuremart.columns import ACTIVE_RATE, DAY, OPEN_USERS, SEVEN_DAY_ACTIVE, TYPE, USER
-from tenuremart.defaults import CALENDAR_END, CALENDAR_START
-from tenuremart.functions.dates import day_range
+from tenuremart.columns import (
+    ACTIVE_RATE,
+    DAILY_ACTIVE,
+    DAY,
+    OPEN_USERS,
+    SEVEN_DAY_ACTIVE,
+    TYPE,
+    USER,
+)
+from tenuremart.defaults import CALENDAR_START
 from tenuremart.models import metrics
 from tenuremart.models.activity import active_days
 from tenuremart.models.calendar import PRIOR_YEAR_DAYS
 from tenuremart.models.open_users import open_days
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
+from tenuremart.session import materialize
 
 ROLLING_WINDOWS = {"active_1d": 1, "active_7d": 7, "active_28d": 28, "active_90d": 90}
 
@@ -25,29 +33,26 @@ def eligible_only_metrics(transactions: DataFrame, dim: DataFrame, as_of: date)
         SEVEN_DAY_ACTIVE, F.col(SEVEN_DAY_ACTIVE).bitwiseAND(F.col(OPEN_USERS))
     )
     counts = day_sets.count_per_day(users, metrics.COUNTS, DAY)
-    return metrics.with_active_rate(metrics.on_days(metrics.reported_days(activity, as_of), counts))
+    return metrics.with_active_rate(metrics.on_days(metrics.reported_days(counts, as_of), counts))
 
 
 def rolling_active_users(activity: DataFrame, as_of: date) -> DataFrame:
     """Exact active users over trailing windows, and stickiness: daily over 28-day actives."""
     counts = metrics.active_user_counts(activity, ROLLING_WINDOWS)
-    daily = metrics.on_days(metrics.reported_days(activity, as_of), counts)
+    daily = metrics.on_days(metrics.reported_days(counts, as_of, "active_1d"), counts)
     return daily.withColumn("stickiness", F.try_divide("active_1d", "active_28d"))
 
 
 def metrics_by_account_type(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
     """The daily fact for each account type alone. A user counts under every type they hold."""
-    activity = active_days(transactions, dim, by=[TYPE])
-    first = F.date_sub("first_active", metrics.LOOKBACK_DAYS)
-    every_day = day_range(F.greatest(first, F.lit(CALENDAR_START)), F.lit(min(as_of, CALENDAR_END)))
+    active = metrics.active_user_counts(active_days(transactions, dim, by=[TYPE]), by=[TYPE])
+    eligible = metrics.open_user_counts(open_days(dim, as_of, by=[TYPE]), by=[TYPE])
     type_days = (
         dim.select(TYPE)
         .distinct()
-        .withColumn("first_active", day_sets.earliest(activity).scalar())
-        .select(TYPE, F.explode(F.when(F.isnotnull("first_active"), every_day)).alias(DAY))
+        .withColumn("first_active", metrics.first_positive(active, DAILY_ACTIVE).scalar())
+        .select(TYPE, F.explode(metrics.days_from(F.col("first_active"), as_of)).alias(DAY))
     )
-    active = metrics.active_user_counts(activity, by=[TYPE])
-    eligible = metrics.open_user_counts(open_days(dim, as_of, by=[TYPE]), by=[TYPE])
     return metrics.with_active_rate(metrics.on_days(type_days, active, eligible))
 
 
@@ -78,12 +83,18 @@ def calendar_rollup(transactions: DataFrame, dim: DataFrame, as_of: date) -> Dat
     Daily counts cannot be added up to these, because a user is active on many days.
     """
     users = active_and_open_days(transactions, dim, as_of, since=CALENDAR_START)
+    users = materialize(users, "user-months")
     weeks = day_sets.days_per_week(users, [USER], ["active", "open"]).select(
         F.lit("week").alias("grain"), F.col("week_start").alias("unit_start"), "active"
     )
+    units_of_month = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("unit_start"))
+        for grain in ("month", "quarter", "year")
+    ]
     whole_months = (
-        users.withColumn("grain", F.explode(F.lit(["month", "quarter", "year"])))
-        .groupBy("grain", F.expr("trunc(month, grain)").alias("unit_start"), USER)
+        users.repartition(USER)
+        .select(USER, "active", F.inline(F.array(*units_of_month)))
+        .groupBy("grain", "unit_start", USER)
         .agg(F.sum(F.bit_count("active")).alias("active"))
         .drop(USER)
     )

@@ -67,8 +67,9 @@ def store_lines(
     warehouse: Warehouse, accepted: DataFrame, diverted: Mapping[Relation, DataFrame]
 ) -> None:
     """Append the new ones among accepted lines to their typed tables, and others to theirs."""
+    own_times = {log.time: F.col("event_ts") for log in LIFECYCLE_LOGS.values()}
     typed = {
-        relation: accepted.where(F.col("source_table") == log.name)
+        relation: accepted.where(F.col("source_table") == log.name).withColumns(own_times)
         for log, relation in ACCEPTED_LINES.items()
     }
     writes = [partial(warehouse[to].append_new, rows) for to, rows in (typed | diverted).items()]

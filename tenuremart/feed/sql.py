@@ -1,11 +1,11 @@
 """The delivery jobs stated as plain SQL for DuckDB, for the tests to compare with."""
 
 from tenuremart.defaults import AS_OF, WEEK
-from tenuremart.feed.validation import FIELDS
 from tenuremart.models.sql import MODELS
 from tenuremart.plans.sql import refreshed_fact, run_series
 from tenuremart.sources.logs import ALL_LOGS
 
+_FIELDS = {name: kind for log in ALL_LOGS for name, kind in log.fields.items()}
 _DECLARED = ", ".join(
     str((log.name, name, data_type)) for log in ALL_LOGS for name, data_type in log.fields.items()
 )
@@ -15,7 +15,7 @@ _TIMESTAMP = rf"{_DATE}[ T]{_CLOCK}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_CLOCK})?"
 _CASTS = {"string": "", "date": "::DATE", "timestamp": "::TIMESTAMP", "bigint": "::BIGINT"}
 _VALUES = ", ".join(
     f"if(status = 'ok', max(typed) FILTER (field_name = '{name}'), NULL){_CASTS[kind]} AS {name}"
-    for name, kind in FIELDS.items()
+    for name, kind in _FIELDS.items()
 )
 
 LINES = rf"""{MODELS},
@@ -71,7 +71,8 @@ GROUP BY source_table, field_name"""
 _EXTENDED_LOGS = ", ".join(
     f"""fed_{log.name} AS (
     SELECT * FROM (SELECT {", ".join(log.types)} FROM {log.name} UNION ALL
-    SELECT {", ".join(log.types)} FROM lines WHERE status = 'ok' AND source_table = '{log.name}'))"""
+    SELECT {", ".join(log.types)} FROM lines
+    WHERE status = 'ok' AND source_table = '{log.name}'))"""
     for log in ALL_LOGS
 )
 

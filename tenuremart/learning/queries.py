@@ -56,7 +56,8 @@ def account_type_imputation(spark: SparkSession, source_dir: str, as_of: date =
 
 
 def usage_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn each account's normal daily use, and score every count against it for review."""
-    staged = materialize(stage_transactions(TRANSACTIONS.read(spark, source_dir).dropna()), "counts")
+    """Learn each account's normal daily use, and score every complete count against it."""
+    complete = TRANSACTIONS.read(spark, source_dir).drop("load_date").dropna()
+    staged = materialize(stage_transactions(complete), "counts")
     baselines = stored(anomalies.USAGE_BASELINES, anomalies.usage_baselines(staged))
     return anomalies.score_usage(staged, baselines)

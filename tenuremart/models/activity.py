@@ -53,6 +53,6 @@ def activity_of(logs: Logs) -> DataFrame:
 
 
 def user_activity_daily(transactions: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per date and active user."""
+    """One row per date and active user, arranged for a write by date."""
     per_user = day_sets.unite(active_days(transactions, dim), [USER])
-    return day_sets.to_days(per_user, [USER], "date")
+    return day_sets.to_arranged_days(per_user, [USER], "date")

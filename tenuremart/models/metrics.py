@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACTIVE_RATE, DAILY_ACTIVE, DAY, OPEN_USERS, SEVEN_DAY_ACTIVE, USER
+from tenuremart.defaults import CALENDAR_END, CALENDAR_START
+from tenuremart.functions.dates import day_range
 from tenuremart.models.accounts import dimension_of
 from tenuremart.models.activity import active_days
-from tenuremart.models.calendar import dim_date
 from tenuremart.models.open_users import open_days
 from tenuremart.operators import day_sets
+from tenuremart.operators.rows import stack
 from tenuremart.sources.logs import TRANSACTIONS, Logs
 
 WINDOW_DAYS = 7
@@ -26,10 +28,25 @@ def metric_days(calendar: DataFrame, first_active: Column | date | None, as_of:
     return calendar.select(DAY).where(F.col(DAY).between(first, as_of))
 
 
-def reported_days(activity: DataFrame, as_of: date) -> DataFrame:
-    """`metric_days` of the standard calendar for some sets of active days."""
-    first_active = day_sets.earliest(activity).scalar()
-    return metric_days(dim_date(activity.sparkSession), first_active, as_of)
+def first_positive(counts: DataFrame, count: str, day: str = DAY) -> DataFrame:
+    """One row with `first_day`, the first day on which a count is positive; null if none.
+
+    Carrying the whole row along lets Spark reuse the shuffle of `counts` for this question.
+    """
+    whole_row = F.struct(day, *[name for name in counts.columns if name != day])
+    return counts.agg(F.min(F.when(F.col(count) > 0, whole_row))[day].alias("first_day"))
+
+
+def days_from(first_active: Column, as_of: date) -> Column:
+    """`metric_days` of the standard calendar, as an array."""
+    first = F.greatest(F.date_sub(first_active, LOOKBACK_DAYS), F.lit(CALENDAR_START))
+    return F.when(first_active.isNotNull(), day_range(first, F.lit(min(as_of, CALENDAR_END))))
+
+
+def reported_days(counts: DataFrame, as_of: date, active: str = DAILY_ACTIVE) -> DataFrame:
+    """The days of the fact, given daily counts in which the column `active` shows activity."""
+    days = F.explode(days_from(F.col("first_day"), as_of))
+    return first_positive(counts, active).select(days.alias(DAY))
 
 
 def active_user_counts(
@@ -48,10 +65,11 @@ def open_user_counts(open_sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def on_days(days: DataFrame, *counts: DataFrame) -> DataFrame:
     """Line daily counts up on the rows of `days`. A count that is missing is 0."""
-    keys = days.columns
-    for counted in counts:
-        days = days.join(counted, keys, "left")
-    return days.fillna(0)
+    names = [name for counted in counts for name in counted.columns if name not in days.columns]
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+    rows = stack([days.withColumn("_listed", F.lit(True)), *counts])
+    lined_up = rows.groupBy(*days.columns).agg(*totals, F.bool_or("_listed").alias("_listed"))
+    return lined_up.where("_listed").drop("_listed")
 
 
 def with_active_rate(counts: DataFrame) -> DataFrame:
@@ -64,9 +82,9 @@ def with_active_rate(counts: DataFrame) -> DataFrame:
 
 def user_metrics_daily(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
     """The fact, computed on day sets without ever forming a row per user and day."""
-    activity = active_days(transactions, dim)
-    counts = active_user_counts(activity), open_user_counts(open_days(dim, as_of))
-    return with_active_rate(on_days(reported_days(activity, as_of), *counts))
+    active = active_user_counts(active_days(transactions, dim))
+    eligible = open_user_counts(open_days(dim, as_of))
+    return with_active_rate(on_days(reported_days(active, as_of), active, eligible))
 
 
 def metrics_of(logs: Logs, as_of: date) -> DataFrame:

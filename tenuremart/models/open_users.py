@@ -34,9 +34,9 @@ def open_days(dim: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
 def open_users_daily(
     dim: DataFrame, as_of: date, since: date | None = None, until: date | None = None
 ) -> DataFrame:
-    """One row per day and user with an open account.
+    """One row per day and user with an open account, arranged for a write by date.
 
     A user's periods are united before they become days, so the large result needs no `distinct`.
     """
     per_user = day_sets.from_spans(open_spans(dim, as_of, since, until), [USER])
-    return day_sets.to_days(per_user, [USER], DAY)
+    return day_sets.to_arranged_days(per_user, [USER], DAY)

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenuremart.defaults import AS_OF
 from tenuremart.models import activity, open_users, relations, staging
@@ -15,9 +14,9 @@ from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Warehouse
 
 
-def stored(relation: Relation, rows: DataFrame) -> DataFrame:
+def stored(relation: Relation, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
     """Store `rows` as `relation` in a new scratch warehouse and return them as read back."""
-    table = Warehouse.scratch(rows.sparkSession)[relation].replace(rows)
+    table = Warehouse.scratch(rows.sparkSession)[relation].replace(rows, arranged=arranged)
     return table.read().select(*relation.schema.names)
 
 
@@ -63,16 +62,16 @@ def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reduce transaction counts to the days on which each user was active on an open account."""
     logs = Logs.at(spark, source_dir)
     rows = activity.user_activity_daily(logs[TRANSACTIONS], dimension_of(logs))
-    return stored(relations.INT_ACTIVITY, rows)
+    return stored(relations.INT_ACTIVITY, rows, arranged=True)
 
 
 def open_users_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Expand account periods into one row per day and user with an open account."""
     rows = open_users.open_users_daily(dimension_of(Logs.at(spark, source_dir)), as_of)
-    return stored(relations.INT_OPEN_USERS, rows.withColumn("written_on", F.lit(as_of)))
+    return stored(relations.INT_OPEN_USERS, relations.written_on(rows, as_of), arranged=True)
 
 
 def user_metrics_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the daily fact with the seven-day active rate."""
     rows = metrics_of(Logs.at(spark, source_dir), as_of)
-    return stored(relations.FCT_METRICS, rows.withColumn("written_on", F.lit(as_of)))
+    return stored(relations.FCT_METRICS, relations.written_on(rows, as_of))

@@ -1,7 +1,11 @@
 """The eleven relations of the three layers: staging (stg), intermediate (int) and marts (mrt)."""
 
+from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tenuremart.columns import (
     ACCOUNT,
     ACTIVE_RATE,
@@ -152,3 +156,8 @@ RELATIONS = {
         FCT_METRICS,
     )
 }
+
+
+def written_on(rows: DataFrame, as_of: date) -> DataFrame:
+    """Stamp the rows of an incremental table with the as-of day of the run that writes them."""
+    return rows.withColumn("written_on", F.lit(as_of))

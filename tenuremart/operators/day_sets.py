@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from tenuremart.functions import day_masks
 from tenuremart.functions.dates import month_of, months_apart, week_of
 
-WEEKS_TOUCHING_A_MONTH = 6
-
 
 def unite(sets: DataFrame, keys: Sequence[str], masks: Sequence[str] = ("days",)) -> DataFrame:
     """Reduce to one row per key and month, holding every day of the key's rows."""
@@ -50,9 +48,24 @@ def to_days(sets: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     return days.select(F.date_add("month", "_offset").alias(day), *keys)
 
 
-def between(
-    sets: DataFrame, first: Column | date | None, last: Column | date | None
-) -> DataFrame:
+def to_arranged_days(sets: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """`to_days`, with few dates in each task and their keys in order, ready to be written.
+
+    The sets are shuffled and sorted in pieces of eight days, before they grow into rows.
+    """
+    pieces = (
+        sets.withColumn("_skipped", F.explode(F.lit([0, 8, 16, 24])))
+        .withColumn("_first", F.date_add("month", "_skipped"))
+        .withColumn("days", F.expr("(days >> _skipped) & 255"))
+        .where("days != 0")
+        .hint("rebalance", "_first")
+        .sortWithinPartitions(*keys)
+    )
+    days = _each_day(pieces, ["days"], length=8)
+    return days.select(F.date_add("_first", "_offset").alias(day), *keys)
+
+
+def between(sets: DataFrame, first: Column | date | None, last: Column | date | None) -> DataFrame:
     """Keep the days from `first` to `last`, both included. A null bound is no bound."""
     allowed = day_masks.span_mask("month", F.lit(first).cast("date"), F.lit(last).cast("date"))
     return sets.withColumn("days", F.col("days").bitwiseAND(allowed)).where("days != 0")
@@ -85,6 +98,27 @@ def trailing(sets: DataFrame, keys: Sequence[str], windows: Mapping[str, int]) -
     return unite(reached, keys, list(windows))
 
 
+def to_spans(sets: DataFrame, keys: Sequence[str], max_step_days: int = 1) -> DataFrame:
+    """Cut each set into runs of days at most `max_step_days` apart, without listing the days.
+
+    Each run has its `first_day`, its `last_day` and the number of days in it, `day_count`.
+    """
+    days = F.col("days")
+    follows_another = day_masks.stretch("month", F.shiftleft(days, 1), max_step_days)
+    starts = sets.withColumn("_starts", days.bitwiseAND(F.bitwise_not(follows_another)))
+    runs = (
+        _each_day(starts, ["_starts"])
+        .withColumn("_later", F.expr("_starts & (-2L << _offset)"))
+        .withColumn("days", F.expr("days & (-1L << _offset) & ((_later & -_later) - 1)"))
+    )
+    return runs.select(
+        *keys,
+        F.date_add("month", "_offset").alias("first_day"),
+        day_masks.latest_day("month", days).alias("last_day"),
+        F.bit_count(days).alias("day_count"),
+    )
+
+
 def count_per_day(
     sets: DataFrame, masks: Sequence[str], day: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -100,19 +134,20 @@ def count_per_day(
 def days_per_week(sets: DataFrame, keys: Sequence[str], masks: Sequence[str]) -> DataFrame:
     """For each key and `week_start`, the number of days in each mask; empty weeks are left out.
 
-    The input must have one row per key and month.
+    The input must have one row per key and month. It is shuffled by key before it grows, and the
+    result stays partitioned that way.
     """
-    weeks = sets.withColumn("_week", F.explode(_up_to(WEEKS_TOUCHING_A_MONTH))).withColumn(
-        "week_start", F.date_add(week_of("month"), F.col("_week") * 7)
-    )
-    weeks = weeks.withColumn(
-        "_week", day_masks.span_mask("month", "week_start", F.date_add("week_start", 6))
+    from_monday = {name: F.expr(f"{name} << weekday(month)") for name in masks}
+    weeks = (
+        sets.withColumns({"_monday": week_of("month"), **from_monday})
+        .repartition(*keys)
+        .withColumn("_skipped", F.explode(F.lit([0, 7, 14, 21, 28, 35])))
+        .withColumns({name: F.expr(f"({name} >> _skipped) & 127") for name in masks})
     )
-    in_week = F.col("_week").bitwiseAND
     return (
-        weeks.where(in_week(_any_of(masks)) != 0)
-        .groupBy(*keys, "week_start")
-        .agg(*[F.sum(F.bit_count(in_week(F.col(name)))).alias(name) for name in masks])
+        weeks.where(_any_of(masks) != 0)
+        .groupBy(*keys, F.date_add("_monday", "_skipped").alias("week_start"))
+        .agg(*[F.sum(F.bit_count(name)).alias(name) for name in masks])
     )
 
 
@@ -124,8 +159,10 @@ def _any_of(masks: Sequence[str]) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), map(F.col, masks))
 
 
-def _each_day(sets: DataFrame, masks: Sequence[str]) -> DataFrame:
-    offsets = sets.withColumn("_offset", F.explode(_up_to(day_masks.LONGEST_MONTH)))
+def _each_day(
+    sets: DataFrame, masks: Sequence[str], length: int = day_masks.LONGEST_MONTH
+) -> DataFrame:
+    offsets = sets.withColumn("_offset", F.explode(_up_to(length)))
     return offsets.where(F.bit_get(_any_of(masks), "_offset") == 1)
 
 

@@ -10,28 +10,23 @@ from tenuremart.functions.dates import day_range
 from tenuremart.operators import day_sets
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_step_days: int = 1) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], max_step_days: int = 1, add_up: Sequence[str] = ()
+) -> DataFrame:
     """Join the spans (`first_day`, `last_day`) of a key into maximal runs.
 
     A span continues a run if it starts at most `max_step_days` after the run's last day so far.
-    `start_days` counts the distinct first days that went into the run.
+    The columns `add_up` are summed over the spans of a run.
     """
-    per_start = (
-        spans.where("first_day <= last_day")
-        .groupBy(*keys, "first_day")
-        .agg(F.max("last_day").alias("last_day"))
-    )
+    totals = [F.max("last_day").alias("last_day"), *[F.sum(name).alias(name) for name in add_up]]
+    per_start = spans.where("first_day <= last_day").groupBy(*keys, "first_day").agg(*totals)
     in_order = Window.partitionBy(*keys).orderBy("first_day")
     reach = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         per_start.withColumn("_breaks", F.datediff("first_day", reach) > max_step_days)
         .withColumn("_run", F.count_if("_breaks").over(in_order))
         .groupBy(*keys, "_run")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            F.count("*").alias("start_days"),
-        )
+        .agg(F.min("first_day").alias("first_day"), *totals)
         .drop("_run")
     )
 

@@ -11,9 +11,9 @@ from tenuremart.models.accounts import dimension_of
 from tenuremart.models.activity import active_days, user_activity_daily
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
 from tenuremart.models.open_users import open_users_daily
-from tenuremart.models.relations import DIM_DATE, FCT_METRICS, INT_OPEN_USERS
+from tenuremart.models.relations import DIM_DATE, FCT_METRICS, INT_OPEN_USERS, written_on
 from tenuremart.operators import day_sets
-from tenuremart.plans.refresh import written_on
+from tenuremart.plans.refresh import missing_days
 from tenuremart.session import materialize
 from tenuremart.sources.logs import TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
@@ -46,6 +46,18 @@ def backfill(logs: Logs, warehouse: Warehouse, first: date, last: date, as_of: d
     fact.replace_between(written_on(rows, as_of), first, last)
 
 
+def fill_gaps(logs: Logs, warehouse: Warehouse, as_of: date) -> list[tuple[date, date]]:
+    """Backfill each run of days that a pause has left out of the fact, and return the runs."""
+    missing = {row[DAY] for row in missing_days(warehouse, as_of).collect()}
+    one_day = timedelta(days=1)
+    firsts = sorted(day for day in missing if day - one_day not in missing)
+    lasts = sorted(day for day in missing if day + one_day not in missing)
+    gaps = list(zip(firsts, lasts, strict=True))
+    for first, last in gaps:
+        backfill(logs, warehouse, first, last, as_of)
+    return gaps
+
+
 def _early_activity(
     transactions: DataFrame, dim: DataFrame, first: date, last: date
 ) -> date | None:

@@ -110,7 +110,9 @@ def merge_dimension(
 def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The versions that were inserted, deleted or given another end between two dimensions."""
     is_old = F.col("is_old")
-    sides = stack([before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))])
+    sides = stack(
+        [before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))]
+    )
     old_end = F.max(F.when(is_old, F.col("valid_to_at")))
     new_end = F.max(F.when(~is_old, F.col("valid_to_at")))
     change_type = first_label(

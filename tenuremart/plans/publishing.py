@@ -95,13 +95,14 @@ def publish_sound_accounts(logs: Logs, warehouse: Warehouse) -> DataFrame:
 def account_verdicts(history: DataFrame, dim: DataFrame) -> DataFrame:
     """For each account in the history, the first reason not to publish it, if there is one."""
     is_creation = F.col(STATUS) == "created"
+    created_at = F.min(F.when(is_creation, F.col("event_ts")))
     events = (
         history.where(F.isnotnull(ACCOUNT))
         .groupBy(ACCOUNT)
         .agg(
             F.bool_or(F.isnull("event_ts")).alias("null_time"),
             (F.count_if(is_creation) != 1).alias("created_count"),
-            (F.min("event_ts") < F.min(F.when(is_creation, F.col("event_ts")))).alias("first_event"),
+            (F.min("event_ts") < created_at).alias("first_event"),
             F.bool_or(~F.col(TYPE).isin(*ACCEPTED_TYPES)).alias("account_type"),
         )
     )

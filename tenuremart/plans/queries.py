@@ -16,17 +16,12 @@ from tenuremart.columns import DAY
 from tenuremart.defaults import AS_OF, WEEK
 from tenuremart.models.accounts import dimension_of
 from tenuremart.models.metrics import metrics_of, user_metrics_daily
-from tenuremart.models.relations import DIM_ACCOUNT, FCT_METRICS, INT_OPEN_USERS
+from tenuremart.models.relations import DIM_ACCOUNT, FCT_METRICS, INT_OPEN_USERS, written_on
 from tenuremart.operators.rows import stack
 from tenuremart.plans import merges, publishing, snapshots
-from tenuremart.plans.backfill import backfill
+from tenuremart.plans.backfill import backfill, fill_gaps
 from tenuremart.plans.build import BuildOptions, build, check, inventory, publish
-from tenuremart.plans.refresh import (
-    OPEN_USERS_REPAIR_DAYS,
-    record_missing_days,
-    refresh_open_users,
-    written_on,
-)
+from tenuremart.plans.refresh import OPEN_USERS_REPAIR_DAYS, record_missing_days, refresh_open_users
 from tenuremart.quality.metrics import metric_drift
 from tenuremart.quality.report import stored_report
 from tenuremart.sources.catalog import Catalog
@@ -153,6 +148,19 @@ def metrics_backfill(
     return fact.withColumn("backfilled", F.col(DAY).between(first, last))
 
 
+def metrics_gap_repair(
+    spark: SparkSession, source_dir: str, pause: timedelta = 7 * WEEK, as_of: date = AS_OF
+) -> DataFrame:
+    """Refresh after a long pause, then find the days that the fact lacks and backfill them."""
+    logs = Logs.at(spark, source_dir)
+    warehouse = _built_on(as_of - pause, logs, spark)
+    build(logs, warehouse, as_of, MERGING)
+    backfilled = F.lit(False)
+    for first, last in fill_gaps(logs, warehouse, as_of):
+        backfilled |= F.col(DAY).between(first, last)
+    return warehouse[FCT_METRICS].read().drop("written_on").withColumn("backfilled", backfilled)
+
+
 def open_users_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store open users as of a week ago, then upsert the repair window."""
     table = _refreshed_open_users(spark, source_dir, as_of, replace_window=False)

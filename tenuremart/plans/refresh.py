@@ -20,6 +20,7 @@ from tenuremart.models.relations import (
     INT_ACTIVITY,
     INT_OPEN_USERS,
     STG_TRANSACTIONS,
+    written_on,
 )
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators.rows import stack
@@ -36,11 +37,6 @@ MISSING_DAYS = Relation(
 )
 
 
-def written_on(rows: DataFrame, as_of: date) -> DataFrame:
-    """Stamp rows with the as-of day of the run that writes them."""
-    return rows.withColumn("written_on", F.lit(as_of))
-
-
 def refresh_staged_transactions(
     transactions: DataFrame, warehouse: Warehouse, as_of: date, *, merge_loads: bool = False
 ) -> None:
@@ -70,7 +66,7 @@ def refresh_activity(
         since = min(last_run, as_of) - timedelta(days=repair_days)
         table.replace_between(user_activity_daily(staged.read_between(since), dim), since)
     else:
-        table.replace(user_activity_daily(staged.read(), dim))
+        table.replace(user_activity_daily(staged.read(), dim), arranged=True)
     table.mark_current(as_of)
 
 
@@ -90,7 +86,7 @@ def refresh_open_users(
     """
     table = warehouse[INT_OPEN_USERS]
     if full_refresh or not table.exists():
-        table.replace(written_on(open_users_daily(dim, as_of), as_of))
+        table.replace(written_on(open_users_daily(dim, as_of), as_of), arranged=True)
         return
     boundary = as_of - timedelta(days=repair_days)
     window = written_on(open_users_daily(dim, as_of, since=boundary), as_of)

@@ -102,7 +102,7 @@ def _failure_counts() -> str:
             "relationships:valid_from_date",
             "FROM dim WHERE valid_from_date NOT IN (FROM calendar)",
         ),
-        count(dim, "row_count", "SELECT 1 FROM dim HAVING count(*) <> (SELECT count(*) FROM expected)"),
+        count(dim, "row_count", "SELECT count(*) FROM dim EXCEPT SELECT count(*) FROM expected"),
         count(fact, f"between:{rate}", f"FROM fact WHERE {rate} NOT BETWEEN 0 AND 1"),
         count(
             fact,
@@ -163,6 +163,10 @@ BACKFILLED_FACT = f"""{TWO_RUNS}
 SELECT *, true AS backfilled FROM fact WHERE date_day BETWEEN '2024-02-01' AND '2024-02-29'
 UNION ALL SELECT *, false FROM fact_0 WHERE date_day NOT BETWEEN '2024-02-01' AND '2024-02-29'"""
 
+GAP_FILLED_FACT = f"""{MODELS}, {run_series([AS_OF - 7 * WEEK, AS_OF])}
+SELECT * EXCLUDE (written_on), false AS backfilled FROM stored
+UNION ALL SELECT *, true FROM fact ANTI JOIN stored USING (date_day)"""
+
 UPSERTED_OPEN_USERS = f"""{TWO_RUNS}
 SELECT date_day, user_id_hashed, bool_or(refreshed) AS refreshed
 FROM (SELECT *, false AS refreshed FROM open_users_0
@@ -181,13 +185,11 @@ FROM counts n LEFT JOIN (SELECT *, true AS stored FROM counts_0) o
     ON n.date IS NOT DISTINCT FROM o.date
     AND n.account_id_hashed IS NOT DISTINCT FROM o.account_id_hashed"""
 
+_VERSION = "struct_pack(account_id_hashed, valid_from_at, user_id_hashed, account_type)"
+
 DIMENSION_CHANGES = f"""{TWO_RUNS},
-old AS (
-    SELECT DISTINCT struct_pack(account_id_hashed, valid_from_at, user_id_hashed, account_type) AS v,
-        valid_to_at FROM dim_0),
-new AS (
-    SELECT DISTINCT struct_pack(account_id_hashed, valid_from_at, user_id_hashed, account_type) AS v,
-        valid_to_at FROM dim)
+old AS (SELECT DISTINCT {_VERSION} AS v, valid_to_at FROM dim_0),
+new AS (SELECT DISTINCT {_VERSION} AS v, valid_to_at FROM dim)
 SELECT unnest(ifnull(old.v, new.v)),
     CASE WHEN old.v IS NULL THEN 'inserted' WHEN new.v IS NULL THEN 'deleted' ELSE 'updated' END
         AS change_type,

@@ -46,7 +46,10 @@ def overlap_findings(dim: DataFrame) -> DataFrame:
             "ends": F.coalesce(F.unix_micros("valid_to_at"), F.lit(NEVER)),
         }
     )
-    return stack([reversed_rows, _sharing_an_end(comparable), _passing_an_end(comparable)])
+    findings = [reversed_rows, _sharing_an_end(comparable)]
+    if _any_passes_an_end(comparable):
+        findings.append(_passing_an_end(comparable))
+    return stack(findings)
 
 
 def _sharing_an_end(periods: DataFrame) -> DataFrame:
@@ -66,11 +69,27 @@ def _sharing_an_end(periods: DataFrame) -> DataFrame:
     return counted.where("asks AND partners > 0").select(*PERIOD, findings)
 
 
+def _any_passes_an_end(periods: DataFrame) -> bool:
+    """A cheap test for what `_passing_an_end` lists, which only a corrupt dimension has.
+
+    The first period to overlap one with another end starts before the greatest end so far, and
+    that end is not its own.
+    """
+    reached = with_running(
+        periods.select(ACCOUNT, "starts", "ends"),
+        [ACCOUNT],
+        slice_by=F.expr(f"starts div {MICROS_PER_HOUR}"),
+        order_by=["starts", F.desc("ends")],
+        reach=Running(F.max, F.col("ends")),
+    )
+    return not reached.where("reach > starts AND reach != ends").isEmpty()
+
+
 def _passing_an_end(periods: DataFrame) -> DataFrame:
     """Periods with different ends overlap if one runs past the other's end.
 
     An account's distinct ends are numbered in time order, which tells each period the range of
-    ends that it passes. Only those are joined, and in a sound dimension the ranges are empty.
+    ends that it passes. Only those are joined, so the work follows the number of findings.
     """
     ends = periods.select(ACCOUNT, "ends", F.col("ends").alias("at")).distinct()
     is_end = F.isnull("starts")

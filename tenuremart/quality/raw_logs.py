@@ -39,7 +39,7 @@ def missing_values(logs: Logs) -> DataFrame:
 
 
 def duplicate_keys(logs: Logs) -> DataFrame:
-    """The (account, time) keys that repeat in each log, and how many different contents they have."""
+    """The (account, time) keys that repeat in each log, with their numbers of contents."""
 
     def findings(log: Log) -> DataFrame:
         repeated = duplicate_variants(logs[log].select(*log.fields), [ACCOUNT, log.time])

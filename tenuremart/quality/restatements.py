@@ -17,7 +17,6 @@ from tenuremart.functions.day_masks import day_mask
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.metrics import on_days, reported_days
 from tenuremart.operators import day_sets
-from tenuremart.session import materialize
 from tenuremart.sources.logs import CREATED, TRANSACTIONS, Logs
 
 # Each view of a day, and how many days of later loads it sees. None sees them all.
@@ -26,9 +25,8 @@ VIEWS = {"first_reported": 0, "after_repair": 14, "latest": None}
 
 def metric_restatements(logs: Logs, as_of: date) -> DataFrame:
     """For each day of the fact, its active users in each of the `VIEWS`."""
-    active = materialize(active_days_by_view(logs, VIEWS), "restated-activity")
-    days = reported_days(active.withColumnRenamed("latest", "days"), as_of)
-    return on_days(days, day_sets.count_per_day(active, list(VIEWS), DAY))
+    counts = day_sets.count_per_day(active_days_by_view(logs, VIEWS), list(VIEWS), DAY)
+    return on_days(reported_days(counts, as_of, "latest"), counts)
 
 
 def active_days_by_view(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:

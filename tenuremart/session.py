@@ -24,6 +24,10 @@ def configure(spark: SparkSession) -> SparkSession:
     tuning = {
         # Split a hot join key even where the next operator then needs its own shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Join by hashing instead of sorting where every partition has proved to be this small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # Writing many small partitions costs time per file, so few bytes still deserve all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # List a table's folders in one wave of tasks, not in one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism

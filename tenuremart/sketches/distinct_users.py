@@ -96,7 +96,10 @@ def month_overlaps(sketches: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("a", "b", LOG2_ENTRIES))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(
-        "month_a", "month_b", either.alias("approx_either"), F.least(both, either).alias("approx_both")
+        "month_a",
+        "month_b",
+        either.alias("approx_either"),
+        F.least(both, either).alias("approx_both"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.functions.dates import is_between
 from tenuremart.operators.rows import differing_rows, join_skewed, without_keys
-from tenuremart.session import cached, configure, scratch_dir, shuffle_partitions
+from tenuremart.session import cached, configure, scratch_dir
 from tenuremart.sources.files import Files
 from tenuremart.sources.relation import Relation
 
@@ -121,10 +121,13 @@ class Table:
         self._describe()
         return self
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Replace the whole table by rows that do not depend on it."""
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> "Table":
+        """Replace the whole table by rows that do not depend on it.
+
+        Rows that are already `arranged`, each task holding few dates, are not shuffled again.
+        """
         self.recover()
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="static")
         return self
 
     def append_new(self, batch: DataFrame) -> None:
@@ -216,14 +219,14 @@ class Table:
         for name in self._files.read_text(f"{folder}/emptied").splitlines():
             nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, *, arranged: bool = False, **options: str) -> None:
         rows = self._conform(rows)
         folders = [self._partitioning.name] if self._partitioning else []
         order = [*folders, *self.relation.cluster_by]
         if self._partitioning:
-            # Ranges give a small day one file, and cut a heavy day into disjoint key ranges.
             rows = rows.withColumn(self._partitioning.name, self._partitioning.of_rows())
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
+            # Rebalancing gives a small day one file, and shares a heavy day among many tasks.
+            rows = rows if arranged else rows.hint("rebalance", *folders)
         if order:
             rows = rows.sortWithinPartitions(*order)
         rows.write.mode(mode).options(**options).partitionBy(*folders).parquet(self.path)

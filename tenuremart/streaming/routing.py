@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT
 from tenuremart.feed.ingest import REJECTED_LINES, accepted_lines, store_lines
-from tenuremart.feed.validation import FIELDS, validate
+from tenuremart.feed.validation import VALUE_TYPES, validate
 from tenuremart.functions.labels import first_label
 from tenuremart.operators.rows import stack
 from tenuremart.plans.refresh import METRICS_REPAIR_DAYS
 from tenuremart.session import cached
-from tenuremart.sources.logs import ALL_LOGS, FEED
+from tenuremart.sources.logs import FEED
 from tenuremart.sources.tables import Warehouse
 from tenuremart.streaming.runner import StreamJob
 
@@ -21,7 +21,7 @@ LATE_LINES = replace(
     layer="feed",
     name="too_late",
     description="Valid lines whose day is older than the repair window. They need a backfill.",
-    columns=", ".join([FEED.columns, *(f"{name} {kind}" for name, kind in FIELDS.items())]),
+    columns=", ".join([FEED.columns, *(f"{name} {kind}" for name, kind in VALUE_TYPES.items())]),
 )
 
 
@@ -30,7 +30,7 @@ def route(lines: DataFrame, repair_days: int = METRICS_REPAIR_DAYS) -> DataFrame
 
     Lateness is measured against the line's own load date, so arrival order plays no part.
     """
-    event_date = F.coalesce(*[F.to_date(log.time) for log in ALL_LOGS])
+    event_date = F.coalesce(F.to_date("event_ts"), "date")
     diversions = {
         "null_key": F.isnull(ACCOUNT) | event_date.isNull(),
         "too_late": F.datediff("load_date", event_date) > repair_days,

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tenuremart.functions.dates import is_between
 from tenuremart.operators.rows import stack
 from tenuremart.session import concurrently, scratch_dir
 from tenuremart.sources.logs import Source
@@ -74,14 +77,14 @@ def replay(job: StreamJob, source_dir: str, warehouse: Warehouse, deliveries: in
     stored = {source: source.read(spark, source_dir) for source in job.sources}
     load_dates = stack(rows.select("load_date") for rows in stored.values())
     first, last = load_dates.agg(F.min("load_date"), F.max("load_date")).first()
-    days = (last - first).days + 1 if first else 1
-    delivery = F.floor(F.datediff("load_date", F.lit(first)) * deliveries / days)
+    cuts = [first + (last - first) * n // deliveries for n in range(1, deliveries) if first]
 
-    def land(source: Source, number: int) -> None:
-        stored[source].where(delivery == number).write.mode("append").parquet(source.path(landing))
+    def land(source: Source, after: date | None, through: date | None) -> None:
+        is_due = is_between("load_date", after and after + timedelta(days=1), through)
+        stored[source].where(is_due).write.mode("append").parquet(source.path(landing))
 
-    for number in range(deliveries):
-        concurrently(spark, [partial(land, source, number) for source in job.sources])
+    for bounds in pairwise([None, *cuts, None]):
+        concurrently(spark, [partial(land, source, *bounds) for source in job.sources])
         job.catch_up(landing, warehouse)
     return job.result(warehouse)
 

@@ -133,9 +133,9 @@ def active_users_job() -> StreamJob:
 
 def activity_spells(account_days: DataFrame) -> DataFrame:
     """Each account's maximal runs of used dates whose neighbours lie at most seven days apart."""
-    days = day_sets.to_days(account_days, [ACCOUNT], "first_day")
-    spans = days.withColumn("last_day", F.col("first_day"))
-    return merge_spans(spans, [ACCOUNT], max_step_days=WINDOW_DAYS).toDF(*SPELLS.schema.names)
+    within_months = day_sets.to_spans(account_days, [ACCOUNT], WINDOW_DAYS)
+    spells = merge_spans(within_months, [ACCOUNT], WINDOW_DAYS, add_up=["day_count"])
+    return spells.toDF(*SPELLS.schema.names)
 
 
 def activity_spells_job() -> StreamJob:

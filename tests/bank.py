@@ -1,8 +1,8 @@
-"""A small bank whose logs are made up for the tests, and far dirtier than real ones."""
+"""Small banks whose accounts, logs and deliveries are all made up for the tests."""
 
 import json
 import random
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -109,3 +109,56 @@ def _deliveries(rng: random.Random, rows: dict[Source, list[tuple]]) -> list[tup
         name = rng.choice([log.name] * 30 + [None, log.name.upper(), "account_frozen"])
         lines.append((number, name, payload, AS_OF + timedelta(days=rng.randint(1, 7))))
     return lines
+
+
+def jan(day: int, hour: int | None = None) -> date | datetime:
+    """A day of January 2024, which may run over into other months, or an hour of it in UTC."""
+    found = date(2024, 1, 1) + timedelta(days=day - 1)
+    return found if hour is None else datetime.combine(found, time(hour), UTC)
+
+
+def on_time(*rows: tuple) -> list[tuple]:
+    """Log rows with a `load_date` added: the day on which each happened."""
+
+    def day_of(row: tuple) -> date:
+        return next(date.fromordinal(v.toordinal()) for v in row if isinstance(v, date))
+
+    return [(*row, day_of(row)) for row in rows]
+
+
+def valid_sources() -> dict[Source, list[tuple]]:
+    """Four accounts of three users with sound lifecycles, small enough to work out by hand."""
+    return {
+        CREATED: on_time(
+            ("a1", "u1", "uk_retail", jan(1, 9)),
+            ("a1", "u1", "uk_retail", jan(1, 9)),
+            ("a2", "u1", "uk_retail_pot", jan(3, 10)),
+            ("a3", "u2", None, jan(2, 8)),
+            ("a4", "u3", "uk_retail_joint", jan(2, 12)),
+        ),
+        CLOSED: on_time(("a2", jan(5, 18)), ("a3", jan(4, 12)), ("a4", jan(6, 9))),
+        REOPENED: on_time(("a3", jan(9, 7)), ("a3", jan(9, 7)), ("a4", jan(6, 15))),
+        TRANSACTIONS: on_time(
+            (jan(3), "a1", 2),
+            (jan(3), "a1", 5),
+            (jan(3), "a2", 1),
+            (jan(4), "a3", 1),
+            (jan(6), "a3", 4),
+            (jan(6), "a4", 1),
+            (jan(8), "a1", 0),
+            (jan(8), "a9", 3),
+            (jan(10), "a4", None),
+            (jan(12), "a3", 2),
+        ),
+    }
+
+
+def anomalous_sources() -> dict[Source, list[tuple]]:
+    """Eight accounts, each with another kind of broken or borderline lifecycle."""
+    t1, t2, t3 = jan(1, 0), jan(2, 0), jan(3, 0)
+    creations = [(f"b{n}", t1) for n in (1, 2, 3, 4, 7, 8)] + [("b4", t2), ("b6", t2)]
+    return {
+        CREATED: on_time(*[(account, "u", "uk_retail", when) for account, when in creations]),
+        CLOSED: on_time(("b2", t1), ("b5", t1), ("b6", t1), ("b7", t2), ("b7", t3), ("b8", t3)),
+        REOPENED: on_time(("b1", t2), ("b3", t1), ("b5", t2), ("b8", t2)),
+    }
