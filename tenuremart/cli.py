@@ -14,6 +14,7 @@ from tenuremart.plans.build import LOGS, BuildOptions, BuildResult, build, check
 from tenuremart.quality.diagnostics import account_events_trace, account_periods_trace
 from tenuremart.quality.raw_logs import check_freshness, source_freshness
 from tenuremart.quality.report import Outcome
+from tenuremart.session import session_builder
 from tenuremart.sources.logs import FEED, Logs
 from tenuremart.sources.tables import Warehouse
 from tenuremart.streaming import lifecycle, routing, transactions
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenuremart").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tenuremart {args.command}").getOrCreate()
+    spark = session_builder(f"tenuremart {args.command}").getOrCreate()
     try:
         return args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:

@@ -120,7 +120,7 @@ def load_deliveries(
 
     def append(log: Log) -> None:
         accepted = warehouse[ACCEPTED_LINES[log]].read_partitions(load_dates)
-        warehouse[LOG_COPIES[log]].append_new(accepted)
+        warehouse[LOG_COPIES[log]].append_new(accepted, among="line_id IS NOT NULL")
 
     concurrently(warehouse.spark, [partial(append, log) for log in ALL_LOGS])
     return build(extended, warehouse, as_of, options)

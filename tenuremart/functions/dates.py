@@ -1,5 +1,6 @@
 """Date and time expressions."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -11,6 +12,16 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def months_around(months: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """The given months, by their first days, and so many months before and after each."""
+    numbers = {
+        month.year * 12 + month.month - 1 + step
+        for month in months
+        for step in range(-before, after + 1)
+    }
+    return {date(number // 12, number % 12 + 1, 1) for number in numbers}
+
+
 def week_of(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week")

@@ -78,7 +78,7 @@ def dim_date(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """One row per day from `start` to `end`, both included, with all its attributes."""
-    days = spark.range(max((end - start).days + 1, 0)).select(
+    days = spark.range(max((end - start).days + 1, 0), numPartitions=1).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY)
     )
     return days.selectExpr(*[f"{sql} AS {name}" for name, (_, sql, _) in ATTRIBUTES.items()])

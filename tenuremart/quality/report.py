@@ -1,5 +1,6 @@
 """The declared checks on the sources and built relations, and the report of their failures."""
 
+from collections import ChainMap
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -47,10 +48,18 @@ class Check:
         """The rows that break the rule."""
         return self.rule(read(self.relation), *map(read, self.against))
 
-    def run(self, read: Reader) -> "Outcome":
-        """Count the failures."""
-        total = F.zeroifnull(F.sum(self.weight)) if self.weight else F.count("*")
-        return Outcome(self.relation, self.name, self.failing_rows(read).agg(total).first()[0])
+
+@dataclass(frozen=True)
+class RowCheck:
+    """A rule that each row passes or fails alone. All those of a relation share one scan."""
+
+    relation: str
+    name: str
+    fails_if: str
+
+    def failing_rows(self, read: Reader) -> DataFrame:
+        """The rows that break the rule."""
+        return read(self.relation).where(self.fails_if)
 
 
 @dataclass(frozen=True)
@@ -67,10 +76,9 @@ class Outcome:
         return self.failures == 0
 
 
-def not_null(relation: str, column: str, where: str = "true") -> Check:
+def not_null(relation: str, column: str, where: str = "true") -> RowCheck:
     """The column is filled in all rows that satisfy `where`."""
-    rule = partial(generic.check_not_null, column=column, where=where)
-    return Check(relation, f"not_null:{column}", rule)
+    return RowCheck(relation, f"not_null:{column}", f"{column} IS NULL AND ({where})")
 
 
 def unique(relation: str, column: str) -> Check:
@@ -102,7 +110,7 @@ def period_invariants(relation: str) -> list[Check]:
     ]
 
 
-def _declared_checks() -> Iterator[Check]:
+def _declared_checks() -> Iterator[Check | RowCheck]:
     for log in LIFECYCLE_LOGS.values():
         yield from (not_null(log.name, column) for column in required_columns(log))
 
@@ -130,24 +138,38 @@ def _declared_checks() -> Iterator[Check]:
     for by_day in (calendar, fact):
         yield not_null(by_day, DAY)
         yield unique(by_day, DAY)
-    rate_in_bounds = partial(generic.check_between, column=ACTIVE_RATE, low=0, high=1)
-    yield Check(fact, f"between:{ACTIVE_RATE}", rate_in_bounds)
+    yield RowCheck(fact, f"between:{ACTIVE_RATE}", f"{ACTIVE_RATE} NOT BETWEEN 0 AND 1")
     yield not_null(fact, ACTIVE_RATE, where=f"{OPEN_USERS} > 0")
 
 
 CHECKS = tuple(_declared_checks())
 
 
-def checks_on(names: Collection[str]) -> list[Check]:
+def checks_on(names: Collection[str]) -> list[Check | RowCheck]:
     """The declared checks of some relations or raw logs."""
     return [check for check in CHECKS if check.relation in names]
 
 
 def run_checks(
-    spark: SparkSession, read: Reader, checks: Collection[Check] = CHECKS
+    spark: SparkSession, read: Reader, checks: Collection[Check | RowCheck] = CHECKS
 ) -> list[Outcome]:
     """Run the checks side by side. A failure stops none of the others, and nothing is changed."""
-    return concurrently(spark, [partial(check.run, read) for check in checks])
+
+    def count_failures(check: Check) -> dict[Check, int]:
+        total = F.zeroifnull(F.sum(check.weight)) if check.weight else F.count("*")
+        return {check: check.failing_rows(read).agg(total).first()[0]}
+
+    def count_failing_rows(relation: str) -> dict[RowCheck, int]:
+        rules = [check for check in row_checks if check.relation == relation]
+        failing = read(relation).where(" OR ".join(f"({rule.fails_if})" for rule in rules))
+        counts = failing.agg(*[F.count_if(F.expr(rule.fails_if)) for rule in rules]).first()
+        return dict(zip(rules, counts, strict=True))
+
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    jobs = [partial(count_failures, check) for check in checks if isinstance(check, Check)]
+    jobs += [partial(count_failing_rows, name) for name in {check.relation for check in row_checks}]
+    failures = ChainMap(*concurrently(spark, jobs))
+    return [Outcome(check.relation, check.name, failures[check]) for check in checks]
 
 
 def store_report(warehouse: Warehouse, outcomes: Collection[Outcome], as_of: date) -> None:

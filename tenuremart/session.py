@@ -13,9 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenuremart.sources.files import Files
+
 T = TypeVar("T")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the tuning that can only be chosen at start-up. Other sessions work too.
+
+    The jobs run the same few hundred plans again and again, so compiled code is kept and shared.
+    """
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -28,6 +43,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # Writing many small partitions costs time per file, so few bytes still deserve all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # Let equal stages of different plans share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
         # List a table's folders in one wave of tasks, not in one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
@@ -45,10 +62,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that `spark.checkpoint.dir` names.
+    """A new path in the shared folder that `spark.checkpoint.dir` names."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
-    """
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a single-machine session may leave the setting out; it gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -56,7 +75,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tenuremart-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -70,6 +89,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that never ends leaves no copies."""
+    spark = rows.sparkSession
+    files = Files(spark, _shared_folder(spark))
+    folder = files.new_folder(_shared_folder(spark))
+    try:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files.discard(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost blocks are recomputed."""

@@ -44,7 +44,10 @@ class Catalog:
         partitioning = relation.partitioning
         if partitioning and partitioning.name not in relation.schema.names:
             columns.append(f"{partitioning.name} date")
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self._spark.catalog.tableExists(name):
+            if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table, so it is kept.")
+            self._spark.sql(f"DROP TABLE {name}")
         self._spark.sql(
             f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet "
             + (f"PARTITIONED BY ({partitioning.name}) " if partitioning else "")

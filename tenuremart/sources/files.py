@@ -55,7 +55,7 @@ class Files:
         self._own_folders.add(folder)
         return folder
 
-    def discard(self, folder: str, marker: str) -> None:
+    def discard(self, folder: str, marker: str = "_SUCCESS") -> None:
         """Remove a folder from `new_folder`, starting with the marker that calls it complete."""
         if folder not in self._own_folders:
             raise ValueError(f"{folder} was not made by this run.")

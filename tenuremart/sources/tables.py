@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.functions.dates import is_between
 from tenuremart.operators.rows import differing_rows, join_skewed, without_keys
-from tenuremart.session import cached, configure, scratch_dir
+from tenuremart.session import cached, configure, scratch_dir, small_frame
 from tenuremart.sources.files import Files
 from tenuremart.sources.relation import Relation
 
@@ -87,8 +87,7 @@ class Table:
     def outermost_partition(self, *, latest: bool) -> date | None:
         """The earliest or the latest partition that has rows, found without scanning the rest."""
         in_order = sorted(self.require().partitions() - {None}, reverse=latest)
-        folders = ((day, f"{self.path}/{self._folder(day)}") for day in in_order)
-        return next((day for day, folder in folders if not self._scan([folder]).isEmpty()), None)
+        return next((day for day in in_order if not self._scan_partitions([day]).isEmpty()), None)
 
     def current_as_of(self) -> date | None:
         """The day last given to `mark_current`, unless the table has been replaced since."""
@@ -106,14 +105,12 @@ class Table:
 
     def read_between(self, first: date | None, last: date | None = None) -> DataFrame:
         """The rows dated `first` to `last`. Other partitions are not even listed."""
-        folders = self.require()._partitions_between(first, last)
-        rows = self._scan([f"{self.path}/{self._folder(partition)}" for partition in folders])
+        rows = self._scan_partitions(self.require()._partitions_between(first, last))
         return rows.where(is_between(self._partitioning.column, first, last))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. Those that do not exist are empty."""
-        stored = self.partitions().intersection(partitions)
-        return self._scan([f"{self.path}/{self._folder(partition)}" for partition in stored])
+        return self._scan_partitions(self.partitions().intersection(partitions))
 
     def create(self) -> "Table":
         """Make the table ready for use: finish a stopped write, and create it empty if missing."""
@@ -130,14 +127,19 @@ class Table:
         self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="static")
         return self
 
-    def append_new(self, batch: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. The batch has one row per key."""
+    def append_new(self, batch: DataFrame, among: str = "true") -> set[Partition]:
+        """Append the rows whose key is not stored yet, and return the batch's partitions.
+
+        The batch has one row per key. `among` can narrow the stored rows that it may repeat.
+        """
         self.recover()
         with cached(batch):
-            stored = self.read_partitions(self._partitions_of(batch))
+            touched = self._partitions_of(batch)
+            stored = self.read_partitions(touched).where(among)
             # Under its own attempt id, the commit cannot pick up files that a killed run left.
             attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
             self._write(without_keys(batch, stored, self.relation.key), "append", **attempt)
+        return touched
 
     def upsert(self, batch: DataFrame) -> None:
         """Replace the stored rows that share a key with the batch and add the others."""
@@ -245,10 +247,13 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.relation.stored_schema
         if not folders:
-            return self.spark.range(0).to(schema).limit(0)
+            return small_frame(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def _scan_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        return self._scan([f"{self.path}/{self._folder(partition)}" for partition in partitions])
+
     def _staged(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.relation.stored_schema).parquet(f"{folder}/rows")
 

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, DAY, NOT_INFORMED, OPEN_USERS, STATUS, USER
+from tenuremart.functions.dates import month_of, months_around
 from tenuremart.models.accounts import active_periods
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.open_users import open_spans
 from tenuremart.operators.as_of import next_match
 from tenuremart.operators.rows import join_skewed
 from tenuremart.operators.spans import count_covering, merge_spans
-from tenuremart.session import materialize
+from tenuremart.session import materialized
 from tenuremart.sources.logs import CLOSED, CREATED, REOPENED
 from tenuremart.sources.relation import Partitioning, Relation
-from tenuremart.sources.tables import Table, Warehouse
+from tenuremart.sources.tables import Partition, Table, Warehouse
 from tenuremart.streaming.runner import StreamJob
 
 QUICK_REOPEN = timedelta(hours=168)
@@ -95,16 +96,22 @@ def timeline_job() -> StreamJob:
 
 
 def account_periods_job() -> StreamJob:
-    """Keep account periods current, revising those that an out-of-order event changes."""
+    """Keep account periods current, revising those that an out-of-order event changes.
+
+    Starts only ever accumulate, so a period can get another end but never disappears.
+    """
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        accounts, events = _events_of_touched_accounts(batch, warehouse[PERIOD_EVENTS])
-        created = events.where(F.col(STATUS) == "created").select(ACCOUNT).distinct()
-        periods = join_skewed(active_periods(events), created, [ACCOUNT], "left_semi")
-        periods = periods.where(F.isnotnull("valid_from_at"))
-        warehouse[PERIODS].replace_keys(
-            accounts, periods.withColumn("is_current", F.isnull("valid_to_at"))
-        )
+        _remember(batch, warehouse[PERIOD_EVENTS])
+        with materialized(_accounts_in(batch)) as accounts:
+            events = warehouse[PERIOD_EVENTS].read().join(accounts, ACCOUNT, "left_semi")
+            created = _accounts_in(events.where(F.col(STATUS) == "created"))
+            periods = (
+                join_skewed(active_periods(events), created, [ACCOUNT], "left_semi")
+                .where(F.isnotnull("valid_from_at"))
+                .withColumn("is_current", F.isnull("valid_to_at"))
+            )
+            warehouse[PERIODS].upsert(periods)
 
     return StreamJob(
         PERIODS.name,
@@ -128,12 +135,18 @@ def quick_reopens(events: DataFrame, within: timedelta = QUICK_REOPEN) -> DataFr
     )
 
 
-def quick_reopens_job(within: timedelta = QUICK_REOPEN) -> StreamJob:
-    """Match closes with the reopenings that undo them, whichever of the two arrives first."""
+def quick_reopens_job() -> StreamJob:
+    """Match closes with the reopenings that undo them, whichever of the two arrives first.
+
+    An event can only change its account's closes of the same month and the month before.
+    """
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        accounts, events = _events_of_touched_accounts(batch, warehouse[REOPEN_EVENTS])
-        warehouse[CLOSES].replace_keys(accounts, quick_reopens(events, within))
+        changed = months_around(_remember(batch, warehouse[REOPEN_EVENTS]) - {None}, before=1)
+        nearby = warehouse[REOPEN_EVENTS].read_partitions(months_around(changed, after=1))
+        with materialized(_accounts_in(batch)) as accounts:
+            closes = quick_reopens(nearby.join(accounts, ACCOUNT, "left_semi"))
+            warehouse[CLOSES].upsert(closes.where(month_of("closed_ts").isin(sorted(changed))))
 
     return StreamJob(
         CLOSES.name,
@@ -153,13 +166,17 @@ def open_user_counts_job(as_of: date) -> StreamJob:
     """
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        _, touched = _events_of_touched_accounts(batch, warehouse[HOLDER_EVENTS])
-        users = materialize(_named_holders(touched).select(USER).distinct(), "touched-users")
+        _remember(batch, warehouse[HOLDER_EVENTS])
         events = warehouse[HOLDER_EVENTS].read()
-        accounts = _named_holders(events).join(users, USER, "left_semi").select(ACCOUNT).distinct()
-        spans = _holder_spans(join_skewed(events, accounts, [ACCOUNT], "left_semi"))
-        runs = merge_spans(spans.join(users, USER, "left_semi"), [USER])
-        warehouse[USER_SPANS].replace_keys(users, runs)
+        named = events.where(F.col(STATUS) == "created").fillna(NOT_INFORMED, subset=[USER])
+        affected = join_skewed(named, _accounts_in(batch), [ACCOUNT], "left_semi")
+        with (
+            materialized(affected.select(USER).distinct()) as users,
+            materialized(_accounts_in(named.join(users, USER, "left_semi"))) as accounts,
+        ):
+            spans = _holder_spans(events.join(accounts, ACCOUNT, "left_semi"))
+            runs = merge_spans(spans.join(users, USER, "left_semi"), [USER])
+            warehouse[USER_SPANS].replace_keys(users, runs)
         counts = count_covering(warehouse[USER_SPANS].read(), until=as_of)
         warehouse[OPEN_COUNTS].replace(counts.toDF(DAY, OPEN_USERS))
 
@@ -172,19 +189,13 @@ def open_user_counts_job(as_of: date) -> StreamJob:
     )
 
 
-def _remember(batch: DataFrame, events: Table) -> None:
-    events.append_new(batch.select(*events.relation.key).distinct())
-
-
-def _events_of_touched_accounts(batch: DataFrame, events: Table) -> tuple[DataFrame, DataFrame]:
-    """Store the batch's new events. Returns its accounts, and all stored events of those."""
-    _remember(batch, events)
-    accounts = materialize(batch.select(ACCOUNT).dropna().distinct(), "touched-accounts")
-    return accounts, events.read().join(accounts, ACCOUNT, "left_semi")
+def _remember(batch: DataFrame, events: Table) -> set[Partition]:
+    """Store the batch's new events, and return the months of all its events."""
+    return events.append_new(batch.select(*events.relation.key).distinct())
 
 
-def _named_holders(events: DataFrame) -> DataFrame:
-    return events.where(F.col(STATUS) == "created").fillna(NOT_INFORMED, subset=[USER])
+def _accounts_in(rows: DataFrame) -> DataFrame:
+    return rows.select(ACCOUNT).dropna().distinct()
 
 
 def _holder_spans(events: DataFrame) -> DataFrame:

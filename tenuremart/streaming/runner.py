@@ -90,5 +90,10 @@ def replay(job: StreamJob, source_dir: str, warehouse: Warehouse, deliveries: in
 
 
 def _follow(spark: SparkSession, source: Source, landing: str) -> DataFrame:
-    reader = spark.readStream.schema(source.columns)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(source.path(landing))
+    return (
+        spark.readStream.schema(source.columns)
+        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        # By default a file is skipped if it was written a week before the newest one seen.
+        .option("maxFileAge", "36500d")
+        .parquet(source.path(landing))
+    )

@@ -1,20 +1,20 @@
 """Jobs on the stream of transaction counts."""
 
-from datetime import date, timedelta
+from datetime import date
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, DAILY_ACTIVE, DAY, SEVEN_DAY_ACTIVE, USER
-from tenuremart.functions.dates import month_of
+from tenuremart.functions.dates import month_of, months_around
 from tenuremart.models.activity import active_days, used_days
 from tenuremart.models.metrics import WINDOW_DAYS, active_user_counts
 from tenuremart.models.relations import DIM_ACCOUNT
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
 from tenuremart.operators.spans import merge_spans
-from tenuremart.session import materialize
+from tenuremart.session import materialized
 from tenuremart.sources.logs import TRANSACTIONS
 from tenuremart.sources.relation import Partitioning, Relation
 from tenuremart.sources.tables import Table, Warehouse
@@ -117,8 +117,8 @@ def active_users_job() -> StreamJob:
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
         activity = active_days(batch, warehouse[DIM_ACCOUNT].read())
         touched = _add_days(activity, warehouse[ACTIVE_DAYS], USER)
-        changed = touched | {_month_after(month) for month in touched}
-        needed = changed | {_month_before(month) for month in changed}
+        changed = months_around(touched, after=1)
+        needed = months_around(changed, before=1)
         counts = active_user_counts(warehouse[ACTIVE_DAYS].read_partitions(needed))
         warehouse[ACTIVE_COUNTS].upsert(counts.where(month_of(DAY).isin(sorted(changed))))
 
@@ -142,11 +142,11 @@ def activity_spells_job() -> StreamJob:
     """Keep each account's spells current. A late row may extend a spell or join two."""
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        used = materialize(used_days(batch), "used-days")
-        _add_days(used, warehouse[USED_DAYS], ACCOUNT)
-        accounts = used.select(ACCOUNT).distinct()
-        their_days = warehouse[USED_DAYS].read().join(accounts, ACCOUNT, "left_semi")
-        warehouse[SPELLS].replace_keys(accounts, activity_spells(their_days))
+        with materialized(used_days(batch)) as used:
+            _add_days(used, warehouse[USED_DAYS], ACCOUNT)
+            accounts = used.select(ACCOUNT).distinct()
+            their_days = warehouse[USED_DAYS].read().join(accounts, ACCOUNT, "left_semi")
+            warehouse[SPELLS].replace_keys(accounts, activity_spells(their_days))
 
     return StreamJob(
         SPELLS.name,
@@ -160,11 +160,3 @@ def activity_spells_job() -> StreamJob:
 def _add_days(sets: DataFrame, table: Table, key: str) -> set[date]:
     """Unite day sets with the stored ones, and return the months that they touch."""
     return table.merge(sets, lambda stored, new: day_sets.unite(stack([stored, new]), [key]))
-
-
-def _month_after(month: date) -> date:
-    return (month + timedelta(days=31)).replace(day=1)
-
-
-def _month_before(month: date) -> date:
-    return (month - timedelta(days=1)).replace(day=1)

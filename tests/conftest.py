@@ -4,9 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tenuremart.session import configure
+from tenuremart.session import configure, session_builder
 from tenuremart.sources.logs import Logs
 from tenuremart.sources.tables import Warehouse
 from tests.bank import dirty_sources, write_sources
@@ -17,7 +16,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -1,6 +1,8 @@
 """The streaming jobs: their final results, whatever the arrival order and wherever they stop."""
 
+import os
 import random
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,9 +16,9 @@ from tenuremart.models.relations import DIM_ACCOUNT
 from tenuremart.sources.logs import CLOSED, CREATED, TRANSACTIONS, Logs
 from tenuremart.streaming import lifecycle, queries, routing, sql, transactions
 from tenuremart.streaming.runner import replay
-from tests.bank import jan, write_sources
+from tests.bank import jan, on_time, write_sources
 from tests.compare import assert_matches_sql, assert_rows, each_query
-from tests.files import Stopped
+from tests.files import Stopped, data_files
 
 pytestmark = pytest.mark.slow
 
@@ -89,5 +91,21 @@ def test_a_late_holder_and_a_late_close_take_open_days_back(warehouse, tmp_path)
     assert_rows(counts, [(jan(1), 1), (jan(2), 1)])
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(warehouse, tmp_path):
+    job, landing = transactions.staged_counts_job(), str(tmp_path / "landing")
+    Path(TRANSACTIONS.path(landing)).mkdir(parents=True)
+    for day, written in ((2, jan(400, 0)), (1, jan(1, 0))):
+        source_dir = write_sources(tmp_path, {TRANSACTIONS: on_time((jan(day), "a", 1))})
+        file = shutil.copy(TRANSACTIONS.path(source_dir), f"{TRANSACTIONS.path(landing)}/{day}")
+        os.utime(file, (written.timestamp(),) * 2)
+        job.catch_up(landing, warehouse)
+    assert_rows(job.result(warehouse), [(jan(1), "a", 1, 1), (jan(2), "a", 1, 1)])
+
+
+def test_a_batch_gives_a_light_day_one_file(dirty_dir, warehouse):
+    replay(transactions.staged_counts_job(), dirty_dir, warehouse, deliveries=2)
+    assert {len(files) for files in data_files(warehouse[transactions.COUNTS]).values()} == {1}
+
+
 def test_a_replay_of_empty_logs_leaves_an_empty_table(spark, empty_dir):
     assert_rows(queries.stream_account_periods(spark, empty_dir), [])

@@ -3,11 +3,12 @@
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tenuremart.session import scratch_dir, small_frame
+from tenuremart.session import materialized, scratch_dir, small_frame
 from tenuremart.sources.catalog import Catalog
 from tenuremart.sources.files import Files
 from tenuremart.sources.relation import Partitioning, Relation
@@ -152,6 +153,22 @@ def test_descriptions_are_stored_and_published_again_after_a_rebuild(warehouse,
     )
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, table):
+    spark.sql("CREATE DATABASE taken_layer")
+    spark.range(3).write.saveAsTable("taken_layer.readings")
+    with pytest.raises(ValueError, match="not an external table"):
+        Catalog(warehouse, "taken").publish_table(DAILY)
+    assert spark.table("taken_layer.readings").count() == 3
+
+
+def test_a_copy_for_one_block_is_removed_after_it(frame):
+    with materialized(frame(ROWS)) as copy:
+        assert_rows(copy, ROWS)
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     path = scratch_dir(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
