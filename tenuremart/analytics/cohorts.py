@@ -15,10 +15,10 @@ from tenuremart.session import small_frame
 STATES = ("active", "idle", "closed")
 
 
-def monthly_retention(activity: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def monthly_retention(activity: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
     """The retention triangle: the share of each month's new users active in each later month."""
     cohorts = (
-        dim.where(F.col("valid_from_date") <= as_of)
+        coverage.where(F.col("valid_from_date") <= as_of)
         .groupBy(USER)
         .agg(month_of(F.min("valid_from_date")).alias("cohort_month"))
     )

@@ -26,10 +26,10 @@ from tenuremart.session import materialize
 ROLLING_WINDOWS = {"active_1d": 1, "active_7d": 7, "active_28d": 28, "active_90d": 90}
 
 
-def eligible_only_metrics(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def eligible_only_metrics(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
     """The daily fact with only those seven-day actives who are still open, so the rate is <= 1."""
-    activity = active_days(transactions, dim)
-    users = _windows_beside_open_days(activity, dim, as_of).withColumn(
+    activity = active_days(transactions, coverage)
+    users = _windows_beside_open_days(activity, coverage, as_of).withColumn(
         SEVEN_DAY_ACTIVE, F.col(SEVEN_DAY_ACTIVE).bitwiseAND(F.col(OPEN_USERS))
     )
     counts = day_sets.count_per_day(users, metrics.COUNTS, DAY)
@@ -43,12 +43,12 @@ def rolling_active_users(activity: DataFrame, as_of: date) -> DataFrame:
     return daily.withColumn("stickiness", F.try_divide("active_1d", "active_28d"))
 
 
-def metrics_by_account_type(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def metrics_by_account_type(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
     """The daily fact for each account type alone. A user counts under every type they hold."""
-    active = metrics.active_user_counts(active_days(transactions, dim, by=[TYPE]), by=[TYPE])
-    eligible = metrics.open_user_counts(open_days(dim, as_of, by=[TYPE]), by=[TYPE])
+    active = metrics.active_user_counts(active_days(transactions, coverage, by=[TYPE]), by=[TYPE])
+    eligible = metrics.open_user_counts(open_days(coverage, as_of, by=[TYPE]), by=[TYPE])
     type_days = (
-        dim.select(TYPE)
+        coverage.select(TYPE)
         .distinct()
         .withColumn("first_active", metrics.first_positive(active, DAILY_ACTIVE).scalar())
         .select(TYPE, F.explode(metrics.days_from(F.col("first_active"), as_of)).alias(DAY))
@@ -56,9 +56,11 @@ def metrics_by_account_type(transactions: DataFrame, dim: DataFrame, as_of: date
     return metrics.with_active_rate(metrics.on_days(type_days, active, eligible))
 
 
-def metrics_by_signup_cohort(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def metrics_by_signup_cohort(
+    transactions: DataFrame, coverage: DataFrame, as_of: date
+) -> DataFrame:
     """The seven-day active rate of the users whose first open day fell in each month."""
-    users = _windows_beside_open_days(active_days(transactions, dim), dim, as_of)
+    users = _windows_beside_open_days(active_days(transactions, coverage), coverage, as_of)
     open_month = F.when(F.col(OPEN_USERS) != 0, F.col("month"))
     users = users.withColumn("cohort_month", F.min(open_month).over(Window.partitionBy(USER)))
     counts = day_sets.count_per_day(users, [SEVEN_DAY_ACTIVE, OPEN_USERS], DAY, ["cohort_month"])
@@ -66,10 +68,10 @@ def metrics_by_signup_cohort(transactions: DataFrame, dim: DataFrame, as_of: dat
 
 
 def active_and_open_days(
-    transactions: DataFrame, dim: DataFrame, as_of: date, since: date | None = None
+    transactions: DataFrame, coverage: DataFrame, as_of: date, since: date | None = None
 ) -> DataFrame:
     """One row per user and month, with the masks `active` and `open`, up to `as_of`."""
-    sets = {"active": active_days(transactions, dim), "open": open_days(dim, as_of)}
+    sets = {"active": active_days(transactions, coverage), "open": open_days(coverage, as_of)}
     both = stack(
         day_sets.between(days, since, as_of).withColumnRenamed("days", name)
         for name, days in sets.items()
@@ -77,12 +79,12 @@ def active_and_open_days(
     return day_sets.unite(both, [USER], list(sets))
 
 
-def calendar_rollup(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def calendar_rollup(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
     """Distinct active and open users per week, month, quarter and year.
 
     Daily counts cannot be added up to these, because a user is active on many days.
     """
-    users = active_and_open_days(transactions, dim, as_of, since=CALENDAR_START)
+    users = active_and_open_days(transactions, coverage, as_of, since=CALENDAR_START)
     users = materialize(users, "user-months")
     weeks = day_sets.days_per_week(users, [USER], ["active", "open"]).select(
         F.lit("week").alias("grain"), F.col("week_start").alias("unit_start"), "active"
@@ -132,8 +134,8 @@ def against_prior_year(fact: DataFrame) -> DataFrame:
     )
 
 
-def _windows_beside_open_days(activity: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def _windows_beside_open_days(activity: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
     """One row per user and month, with a mask for each of the fact's three counts."""
     windows = day_sets.trailing(activity, [USER], metrics.ACTIVE_WINDOWS)
-    eligible = open_days(dim, as_of).withColumnRenamed("days", OPEN_USERS)
+    eligible = open_days(coverage, as_of).withColumnRenamed("days", OPEN_USERS)
     return windows.join(eligible, [USER, "month"], "full").fillna(0)

@@ -9,13 +9,15 @@ from tenuremart.analytics import accounts, cohorts, engagement, links
 from tenuremart.columns import USER
 from tenuremart.defaults import AS_OF
 from tenuremart.models import lookups
-from tenuremart.models.accounts import dimension_of
+from tenuremart.models.accounts import active_periods, dimension_of, distinct_periods
 from tenuremart.models.activity import active_days, activity_of
 from tenuremart.models.calendar import dim_date
+from tenuremart.models.coverage import coverage_of
+from tenuremart.models.history import lifecycle_events
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.queries import stored
 from tenuremart.models.relations import STG_TRANSACTIONS
-from tenuremart.models.staging import stage_transactions
+from tenuremart.models.staging import stage_created, stage_transactions
 from tenuremart.models.users import dim_user
 from tenuremart.sources.logs import CREATED, LOOKUPS, TRANSACTIONS, Logs
 from tenuremart.sources.relation import Relation
@@ -64,41 +66,45 @@ def periods_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_user_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store a user dimension that sums up each user's accounts and activity."""
-    transactions, dim = _transactions_and_dimension(spark, source_dir)
-    return stored(DIM_USER, dim_user(dim, active_days(transactions, dim)))
+    logs = Logs.at(spark, source_dir)
+    periods, creations = active_periods(lifecycle_events(logs)), stage_created(logs[CREATED])
+    return stored(DIM_USER, dim_user(periods, creations, activity_of(logs)))
 
 
 def transactions_with_account_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a transaction fact that carries the key of the account version valid on its day."""
-    transactions, dim = _transactions_and_dimension(spark, source_dir)
-    return stored(FCT_TRANSACTIONS, lookups.with_account_key(stage_transactions(transactions), dim))
+    logs = Logs.at(spark, source_dir)
+    keyed = lookups.with_account_key(stage_transactions(logs[TRANSACTIONS]), distinct_periods(logs))
+    return stored(FCT_TRANSACTIONS, keyed)
 
 
 def user_open_spans(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Merge each user's periods into unbroken spans: a compact form of the open-users table."""
-    return accounts.user_open_spans(_dimension(spark, source_dir), as_of)
+    return accounts.user_open_spans(coverage_of(Logs.at(spark, source_dir)), as_of)
 
 
 def account_flows_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Track the stock of open accounts per type, with daily gains and losses."""
-    return accounts.account_flows(_dimension(spark, source_dir), as_of)
+    return accounts.account_flows(coverage_of(Logs.at(spark, source_dir)), as_of)
 
 
 def account_survival_curve(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimate per account type how long periods stay open, allowing for those still running."""
-    return accounts.survival_curve(_dimension(spark, source_dir), as_of)
+    periods = distinct_periods(Logs.at(spark, source_dir), per_type=True)
+    return accounts.survival_curve(periods, as_of)
 
 
 def dormant_accounts(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find the accounts that stayed open but unused for the last 90 days."""
-    return accounts.dormant_accounts(*_transactions_and_dimension(spark, source_dir), as_of)
+    logs = Logs.at(spark, source_dir)
+    return accounts.dormant_accounts(logs[TRANSACTIONS], distinct_periods(logs), as_of)
 
 
 def user_metrics_eligible_only(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Compute the active rate counting only those active users who still have an open account."""
-    return engagement.eligible_only_metrics(*_transactions_and_dimension(spark, source_dir), as_of)
+    return engagement.eligible_only_metrics(*_transactions_and_coverage(spark, source_dir), as_of)
 
 
 def rolling_active_windows(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -110,24 +116,24 @@ def active_rate_by_account_type(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Break the daily user metrics down by account type."""
-    transactions, dim = _transactions_and_dimension(spark, source_dir)
-    return engagement.metrics_by_account_type(transactions, dim, as_of)
+    transactions, coverage = _transactions_and_coverage(spark, source_dir)
+    return engagement.metrics_by_account_type(transactions, coverage, as_of)
 
 
 def active_rate_by_signup_cohort(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Follow the seven-day active rate separately for each month's new users."""
-    transactions, dim = _transactions_and_dimension(spark, source_dir)
-    return engagement.metrics_by_signup_cohort(transactions, dim, as_of)
+    transactions, coverage = _transactions_and_coverage(spark, source_dir)
+    return engagement.metrics_by_signup_cohort(transactions, coverage, as_of)
 
 
 def active_users_calendar_rollup(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Store active and open users per week, month, quarter and year as an aggregate table."""
-    transactions, dim = _transactions_and_dimension(spark, source_dir)
-    return stored(AGG_ACTIVE_USERS, engagement.calendar_rollup(transactions, dim, as_of))
+    transactions, coverage = _transactions_and_coverage(spark, source_dir)
+    return stored(AGG_ACTIVE_USERS, engagement.calendar_rollup(transactions, coverage, as_of))
 
 
 def metrics_prior_year(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -139,8 +145,8 @@ def cohort_retention_monthly(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Give the share of each month's new users who are active in each later month."""
-    transactions, dim = _transactions_and_dimension(spark, source_dir)
-    return cohorts.monthly_retention(active_days(transactions, dim), dim, as_of)
+    transactions, coverage = _transactions_and_coverage(spark, source_dir)
+    return cohorts.monthly_retention(active_days(transactions, coverage), coverage, as_of)
 
 
 def growth_accounting_weekly(
@@ -154,7 +160,7 @@ def engagement_state_projection(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Project active, idle and closed users 26 weeks ahead from the observed weekly moves."""
-    users = engagement.active_and_open_days(*_transactions_and_dimension(spark, source_dir), as_of)
+    users = engagement.active_and_open_days(*_transactions_and_coverage(spark, source_dir), as_of)
     return cohorts.project_states(cohorts.weekly_moves(users, as_of))
 
 
@@ -167,7 +173,6 @@ def _dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimension_of(Logs.at(spark, source_dir))
 
 
-def _transactions_and_dimension(
-    spark: SparkSession, source_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    return TRANSACTIONS.read(spark, source_dir), _dimension(spark, source_dir)
+def _transactions_and_coverage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    logs = Logs.at(spark, source_dir)
+    return logs[TRANSACTIONS], coverage_of(logs)

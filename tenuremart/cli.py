@@ -124,7 +124,7 @@ def _finish(result: BuildResult, warehouse: Warehouse, args: argparse.Namespace)
     print(f"Built {len(result.built)} relations, skipped {len(result.skipped)}")
     if args.publish_as and not result.skipped:
         publish(warehouse, args.publish_as)
-    return _report(result.outcomes)
+    return _report(result.outcomes) if result.outcomes else 0
 
 
 def _report(outcomes: Collection[Outcome]) -> int:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tenuremart.defaults import AS_OF, PREDICTION_CUTOFF
 from tenuremart.learning import account_types, anomalies, forecast, risk, segments
-from tenuremart.models.accounts import dimension_of
 from tenuremart.models.activity import active_days, activity_of
+from tenuremart.models.coverage import coverage_of
 from tenuremart.models.queries import stored
 from tenuremart.models.staging import stage_transactions
 from tenuremart.session import materialize, scratch_dir
@@ -42,7 +42,7 @@ def user_habit_segments(
     """Learn four segments of users from their weekday and weekend use, and assign every user."""
     logs = Logs.at(spark, source_dir)
     transactions = logs[TRANSACTIONS].where(F.col("date").between(first, last))
-    activity = active_days(transactions, dimension_of(logs))
+    activity = active_days(transactions, coverage_of(logs))
     rates = materialize(segments.habit_rates(activity, first, last), "habit-rates")
     centres = stored(segments.SEGMENT_CENTRES, segments.learn_centres(rates))
     return segments.assign_segments(rates, centres)

@@ -15,8 +15,9 @@ from tenuremart.columns import ACCOUNT, USER
 from tenuremart.functions.day_masks import earliest_day, latest_day
 from tenuremart.learning import classifier
 from tenuremart.learning.features import known_use, lifecycle_features, per_cutoff, use_features
-from tenuremart.models.accounts import dimension_of
+from tenuremart.models.accounts import distinct_periods
 from tenuremart.models.activity import active_days, while_open
+from tenuremart.models.coverage import coverage_of
 from tenuremart.operators import day_sets
 from tenuremart.session import materialize
 from tenuremart.sources.logs import CLOSED, TRANSACTIONS, Logs
@@ -45,12 +46,12 @@ def lapse_risk(logs: Logs, cutoff: date, model_path: str) -> DataFrame:
     earlier = _earlier_cutoffs(cutoff, LAPSE_HORIZON_DAYS)
     cutoffs = [*earlier, cutoff]
     known_activity = materialize(
-        while_open(known_use(known[TRANSACTIONS], cutoffs), dimension_of(known)), "known-activity"
+        while_open(known_use(known[TRANSACTIONS], cutoffs), coverage_of(known)), "known-activity"
     )
     around_cutoff = F.col("date").between(
         cutoff - timedelta(days=RECENTLY_ACTIVE_DAYS), cutoff + timedelta(days=LAPSE_HORIZON_DAYS)
     )
-    activity = active_days(logs[TRANSACTIONS].where(around_cutoff), dimension_of(logs))
+    activity = active_days(logs[TRANSACTIONS].where(around_cutoff), coverage_of(logs))
     return _predict(
         use_features(known_activity, USER, cutoffs),
         lapse_outcomes(known_activity, earlier),
@@ -61,7 +62,7 @@ def lapse_risk(logs: Logs, cutoff: date, model_path: str) -> DataFrame:
 
 def closure_outcomes(logs: Logs, cutoffs: Sequence[date]) -> DataFrame:
     """The accounts open at each cut-off, and whether they `closed_soon` after it."""
-    open_then = per_cutoff(dimension_of(logs), cutoffs).where(
+    open_then = per_cutoff(distinct_periods(logs), cutoffs).where(
         "valid_from_at < cutoff AND (is_current OR valid_to_at >= cutoff)"
     )
     days_ahead = F.datediff("closed_ts", "cutoff")

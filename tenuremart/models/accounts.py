@@ -23,10 +23,14 @@ def active_periods(events: DataFrame) -> DataFrame:
     return periods.toDF(ACCOUNT, "valid_from_at", "valid_to_at")
 
 
+def holders(creations: DataFrame) -> DataFrame:
+    """The account, user and type of each staged creation, with a stand-in for missing values."""
+    return creations.select(ACCOUNT, USER, TYPE).fillna(NOT_INFORMED, subset=[USER, TYPE])
+
+
 def dimension_rows(periods: DataFrame, creations: DataFrame, *extra: str) -> DataFrame:
     """Give each period the user and type of each creation of its account, and its key."""
-    holders = creations.select(ACCOUNT, USER, TYPE).fillna(NOT_INFORMED, subset=[USER, TYPE])
-    return periods.join(holders, ACCOUNT).select(
+    return periods.join(holders(creations), ACCOUNT).select(
         account_key(ACCOUNT, "valid_from_at").alias("account_sk"),
         ACCOUNT,
         USER,
@@ -50,6 +54,18 @@ def dimension_of(logs: Logs) -> DataFrame:
     return dimension_rows(active_periods(lifecycle_events(logs)), stage_created(logs[CREATED]))
 
 
+def distinct_periods(logs: Logs, *, per_type: bool = False) -> DataFrame:
+    """The dimension with each period only once, or once for each of its account's types.
+
+    For questions that do not concern holders, this avoids multiplying periods by creations.
+    """
+    if per_type:
+        creations = keep_least(holders(stage_created(logs[CREATED])), [ACCOUNT, TYPE], [USER])
+    else:
+        creations = _first_creations(logs)
+    return dimension_rows(active_periods(lifecycle_events(logs)), creations).drop(USER)
+
+
 def repaired_dimension(logs: Logs) -> DataFrame:
     """A dimension that is open at the same instants, but has no overlaps and no repeated keys.
 
@@ -62,5 +78,8 @@ def repaired_dimension(logs: Logs) -> DataFrame:
         .groupBy(ACCOUNT, "valid_to_at")
         .agg(F.min("valid_from_at").alias("valid_from_at"), F.count("*").alias("merged_starts"))
     )
-    first_creations = keep_least(logs[CREATED], [ACCOUNT], order_by=["created_ts", USER, TYPE])
-    return dimension_rows(periods, spread(first_creations), "merged_starts")
+    return dimension_rows(periods, _first_creations(logs), "merged_starts")
+
+
+def _first_creations(logs: Logs) -> DataFrame:
+    return spread(keep_least(logs[CREATED], [ACCOUNT], order_by=["created_ts", USER, TYPE]))

@@ -1,13 +1,12 @@
 """User activity: the days on which a user transacted on an account that was open."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, USER
-from tenuremart.models.accounts import dimension_of
+from tenuremart.models.coverage import coverage_of
 from tenuremart.operators import day_sets
 from tenuremart.sources.logs import TRANSACTIONS, Logs
 
@@ -22,37 +21,31 @@ def used_days(transactions: DataFrame) -> DataFrame:
     return day_sets.from_days(used, [ACCOUNT], "date")
 
 
-def active_days(transactions: DataFrame, dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sets of the days on which each user was active, split by the dimension columns `by`.
+def active_days(transactions: DataFrame, coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sets of the days on which each user was active, split by the coverage columns `by`.
 
     A user can have several rows for a month, one for each account and period; every reader
     unites them in a shuffle that it needs anyway.
     """
-    return while_open(used_days(transactions), dim, by)
+    return while_open(used_days(transactions), coverage, by)
 
 
-def while_open(account_days: DataFrame, dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def while_open(account_days: DataFrame, coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Credit accounts' day sets to their users, keeping the days within a period, ends included.
 
-    Both sides of the join are bounded by the calendar: an account has one row per month, and
-    one span per holder and start day, however often it closed and reopened.
+    An account enters the join with one row per month, however many transactions it had.
     """
-    spans = (
-        dim.where(F.isnotnull("valid_from_date"))
-        .groupBy(ACCOUNT, USER, *by, "valid_from_date")
-        .agg(F.max(F.coalesce("valid_to_date", F.lit(date.max))).alias("last_day"))
-    )
-    candidates = account_days.join(spans, ACCOUNT)
-    covered = day_sets.between(candidates, F.col("valid_from_date"), F.col("last_day"))
+    candidates = account_days.join(coverage.where(F.isnotnull("valid_from_date")), ACCOUNT)
+    covered = day_sets.between(candidates, F.col("valid_from_date"), F.col("valid_to_date"))
     return covered.select(*by, USER, *account_days.columns).drop(ACCOUNT)
 
 
 def activity_of(logs: Logs) -> DataFrame:
     """`active_days`, straight from the raw logs."""
-    return active_days(logs[TRANSACTIONS], dimension_of(logs))
+    return active_days(logs[TRANSACTIONS], coverage_of(logs))
 
 
-def user_activity_daily(transactions: DataFrame, dim: DataFrame) -> DataFrame:
+def user_activity_daily(transactions: DataFrame, coverage: DataFrame) -> DataFrame:
     """One row per date and active user, arranged for a write by date."""
-    per_user = day_sets.unite(active_days(transactions, dim), [USER])
+    per_user = day_sets.unite(active_days(transactions, coverage), [USER])
     return day_sets.to_arranged_days(per_user, [USER], "date")

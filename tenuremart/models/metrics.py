@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tenuremart.columns import ACTIVE_RATE, DAILY_ACTIVE, DAY, OPEN_USERS, SEVEN_DAY_ACTIVE, USER
 from tenuremart.defaults import CALENDAR_END, CALENDAR_START
 from tenuremart.functions.dates import day_range
-from tenuremart.models.accounts import dimension_of
 from tenuremart.models.activity import active_days
+from tenuremart.models.coverage import coverage_of
 from tenuremart.models.open_users import open_days
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
@@ -80,16 +80,16 @@ def with_active_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn(ACTIVE_RATE, F.try_divide(SEVEN_DAY_ACTIVE, OPEN_USERS))
 
 
-def user_metrics_daily(transactions: DataFrame, dim: DataFrame, as_of: date) -> DataFrame:
+def user_metrics_daily(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
     """The fact, computed on day sets without ever forming a row per user and day."""
-    active = active_user_counts(active_days(transactions, dim))
-    eligible = open_user_counts(open_days(dim, as_of))
+    active = active_user_counts(active_days(transactions, coverage))
+    eligible = open_user_counts(open_days(coverage, as_of))
     return with_active_rate(on_days(reported_days(active, as_of), active, eligible))
 
 
 def metrics_of(logs: Logs, as_of: date) -> DataFrame:
     """The fact, straight from the raw logs."""
-    return user_metrics_daily(logs[TRANSACTIONS], dimension_of(logs), as_of)
+    return user_metrics_daily(logs[TRANSACTIONS], coverage_of(logs), as_of)
 
 
 def metrics_from_daily_rows(

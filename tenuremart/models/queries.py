@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenuremart.defaults import AS_OF
 from tenuremart.models import activity, open_users, relations, staging
 from tenuremart.models.accounts import dimension_of
+from tenuremart.models.coverage import coverage_of
 from tenuremart.models.history import expected_periods, history_of, start_events
 from tenuremart.models.metrics import metrics_of
 from tenuremart.sources.logs import CLOSED, CREATED, REOPENED, TRANSACTIONS, Logs
@@ -61,13 +62,13 @@ def dim_account_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reduce transaction counts to the days on which each user was active on an open account."""
     logs = Logs.at(spark, source_dir)
-    rows = activity.user_activity_daily(logs[TRANSACTIONS], dimension_of(logs))
+    rows = activity.user_activity_daily(logs[TRANSACTIONS], coverage_of(logs))
     return stored(relations.INT_ACTIVITY, rows, arranged=True)
 
 
 def open_users_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Expand account periods into one row per day and user with an open account."""
-    rows = open_users.open_users_daily(dimension_of(Logs.at(spark, source_dir)), as_of)
+    rows = open_users.open_users_daily(coverage_of(Logs.at(spark, source_dir)), as_of)
     return stored(relations.INT_OPEN_USERS, relations.written_on(rows, as_of), arranged=True)
 
 

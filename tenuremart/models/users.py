@@ -6,16 +6,23 @@ from pyspark.sql import functions as F
 from tenuremart.columns import ACCOUNT, USER
 from tenuremart.functions.day_masks import earliest_day, latest_day
 from tenuremart.functions.keys import user_key
+from tenuremart.models.accounts import holders
 from tenuremart.operators import day_sets
+from tenuremart.operators.rows import join_skewed
 
 
-def dim_user(dim: DataFrame, activity: DataFrame) -> DataFrame:
-    """One row per user of the account dimension, summing up their accounts and active days."""
-    holdings = dim.groupBy(USER, ACCOUNT).agg(
-        F.bool_or("is_current").alias("is_current"),
+def dim_user(periods: DataFrame, creations: DataFrame, activity: DataFrame) -> DataFrame:
+    """One row per holder, summing up their accounts and active days.
+
+    A stored account dimension can stand in for both the periods and the creations.
+    """
+    lifetimes = periods.groupBy(ACCOUNT).agg(
+        F.bool_or(F.isnull("valid_to_at")).alias("is_current"),
         F.min("valid_from_at").alias("opened_at"),
         F.max("valid_to_at").alias("closed_at"),
     )
+    held = holders(creations).select(ACCOUNT, USER).distinct()
+    holdings = join_skewed(held, lifetimes, [ACCOUNT], "inner")
     accounts = holdings.groupBy(USER).agg(
         user_key(USER).alias("user_sk"),
         F.count("*").alias("accounts"),

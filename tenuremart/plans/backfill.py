@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY
 from tenuremart.functions.dates import is_between
-from tenuremart.models.accounts import dimension_of
 from tenuremart.models.activity import active_days, user_activity_daily
+from tenuremart.models.coverage import coverage_of
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
 from tenuremart.models.open_users import open_users_daily
 from tenuremart.models.relations import DIM_DATE, FCT_METRICS, INT_OPEN_USERS, written_on
@@ -31,16 +31,17 @@ def backfill(logs: Logs, warehouse: Warehouse, first: date, last: date, as_of: d
         raise ValueError(f"The range ends on {last}, before its first day {first}.")
     open_users, fact = warehouse[INT_OPEN_USERS].require(), warehouse[FCT_METRICS].require()
     transactions = logs[TRANSACTIONS]
-    dim = materialize(dimension_of(logs), "dimension")
+    coverage = materialize(coverage_of(logs), "coverage")
 
-    pairs = open_users_daily(dim, as_of, since=first, until=last)
+    pairs = open_users_daily(coverage, as_of, since=first, until=last)
     open_users.replace_between(written_on(pairs, as_of), first, last)
 
-    started = _early_activity(transactions, dim, first, last)
+    started = _early_activity(transactions, coverage, first, last)
     days = metric_days(warehouse[DIM_DATE].read(), started, as_of)
+    in_reach = transactions.where(F.col("date").between(first - LOOKBACK, last))
     rows = metrics_from_daily_rows(
         days.where(F.col(DAY).between(first, last)),
-        user_activity_daily(transactions.where(F.col("date").between(first - LOOKBACK, last)), dim),
+        user_activity_daily(in_reach, coverage),
         open_users.read_between(first, last),
     )
     fact.replace_between(written_on(rows, as_of), first, last)
@@ -59,7 +60,7 @@ def fill_gaps(logs: Logs, warehouse: Warehouse, as_of: date) -> list[tuple[date,
 
 
 def _early_activity(
-    transactions: DataFrame, dim: DataFrame, first: date, last: date
+    transactions: DataFrame, coverage: DataFrame, first: date, last: date
 ) -> date | None:
     """An activity date early enough to decide which days of the range the fact has.
 
@@ -69,6 +70,6 @@ def _early_activity(
 
     def earliest(since: date | None, until: date) -> date | None:
         nearby = transactions.where(is_between("date", since, until))
-        return day_sets.earliest(active_days(nearby, dim)).first()[0]
+        return day_sets.earliest(active_days(nearby, coverage)).first()[0]
 
     return earliest(first - LOOKBACK, first + LOOKBACK) or earliest(None, last + LOOKBACK)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tenuremart.columns import DAY
 from tenuremart.defaults import AS_OF, WEEK
 from tenuremart.models.accounts import dimension_of
+from tenuremart.models.coverage import coverage_from, coverage_of
 from tenuremart.models.metrics import metrics_of, user_metrics_daily
 from tenuremart.models.relations import DIM_ACCOUNT, FCT_METRICS, INT_OPEN_USERS, written_on
 from tenuremart.operators.rows import stack
@@ -70,7 +71,7 @@ def publish_documented_marts(
     """Publish the dimension and the fact by name, and list their descriptions from the catalog."""
     logs, warehouse = Logs.at(spark, source_dir), Warehouse.scratch(spark)
     dim = warehouse[DIM_ACCOUNT].replace(dimension_of(logs)).read()
-    fact = user_metrics_daily(logs[TRANSACTIONS], dim, as_of)
+    fact = user_metrics_daily(logs[TRANSACTIONS], coverage_from(dim), as_of)
     warehouse[FCT_METRICS].replace(written_on(fact, as_of))
     catalog, marts = Catalog(warehouse), (DIM_ACCOUNT, FCT_METRICS)
     for mart in marts:
@@ -221,6 +222,6 @@ def _refreshed_open_users(
     spark: SparkSession, source_dir: str, as_of: date, replace_window: bool
 ) -> Table:
     logs, warehouse, before = Logs.at(spark, source_dir), Warehouse.scratch(spark), as_of - WEEK
-    refresh_open_users(dimension_of(logs.loaded_by(before)), warehouse, before)
-    refresh_open_users(dimension_of(logs), warehouse, as_of, replace_window=replace_window)
+    refresh_open_users(coverage_of(logs.loaded_by(before)), warehouse, before)
+    refresh_open_users(coverage_of(logs), warehouse, as_of, replace_window=replace_window)
     return warehouse[INT_OPEN_USERS]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tenuremart.columns import DAY
 from tenuremart.functions.dates import is_between
 from tenuremart.models.activity import user_activity_daily
+from tenuremart.models.coverage import coverage_from
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
 from tenuremart.models.open_users import open_users_daily
 from tenuremart.models.relations import (
@@ -62,16 +63,17 @@ def refresh_activity(
     The window is measured from the last run, so a pause leaves no gap.
     """
     table, staged = warehouse[INT_ACTIVITY], warehouse[STG_TRANSACTIONS]
+    coverage = coverage_from(dim)
     if repair_days is not None and (last_run := table.current_as_of()):
         since = min(last_run, as_of) - timedelta(days=repair_days)
-        table.replace_between(user_activity_daily(staged.read_between(since), dim), since)
+        table.replace_between(user_activity_daily(staged.read_between(since), coverage), since)
     else:
-        table.replace(user_activity_daily(staged.read(), dim), arranged=True)
+        table.replace(user_activity_daily(staged.read(), coverage), arranged=True)
     table.mark_current(as_of)
 
 
 def refresh_open_users(
-    dim: DataFrame,
+    coverage: DataFrame,
     warehouse: Warehouse,
     as_of: date,
     *,
@@ -86,10 +88,10 @@ def refresh_open_users(
     """
     table = warehouse[INT_OPEN_USERS]
     if full_refresh or not table.exists():
-        table.replace(written_on(open_users_daily(dim, as_of), as_of), arranged=True)
+        table.replace(written_on(open_users_daily(coverage, as_of), as_of), arranged=True)
         return
     boundary = as_of - timedelta(days=repair_days)
-    window = written_on(open_users_daily(dim, as_of, since=boundary), as_of)
+    window = written_on(open_users_daily(coverage, as_of, since=boundary), as_of)
     if replace_window:
         table.replace_between(window, boundary)
     else:

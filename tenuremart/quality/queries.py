@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCEPTED_TYPES, ACCOUNT, DAY, TYPE
 from tenuremart.defaults import AS_OF
-from tenuremart.models.accounts import dimension_of
+from tenuremart.models.accounts import dimension_of, distinct_periods
 from tenuremart.models.calendar import dim_date
 from tenuremart.models.history import history_of, lifecycle_events, start_events
 from tenuremart.models.metrics import metrics_of
@@ -154,4 +154,4 @@ def dropped_transactions_audit(spark: SparkSession, source_dir: str) -> DataFram
     """Explain every staged transaction count that silently gives no user activity."""
     logs = Logs.at(spark, source_dir)
     staged = stage_transactions(logs[TRANSACTIONS])
-    return diagnostics.dropped_transactions(staged, dimension_of(logs))
+    return diagnostics.dropped_transactions(staged, distinct_periods(logs))

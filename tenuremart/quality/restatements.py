@@ -17,6 +17,8 @@ from tenuremart.functions.day_masks import day_mask
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.metrics import on_days, reported_days
 from tenuremart.operators import day_sets
+from tenuremart.operators.rows import join_skewed
+from tenuremart.operators.spans import merge_spans
 from tenuremart.sources.logs import CREATED, TRANSACTIONS, Logs
 
 # Each view of a day, and how many days of later loads it sees. None sees them all.
@@ -31,16 +33,13 @@ def metric_restatements(logs: Logs, as_of: date) -> DataFrame:
 
 def active_days_by_view(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:
     """Each user's sets of active days, with one mask for each view."""
-    spans = (
-        _open_spans(logs, views)
-        .join(_holder_spans(logs, views), [ACCOUNT, "view"])
-        .select(
-            ACCOUNT,
-            USER,
-            "view",
-            F.greatest("open_from", "held_from").alias("first_day"),
-            F.least("open_to", "held_to").alias("last_day"),
-        )
+    held, open_runs = _holder_spans(logs, views), _open_runs(logs, views)
+    spans = join_skewed(held, open_runs, [ACCOUNT, "view"], "inner").select(
+        ACCOUNT,
+        USER,
+        "view",
+        F.greatest("first_day", "held_from").alias("first_day"),
+        F.least("last_day", "held_to").alias("last_day"),
     )
     in_own_view = F.coalesce(*[F.when(F.col("view") == name, F.col(name)) for name in views])
     used = _used_days(logs, views).join(spans, ACCOUNT).withColumn("days", in_own_view)
@@ -73,7 +72,7 @@ def _used_days(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:
     return day_sets.unite(single_days, [ACCOUNT], list(views))
 
 
-def _open_spans(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:
+def _open_runs(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:
     """An account is open on a day if no close that counts by then follows its latest start.
 
     A start counts from its own day and a close from the day after, but neither before it is known.
@@ -82,19 +81,21 @@ def _open_spans(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:
     counts_from = F.greatest(F.date_add(F.to_date("event_ts"), is_close.cast("int")), "known_from")
     changes = (
         _per_view(lifecycle_events(logs).dropna(subset=[ACCOUNT, "event_ts"]), views)
-        .groupBy(ACCOUNT, "view", counts_from.alias("open_from"))
+        .groupBy(ACCOUNT, "view", counts_from.alias("first_day"))
         .agg(
             F.max(F.when(~is_close, F.col("event_ts"))).alias("latest_start"),
             F.max("event_ts").alias("latest_event"),
         )
     )
-    so_far = Window.partitionBy(ACCOUNT, "view").orderBy("open_from")
-    return changes.withColumns(
+    so_far = Window.partitionBy(ACCOUNT, "view").orderBy("first_day")
+    before_next_change = F.date_sub(F.lead("first_day").over(so_far), 1)
+    spans = changes.withColumns(
         {
             "is_open": F.max("latest_start").over(so_far) == F.max("latest_event").over(so_far),
-            "open_to": F.date_sub(F.lead("open_from").over(so_far), 1),
+            "last_day": F.coalesce(before_next_change, F.lit(date.max)),
         }
-    ).where("is_open")
+    )
+    return merge_spans(spans.where("is_open"), [ACCOUNT, "view"])
 
 
 def _holder_spans(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:

@@ -45,11 +45,12 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # Let equal stages of different plans share their compiled code.
         "spark.sql.codegen.useIdInClassName": "false",
-        # List a table's folders in one wave of tasks, not in one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
     }
+    if _is_single_machine(spark):
+        # The defaults, 200 tasks for a shuffle and one for each listed folder, suit a cluster.
+        cores = spark.sparkContext.defaultParallelism
+        tuning["spark.sql.shuffle.partitions"] = str(2 * cores)
+        tuning["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -66,18 +67,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """Only a single-machine session may leave the setting out; it gets a temporary folder."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tenuremart-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
@@ -126,3 +115,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a single-machine session may leave the setting out; it gets a temporary folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not _is_single_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tenuremart-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

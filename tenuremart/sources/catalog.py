@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tenuremart.session import small_frame
+from tenuremart.sources.files import Files
 from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Warehouse
 
@@ -19,9 +20,11 @@ class Catalog:
     """
 
     def __init__(self, warehouse: Warehouse, namespace: str | None = None):
+        # The catalog would look for a relative location under its own folder.
+        root = Files(warehouse.spark, warehouse.root).qualified(warehouse.root)
         self._spark = warehouse.spark
-        self._warehouse = warehouse
-        digest = hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]
+        self._warehouse = Warehouse(warehouse.spark, root)
+        digest = hashlib.sha256(root.encode()).hexdigest()[:12]
         self.namespace = namespace or f"tenuremart_{digest}"
         if not self.namespace.isidentifier():
             raise ValueError(f"{self.namespace!r} cannot be part of a database name.")

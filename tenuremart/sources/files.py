@@ -17,6 +17,10 @@ class Files:
         )
         self._own_folders: set[str] = set()
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
@@ -25,12 +29,11 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        qualified = self._system.makeQualified(self._path(folder))
-        entries = self._system.listStatus(qualified)
+        entries = self._system.listStatus(self._path(folder))
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # One string, '{folder/a,folder/b}', leaves the JVM far faster than a call for each entry.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{qualified.toString()}/")[1:])
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified(folder)}/")[1:])
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file."""

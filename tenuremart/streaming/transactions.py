@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tenuremart.columns import ACCOUNT, COUNT, DAILY_ACTIVE, DAY, SEVEN_DAY_ACTIVE, USER
 from tenuremart.functions.dates import month_of, months_around
 from tenuremart.models.activity import active_days, used_days
+from tenuremart.models.coverage import coverage_from
 from tenuremart.models.metrics import WINDOW_DAYS, active_user_counts
 from tenuremart.models.relations import DIM_ACCOUNT
 from tenuremart.operators import day_sets
@@ -115,7 +116,7 @@ def active_users_job() -> StreamJob:
     """
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        activity = active_days(batch, warehouse[DIM_ACCOUNT].read())
+        activity = active_days(batch, coverage_from(warehouse[DIM_ACCOUNT].read()))
         touched = _add_days(activity, warehouse[ACTIVE_DAYS], USER)
         changed = months_around(touched, after=1)
         needed = months_around(changed, before=1)

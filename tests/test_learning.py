@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenuremart.defaults import AS_OF, PREDICTION_CUTOFF
-from tenuremart.learning import account_types, anomalies, queries, risk, segments
+from tenuremart.learning import account_types, anomalies, queries, risk, segments, sql
 from tenuremart.learning.forecast import forecast_cohorts
 from tenuremart.models.activity import activity_of
 from tenuremart.models.relations import STG_TRANSACTIONS
-from tenuremart.models.sql import MODELS, USER_ACTIVITY
+from tenuremart.models.sql import USER_ACTIVITY
 from tenuremart.operators import day_sets
 from tenuremart.session import small_frame
 from tenuremart.sources.logs import Logs
@@ -20,27 +20,6 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 pytestmark = pytest.mark.slow
 
-CLOSURES = f"""{MODELS}
-SELECT DISTINCT account_id_hashed, EXISTS (
-    FROM closed WHERE account_id_hashed = dim.account_id_hashed
-        AND closed_ts >= '2024-02-01' AND closed_ts < '2024-03-02') AS closed_soon
-FROM dim WHERE valid_from_at < '2024-02-01' AND ifnull(valid_to_at >= '2024-02-01', true)"""
-
-LAPSES = f"""{MODELS}
-SELECT user_id_hashed, max(date) < '2024-02-01' AS lapsed FROM activity
-WHERE date BETWEEN '2024-01-04' AND '2024-02-14' GROUP BY ALL HAVING min(date) < '2024-02-01'"""
-
-HABITS = f"""{MODELS}
-SELECT user_id_hashed, count(*) FILTER (isodow(date) <= 5) / 65 AS weekday_rate,
-    count(*) FILTER (isodow(date) > 5) / 26 AS weekend_rate
-FROM activity WHERE date BETWEEN '2024-01-01' AND '2024-03-31' GROUP BY ALL"""
-
-ASKED_ACCOUNTS = """
-SELECT account_id_hashed, min(account_type)
-    FILTER (account_type IN ('uk_retail', 'uk_retail_joint', 'uk_retail_pot')) AS known_type
-FROM account_created WHERE account_id_hashed IS NOT NULL
-GROUP BY ALL HAVING known_type IS NULL OR day(min(created_ts)) % 5 = 0"""
-
 
 def area_under_curve(scored, outcome):
     positives = scored[outcome].sum()
@@ -50,7 +29,10 @@ def area_under_curve(scored, outcome):
 
 @pytest.mark.parametrize(
     "query, statement, least_area",
-    [(queries.closure_risk_model, CLOSURES, 0.66), (queries.lapse_risk_model, LAPSES, 0.8)],
+    [
+        (queries.closure_risk_model, sql.CLOSURE_OUTCOMES, 0.66),
+        (queries.lapse_risk_model, sql.LAPSE_OUTCOMES, 0.8),
+    ],
     ids=["closure", "lapse"],
 )
 def test_risk_ranks_later_outcomes(spark, larger_sample_dir, query, statement, least_area):
@@ -63,7 +45,7 @@ def test_risk_ranks_later_outcomes(spark, larger_sample_dir, query, statement, l
 
 @pytest.mark.parametrize(
     "model, statement",
-    [(risk.closure_risk, CLOSURES), (risk.lapse_risk, LAPSES)],
+    [(risk.closure_risk, sql.CLOSURE_OUTCOMES), (risk.lapse_risk, sql.LAPSE_OUTCOMES)],
     ids=["closure", "lapse"],
 )
 def test_risk_is_blind_to_rows_from_the_cutoff_on(spark, dirty_dir, tmp_path, model, statement):
@@ -102,7 +84,7 @@ def test_forecast_is_blind_to_activity_from_the_cutoff_on(spark, sample_dir):
 
 def test_four_segments_explain_most_of_the_habits(spark, larger_sample_dir):
     result = queries.user_habit_segments(spark, larger_sample_dir)
-    assert_matches_sql(result.drop("segment"), HABITS, larger_sample_dir)
+    assert_matches_sql(result.drop("segment"), sql.HABIT_RATES, larger_sample_dir)
     users = result.toPandas()
     rates = users[list(segments.RATES)]
     within = ((rates - rates.groupby(users.segment).transform("mean")) ** 2).to_numpy().sum()
@@ -119,7 +101,7 @@ def test_later_users_join_the_nearest_of_however_few_centres(spark):
 
 def test_suggested_types_beat_the_commonest_type(spark, larger_sample_dir):
     result = queries.account_type_imputation(spark, larger_sample_dir)
-    assert_matches_sql(result.drop("predicted_type"), ASKED_ACCOUNTS, larger_sample_dir)
+    assert_matches_sql(result.drop("predicted_type"), sql.ACCOUNTS_TO_TYPE, larger_sample_dir)
     accounts = result.toPandas()
     assert accounts.predicted_type.notna().all()
     held_out = accounts.dropna()

@@ -1,5 +1,6 @@
 """The core models, on cases worked out by hand and against plain SQL."""
 
+import random
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -8,14 +9,15 @@ from tenuremart.models import queries, sql
 from tenuremart.models.accounts import dim_account, dimension_of
 from tenuremart.models.activity import user_activity_daily
 from tenuremart.models.calendar import dim_date
+from tenuremart.models.coverage import coverage_from, coverage_of
 from tenuremart.models.history import history_of
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.open_users import open_users_daily
 from tenuremart.models.relations import DIM_DATE, RELATIONS
 from tenuremart.models.staging import stage_created
-from tenuremart.sources.logs import ALL_LOGS, CLOSED, CREATED, TRANSACTIONS, Logs
+from tenuremart.sources.logs import ALL_LOGS, CLOSED, CREATED, REOPENED, TRANSACTIONS, Logs
 from tests.bank import anomalous_sources, jan, on_time, valid_sources
-from tests.compare import assert_matches_sql, assert_rows, each_query
+from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of
 
 
 @each_query(
@@ -82,6 +84,21 @@ def test_dimension_is_the_same_from_the_history_and_from_the_raw_logs(spark, dir
     assert_rows(dim_account(history_of(logs)), dimension_of(logs))
 
 
+@pytest.mark.parametrize("as_of", [jan(0), jan(8), jan(30)])
+def test_coverage_holds_the_same_days_as_the_dimension(logs_of, as_of):
+    rng = random.Random(0)
+
+    def events(count):
+        return [(f"a{n % 200}", jan(rng.randint(1, 12), rng.randint(0, 2))) for n in range(count)]
+
+    created = [(account, f"holder of {account}", "t", when) for account, when in events(180)]
+    rows = {CREATED: created, CLOSED: events(800), REOPENED: events(600)}
+    logs = logs_of({log: on_time(*its_rows) for log, its_rows in rows.items()})
+    expected = rows_of(open_users_daily(dimension_of(logs), as_of))
+    assert_rows(open_users_daily(coverage_of(logs), as_of), expected)
+    assert_rows(open_users_daily(coverage_from(dimension_of(logs)), as_of), expected)
+
+
 def test_activity_needs_a_positive_count_on_an_open_account(logs_of):
     logs = logs_of(valid_sources())
     assert_rows(

@@ -1,6 +1,7 @@
 """Properties of the plans that matter on large and skewed input."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from tenuremart.operators.rows import join_skewed
 from tenuremart.quality import queries as quality
 from tenuremart.quality.periods import overlap_findings
 from tenuremart.session import configure
-from tenuremart.sources.logs import Logs
+from tenuremart.sources.logs import CREATED, TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
-from tests.bank import jan
-from tests.compare import plan_of
+from tests.bank import jan, on_time
+from tests.compare import plan_of, rows_of
 from tests.files import data_files
 
 
@@ -71,6 +72,13 @@ def test_the_events_of_one_hot_account_are_paired_in_many_tasks(strained):
     assert max(task.paired for task in tasks) < 25_000
 
 
+def test_an_account_created_by_many_users_does_not_multiply_the_work_of_the_fact(logs_of):
+    # The dimension of these logs would have 2.5 billion rows.
+    created = [("hot", f"u{n}", "t", jan(1, 0) + timedelta(microseconds=n)) for n in range(50_000)]
+    logs = logs_of({CREATED: on_time(*created), TRANSACTIONS: on_time((jan(2), "hot", 1))})
+    assert max(rows_of(metrics_of(logs, jan(2)))) == (jan(2), 50_000, 50_000, 50_000, 1.0)
+
+
 def test_five_billion_overlaps_of_one_account_are_counted_without_forming_them(strained):
     dim = strained.range(100_000).select(
         F.md5(F.col("id").cast("string")).alias("account_sk"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.models import sql
 from tenuremart.sketches import distinct_users, membership, queries, volumes
+from tenuremart.sketches.sql import UNKNOWN_ACCOUNTS
 from tenuremart.sources.logs import ALL_LOGS, CREATED
 from tests.bank import jan
 from tests.compare import assert_rows, rows_of, run_sql
@@ -103,12 +104,7 @@ def test_heavy_values_among_far_more_values_than_counters(spark):
 
 
 def test_unknown_accounts_of_the_logs(spark, source_dir):
-    exact = run_sql(
-        """SELECT account_id_hashed, count(*) AS n, min(load_date) AS loaded
-        FROM account_transactions ANTI JOIN account_created USING (account_id_hashed)
-        WHERE account_id_hashed IS NOT NULL GROUP BY ALL""",
-        source_dir,
-    )
+    exact = run_sql(UNKNOWN_ACCOUNTS, source_dir)
     found = rows_of(queries.approx_unknown_account_screen(spark, source_dir))
     assert found and set(found) <= set(rows_of(exact)) and len(found) >= len(exact) - 2
 

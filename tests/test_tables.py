@@ -1,5 +1,6 @@
 """Stored tables: what each write changes, what it leaves alone, and how it survives a stop."""
 
+import os
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -153,6 +154,14 @@ def test_descriptions_are_stored_and_published_again_after_a_rebuild(warehouse,
     )
 
 
+def test_a_warehouse_with_a_relative_root_can_be_published(spark, tmp_path, frame):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
+    warehouse[DAILY].replace(frame(ROWS))
+    catalog = Catalog(warehouse)
+    catalog.publish_table(DAILY)
+    assert_rows(catalog.read(DAILY).select(*DAILY.schema.names), ROWS)
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, table):
     spark.sql("CREATE DATABASE taken_layer")
     spark.range(3).write.saveAsTable("taken_layer.readings")
