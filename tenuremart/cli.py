@@ -14,6 +14,7 @@ from tenuremart.plans.build import LOGS, BuildOptions, BuildResult, build, check
 from tenuremart.quality.diagnostics import account_events_trace, account_periods_trace
 from tenuremart.quality.raw_logs import check_freshness, source_freshness
 from tenuremart.quality.report import Outcome
+from tenuremart.ready_made import default_dates, ready_made_queries, summary
 from tenuremart.session import session_builder
 from tenuremart.sources.logs import FEED, Logs
 from tenuremart.sources.tables import Warehouse
@@ -104,6 +105,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a ready-made query and write its result to a new Parquet folder."""
+    query = ready_made_queries()[args.query]
+    dates = {name: getattr(args, name) for name in default_dates(query)}
+    query(spark, args.source, **dates).write.parquet(args.output)
+    return 0
+
+
 def _logs(spark: SparkSession, args: argparse.Namespace) -> Logs:
     return Logs.at(spark, args.source) if args.source else Logs.in_database(spark, args.database)
 
@@ -113,6 +122,7 @@ def _options(args: argparse.Namespace) -> BuildOptions:
         only=args.only,
         full_refresh=args.full_refresh,
         check=not args.no_checks,
+        check_days=args.check_days,
         skip_after_failure=args.skip_after_failure,
         replace_window=args.replace_window,
         merge_loads=args.merge_loads,
@@ -154,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--only", nargs="+", default=(), choices=RELATIONS, metavar="RELATION")
     add("--full-refresh", action="store_true", help="rebuild the incremental tables")
     add("--no-checks", action="store_true", help="do not run the data checks")
+    add("--check-days", type=int, metavar="DAYS", help="check only recent days of daily tables")
     add("--skip-after-failure", action="store_true", help="build nothing behind a failed check")
     add("--replace-window", action="store_true", help="remove stale open users in the window")
     add("--merge-loads", action="store_true", help="stage only the new transaction loads")
@@ -191,4 +202,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--landing", required=True, help="the folder in which the sources' files arrive")
     add("--every", help="keep running at this interval, such as '5 minutes'")
     add("--as-of", help="the last day that the open-users job counts", **day)
+
+    run = commands.add_parser("run", help=_run.__doc__)
+    run.set_defaults(run=_run)
+    queries = run.add_subparsers(dest="query", required=True, metavar="QUERY")
+    for name, query in ready_made_queries().items():
+        add = queries.add_parser(name, help=summary(query), description=query.__doc__).add_argument
+        add("--source", required=True, help="the folder with the raw sources as Parquet")
+        add("--output", required=True, help="where to write the result")
+        for option, default in default_dates(query).items():
+            add(f"--{option.replace('_', '-')}", default=default, help=f"default {default}", **day)
     return parser

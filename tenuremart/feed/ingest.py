@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, TYPE, USER
 from tenuremart.feed.validation import validate
+from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.operators.rows import stack
 from tenuremart.plans.build import BuildOptions, BuildResult, build
 from tenuremart.session import cached, concurrently
@@ -123,4 +124,7 @@ def load_deliveries(
         warehouse[LOG_COPIES[log]].append_new(accepted, among="line_id IS NOT NULL")
 
     concurrently(warehouse.spark, [partial(append, log) for log in ALL_LOGS])
+    if min(load_dates, default=as_of) < (warehouse[STG_TRANSACTIONS].current_as_of() or as_of):
+        # A merge of new loads would overlook deliveries that are dated before the last run.
+        options = replace(options, merge_loads=False)
     return build(extended, warehouse, as_of, options)

@@ -9,7 +9,7 @@ from tenuremart.feed.ingest import ingest, ingested_lines, load_deliveries
 from tenuremart.feed.validation import schema_drift
 from tenuremart.models.relations import FCT_METRICS
 from tenuremart.plans.build import build
-from tenuremart.plans.queries import UNCHECKED, with_refreshed
+from tenuremart.plans.queries import MERGING, UNCHECKED, with_refreshed
 from tenuremart.sources.logs import FEED, Logs
 from tenuremart.sources.tables import Warehouse
 
@@ -32,5 +32,5 @@ def feed_to_metrics(
     """Build from the logs, then carry the waiting deliveries all the way into the stored fact."""
     logs, warehouse = Logs.at(spark, source_dir), Warehouse.scratch(spark)
     build(logs, warehouse, built_on, UNCHECKED)
-    load_deliveries(FEED.read(spark, source_dir), logs, warehouse, as_of, UNCHECKED)
+    load_deliveries(FEED.read(spark, source_dir), logs, warehouse, as_of, MERGING)
     return with_refreshed(warehouse[FCT_METRICS], as_of)

@@ -45,7 +45,9 @@ def activity_of(logs: Logs) -> DataFrame:
     return active_days(logs[TRANSACTIONS], coverage_of(logs))
 
 
-def user_activity_daily(transactions: DataFrame, coverage: DataFrame) -> DataFrame:
-    """One row per date and active user, arranged for a write by date."""
+def user_activity_daily(
+    transactions: DataFrame, coverage: DataFrame, *, arranged: bool = False
+) -> DataFrame:
+    """One row per date and active user, on request already `arranged` for a write by date."""
     per_user = day_sets.unite(active_days(transactions, coverage), [USER])
-    return day_sets.to_arranged_days(per_user, [USER], "date")
+    return day_sets.to_days(per_user, [USER], "date", arranged=arranged)

@@ -32,11 +32,16 @@ def open_days(coverage: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataF
 
 
 def open_users_daily(
-    coverage: DataFrame, as_of: date, since: date | None = None, until: date | None = None
+    coverage: DataFrame,
+    as_of: date,
+    since: date | None = None,
+    until: date | None = None,
+    *,
+    arranged: bool = False,
 ) -> DataFrame:
-    """One row per day and user with an open account, arranged for a write by date.
+    """One row per day and user with an open account, on request `arranged` for a write by date.
 
     A user's periods are united before they become days, so the large result needs no `distinct`.
     """
     per_user = day_sets.from_spans(open_spans(coverage, as_of, since, until), [USER])
-    return day_sets.to_arranged_days(per_user, [USER], DAY)
+    return day_sets.to_days(per_user, [USER], DAY, arranged=arranged)

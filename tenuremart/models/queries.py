@@ -62,13 +62,14 @@ def dim_account_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reduce transaction counts to the days on which each user was active on an open account."""
     logs = Logs.at(spark, source_dir)
-    rows = activity.user_activity_daily(logs[TRANSACTIONS], coverage_of(logs))
+    rows = activity.user_activity_daily(logs[TRANSACTIONS], coverage_of(logs), arranged=True)
     return stored(relations.INT_ACTIVITY, rows, arranged=True)
 
 
 def open_users_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Expand account periods into one row per day and user with an open account."""
-    rows = open_users.open_users_daily(coverage_of(Logs.at(spark, source_dir)), as_of)
+    coverage = coverage_of(Logs.at(spark, source_dir))
+    rows = open_users.open_users_daily(coverage, as_of, arranged=True)
     return stored(relations.INT_OPEN_USERS, relations.written_on(rows, as_of), arranged=True)
 
 

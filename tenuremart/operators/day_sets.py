@@ -42,25 +42,20 @@ def from_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return unite(months_of_spans(spans), keys)
 
 
-def to_days(sets: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """One row for every day of every set."""
-    days = _each_day(sets, ["days"])
-    return days.select(F.date_add("month", "_offset").alias(day), *keys)
+def to_days(sets: DataFrame, keys: Sequence[str], day: str, *, arranged: bool = False) -> DataFrame:
+    """One row for every day of every set.
 
-
-def to_arranged_days(sets: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """`to_days`, with few dates in each task and their keys in order, ready to be written.
-
-    The sets are shuffled and sorted in pieces of eight days, before they grow into rows.
+    `arranged` rows are ready to be written by date: each task has few dates, with their keys in
+    order. For that the sets are shuffled and sorted in pieces of eight days, while still small.
     """
     pieces = (
         sets.withColumn("_skipped", F.explode(F.lit([0, 8, 16, 24])))
         .withColumn("_first", F.date_add("month", "_skipped"))
         .withColumn("days", F.expr("(days >> _skipped) & 255"))
         .where("days != 0")
-        .hint("rebalance", "_first")
-        .sortWithinPartitions(*keys)
     )
+    if arranged:
+        pieces = pieces.hint("rebalance", "_first").sortWithinPartitions(*keys)
     days = _each_day(pieces, ["days"], length=8)
     return days.select(F.date_add("_first", "_offset").alias(day), *keys)
 

@@ -101,9 +101,8 @@ def windowed_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
 def refresh_drift_audit(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Compare the refreshed fact with a full rebuild, to find the days that need a backfill."""
     stored = nightly_refresh(spark, source_dir, as_of)
-    drift = metric_drift(stored, metrics_of(Logs.at(spark, source_dir), as_of))
-    flagged = drift.join(stored.select(DAY, "refreshed"), DAY, "left")
-    return flagged.fillna(False, subset=["refreshed"])
+    drift = metric_drift(stored, metrics_of(Logs.at(spark, source_dir), as_of), "refreshed")
+    return drift.fillna(False, subset=["refreshed"])
 
 
 def refresh_restart_after_stop(

@@ -68,7 +68,7 @@ def refresh_activity(
         since = min(last_run, as_of) - timedelta(days=repair_days)
         table.replace_between(user_activity_daily(staged.read_between(since), coverage), since)
     else:
-        table.replace(user_activity_daily(staged.read(), coverage), arranged=True)
+        table.replace(user_activity_daily(staged.read(), coverage, arranged=True), arranged=True)
     table.mark_current(as_of)
 
 
@@ -88,7 +88,8 @@ def refresh_open_users(
     """
     table = warehouse[INT_OPEN_USERS]
     if full_refresh or not table.exists():
-        table.replace(written_on(open_users_daily(coverage, as_of), as_of), arranged=True)
+        history = open_users_daily(coverage, as_of, arranged=True)
+        table.replace(written_on(history, as_of), arranged=True)
         return
     boundary = as_of - timedelta(days=repair_days)
     window = written_on(open_users_daily(coverage, as_of, since=boundary), as_of)

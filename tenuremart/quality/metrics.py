@@ -24,13 +24,15 @@ def check_metric_bounds(fact: DataFrame) -> DataFrame:
     return fact.select(DAY, violation, SEVEN_DAY_ACTIVE, OPEN_USERS, ACTIVE_RATE)
 
 
-def metric_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The counts in which two facts differ. A day that one side lacks differs in all of them."""
+def metric_drift(stored: DataFrame, rebuilt: DataFrame, *kept: str) -> DataFrame:
+    """The counts in which two facts differ, with the stored side's `kept` columns.
 
-    def by_metric(fact: DataFrame, value: str) -> DataFrame:
-        return fact.unpivot(DAY, list(COUNTS), "metric", value)
-
-    both = by_metric(stored, "stored_value").join(
-        by_metric(rebuilt, "rebuilt_value"), [DAY, "metric"], "full"
+    A day that one side lacks differs in all its counts.
+    """
+    stored = stored.unpivot([DAY, *kept], list(COUNTS), "metric", "stored_value")
+    rebuilt = rebuilt.unpivot(DAY, list(COUNTS), "metric", "rebuilt_value")
+    return (
+        stored.join(rebuilt, [DAY, "metric"], "full")
+        .where("stored_value IS DISTINCT FROM rebuilt_value")
+        .select(DAY, "metric", "stored_value", "rebuilt_value", *kept)
     )
-    return both.where(~F.col("stored_value").eqNullSafe(F.col("rebuilt_value")))

@@ -57,11 +57,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session uses after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that `spark.checkpoint.dir` names."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

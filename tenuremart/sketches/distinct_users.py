@@ -7,7 +7,7 @@ a sketch changes nothing, so late and repeated rows can simply be added.
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY, USER
@@ -16,7 +16,6 @@ from tenuremart.models.calendar import dim_date
 from tenuremart.models.metrics import metric_days
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
-from tenuremart.session import shuffle_partitions
 from tenuremart.sources.relation import Partitioning, Relation
 from tenuremart.sources.tables import Table, Warehouse
 
@@ -68,17 +67,16 @@ def trailing_estimates(sketches: DataFrame, windows: Sequence[int], as_of: date)
     days = metric_days(dim_date(sketches.sparkSession), first_active, as_of)
     reach = day_range(F.col(DAY), F.date_add(DAY, max(windows) - 1))
     months = F.array_distinct(F.transform(reach, lambda day: month_of(day)))
-    timeline = stack(
-        [days.withColumn("month", month_of(DAY)), sketches.withColumn("month", F.explode(months))]
-    ).repartition(shuffle_partitions(sketches.sparkSession), "month")
+    sent = sketches.select(F.explode(months).alias("month"), F.col(DAY).alias("active_on"), "users")
+    paired = days.withColumn("month", month_of(DAY)).join(sent.hint("merge"), "month", "left")
 
     def estimate(length: int) -> Column:
-        window = Window.partitionBy("month").orderBy(F.unix_date(DAY)).rangeBetween(1 - length, 0)
-        users = F.hll_sketch_estimate(F.hll_union_agg("users", True).over(window))
+        in_window = F.when(F.datediff(DAY, "active_on").between(0, length - 1), F.col("users"))
+        users = F.hll_sketch_estimate(F.hll_union_agg(in_window, True))
         return F.struct(F.lit(length).alias("window_days"), users.alias("approx_active_users"))
 
-    estimated = timeline.withColumn("estimates", F.array(*map(estimate, windows)))
-    return estimated.where(F.isnull("users")).select(DAY, F.inline("estimates"))
+    estimated = paired.groupBy("month", DAY).agg(F.array(*map(estimate, windows)).alias("windows"))
+    return estimated.select(DAY, F.inline("windows"))
 
 
 def month_overlaps(sketches: DataFrame) -> DataFrame:

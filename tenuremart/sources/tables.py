@@ -19,7 +19,7 @@ from tenuremart.functions.dates import is_between
 from tenuremart.operators.rows import differing_rows, join_skewed, without_keys
 from tenuremart.session import cached, configure, scratch_dir, small_frame
 from tenuremart.sources.files import Files
-from tenuremart.sources.relation import Relation
+from tenuremart.sources.relation import Partitioning, Relation
 
 Partition = date | None
 
@@ -60,7 +60,6 @@ class Table:
         self.path = f"{warehouse.root}/{relation.layer}/{relation.name}"
         self._staging = f"{warehouse.root}/staging/{relation.layer}/{relation.name}"
         self._on_staged = warehouse.on_staged
-        self._partitioning = relation.partitioning
         self._files = Files(self.spark, self.path)
 
     def exists(self) -> bool:
@@ -195,6 +194,12 @@ class Table:
                 self._apply(folder)
                 self._files.write_text(f"{folder}/applied", "")
 
+    @property
+    def _partitioning(self) -> Partitioning:
+        if self.relation.partitioning is None:
+            raise ValueError(f"{self.relation.name} has no partitions; it can only be replaced.")
+        return self.relation.partitioning
+
     def _rewrite(self, touched: set[Partition], rows: DataFrame, may_empty: bool = True) -> None:
         """Make `rows` the content of the touched partitions."""
         overwritten = touched & self.partitions()
@@ -223,9 +228,9 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, *, arranged: bool = False, **options: str) -> None:
         rows = self._conform(rows)
-        folders = [self._partitioning.name] if self._partitioning else []
+        folders = [self._partitioning.name] if self.relation.partitioning else []
         order = [*folders, *self.relation.cluster_by]
-        if self._partitioning:
+        if folders:
             rows = rows.withColumn(self._partitioning.name, self._partitioning.of_rows())
             # Rebalancing gives a small day one file, and shares a heavy day among many tasks.
             rows = rows if arranged else rows.hint("rebalance", *folders)

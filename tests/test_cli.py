@@ -1,9 +1,14 @@
 """The command line, from arguments to stored tables and exit status."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tenuremart.cli import CHECKS_FAILED, main
-from tests.bank import valid_sources, write_sources
+from tenuremart.ready_made import ready_made_queries, summary
+from tests.bank import jan, valid_sources, write_sources
+from tests.compare import assert_rows
 
 
 @pytest.mark.slow
@@ -28,6 +33,19 @@ def test_freshness_fails_only_beyond_its_threshold(spark, tmp_path):
     assert main([*command, "--max-age-hours", "48"]) == CHECKS_FAILED
 
 
+def test_a_ready_made_query_runs_with_another_day(spark, tmp_path):
+    source, output = write_sources(tmp_path, valid_sources()), str(tmp_path / "result")
+    main(["run", "user_open_spans", "--source", source, "--output", output, "--as-of=2024-01-03"])
+    spans = spark.read.parquet(output).where("user_id_hashed = 'u1'")
+    assert_rows(spans, [("u1", jan(1), jan(5), 5, None)])
+
+
+def test_the_documentation_lists_every_ready_made_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", text, re.MULTILINE))
+    assert listed == {name: summary(query) for name, query in ready_made_queries().items()}
+
+
 def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["trace", "--root", str(tmp_path), "a1"])

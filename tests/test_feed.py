@@ -13,8 +13,9 @@ from tenuremart.feed.ingest import (
     load_deliveries,
 )
 from tenuremart.feed.validation import validate
-from tenuremart.models.relations import FCT_METRICS
-from tenuremart.plans.queries import UNCHECKED
+from tenuremart.models.relations import FCT_METRICS, STG_TRANSACTIONS
+from tenuremart.plans.build import build
+from tenuremart.plans.queries import MERGING, UNCHECKED
 from tenuremart.session import small_frame
 from tenuremart.sources.logs import FEED, TRANSACTIONS
 from tests.bank import jan, valid_sources
@@ -131,3 +132,13 @@ def test_loading_the_same_deliveries_twice_extends_the_logs_once(spark, logs_of,
         load_deliveries(lines, logs, warehouse, jan(13), UNCHECKED)
     assert warehouse[LOG_COPIES[TRANSACTIONS]].read().count() == logs[TRANSACTIONS].count() + 2
     assert_rows(warehouse[FCT_METRICS].read_between(jan(13)), [(jan(13), 1, 2, 3, 2 / 3, jan(13))])
+
+
+@pytest.mark.slow
+def test_a_delivery_dated_before_the_last_run_still_reaches_staging(spark, logs_of, warehouse):
+    logs = logs_of(valid_sources())
+    build(logs, warehouse, jan(14), UNCHECKED)
+    payload = '{"date": "2024-01-13", "account_id_hashed": "a1", "transactions_num": 1}'
+    lines = lines_of(spark, TRANSACTIONS.name, [payload])
+    load_deliveries(lines, logs, warehouse, jan(15), MERGING)
+    assert_rows(warehouse[STG_TRANSACTIONS].read_between(jan(13)), [(jan(13), "a1", 1)])

@@ -54,7 +54,7 @@ def runs_of(pairs, step):
 def test_day_sets_give_back_the_distinct_days(spark, rows):
     expected = {(day, key) for key, day in rows}
     assert_rows(day_sets.to_days(sets_of(spark, rows), ["key"], "day"), expected)
-    assert_rows(day_sets.to_arranged_days(sets_of(spark, rows), ["key"], "day"), expected)
+    assert_rows(day_sets.to_days(sets_of(spark, rows), ["key"], "day", arranged=True), expected)
 
 
 @few_examples

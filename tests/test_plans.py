@@ -175,6 +175,12 @@ def test_the_fact_can_be_refreshed_alone_and_its_own_rows_do_not_move_the_bounda
     assert_rows(reported, [(FCT_METRICS.name, 4), ("dim_date", 2)])
 
 
+def test_checks_can_be_kept_to_recent_days(logs_of, warehouse):
+    logs = logs_of(valid_sources())
+    result = build(logs, warehouse, jan(12), BuildOptions(check_days=4))
+    assert result.failed == [report.Outcome(FCT_METRICS.name, "between:seven_day_active_rate", 1)]
+
+
 def test_nothing_downstream_of_a_failed_check_is_built_on_request(logs_of, warehouse):
     options = BuildOptions(skip_after_failure=True)
     result = build(logs_of(anomalous_sources()), warehouse, jan(5), options)
