@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenuremart.analytics import accounts, cohorts, engagement, links
-from tenuremart.columns import USER
+from tenuremart.columns import TYPE, USER
 from tenuremart.defaults import AS_OF
 from tenuremart.models import lookups
-from tenuremart.models.accounts import active_periods, dimension_of, distinct_periods
+from tenuremart.models.accounts import active_periods, compact_dimension, dimension_of
 from tenuremart.models.activity import active_days, activity_of
 from tenuremart.models.calendar import dim_date
 from tenuremart.models.coverage import coverage_of
@@ -51,17 +51,18 @@ AGG_ACTIVE_USERS = Relation(
 def accounts_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Look up, for every request, the account version that was valid at its instant."""
     requests = LOOKUPS.read(spark, source_dir).distinct()
-    return lookups.accounts_as_of(requests, _dimension(spark, source_dir), "lookup_ts")
+    dim = compact_dimension(Logs.at(spark, source_dir))
+    return lookups.accounts_as_of(requests, dim, "lookup_ts")
 
 
 def current_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the account versions that are open now, with owner and type."""
-    return lookups.current_accounts(_dimension(spark, source_dir))
+    return lookups.current_accounts(dimension_of(Logs.at(spark, source_dir)))
 
 
 def periods_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add calendar attributes of the opening and the closing day to every account period."""
-    return lookups.periods_with_calendar(_dimension(spark, source_dir), dim_date(spark))
+    return lookups.periods_with_calendar(dimension_of(Logs.at(spark, source_dir)), dim_date(spark))
 
 
 def dim_user_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,8 +75,8 @@ def dim_user_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def transactions_with_account_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a transaction fact that carries the key of the account version valid on its day."""
     logs = Logs.at(spark, source_dir)
-    keyed = lookups.with_account_key(stage_transactions(logs[TRANSACTIONS]), distinct_periods(logs))
-    return stored(FCT_TRANSACTIONS, keyed)
+    staged = stage_transactions(logs[TRANSACTIONS])
+    return stored(FCT_TRANSACTIONS, lookups.with_account_key(staged, compact_dimension(logs)))
 
 
 def user_open_spans(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -90,14 +91,14 @@ def account_flows_daily(spark: SparkSession, source_dir: str, as_of: date = AS_O
 
 def account_survival_curve(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimate per account type how long periods stay open, allowing for those still running."""
-    periods = distinct_periods(Logs.at(spark, source_dir), per_type=True)
+    periods = compact_dimension(Logs.at(spark, source_dir), by=[TYPE])
     return accounts.survival_curve(periods, as_of)
 
 
 def dormant_accounts(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find the accounts that stayed open but unused for the last 90 days."""
     logs = Logs.at(spark, source_dir)
-    return accounts.dormant_accounts(logs[TRANSACTIONS], distinct_periods(logs), as_of)
+    return accounts.dormant_accounts(logs[TRANSACTIONS], compact_dimension(logs), as_of)
 
 
 def user_metrics_eligible_only(
@@ -169,10 +170,6 @@ def linked_user_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return links.linked_user_groups(CREATED.read(spark, source_dir))
 
 
-def _dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimension_of(Logs.at(spark, source_dir))
-
-
 def _transactions_and_coverage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     logs = Logs.at(spark, source_dir)
     return logs[TRANSACTIONS], coverage_of(logs)

@@ -15,7 +15,7 @@ from tenuremart.columns import ACCOUNT, USER
 from tenuremart.functions.day_masks import earliest_day, latest_day
 from tenuremart.learning import classifier
 from tenuremart.learning.features import known_use, lifecycle_features, per_cutoff, use_features
-from tenuremart.models.accounts import distinct_periods
+from tenuremart.models.accounts import compact_dimension
 from tenuremart.models.activity import active_days, while_open
 from tenuremart.models.coverage import coverage_of
 from tenuremart.operators import day_sets
@@ -62,7 +62,7 @@ def lapse_risk(logs: Logs, cutoff: date, model_path: str) -> DataFrame:
 
 def closure_outcomes(logs: Logs, cutoffs: Sequence[date]) -> DataFrame:
     """The accounts open at each cut-off, and whether they `closed_soon` after it."""
-    open_then = per_cutoff(distinct_periods(logs), cutoffs).where(
+    open_then = per_cutoff(compact_dimension(logs), cutoffs).where(
         "valid_from_at < cutoff AND (is_current OR valid_to_at >= cutoff)"
     )
     days_ahead = F.datediff("closed_ts", "cutoff")

@@ -4,6 +4,8 @@ The dimension mirrors its sources and repairs nothing. Two starts without a clos
 overlap, and an account created twice has every period twice. The quality checks report both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tenuremart.functions.keys import account_key
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.staging import stage_created
 from tenuremart.operators.as_of import next_match
-from tenuremart.operators.rows import keep_least, spread
+from tenuremart.operators.rows import STANDS_FOR, keep_least, spread
 from tenuremart.sources.logs import CREATED, Logs
 
 
@@ -24,8 +26,8 @@ def active_periods(events: DataFrame) -> DataFrame:
 
 
 def holders(creations: DataFrame) -> DataFrame:
-    """The account, user and type of each staged creation, with a stand-in for missing values."""
-    return creations.select(ACCOUNT, USER, TYPE).fillna(NOT_INFORMED, subset=[USER, TYPE])
+    """Staged creations without their time, and with a stand-in for a missing user or type."""
+    return creations.drop("created_ts").fillna(NOT_INFORMED, subset=[USER, TYPE])
 
 
 def dimension_rows(periods: DataFrame, creations: DataFrame, *extra: str) -> DataFrame:
@@ -54,16 +56,19 @@ def dimension_of(logs: Logs) -> DataFrame:
     return dimension_rows(active_periods(lifecycle_events(logs)), stage_created(logs[CREATED]))
 
 
-def distinct_periods(logs: Logs, *, per_type: bool = False) -> DataFrame:
-    """The dimension with each period only once, or once for each of its account's types.
+def compact_dimension(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
+    """The dimension with each period only once, or once for each value of the columns `by`.
 
-    For questions that do not concern holders, this avoids multiplying periods by creations.
+    A row shows the least user and type, and says in `STANDS_FOR` how many dimension rows it
+    stands for. Counts and lookups come out the same, without multiplying periods by creations.
     """
-    if per_type:
-        creations = keep_least(holders(stage_created(logs[CREATED])), [ACCOUNT, TYPE], [USER])
-    else:
-        creations = _first_creations(logs)
-    return dimension_rows(active_periods(lifecycle_events(logs)), creations).drop(USER)
+    creations = (
+        holders(stage_created(logs[CREATED]))
+        .groupBy(ACCOUNT, *by)
+        .agg(F.min(F.struct(USER, TYPE)).alias("least"), F.count("*").alias(STANDS_FOR))
+        .select(ACCOUNT, "least.*", STANDS_FOR)
+    )
+    return dimension_rows(active_periods(lifecycle_events(logs)), spread(creations), STANDS_FOR)
 
 
 def repaired_dimension(logs: Logs) -> DataFrame:
@@ -78,8 +83,5 @@ def repaired_dimension(logs: Logs) -> DataFrame:
         .groupBy(ACCOUNT, "valid_to_at")
         .agg(F.min("valid_from_at").alias("valid_from_at"), F.count("*").alias("merged_starts"))
     )
-    return dimension_rows(periods, _first_creations(logs), "merged_starts")
-
-
-def _first_creations(logs: Logs) -> DataFrame:
-    return spread(keep_least(logs[CREATED], [ACCOUNT], order_by=["created_ts", USER, TYPE]))
+    first_creations = keep_least(logs[CREATED], [ACCOUNT], order_by=["created_ts", USER, TYPE])
+    return dimension_rows(periods, spread(first_creations), "merged_starts")

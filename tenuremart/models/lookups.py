@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, DAY, TYPE, USER
 from tenuremart.operators.as_of import version_at
+from tenuremart.operators.rows import STANDS_FOR, weight_of
 
 CALENDAR_ATTRIBUTES = ("day_name", "week_start", "month_start", "quarter", "year")
 
@@ -25,7 +26,7 @@ def accounts_as_of(requests: DataFrame, dim: DataFrame, time: str) -> DataFrame:
     shown = ["account_sk", USER, TYPE, "valid_from_at", "valid_to_at"]
     answered = version_at(
         requests,
-        dim.select(ACCOUNT, *shown),
+        dim.select(ACCOUNT, *shown, weight_of(dim).alias(STANDS_FOR)),
         ACCOUNT,
         time,
         valid_from="valid_from_at",

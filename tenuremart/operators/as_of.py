@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.functions.dates import hour_number
-from tenuremart.operators.rows import stack
+from tenuremart.operators.rows import STANDS_FOR, stack, weight_of
 from tenuremart.operators.running import Running, with_running
 
 
@@ -51,11 +51,12 @@ def version_at(
     last, ties going to the least `prefer_least`, and are null without a match. Periods may
     overlap, but of two versions of a key the one that starts later must not end earlier.
     """
-    details = [name for name in versions.columns if name not in (key, valid_from, *prefer_least)]
+    details = versions.drop(key, valid_from, *prefer_least, STANDS_FOR).columns
+    best = F.min(F.struct(*prefer_least, *details))
     periods = (
         versions.dropna(subset=[key, valid_from])
         .groupBy(key, valid_from, valid_to)
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*prefer_least, *details)).alias("best"))
+        .agg(F.sum(weight_of(versions)).alias("copies"), best.alias("best"))
     )
     opening = F.struct(
         F.col(valid_from).alias(time),

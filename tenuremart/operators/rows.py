@@ -3,9 +3,22 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A frame may hold this column to say how many rows each of its rows stands for.
+STANDS_FOR = "_stands_for"
+
+
+def weight_of(rows: DataFrame) -> Column:
+    """What each row adds to a count: its `STANDS_FOR`, or 1 in a frame without that column."""
+    return F.col(STANDS_FOR) if STANDS_FOR in rows.columns else F.lit(1)
+
+
+def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of rows for each key, honouring `STANDS_FOR`."""
+    return rows.groupBy(*keys).agg(F.sum(weight_of(rows)).alias(name))
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""

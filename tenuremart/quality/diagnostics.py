@@ -7,7 +7,7 @@ from tenuremart.columns import ACCOUNT, COUNT, STATUS, STATUSES
 from tenuremart.functions.dates import hour_number
 from tenuremart.functions.labels import first_label, rank_of
 from tenuremart.models.lookups import with_latest_period
-from tenuremart.operators.rows import join_skewed, stack
+from tenuremart.operators.rows import count_by, join_skewed, stack
 from tenuremart.operators.running import Running, with_running
 from tenuremart.quality.periods import current_counts
 
@@ -25,7 +25,7 @@ def current_count_breakdown(dim: DataFrame) -> DataFrame:
 
 def value_frequencies(rows: DataFrame, column: str) -> DataFrame:
     """The number `n` of rows for each value, most frequent first."""
-    return rows.groupBy(column).agg(F.count("*").alias("n")).orderBy(F.desc("n"), column)
+    return count_by(rows, [column], "n").orderBy(F.desc("n"), column)
 
 
 def account_events_trace(history: DataFrame, account: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenuremart.operators.rows import stack
+from tenuremart.operators.rows import count_by, stack, weight_of
 
 
 def check_not_null(rows: DataFrame, column: str, where: Column | str = "true") -> DataFrame:
@@ -20,7 +20,7 @@ def check_between(rows: DataFrame, column: str, low: float, high: float) -> Data
 
 def check_no_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The composite keys that repeat, with their `row_count`. Nulls count as equal."""
-    return _row_counts(rows, keys).where("row_count > 1")
+    return count_by(rows, keys, "row_count").where("row_count > 1")
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -34,7 +34,7 @@ def duplicate_variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     One variant means harmless copies; more mean that the rows contradict each other.
     """
     return (
-        _row_counts(rows, rows.columns)
+        count_by(rows, rows.columns, "row_count")
         .groupBy(*keys)
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("variants"))
         .where("row_count > 1")
@@ -44,14 +44,14 @@ def duplicate_variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_accepted_values(rows: DataFrame, column: str, accepted: Collection) -> DataFrame:
     """The values that are not on the list, with their `row_count`. Nulls pass."""
     unlisted = F.isnotnull(column) & ~F.col(column).isin(list(accepted))
-    return _row_counts(rows.where(unlisted), [column])
+    return count_by(rows.where(unlisted), [column], "row_count")
 
 
 def check_relationships(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
     """The child values that have no parent, with their `row_count`. Nulls pass."""
-    values = _row_counts(child.where(F.isnotnull(column)), [column])
+    values = count_by(child.where(F.isnotnull(column)), [column], "row_count")
     parents = parent.select(F.col(parent_column).alias(column)).distinct()
     return values.join(parents, column, "left_anti")
 
@@ -60,20 +60,14 @@ def compare_row_counts(rows: DataFrame, other: DataFrame, keys: Sequence[str] =
     """`row_count` beside `other_row_count`, for each key or, without keys, in total."""
     sides = stack(
         [
-            rows.select(*keys, F.lit(True).alias("_own")),
-            other.select(*keys, F.lit(False).alias("_own")),
+            rows.select(*keys, weight_of(rows).alias("row_count")),
+            other.select(*keys, weight_of(other).alias("other_row_count")),
         ]
     )
-    return sides.groupBy(*keys).agg(
-        F.count_if("_own").alias("row_count"),
-        F.count_if(~F.col("_own")).alias("other_row_count"),
-    )
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "other_row_count")]
+    return sides.groupBy(*keys).agg(*totals)
 
 
 def check_row_counts(rows: DataFrame, other: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The rows of `compare_row_counts` where the two counts differ."""
     return compare_row_counts(rows, other, keys).where("row_count != other_row_count")
-
-
-def _row_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT
-from tenuremart.operators.rows import stack
+from tenuremart.operators.rows import count_by, stack, weight_of
 from tenuremart.operators.running import Running, with_running
 
 PERIOD = ("account_sk", ACCOUNT, "valid_from_at", "valid_to_at")
@@ -14,7 +14,8 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def current_counts(dim: DataFrame) -> DataFrame:
     """Each account's number of current rows."""
-    return dim.groupBy(ACCOUNT).agg(F.count_if("is_current").alias("current_count"))
+    current = F.when(F.col("is_current"), weight_of(dim)).otherwise(0)
+    return dim.groupBy(ACCOUNT).agg(F.sum(current).alias("current_count"))
 
 
 def check_one_current(dim: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def overlap_findings(dim: DataFrame) -> DataFrame:
 
     An account reopened n times without a close has n squared findings, but only n rows here.
     """
-    periods = dim.groupBy(*PERIOD).agg(F.count("*").alias("copies"))
+    periods = count_by(dim, PERIOD, "copies")
     is_reversed = F.col("valid_from_at") >= F.col("valid_to_at")
     reversed_rows = periods.where(is_reversed).withColumnRenamed("copies", "findings")
     comparable = periods.dropna(subset=["account_sk", ACCOUNT, "valid_from_at"]).withColumns(

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCEPTED_TYPES, ACCOUNT, DAY, TYPE
 from tenuremart.defaults import AS_OF
-from tenuremart.models.accounts import dimension_of, distinct_periods
+from tenuremart.models.accounts import compact_dimension, dimension_of
 from tenuremart.models.calendar import dim_date
 from tenuremart.models.history import history_of, lifecycle_events, start_events
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.relations import DIM_ACCOUNT
 from tenuremart.models.staging import stage_transactions
-from tenuremart.operators.rows import stack
+from tenuremart.operators.rows import STANDS_FOR, stack
 from tenuremart.quality import (
     diagnostics,
     generic,
@@ -42,20 +42,21 @@ def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique_account_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the surrogate keys that occur more than once in the account dimension."""
-    return generic.check_unique(dimension_of(Logs.at(spark, source_dir)), "account_sk")
+    return generic.check_unique(compact_dimension(Logs.at(spark, source_dir)), "account_sk")
 
 
 def check_accepted_values(
     spark: SparkSession, source_dir: str, accepted: Collection[str] = ACCEPTED_TYPES
 ) -> DataFrame:
     """List the account types in the dimension that are not on the `accepted` list."""
-    return generic.check_accepted_values(dimension_of(Logs.at(spark, source_dir)), TYPE, accepted)
+    dim = compact_dimension(Logs.at(spark, source_dir), by=[TYPE])
+    return generic.check_accepted_values(dim, TYPE, accepted)
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the accounts that were never created, and the dimension values without a parent."""
     logs = Logs.at(spark, source_dir)
-    dim = dimension_of(logs)
+    dim = compact_dimension(logs)
     links = [
         (log.name, logs[log], ACCOUNT, logs[CREATED], ACCOUNT)
         for log in (CLOSED, REOPENED, TRANSACTIONS)
@@ -85,13 +86,13 @@ def check_alternation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_one_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the accounts with more than one current row in the dimension."""
-    return periods.check_one_current(dimension_of(Logs.at(spark, source_dir)))
+    return periods.check_one_current(compact_dimension(Logs.at(spark, source_dir)))
 
 
 def check_no_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the dimension rows whose period is reversed or overlaps another of the account."""
-    dim = dimension_of(Logs.at(spark, source_dir))
-    return periods.check_no_overlap(materialize(dim.select(*periods.PERIOD), "periods"))
+    dim = compact_dimension(Logs.at(spark, source_dir)).select(*periods.PERIOD, STANDS_FOR)
+    return periods.check_no_overlap(materialize(dim, "periods"))
 
 
 def check_metric_bounds(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -108,7 +109,7 @@ def check_accounts_covered(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_period_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile the dimension's row count with the expected periods, in total and per account."""
     logs = Logs.at(spark, source_dir)
-    return lifecycle.reconcile_period_counts(dimension_of(logs), start_events(logs))
+    return lifecycle.reconcile_period_counts(compact_dimension(logs), start_events(logs))
 
 
 def source_freshness(
@@ -135,12 +136,13 @@ def metric_restatements(spark: SparkSession, source_dir: str, as_of: date = AS_O
 
 def current_count_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many accounts have no current row or several."""
-    return diagnostics.current_count_breakdown(dimension_of(Logs.at(spark, source_dir)))
+    return diagnostics.current_count_breakdown(compact_dimension(Logs.at(spark, source_dir)))
 
 
 def account_type_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the dimension's rows per account type, to discover which values really occur."""
-    return diagnostics.value_frequencies(dimension_of(Logs.at(spark, source_dir)), TYPE)
+    dim = compact_dimension(Logs.at(spark, source_dir), by=[TYPE])
+    return diagnostics.value_frequencies(dim, TYPE)
 
 
 def suspect_account_traces(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,4 +156,4 @@ def dropped_transactions_audit(spark: SparkSession, source_dir: str) -> DataFram
     """Explain every staged transaction count that silently gives no user activity."""
     logs = Logs.at(spark, source_dir)
     staged = stage_transactions(logs[TRANSACTIONS])
-    return diagnostics.dropped_transactions(staged, distinct_periods(logs))
+    return diagnostics.dropped_transactions(staged, compact_dimension(logs))

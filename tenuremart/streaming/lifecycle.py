@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenuremart.columns import ACCOUNT, DAY, NOT_INFORMED, OPEN_USERS, STATUS, USER
 from tenuremart.functions.dates import month_of, months_around
 from tenuremart.models.accounts import active_periods
+from tenuremart.models.coverage import open_runs
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.open_users import open_spans
 from tenuremart.operators.as_of import next_match
@@ -199,10 +200,7 @@ def _accounts_in(rows: DataFrame) -> DataFrame:
 
 
 def _holder_spans(events: DataFrame) -> DataFrame:
-    """Every period as a span of days, for the least user of each creation of its account."""
+    """Every run of open days, for the least user of each creation of its account."""
     creations = events.where(F.col(STATUS) == "created").groupBy(ACCOUNT, "event_ts")
     holders = creations.agg(F.coalesce(F.min(USER), F.lit(NOT_INFORMED)).alias(USER))
-    periods = active_periods(events).withColumns(
-        {"valid_from_date": F.to_date("valid_from_at"), "valid_to_date": F.to_date("valid_to_at")}
-    )
-    return open_spans(periods.join(holders, ACCOUNT), as_of=date.max)
+    return open_spans(join_skewed(holders, open_runs(events), [ACCOUNT], "inner"), as_of=date.max)

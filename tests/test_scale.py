@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tenuremart.analytics import queries as analytics
 from tenuremart.defaults import AS_OF
-from tenuremart.models.accounts import active_periods
+from tenuremart.models.accounts import active_periods, compact_dimension
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.operators.rows import join_skewed
 from tenuremart.quality import queries as quality
-from tenuremart.quality.periods import overlap_findings
+from tenuremart.quality.periods import check_one_current, overlap_findings
 from tenuremart.session import configure
 from tenuremart.sources.logs import CREATED, TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
@@ -72,11 +72,12 @@ def test_the_events_of_one_hot_account_are_paired_in_many_tasks(strained):
     assert max(task.paired for task in tasks) < 25_000
 
 
-def test_an_account_created_by_many_users_does_not_multiply_the_work_of_the_fact(logs_of):
+def test_an_account_created_by_many_users_multiplies_no_work(logs_of):
     # The dimension of these logs would have 2.5 billion rows.
     created = [("hot", f"u{n}", "t", jan(1, 0) + timedelta(microseconds=n)) for n in range(50_000)]
     logs = logs_of({CREATED: on_time(*created), TRANSACTIONS: on_time((jan(2), "hot", 1))})
     assert max(rows_of(metrics_of(logs, jan(2)))) == (jan(2), 50_000, 50_000, 50_000, 1.0)
+    assert rows_of(check_one_current(compact_dimension(logs))) == [("hot", 50_000**2)]
 
 
 def test_five_billion_overlaps_of_one_account_are_counted_without_forming_them(strained):
