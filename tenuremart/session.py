@@ -34,8 +34,11 @@ def session_builder(name: str) -> SparkSession.Builder:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, and fill in the tuning that its owner has left unset."""
+    """Pin the two settings that results depend on, and fill in tuning that was left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Spark 4.1 can plan a union of equally partitioned joins as if it kept that partitioning, and
+    # then run it as a plain concatenation. An aggregate above it would see each key in pieces.
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
     tuning = {
         # Split a hot join key even where the next operator then needs its own shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -30,6 +30,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def plans_of_large_inputs(request):
+    """Run the tests on dirty logs with shuffled joins. Small inputs would only ever broadcast."""
+    if "dirty_dir" not in request.fixturenames and "dirty" not in request.node.name:
+        yield
+        return
+    settings = request.getfixturevalue("spark").conf
+    settings.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    settings.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from tenuremart.analytics import queries as analytics
 from tenuremart.defaults import AS_OF
-from tenuremart.models.accounts import active_periods, compact_dimension
+from tenuremart.models.accounts import active_periods, compact_dimension, dimension_of
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.relations import STG_TRANSACTIONS
+from tenuremart.models.sql import ACCOUNT_DIMENSION
 from tenuremart.operators.rows import join_skewed
 from tenuremart.quality import queries as quality
 from tenuremart.quality.periods import check_one_current, overlap_findings
-from tenuremart.session import configure
+from tenuremart.session import configure, materialize
 from tenuremart.sources.logs import CREATED, TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
 from tests.bank import jan, on_time
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.files import data_files
 
 
@@ -99,6 +100,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(strained):
     assert "skew=true" in plan_of(total)
 
 
+def test_logs_that_are_already_partitioned_by_account_give_the_same_dimension(strained, dirty_dir):
+    logs = Logs.at(strained, dirty_dir)
+    accounts = materialize(logs[CREATED].select("account_id_hashed").distinct(), "accounts")
+    joined = Logs(lambda log: logs[log].join(accounts, "account_id_hashed", "left_semi"))
+    assert_matches_sql(dimension_of(joined), ACCOUNT_DIMENSION, dirty_dir)
+
+
 def test_a_heavy_day_is_written_by_many_tasks_and_a_light_one_by_one(strained, tmp_path):
     rows = strained.range(100_000, numPartitions=8).select(
         F.when(F.col("id") < 10, jan(1)).otherwise(jan(2)).alias("date"),
