@@ -3,6 +3,7 @@
 It has the dimension's account, user, type, `valid_from_date` and `valid_to_date`, and covers the
 same days, which is all that activity and open users depend on. The dimension itself would serve,
 but here a holder's rows are bounded by the calendar, however often the account changed state.
+As in the dimension, a row with a null start covers no day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,15 +19,14 @@ from tenuremart.sources.logs import CREATED, Logs
 
 def coverage_from(dim: DataFrame) -> DataFrame:
     """The coverage of an account dimension: of the periods that end on one day, the longest."""
-    periods = dim.where(F.isnotnull("valid_from_date"))
     longest = F.min("valid_from_date").alias("valid_from_date")
-    return periods.groupBy(ACCOUNT, USER, TYPE, "valid_to_date").agg(longest)
+    return dim.groupBy(ACCOUNT, USER, TYPE, "valid_to_date").agg(longest)
 
 
 def coverage_of(logs: Logs) -> DataFrame:
     """The coverage straight from the raw logs, without forming the single periods."""
-    runs = open_runs(lifecycle_events(logs))
-    return join_skewed(holders(stage_created(logs[CREATED])), runs, [ACCOUNT], "inner")
+    creations = holders(stage_created(logs[CREATED])).where(F.isnotnull(ACCOUNT))
+    return join_skewed(creations, open_runs(lifecycle_events(logs)), [ACCOUNT], "left")
 
 
 def open_runs(events: DataFrame) -> DataFrame:

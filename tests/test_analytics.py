@@ -8,8 +8,8 @@ from tenuremart.models.accounts import dimension_of
 from tenuremart.models.lookups import accounts_as_of, with_account_key
 from tenuremart.models.relations import FCT_METRICS
 from tenuremart.session import small_frame
-from tenuremart.sources.logs import LOOKUPS, TRANSACTIONS
-from tests.bank import jan, valid_sources
+from tenuremart.sources.logs import CREATED, LOOKUPS, TRANSACTIONS
+from tests.bank import jan, valid_sources, write_sources
 from tests.compare import assert_matches_sql, assert_rows, each_query
 
 
@@ -87,3 +87,11 @@ def test_the_prior_year_is_found_by_date_even_where_the_fact_has_gaps(spark):
         compared.select("date_day", "active_ratio"),
         [(jan(1), None), (jan(365), 1.5), (jan(372), None)],
     )
+
+
+def test_a_type_whose_only_account_has_no_start_is_listed_with_zeros(spark, tmp_path):
+    rows = valid_sources()
+    rows[CREATED].append(("a5", "u4", "undated", None, jan(1)))
+    source_dir = write_sources(tmp_path, rows)
+    by_type = queries.active_rate_by_account_type(spark, source_dir)
+    assert_matches_sql(by_type, sql.METRICS_BY_TYPE, source_dir)

@@ -6,7 +6,11 @@ from pathlib import Path
 import pytest
 
 from tenuremart.cli import CHECKS_FAILED, main
+from tenuremart.models.relations import INT_ACTIVITY
 from tenuremart.ready_made import ready_made_queries, summary
+from tenuremart.sources.logs import FEED, TRANSACTIONS
+from tenuremart.sources.tables import Warehouse
+from tenuremart.streaming.transactions import COUNTS
 from tests.bank import jan, valid_sources, write_sources
 from tests.compare import assert_rows
 
@@ -27,6 +31,22 @@ def test_build_check_backfill_and_trace(spark, tmp_path, capsys):
     assert "a3\t2024-01-09 07:00:00\treopened" in capsys.readouterr().out
 
 
+@pytest.mark.slow
+def test_deliveries_and_a_stream(spark, tmp_path):
+    # One made-up delivered line.
+    payload = '{"date": "2024-01-13", "account_id_hashed": "a1", "transactions_num": 1}'
+    rows = valid_sources() | {FEED: [(1, TRANSACTIONS.name, payload, jan(13))]}
+    source, root, landing = write_sources(tmp_path, rows), f"{tmp_path}/out", f"{tmp_path}/in"
+
+    options = ["--root", root, "--as-of", "2024-01-13", "--no-checks"]
+    assert main(["deliver", "--source", source, "--feed", source, *options]) == 0
+    assert_rows(Warehouse(spark, root)[INT_ACTIVITY].read_between(jan(13)), [(jan(13), "u1")])
+
+    TRANSACTIONS.read(spark, source).write.parquet(TRANSACTIONS.path(landing))
+    assert main(["stream", "transactions", "--landing", landing, "--root", root]) == 0
+    assert Warehouse(spark, root)[COUNTS].read().count() == 9
+
+
 def test_freshness_fails_only_beyond_its_threshold(spark, tmp_path):
     command = ["freshness", "--source", write_sources(tmp_path, valid_sources()), "--at=2024-01-13"]
     assert main([*command, "--max-age-hours", "240"]) == 0
