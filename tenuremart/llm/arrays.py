@@ -112,6 +112,37 @@ def whole_groups(
         yield batch, np.zeros(len(batch), np.int64)
 
 
+def summed(
+    batches: Iterable[pa.RecordBatch], *keys: str, limit: int = 400_000
+) -> Iterator[pa.RecordBatch]:
+    """Add up the other columns by `keys` within a task, holding about `limit` rows at most."""
+
+    def total(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(parts)
+        sums = [(name, "sum") for name in table.column_names if name not in keys]
+        sums = table.group_by(keys, use_threads=False).aggregate(sums)
+        names = [name if name in keys else f"{name}_sum" for name in table.column_names]
+        return sums.select(names).rename_columns(table.column_names).to_batches()
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > limit and sum(map(len, held := total(held))) > limit // 2:
+            yield from held
+            held = []
+    if held:
+        yield from total(held)
+
+
+def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each place, a polynomial hash of the `width` 64-bit hashes that start there."""
+    result = hashes.copy()
+    for shift in range(1, width):
+        result[:-shift] *= np.uint64(0x9E3779B97F4A7C15)
+        result[:-shift] += hashes[shift:]
+    return result
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

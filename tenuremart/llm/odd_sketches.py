@@ -21,8 +21,6 @@ from tenuremart.llm.words import not_space, split_words
 
 SIGNATURE_SCHEMA = "n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
 
-WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct runs of `width` words, and their offsets.
@@ -33,13 +31,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.offsets)
     # Zeros after each text keep its shingles from reaching into the next.
     padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width), 0)
-    rolled = padded.copy()
-    for shift in range(1, width):
-        rolled[:-shift] = rolled[:-shift] * WORD_MULTIPLIER + padded[shift:]
     sizes = np.maximum(counts - width + 1, counts > 0)
     starts = words.offsets[:-1] + width * np.arange(len(texts))
     owners, places = arrays.expand_ranges(starts, starts + sizes)
-    shingles = arrays.mixed(rolled[places]).view(np.int64)
+    shingles = arrays.mixed(arrays.rolled(padded, width)[places]).view(np.int64)
     for start, stop in pairwise(arrays.offsets_of(sizes).tolist()):
         shingles[start:stop].sort()
     distinct = arrays.run_starts(owners, shingles)

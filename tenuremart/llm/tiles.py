@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenuremart.llm.arrays import bounded_slices, expand_ranges, whole_groups
 from tenuremart.operators.rows import join_skewed
 
-PAIRS_AT_ONCE = 1 << 15
+WORKING_BYTES = 16 << 20
 
 
 def deal_into_tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
@@ -56,11 +56,13 @@ def map_tiles(
     return together.mapInArrow(compare_tiles, schema)
 
 
-def facing_rows(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The left and right row of each pair that shares a tile, a bounded number at a time."""
+def facing_rows(
+    batch: pa.RecordBatch, tiles: np.ndarray, pair_bytes: int = 512
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The left and right row of each pair in a tile, as many at a time as fit `WORKING_BYTES`."""
     lefts, rights = (np.flatnonzero(batch[side]) for side in ("left", "right"))
     starts = np.searchsorted(tiles[rights], tiles[lefts], "left")
     stops = np.searchsorted(tiles[rights], tiles[lefts], "right")
-    for part in bounded_slices(stops - starts, PAIRS_AT_ONCE):
+    for part in bounded_slices(stops - starts, WORKING_BYTES // pair_bytes):
         owners, places = expand_ranges(starts[part], stops[part])
         yield lefts[part][owners], rights[places]
