@@ -1,11 +1,23 @@
 """Ready-made corpus jobs over a folder of Parquet tables, each with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenuremart.llm.arrays import flat_values
+from tenuremart.llm.chat import format_chats
+from tenuremart.llm.decontamination import flag_contamination
+from tenuremart.llm.languages import identify_languages, train_language_model
 from tenuremart.llm.near_duplicates import group_near_duplicates
 from tenuremart.llm.repeated_lines import remove_repeated_lines
 from tenuremart.llm.repeated_spans import remove_repeated_spans
+from tenuremart.llm.secret_scan import SHAPES, common_words, find_secrets
+from tenuremart.llm.similar_vectors import group_similar_vectors
+from tenuremart.llm.tokenization import decode_ids, default_model_path, encode_texts
+from tenuremart.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -13,6 +25,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def chat_formatting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversation as one training text, after the cheapest repair of its roles."""
+    return format_chats(read_table(spark, source_dir, "conversations"))
+
+
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document without the runs of two or more lines that came earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, source_dir, "documents"))
@@ -39,3 +56,85 @@ def minhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     grouped = group_near_duplicates(docs, shingle_words=3, threshold=0.85)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentencepiece_coding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(encoded: pa.Array) -> pa.Array:
+        ids, offsets = flat_values(encoded)
+        packed = (ids[start:stop].astype("<u4") for start, stop in pairwise(offsets))
+        return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
+
+    model = default_model_path()
+    coded = decode_ids(encode_texts(read_table(spark, source_dir, "documents"), model), model)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's links and group, at a cosine of 0.9."""
+    grouped = group_similar_vectors(read_table(spark, source_dir, "embeddings"), threshold=0.9)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's languages, by a model for which a quarter of the documents is held out."""
+    docs = read_table(spark, source_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    found = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
+    score = F.col("lang_score").alias("score")
+    return found.select("doc_id", "held_out", "lang_pred", score, "languages")
+
+
+def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of those found by shape."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.array_join(spans, ",")
+
+    docs = read_table(spark, source_dir, "documents")
+    return find_secrets(docs, common_words(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES],
+        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.array_min("secrets.guess_bits").alias("least_guess_bits"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model for which a fifth of the labels is held out."""
+    docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each document covers half of a benchmark item or more, and which items."""
+    docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    coverage = F.coalesce(F.array_max("benchmark_matches.coverage"), F.lit(0.0))
+    return flag_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("benchmark_matches").cast("long").alias("n_items"),
+        coverage.alias("max_coverage"),
+        "benchmark_matches",
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
