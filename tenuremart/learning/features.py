@@ -5,7 +5,7 @@ examples thus lack late rows in just the way that the examples to be scored do.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from tenuremart.operators import day_sets
 from tenuremart.sources.logs import Logs
 
 USE_WINDOWS = (3, 7, 14, 28, 56, 112)
-MEMORY_DAYS = max(USE_WINDOWS)
 
 
 def per_cutoff(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -30,8 +29,7 @@ def known_use(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Accounts' sets of used days, split by `known_at`: the first cut-off that knew of them."""
     arrived = F.greatest("date", "load_date")
     known_at = F.coalesce(*[F.when(arrived < cutoff, cutoff) for cutoff in sorted(cutoffs)])
-    recent = F.col("date") >= min(cutoffs) - timedelta(days=MEMORY_DAYS)
-    single_days = transactions.where((F.col(COUNT) > 0) & recent).select(
+    single_days = transactions.where(F.col(COUNT) > 0).select(
         ACCOUNT,
         known_at.alias("known_at"),
         month_of("date").alias("month"),
@@ -41,9 +39,8 @@ def known_use(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 
 def use_features(known_days: DataFrame, key: str, cutoffs: Sequence[date]) -> DataFrame:
-    """For each cut-off and key with recent use: how often, how lately, and whether it is fading."""
+    """For each cut-off and key used before it: how often, how lately, and whether it is fading."""
     visible = per_cutoff(known_days, cutoffs).where("known_at <= cutoff")
-    remembered = day_sets.between(visible, F.date_sub("cutoff", MEMORY_DAYS), None)
     days = F.col("days")
 
     def used_within(length: int) -> Column:
@@ -51,16 +48,17 @@ def use_features(known_days: DataFrame, key: str, cutoffs: Sequence[date]) -> Da
         return F.sum(F.bit_count(days.bitwiseAND(window))).alias(f"used_{length}")
 
     totals = (
-        day_sets.unite(remembered, ["cutoff", key])
+        day_sets.unite(visible, ["cutoff", key])
         .groupBy("cutoff", key)
         .agg(
             *map(used_within, USE_WINDOWS),
+            F.sum(F.bit_count(days)).alias("used"),
             F.datediff("cutoff", F.max(day_masks.latest_day("month", days))).alias("idle"),
             F.datediff("cutoff", F.min(day_masks.earliest_day("month", days))).alias("seen"),
         )
     )
     # The chance of use on any day between the first use and the last, damped for short spans.
-    pace = F.col(f"used_{MEMORY_DAYS}") / (F.col("seen") - F.col("idle") + 7)
+    pace = F.col("used") / (F.col("seen") - F.col("idle") + 7)
     missed_uses = F.log1p(pace * (F.col("idle") - 1))
     return totals.select(
         "cutoff",
@@ -68,7 +66,7 @@ def use_features(known_days: DataFrame, key: str, cutoffs: Sequence[date]) -> Da
         F.lit(1).alias("was_used"),
         *[F.log1p(f"used_{length}").alias(f"used_{length}") for length in USE_WINDOWS],
         F.log("idle").alias("idle"),
-        (F.col("idle") / MEMORY_DAYS).alias("idle_share"),
+        (F.col("idle") / F.col("seen")).alias("idle_share"),
         F.log("seen").alias("seen"),
         F.log(pace).alias("pace"),
         missed_uses.alias("missed_uses"),

@@ -23,8 +23,9 @@ RECENT_DAYS = 14
 # A deviation that all cohorts share is in part the season, so only this much of it is carried on.
 SHARED_DEVIATION_KEPT = 0.5
 
-# With fewer active user-days than this to learn from, the recent average is the forecast.
-MIN_TRAINING_USER_DAYS = 1000
+# The weight of a prior that pulls each coefficient to zero, in active users. It steadies a fit on
+# a handful of users and vanishes beside many, so one method serves at every size.
+PRIOR_USERS = 1.0
 
 
 def cohort_series(activity: DataFrame, until: date) -> DataFrame:
@@ -53,18 +54,21 @@ def forecast_cohorts(activity: DataFrame, cutoff: date) -> DataFrame:
     recent_trend = F.sum(F.when(is_recent, F.col("trend")))
 
     user_days = dict(series.where(is_past).groupBy("cohort_month").sum("actual_users").collect())
-    if sum(user_days.values()) < MIN_TRAINING_USER_DAYS:
-        fitted, shared = series.withColumn("trend", F.lit(1.0)), 1.0
-    else:
+    if user_days:
         described = _with_features(series, sorted(user_days))
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual_users", predictionCol="trend", regParam=1e-6
+            family="poisson",
+            labelCol="actual_users",
+            predictionCol="trend",
+            regParam=PRIOR_USERS / (sum(user_days.values()) + 1),
         )
         fitted = regression.fit(described.where(is_past)).transform(described)
-        shared = fitted.agg(recent_actual / recent_trend).first()[0] or 1.0
+    else:
+        fitted = series.withColumn("trend", F.lit(1.0))
+    shared = fitted.agg(F.try_divide(recent_actual, recent_trend)).first()[0] or 1.0
 
     cohort = Window.partitionBy("cohort_month")
-    deviation = recent_actual.over(cohort) / recent_trend.over(cohort)
+    deviation = F.zeroifnull(F.try_divide(recent_actual.over(cohort), recent_trend.over(cohort)))
     forecast = F.col("trend") * deviation / shared ** (1 - SHARED_DEVIATION_KEPT)
     rows = fitted.select("cohort_month", DAY, forecast.alias("forecast_users"), "actual_users")
     return rows.where(F.col(DAY) >= cutoff)

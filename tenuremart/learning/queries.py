@@ -16,17 +16,25 @@ from tenuremart.sources.logs import TRANSACTIONS, Logs
 
 
 def closure_risk_model(
-    spark: SparkSession, source_dir: str, cutoff: date = PREDICTION_CUTOFF
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: date = PREDICTION_CUTOFF,
+    training_cutoffs: int = risk.TRAINING_CUTOFFS,
 ) -> DataFrame:
     """Learn from past closures which open accounts will close in the next 30 days."""
-    return risk.closure_risk(Logs.at(spark, source_dir), cutoff, scratch_dir(spark, "model"))
+    logs, model_path = Logs.at(spark, source_dir), scratch_dir(spark, "model")
+    return risk.closure_risk(logs, cutoff, model_path, training_cutoffs)
 
 
 def lapse_risk_model(
-    spark: SparkSession, source_dir: str, cutoff: date = PREDICTION_CUTOFF
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: date = PREDICTION_CUTOFF,
+    training_cutoffs: int = risk.TRAINING_CUTOFFS,
 ) -> DataFrame:
     """Learn which recently active users will stop transacting for the next two weeks."""
-    return risk.lapse_risk(Logs.at(spark, source_dir), cutoff, scratch_dir(spark, "model"))
+    logs, model_path = Logs.at(spark, source_dir), scratch_dir(spark, "model")
+    return risk.lapse_risk(logs, cutoff, model_path, training_cutoffs)
 
 
 def active_users_forecast(

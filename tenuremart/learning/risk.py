@@ -2,6 +2,9 @@
 
 Both models learn from earlier cut-offs whose outcomes were known before the real one. The real
 outcome is returned beside the prediction, for judging it, and plays no part in making it.
+
+`training_cutoffs` says how many earlier cut-offs, one horizon apart, supply labelled examples.
+The features of every example draw on all the history before its cut-off.
 """
 
 from collections.abc import Sequence
@@ -28,10 +31,12 @@ RECENTLY_ACTIVE_DAYS = 28
 TRAINING_CUTOFFS = 8
 
 
-def closure_risk(logs: Logs, cutoff: date, model_path: str) -> DataFrame:
+def closure_risk(
+    logs: Logs, cutoff: date, model_path: str, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """For each account open at the cut-off, the `risk` that it closes within 30 days."""
     known = logs.known_before(cutoff)
-    earlier = _earlier_cutoffs(cutoff, CLOSURE_HORIZON_DAYS)
+    earlier = _earlier_cutoffs(cutoff, CLOSURE_HORIZON_DAYS, training_cutoffs)
     cutoffs = [*earlier, cutoff]
     use = use_features(known_use(known[TRANSACTIONS], cutoffs), ACCOUNT, cutoffs)
     features = lifecycle_features(known, cutoffs).join(use, ["cutoff", ACCOUNT], "full")
@@ -40,10 +45,12 @@ def closure_risk(logs: Logs, cutoff: date, model_path: str) -> DataFrame:
     )
 
 
-def lapse_risk(logs: Logs, cutoff: date, model_path: str) -> DataFrame:
+def lapse_risk(
+    logs: Logs, cutoff: date, model_path: str, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """For each user active in the 28 days before the cut-off, the `risk` of 14 days without."""
     known = logs.known_before(cutoff)
-    earlier = _earlier_cutoffs(cutoff, LAPSE_HORIZON_DAYS)
+    earlier = _earlier_cutoffs(cutoff, LAPSE_HORIZON_DAYS, training_cutoffs)
     cutoffs = [*earlier, cutoff]
     known_activity = materialize(
         while_open(known_use(known[TRANSACTIONS], cutoffs), coverage_of(known)), "known-activity"
@@ -89,8 +96,10 @@ def lapse_outcomes(activity: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return users.where("was_active").drop("was_active")
 
 
-def _earlier_cutoffs(cutoff: date, horizon_days: int) -> list[date]:
-    return [cutoff - timedelta(days=horizon_days * n) for n in range(1, TRAINING_CUTOFFS + 1)]
+def _earlier_cutoffs(cutoff: date, horizon_days: int, count: int) -> list[date]:
+    if count < 1:
+        raise ValueError("At least one training cut-off is needed.")
+    return [cutoff - timedelta(days=horizon_days * n) for n in range(1, count + 1)]
 
 
 def _predict(features: DataFrame, past: DataFrame, present: DataFrame, path: str) -> DataFrame:

@@ -1,21 +1,23 @@
 """The learned models: accuracy on held-out outcomes, and blindness to what they may not see."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tenuremart.columns import ACCOUNT, USER
 from tenuremart.defaults import AS_OF, PREDICTION_CUTOFF
 from tenuremart.learning import account_types, anomalies, queries, risk, segments, sql
+from tenuremart.learning.features import known_use, use_features
 from tenuremart.learning.forecast import forecast_cohorts
 from tenuremart.models.activity import activity_of
 from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.models.sql import USER_ACTIVITY
 from tenuremart.operators import day_sets
 from tenuremart.session import small_frame
-from tenuremart.sources.logs import Logs
-from tests.bank import jan
+from tenuremart.sources.logs import TRANSACTIONS, Logs
+from tests.bank import jan, on_time
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 pytestmark = pytest.mark.slow
@@ -58,20 +60,37 @@ def test_risk_is_blind_to_rows_from_the_cutoff_on(spark, dirty_dir, tmp_path, mo
     assert len(shared) > 5 and shared == pytest.approx({k: risks[k] for k in shared}, abs=1e-6)
 
 
-def test_forecast_beats_repeating_the_last_week(spark, larger_sample_dir):
+@pytest.mark.parametrize("cutoff", [PREDICTION_CUTOFF, date(2023, 11, 1)])
+def test_forecast_beats_repeating_the_last_week(spark, larger_sample_dir, cutoff):
     cohorts, actual = {}, Counter()
     for day, user in sorted(rows_of(run_sql(USER_ACTIVITY, larger_sample_dir))):
         actual[cohorts.setdefault(user, day.replace(day=1)), day] += 1
-    found = rows_of(queries.active_users_forecast(spark, larger_sample_dir))
-    months = sorted({month for month in cohorts.values() if month.year < 2024})
+    found = rows_of(queries.active_users_forecast(spark, larger_sample_dir, cutoff))
+    months = sorted({month for month in cohorts.values() if (cutoff - month).days > 31})
+    last_week = {cutoff + timedelta(n): cutoff + timedelta(n % 7 - 7) for n in range(14)}
     assert sorted((month, day, users) for month, day, _, users in found) == [
-        (month, jan(day), actual[month, jan(day)]) for month in months for day in range(32, 46)
+        (month, day, actual[month, day]) for month in months for day in last_week
     ]
     error = sum(abs(forecast - users) for _, _, forecast, users in found)
-    repeated = sum(abs(actual[m, jan(25 + (d.day - 1) % 7)] - users) for m, d, _, users in found)
+    repeated = sum(abs(actual[month, last_week[day]] - users) for month, day, _, users in found)
     assert error < repeated
 
 
+def test_a_tiny_history_is_forecast_with_its_weekly_rhythm(spark):
+    rows = [("on mondays", jan(day)) for day in range(1, 120, 7)] + [("only once", jan(40))]
+    days = small_frame(spark, rows, f"{USER} string, day date")
+    found = rows_of(forecast_cohorts(day_sets.from_days(days, [USER], "day"), date(2024, 5, 1)))
+    *others, monday, next_monday = sorted(found, key=lambda row: row[2])
+    assert {monday[:2], next_monday[:2]} == {(jan(1), date(2024, 5, day)) for day in (6, 13)}
+    assert len(others) == 26 and all(0 <= row[2] < monday[2] / 2 for row in others)
+
+
+def test_use_features_reach_back_through_all_history(logs_of):
+    logs = logs_of({TRANSACTIONS: on_time((jan(-999), "a", 1), (jan(-399), "a", 1))})
+    features = use_features(known_use(logs[TRANSACTIONS], [jan(1)]), ACCOUNT, [jan(1)])
+    assert_rows(features.select("was_used", F.exp("idle"), F.exp("seen")), [(1, 400.0, 1000.0)])
+
+
 def test_forecast_is_blind_to_activity_from_the_cutoff_on(spark, sample_dir):
     activity = activity_of(Logs.at(spark, sample_dir))
     earlier = day_sets.between(activity, None, PREDICTION_CUTOFF - timedelta(days=1))
