@@ -16,11 +16,15 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Counters per unit of 1 / share. They keep the sketch's error under a tenth of that share.
 COUNTERS_PER_HEAVY_VALUE = 40
 
+# So many partial sketches meet in the last task, and each merges its share of the scan's tasks.
+SKETCH_GROUPS = 1024
 
-def monthly_usage_quantiles(transactions: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+
+def monthly_usage_quantiles(transactions: DataFrame, sketch_size: int = 4096) -> DataFrame:
     """For each month, the number of accounts with usage and quantiles of their transactions.
 
-    Each quantile is a usage that occurs, at most `rank_error` of the accounts from its true rank.
+    Each quantile is a usage that occurs, from a KLL sketch of whole numbers. At the default size
+    it lies within a thousandth of the accounts from its true rank, with high probability.
     """
     used = transactions.where(F.col(COUNT) > 0).dropna(subset=["date", ACCOUNT])
     usage = (
@@ -28,26 +32,36 @@ def monthly_usage_quantiles(transactions: DataFrame, rank_error: float = 0.0005)
         .groupBy(ACCOUNT, month_of("date").alias("month_start"))
         .agg(F.try_sum(COUNT).alias("usage"))
     )
-    found = F.percentile_approx("usage", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    return usage.groupBy("month_start").agg(
+    months = usage.groupBy("month_start").agg(
         F.count("*").alias("accounts"),
-        *[found[position].alias(name) for position, name in enumerate(QUANTILES)],
+        F.when(F.count("usage") > 0, F.kll_sketch_agg_bigint("usage", sketch_size)).alias("sketch"),
     )
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name)
+        for name, share in QUANTILES.items()
+    ]
+    return months.select("month_start", "accounts", *quantiles)
 
 
 def heavy_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """The values in more than `share` of the non-null rows, from a frequent-items sketch.
 
     None of them is missed, and none with less than half that share is reported. One pass is
-    made, with a fixed number of counters for each task.
+    made, with a fixed number of counters for each task, and the sketches are merged in two levels.
     """
     counters = math.ceil(COUNTERS_PER_HEAVY_VALUE / share)
-    candidates = F.call_function(
-        "approx_top_k", F.col(column), F.lit(math.ceil(2 / share)), F.lit(counters)
-    )
-    summary = rows.where(F.isnotnull(column)).agg(
-        candidates.alias("candidates"), F.count("*").alias("total_rows")
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
+    groups = (
+        rows.where(F.isnotnull(column))
+        .select(column, (F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
+    # Grouping by a constant keeps tasks without rows from sending a sketch, which Spark cannot do.
+    everything = groups.groupBy(F.lit(True))
+    summary = everything.agg(candidates.alias("candidates"), F.sum("rows").alias("total_rows"))
     return (
         summary.select(F.inline("candidates"), "total_rows")
         .toDF("key_value", "approx_rows", "total_rows")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenuremart.models import sql
 from tenuremart.sketches import distinct_users, membership, queries, volumes
 from tenuremart.sketches.sql import UNKNOWN_ACCOUNTS
-from tenuremart.sources.logs import ALL_LOGS, CREATED
+from tenuremart.sources.logs import ALL_LOGS, CREATED, TRANSACTIONS
 from tests.bank import jan
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -83,6 +83,16 @@ def test_usage_quantiles(spark, source_dir):
             assert low - slack <= share * accounts <= high + slack
 
 
+def test_a_usage_too_large_for_a_double_is_reported_exactly(logs_of):
+    counts = [(jan(1), "a", 2**53 + 1, jan(1)), *[(jan(d), "a", 2**62, jan(d)) for d in (40, 41)]]
+    found = volumes.monthly_usage_quantiles(logs_of({TRANSACTIONS: counts})[TRANSACTIONS])
+    assert_rows(found, [(jan(1), 1, *[2**53 + 1] * 3), (jan(32), 1, None, None, None)])
+
+
+def test_empty_logs_have_no_heavy_keys(spark, empty_dir):
+    assert_rows(queries.approx_heavy_keys(spark, empty_dir), [])
+
+
 def test_heavy_keys_of_the_logs(spark, source_dir):
     found = rows_of(queries.approx_heavy_keys(spark, source_dir))
     for log in ALL_LOGS:
