@@ -14,7 +14,8 @@ from tenuremart.functions.keys import account_key
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.staging import stage_created
 from tenuremart.operators.as_of import next_match
-from tenuremart.operators.rows import STANDS_FOR, keep_least, spread
+from tenuremart.operators.fan_out import join_many_to_many
+from tenuremart.operators.rows import STANDS_FOR, join_skewed, keep_least
 from tenuremart.sources.logs import CREATED, Logs
 
 
@@ -27,12 +28,12 @@ def active_periods(events: DataFrame) -> DataFrame:
 
 def holders(creations: DataFrame) -> DataFrame:
     """Staged creations without their time, and with a stand-in for a missing user or type."""
-    return creations.drop("created_ts").fillna(NOT_INFORMED, subset=[USER, TYPE])
+    return _informed(creations).drop("created_ts")
 
 
-def dimension_rows(periods: DataFrame, creations: DataFrame, *extra: str) -> DataFrame:
-    """Give each period the user and type of each creation of its account, and its key."""
-    return periods.join(holders(creations), ACCOUNT).select(
+def dimension_rows(held_periods: DataFrame, *extra: str) -> DataFrame:
+    """The dimension's columns, for periods that have been given a user and a type."""
+    return held_periods.select(
         account_key(ACCOUNT, "valid_from_at").alias("account_sk"),
         ACCOUNT,
         USER,
@@ -48,12 +49,12 @@ def dimension_rows(periods: DataFrame, creations: DataFrame, *extra: str) -> Dat
 
 def dim_account(history: DataFrame) -> DataFrame:
     """The dimension of a status history. An account that was never created has no rows."""
-    return dimension_rows(active_periods(history), history.where(F.col(STATUS) == "created"))
+    return _full_dimension(history, history.where(F.col(STATUS) == "created"))
 
 
 def dimension_of(logs: Logs) -> DataFrame:
     """The dimension, straight from the raw logs. Only creations need to be staged for it."""
-    return dimension_rows(active_periods(lifecycle_events(logs)), stage_created(logs[CREATED]))
+    return _full_dimension(lifecycle_events(logs), stage_created(logs[CREATED]))
 
 
 def compact_dimension(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +69,8 @@ def compact_dimension(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
         .agg(F.min(F.struct(USER, TYPE)).alias("least"), F.count("*").alias(STANDS_FOR))
         .select(ACCOUNT, "least.*", STANDS_FOR)
     )
-    return dimension_rows(active_periods(lifecycle_events(logs)), spread(creations), STANDS_FOR)
+    periods = active_periods(lifecycle_events(logs))
+    return dimension_rows(join_skewed(periods, creations, [ACCOUNT], "inner"), STANDS_FOR)
 
 
 def repaired_dimension(logs: Logs) -> DataFrame:
@@ -84,4 +86,19 @@ def repaired_dimension(logs: Logs) -> DataFrame:
         .agg(F.min("valid_from_at").alias("valid_from_at"), F.count("*").alias("merged_starts"))
     )
     first_creations = keep_least(logs[CREATED], [ACCOUNT], order_by=["created_ts", USER, TYPE])
-    return dimension_rows(periods, spread(first_creations), "merged_starts")
+    held = join_skewed(periods, holders(first_creations), [ACCOUNT], "inner")
+    return dimension_rows(held, "merged_starts")
+
+
+def _full_dimension(events: DataFrame, creations: DataFrame) -> DataFrame:
+    """Each period once for each creation. An account with many of both takes many tasks."""
+    status = F.col(STATUS)
+    sizes = events.where(status != "closed").groupBy(ACCOUNT)
+    sizes = sizes.agg(F.count("*"), F.count_if(status == "created"))
+    return dimension_rows(
+        join_many_to_many(active_periods(events), _informed(creations), ACCOUNT, sizes)
+    )
+
+
+def _informed(creations: DataFrame) -> DataFrame:
+    return creations.fillna(NOT_INFORMED, subset=[USER, TYPE])

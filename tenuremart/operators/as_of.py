@@ -28,7 +28,8 @@ def next_match(
         marks,
         [key],
         slice_by=hour_number(time),
-        order_by=[F.desc(time), tie_order],
+        refine_by=F.unix_micros(time),
+        order_by=[F.desc_nulls_first(time), tie_order],
         descending=True,
         matched_at=Running(F.min, F.when(F.col("_is_match"), F.col(time))),
     )
@@ -74,6 +75,7 @@ def version_at(
         stack([bounds, instants]),
         [key],
         slice_by=hour_number(time),
+        refine_by=F.unix_micros(time),
         order_by=[time, F.isnull("_change")],
         matching_rows=Running(F.sum, F.col("_change")),
         _latest=Running(F.max, F.col("_opened")),

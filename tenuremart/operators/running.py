@@ -1,12 +1,17 @@
-"""Running aggregates that never put all rows of one key into one task."""
+"""Running aggregates that never put all rows of a hot key into one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenuremart.operators.rows import stack
+from tenuremart.session import materialize
+
+# A key with more rows than this is cut into slices, and so is a slice.
+HOT_ROWS = 20_000
+CUTS_PER_HOT_SLICE = 255
 
 
 class Running(NamedTuple):
@@ -22,35 +27,71 @@ def with_running(
     slice_by: Column,
     order_by: Sequence[Column | str],
     descending: bool = False,
+    refine_by: Column | None = None,
     **running: Running,
 ) -> DataFrame:
     """Add, for each keyword, an aggregate of the key's strictly earlier rows; null if none.
 
-    A plain window would sort a hot key in one task. Here each key is cut into slices, such as
-    hours, which must ascend along `order_by` (or be `descending`), the null slice first. Only
-    one total per slice is brought together by key. The total of all earlier slices then enters
-    each slice as an extra first row, so the slices are finished independently.
+    A plain window would sort a hot key in one task, so the keys are counted first. A hot one is
+    cut into slices, such as hours, which must ascend along `order_by` (or be `descending`), the
+    null slice first. A slice that is still hot is cut at quantiles of the number `refine_by`.
     """
-    sliced = rows.withColumns(
-        {"_slice": slice_by, **{name: part.value for name, part in running.items()}}
-    )
+    rows = rows.withColumns({name: part.value for name, part in running.items()})
+    whole_key = _earlier(Window.partitionBy(*keys).orderBy(*order_by), running)
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    hot_keys = _hot(keyed, "_key")
+    if hot_keys.isEmpty():
+        return rows.withColumns(whole_key)
+
+    hot_keys = materialize(hot_keys, "hot-keys")
+    sliced = keyed.join(hot_keys, "_key", "left_semi")
+    sliced = sliced.withColumns({"_slice": slice_by, "_cut": F.lit(0)})
+    if refine_by is not None:
+        sliced = _cut_hot_slices(sliced, refine_by)
+    cold = keyed.join(hot_keys, "_key", "left_anti").withColumns(whole_key)
+    return stack([cold, _across_slices(sliced, order_by, descending, running)]).select(rows.columns)
+
+
+def _earlier(window: WindowSpec, running: Mapping[str, Running]) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: part.aggregate(name).over(frame) for name, part in running.items()}
+
+
+def _hot(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(column).count().where(F.col("count") > HOT_ROWS).select(column)
 
-    def earlier(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: part.aggregate(name).over(frame) for name, part in running.items()}
 
-    slice_order = F.desc_nulls_first("_slice") if descending else F.asc_nulls_first("_slice")
+def _cut_hot_slices(sliced: DataFrame, place: Column) -> DataFrame:
+    """Number each row's `_cut`. The quantiles are stored, so that every reader sees the same."""
+    sliced = sliced.withColumns({"_group": F.struct("_key", "_slice"), "_at": place.cast("double")})
+    shares = [n / (CUTS_PER_HOT_SLICE + 1) for n in range(1, CUTS_PER_HOT_SLICE + 1)]
+    crowded = sliced.join(materialize(_hot(sliced, "_group"), "hot-slices"), "_group", "left_semi")
+    bounds = crowded.groupBy("_group").agg(F.percentile_approx("_at", shares).alias("_bounds"))
+    passed = F.array_size(F.filter("_bounds", lambda bound: bound < F.col("_at")))
+    sliced = sliced.join(materialize(bounds, "slice-bounds"), "_group", "left")
+    return sliced.withColumn("_cut", F.zeroifnull(passed)).drop("_group", "_at", "_bounds")
+
+
+def _across_slices(
+    sliced: DataFrame,
+    order_by: Sequence[Column | str],
+    descending: bool,
+    running: Mapping[str, Running],
+) -> DataFrame:
+    """Only one total per slice is brought together by key.
+
+    The total of all earlier slices then enters each slice as an extra first row, so the slices
+    are finished independently.
+    """
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    in_order = Window.partitionBy("_key").orderBy(direction("_slice"), direction("_cut"))
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy("_key", "_slice", "_cut")
         .agg(*[part.aggregate(name).alias(name) for name, part in running.items()])
-        .withColumns(earlier(Window.partitionBy(*keys).orderBy(slice_order)))
+        .withColumns(_earlier(in_order, running))
         .dropna(how="all", subset=list(running))
         .withColumn("_carried", F.lit(True))
     )
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_carried"), *order_by)
-    return (
-        stack([sliced, carried])
-        .withColumns(earlier(within_slice))
-        .where(F.isnull("_carried"))
-        .drop("_slice", "_carried")
-    )
+    one_slice = Window.partitionBy("_key", "_slice", "_cut").orderBy(F.desc("_carried"), *order_by)
+    finished = stack([sliced, carried]).withColumns(_earlier(one_slice, running))
+    return finished.where(F.isnull("_carried"))

@@ -54,14 +54,14 @@ def fill_days(
     )
 
 
-def count_covering(spans: DataFrame, until: date) -> DataFrame:
+def count_covering(spans: DataFrame, until: date, by: Sequence[str] = ()) -> DataFrame:
     """The number of `spans` that cover each `day` up to `until`; uncovered days have no row.
 
     Equal spans are counted first. What is left is bounded by the calendar, and so is cheap to
     spread over its months and then over their days.
     """
     clipped = spans.withColumn("last_day", F.least("last_day", F.lit(until)))
-    distinct_spans = clipped.groupBy("first_day", "last_day").count()
-    months = day_sets.months_of_spans(distinct_spans).groupBy("month", "days")
-    days = day_sets.to_days(months.agg(F.sum("count").alias("count")), ["count"], "day")
-    return days.groupBy("day").agg(F.sum("count").alias("spans"))
+    distinct_spans = clipped.groupBy(*by, "first_day", "last_day").count()
+    months = day_sets.months_of_spans(distinct_spans).groupBy(*by, "month", "days")
+    days = day_sets.to_days(months.agg(F.sum("count").alias("count")), [*by, "count"], "day")
+    return days.groupBy(*by, "day").agg(F.sum("count").alias("spans"))

@@ -54,6 +54,7 @@ def account_traces(history: DataFrame, dim: DataFrame, accounts: DataFrame) -> D
         join_skewed(stack([events, periods]), accounts.select(ACCOUNT), [ACCOUNT], "left_semi"),
         [ACCOUNT],
         slice_by=hour_number("entry_ts"),
+        refine_by=F.unix_micros("entry_ts"),
         order_by=["entry_ts", rank_of("entry", [*STATUSES, "period"])],
         earlier=Running(F.sum, F.lit(1)),
     )

@@ -43,6 +43,7 @@ def check_alternation(history: DataFrame) -> DataFrame:
         events,
         [ACCOUNT],
         slice_by=hour_number("event_ts"),
+        refine_by=F.unix_micros("event_ts"),
         order_by=["event_ts", "rank"],
         previous=Running(F.max, F.struct("event_ts", "rank", STATUS)),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT
+from tenuremart.operators.fan_out import repeat_rows
 from tenuremart.operators.rows import count_by, stack, weight_of
 from tenuremart.operators.running import Running, with_running
 
@@ -29,8 +30,7 @@ def check_no_overlap(dim: DataFrame) -> DataFrame:
     A pair shows the row with the lesser key. Periods that only touch pass, and so do rows with
     equal keys, which the uniqueness check reports.
     """
-    repeated = overlap_findings(dim).withColumn("_", F.explode(F.sequence(F.lit(1), "findings")))
-    return repeated.select(*PERIOD)
+    return repeat_rows(overlap_findings(dim), "findings")
 
 
 def overlap_findings(dim: DataFrame) -> DataFrame:
@@ -80,6 +80,7 @@ def _any_passes_an_end(periods: DataFrame) -> bool:
         periods.select(ACCOUNT, "starts", "ends"),
         [ACCOUNT],
         slice_by=F.expr(f"starts div {MICROS_PER_HOUR}"),
+        refine_by=F.col("starts"),
         order_by=["starts", F.desc("ends")],
         reach=Running(F.max, F.col("ends")),
     )
@@ -98,6 +99,7 @@ def _passing_an_end(periods: DataFrame) -> DataFrame:
         stack([periods.withColumn("at", F.col("starts")), ends]),
         [ACCOUNT],
         slice_by=F.expr(f"at div {MICROS_PER_HOUR}"),
+        refine_by=F.col("at"),
         order_by=["at", F.desc(is_end)],
         ends_before=Running(F.sum, F.when(is_end, 1)),
     ).fillna(0, subset=["ends_before"])

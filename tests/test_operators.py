@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tenuremart.operators import day_sets
+from tenuremart.operators import day_sets, running
 from tenuremart.operators.as_of import next_match
 from tenuremart.operators.components import connected_components
 from tenuremart.operators.rows import differing_rows, without_keys
@@ -109,6 +109,15 @@ def test_gaps_in_daily_counts_become_zeros(spark):
     )
 
 
+@pytest.fixture(scope="module", params=[running.HOT_ROWS, 20, 2], ids=["cold", "mixed", "hot"])
+def any_heat(request):
+    """Treat no keys, the larger ones, or nearly all keys and slices as hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(running, "HOT_ROWS", request.param)
+        yield
+
+
+@pytest.mark.usefixtures("any_heat")
 @few_examples
 @given(values=st.lists(st.tuples(keys, st.none() | st.integers(-9, 9)), min_size=40, max_size=80))
 def test_sliced_running_aggregates_equal_unsliced_ones(spark, values):
@@ -118,6 +127,7 @@ def test_sliced_running_aggregates_equal_unsliced_ones(spark, values):
         ["key"],
         slice_by=F.floor(F.col("position") / 7),
         order_by=["position"],
+        refine_by=F.col("position"),
         total=Running(F.sum, F.col("value")),
         least=Running(F.min, F.col("value")),
     )
@@ -129,6 +139,7 @@ def test_sliced_running_aggregates_equal_unsliced_ones(spark, values):
     assert_rows(found, expected)
 
 
+@pytest.mark.usefixtures("any_heat")
 @pytest.mark.parametrize("inclusive", [False, True])
 @few_examples
 @given(rows=st.lists(st.tuples(keys, instants, st.booleans()), min_size=40, max_size=80))
