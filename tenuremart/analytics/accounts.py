@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, DAY, TYPE, USER
+from tenuremart.models.coverage import Coverage
 from tenuremart.models.open_users import open_spans
 from tenuremart.operators.spans import fill_days, merge_spans
 
 DORMANCY_DAYS = 90
 
 
-def user_open_spans(coverage: DataFrame, as_of: date) -> DataFrame:
+def user_open_spans(coverage: Coverage, as_of: date) -> DataFrame:
     """Each user's unbroken runs of days with an open account, and the gap before each run."""
     previous_end = F.lag("last_day").over(Window.partitionBy(USER).orderBy("first_day"))
     return merge_spans(open_spans(coverage, as_of), [USER]).select(
@@ -24,7 +25,7 @@ def user_open_spans(coverage: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def account_flows(coverage: DataFrame, as_of: date) -> DataFrame:
+def account_flows(coverage: Coverage, as_of: date) -> DataFrame:
     """The stock of open accounts per type and day, with that day's gains and losses.
 
     Only the two ends of each run of open days are counted; the stock is their running total.

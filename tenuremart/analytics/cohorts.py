@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import USER
 from tenuremart.functions.dates import day_range, month_of, months_apart
+from tenuremart.models.coverage import Coverage
 from tenuremart.models.metrics import first_positive, on_days
 from tenuremart.operators import day_sets
 from tenuremart.session import small_frame
@@ -15,10 +16,11 @@ from tenuremart.session import small_frame
 STATES = ("active", "idle", "closed")
 
 
-def monthly_retention(activity: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
+def monthly_retention(activity: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """The retention triangle: the share of each month's new users active in each later month."""
     cohorts = (
-        coverage.where(F.col("valid_from_date") <= as_of)
+        coverage.rows()
+        .where(F.col("valid_from_date") <= as_of)
         .groupBy(USER)
         .agg(month_of(F.min("valid_from_date")).alias("cohort_month"))
     )

@@ -18,6 +18,7 @@ from tenuremart.defaults import CALENDAR_START
 from tenuremart.models import metrics
 from tenuremart.models.activity import active_days
 from tenuremart.models.calendar import PRIOR_YEAR_DAYS
+from tenuremart.models.coverage import Coverage
 from tenuremart.models.open_users import open_days
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
@@ -26,7 +27,7 @@ from tenuremart.session import materialize
 ROLLING_WINDOWS = {"active_1d": 1, "active_7d": 7, "active_28d": 28, "active_90d": 90}
 
 
-def eligible_only_metrics(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
+def eligible_only_metrics(transactions: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """The daily fact with only those seven-day actives who are still open, so the rate is <= 1."""
     activity = active_days(transactions, coverage)
     users = _windows_beside_open_days(activity, coverage, as_of).withColumn(
@@ -43,12 +44,12 @@ def rolling_active_users(activity: DataFrame, as_of: date) -> DataFrame:
     return daily.withColumn("stickiness", F.try_divide("active_1d", "active_28d"))
 
 
-def metrics_by_account_type(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
+def metrics_by_account_type(transactions: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """The daily fact for each account type alone. A user counts under every type they hold."""
     active = metrics.active_user_counts(active_days(transactions, coverage, by=[TYPE]), by=[TYPE])
     eligible = metrics.open_user_counts(open_days(coverage, as_of, by=[TYPE]), by=[TYPE])
     type_days = (
-        coverage.select(TYPE)
+        coverage.holders.select(TYPE)
         .distinct()
         .withColumn("first_active", metrics.first_positive(active, DAILY_ACTIVE).scalar())
         .select(TYPE, F.explode(metrics.days_from(F.col("first_active"), as_of)).alias(DAY))
@@ -57,7 +58,7 @@ def metrics_by_account_type(transactions: DataFrame, coverage: DataFrame, as_of:
 
 
 def metrics_by_signup_cohort(
-    transactions: DataFrame, coverage: DataFrame, as_of: date
+    transactions: DataFrame, coverage: Coverage, as_of: date
 ) -> DataFrame:
     """The seven-day active rate of the users whose first open day fell in each month."""
     users = _windows_beside_open_days(active_days(transactions, coverage), coverage, as_of)
@@ -68,7 +69,7 @@ def metrics_by_signup_cohort(
 
 
 def active_and_open_days(
-    transactions: DataFrame, coverage: DataFrame, as_of: date, since: date | None = None
+    transactions: DataFrame, coverage: Coverage, as_of: date, since: date | None = None
 ) -> DataFrame:
     """One row per user and month, with the masks `active` and `open`, up to `as_of`."""
     sets = {"active": active_days(transactions, coverage), "open": open_days(coverage, as_of)}
@@ -79,7 +80,7 @@ def active_and_open_days(
     return day_sets.unite(both, [USER], list(sets))
 
 
-def calendar_rollup(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
+def calendar_rollup(transactions: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """Distinct active and open users per week, month, quarter and year.
 
     Daily counts cannot be added up to these, because a user is active on many days.
@@ -134,7 +135,7 @@ def against_prior_year(fact: DataFrame) -> DataFrame:
     )
 
 
-def _windows_beside_open_days(activity: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
+def _windows_beside_open_days(activity: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """One row per user and month, with a mask for each of the fact's three counts."""
     windows = day_sets.trailing(activity, [USER], metrics.ACTIVE_WINDOWS)
     eligible = open_days(coverage, as_of).withColumnRenamed("days", OPEN_USERS)

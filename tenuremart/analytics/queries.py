@@ -12,13 +12,14 @@ from tenuremart.models import lookups
 from tenuremart.models.accounts import active_periods, compact_dimension, dimension_of
 from tenuremart.models.activity import active_days, activity_of
 from tenuremart.models.calendar import dim_date
-from tenuremart.models.coverage import coverage_of
+from tenuremart.models.coverage import Coverage, coverage_of
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.queries import stored
 from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.models.staging import stage_created, stage_transactions
 from tenuremart.models.users import dim_user
+from tenuremart.session import materialize
 from tenuremart.sources.logs import CREATED, LOOKUPS, TRANSACTIONS, Logs
 from tenuremart.sources.relation import Relation
 
@@ -51,7 +52,7 @@ AGG_ACTIVE_USERS = Relation(
 def accounts_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Look up, for every request, the account version that was valid at its instant."""
     requests = LOOKUPS.read(spark, source_dir).distinct()
-    dim = compact_dimension(Logs.at(spark, source_dir))
+    dim = materialize(compact_dimension(Logs.at(spark, source_dir)), "dimension")
     return lookups.accounts_as_of(requests, dim, "lookup_ts")
 
 
@@ -170,6 +171,6 @@ def linked_user_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return links.linked_user_groups(CREATED.read(spark, source_dir))
 
 
-def _transactions_and_coverage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _transactions_and_coverage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Coverage]:
     logs = Logs.at(spark, source_dir)
     return logs[TRANSACTIONS], coverage_of(logs)

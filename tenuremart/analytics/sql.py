@@ -6,16 +6,22 @@ from tenuremart.models.sql import MODELS, TODAY
 _RATE = "seven_day_active_users / nullif(users_with_open_account, 0) AS seven_day_active_rate"
 _NEXT_SEVEN_DAYS = "date + unnest(range(7))::INTEGER AS date_day"
 
-ACCOUNTS_AS_OF = f"""{MODELS}
+
+def answers_from(dim: str) -> str:
+    """The answers that a named dimension gives to the lookups."""
+    return f"""
 SELECT lookup_id, l.account_id_hashed, lookup_ts,
     count(is_current) OVER (PARTITION BY lookup_id) AS matching_rows,
     account_sk, user_id_hashed, account_type, valid_from_at, valid_to_at
-FROM (SELECT DISTINCT * FROM account_lookups) l LEFT JOIN dim d
+FROM (SELECT DISTINCT * FROM account_lookups) l LEFT JOIN {dim} d
     ON l.account_id_hashed = d.account_id_hashed AND valid_from_at <= lookup_ts
     AND lookup_ts < ifnull(valid_to_at, 'infinity')
 QUALIFY row_number() OVER (
     PARTITION BY lookup_id ORDER BY valid_from_at DESC, user_id_hashed, account_type) = 1"""
 
+
+ACCOUNTS_AS_OF = MODELS + answers_from("dim")
+
 CURRENT_ACCOUNTS = f"""{MODELS}
 SELECT account_sk, account_id_hashed, user_id_hashed, account_type, valid_from_at
 FROM dim WHERE is_current"""

@@ -7,16 +7,19 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenuremart.analytics import marts
 from tenuremart.feed.ingest import load_deliveries
 from tenuremart.models.relations import DIM_ACCOUNT, INT_HISTORY, RELATIONS
 from tenuremart.plans.backfill import backfill, fill_gaps
 from tenuremart.plans.build import LOGS, BuildOptions, BuildResult, build, check, publish
 from tenuremart.quality.diagnostics import account_events_trace, account_periods_trace
+from tenuremart.quality.failures import findings_table
 from tenuremart.quality.raw_logs import check_freshness, source_freshness
-from tenuremart.quality.report import Outcome
+from tenuremart.quality.report import Outcome, chosen_checks
+from tenuremart.quality.stores import compare_stores, diagnose
 from tenuremart.ready_made import default_dates, ready_made_queries, summary
 from tenuremart.session import session_builder
-from tenuremart.sources.logs import FEED, Logs
+from tenuremart.sources.logs import FEED, LOOKUPS, Logs
 from tenuremart.sources.tables import Warehouse
 from tenuremart.streaming import lifecycle, routing, transactions
 
@@ -63,7 +66,54 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared data checks and store their report."""
-    return _report(check(_logs(spark, args), Warehouse(spark, args.root), args.as_of, args.only))
+    logs, warehouse = _logs(spark, args), Warehouse(spark, args.root)
+    return _report(check(logs, warehouse, args.as_of, args.only, args.checks, args.store_failures))
+
+
+def _failures(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the failing rows that `check --store-failures` has kept, and where all of them lie."""
+    warehouse, checks = Warehouse(spark, args.root), chosen_checks(args.only, args.checks)
+    stored = {rule: table for rule in checks if (table := findings_table(warehouse, rule)).exists()}
+    if not stored:
+        raise FileNotFoundError("No findings are stored. Run check with --store-failures first.")
+    failed = {rule: table for rule, table in stored.items() if not table.read().isEmpty()}
+    for rule, table in failed.items():
+        print(f"FAILED {rule.relation} {rule.name}: {table.path}")
+        _print(table.read().limit(args.rows))
+    return CHECKS_FAILED if failed else 0
+
+
+def _diagnose(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Summarise the stored dimension, and fail if it is not what the stored history gives."""
+    diagnosis = diagnose(Warehouse(spark, args.root))
+    _print(diagnosis.current_counts)
+    _print(diagnosis.account_types)
+    verdicts = diagnosis.verdicts
+    if args.output:
+        verdicts.write.parquet(args.output)
+        verdicts = spark.read.parquet(args.output)
+    counts = dict(verdicts.groupBy("verdict").count().collect())
+    for verdict, accounts in sorted(counts.items()):
+        print(f"{verdict}: {accounts} accounts")
+    return CHECKS_FAILED if "mart_fault" in counts else 0
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write current accounts, periods with calendar attributes, or answers to requests."""
+    warehouse = Warehouse(spark, args.root)
+    if args.requests:
+        rows = marts.answer_requests(warehouse, LOOKUPS.read(spark, args.requests))
+    else:
+        rows = (marts.current_accounts if args.current else marts.periods_with_calendar)(warehouse)
+    rows.write.parquet(args.output)
+    return 0
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the tables and days in which another warehouse differs from this one."""
+    days = compare_stores(Warehouse(spark, args.root), Warehouse(spark, args.other_root))
+    _print(days.where("added_rows + removed_rows > 0").orderBy("relation_name", "row_day"))
+    return 0
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -167,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--check-days", type=int, metavar="DAYS", help="check only recent days of daily tables")
     add("--skip-after-failure", action="store_true", help="build nothing behind a failed check")
     add("--replace-window", action="store_true", help="remove stale open users in the window")
-    add("--merge-loads", action="store_true", help="stage only the new transaction loads")
+    add("--merge-loads", action="store_true", help="merge new loads instead of rebuilding")
     add("--activity-repair-days", type=int, metavar="DAYS", help="freeze older activity")
     add("--publish-as", metavar="NAMESPACE", help="register the relations in the catalog")
 
@@ -184,8 +234,30 @@ def _parser() -> argparse.ArgumentParser:
     add = command("deliver", _deliver, source, root, as_of, building)
     add("--feed", required=True, help="the folder with source_feed.parquet")
 
-    add = command("check", _check, source, root, as_of)
+    choosing = argparse.ArgumentParser(add_help=False)
+    add = choosing.add_argument
     add("--only", nargs="+", default=(), choices=[*LOGS, *RELATIONS], metavar="RELATION")
+    add("--checks", nargs="+", default=(), metavar="CHECK", help="such as no_overlap")
+
+    add = command("check", _check, source, root, as_of, choosing)
+    add("--store-failures", action="store_true", help="keep the failing rows of each check")
+
+    add = command("failures", _failures, root, choosing)
+    add("--rows", type=int, default=20, help="how many rows of each check to show")
+
+    add = command("diagnose", _diagnose, root)
+    add("--output", help="where to write the verdict on each account")
+
+    add = command("compare", _compare, root)
+    add("other_root")
+
+    question = argparse.ArgumentParser(add_help=False)
+    add = question.add_mutually_exclusive_group(required=True).add_argument
+    add("--requests", help="the folder with account_lookups.parquet")
+    add("--current", action="store_true", help="the accounts that are open now")
+    add("--periods", action="store_true", help="all periods, with calendar attributes")
+    add = command("lookup", _lookup, root, question)
+    add("--output", required=True, help="where to write the result")
 
     add = command("backfill", _backfill, source, root, as_of)
     add("--days", nargs=2, help="the first and the last day", **day)

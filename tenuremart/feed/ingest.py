@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, TYPE, USER
 from tenuremart.feed.validation import validate
-from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.operators.rows import stack
 from tenuremart.plans.build import BuildOptions, BuildResult, build
+from tenuremart.plans.loads import expect_loads_from
 from tenuremart.session import cached, concurrently
 from tenuremart.sources.logs import ALL_LOGS, FEED, LIFECYCLE_LOGS, Log, Logs
 from tenuremart.sources.relation import Partitioning, Relation
@@ -95,6 +95,15 @@ def ingested_lines(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def with_deliveries(lines: DataFrame, logs: Logs, warehouse: Warehouse) -> Logs:
+    """Ingest lines, and give the logs together with all accepted lines, without copying a log."""
+    ingest(lines, warehouse)
+    if earliest := lines.agg(F.min("load_date")).first()[0]:
+        expect_loads_from(earliest, warehouse)
+    accepted = Logs(lambda log: warehouse[ACCEPTED_LINES[log]].read().drop("line_id"))
+    return Logs(lambda log: stack([logs[log], accepted[log]]))
+
+
 def copy_logs(logs: Logs, warehouse: Warehouse) -> Logs:
     """The warehouse's own copies of the logs, made on first use. The sources stay untouched."""
 
@@ -123,8 +132,7 @@ def load_deliveries(
         accepted = warehouse[ACCEPTED_LINES[log]].read_partitions(load_dates)
         warehouse[LOG_COPIES[log]].append_new(accepted, among="line_id IS NOT NULL")
 
+    if load_dates:
+        expect_loads_from(min(load_dates), warehouse)
     concurrently(warehouse.spark, [partial(append, log) for log in ALL_LOGS])
-    if min(load_dates, default=as_of) < (warehouse[STG_TRANSACTIONS].current_as_of() or as_of):
-        # A merge of new loads would overlook deliveries that are dated before the last run.
-        options = replace(options, merge_loads=False)
     return build(extended, warehouse, as_of, options)

@@ -1,16 +1,20 @@
 """The delivery jobs, run on a folder of raw sources."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenuremart.analytics.marts import answer_requests, revised_answers
 from tenuremart.defaults import AS_OF, WEEK
-from tenuremart.feed.ingest import ingest, ingested_lines, load_deliveries
+from tenuremart.feed.ingest import ingest, ingested_lines, load_deliveries, with_deliveries
 from tenuremart.feed.validation import schema_drift
 from tenuremart.models.relations import FCT_METRICS
 from tenuremart.plans.build import build
+from tenuremart.plans.loads import LIFECYCLE_TABLES
 from tenuremart.plans.queries import MERGING, UNCHECKED, with_refreshed
-from tenuremart.sources.logs import FEED, Logs
+from tenuremart.session import materialize
+from tenuremart.sources.logs import FEED, LOOKUPS, Logs
 from tenuremart.sources.tables import Warehouse
 
 
@@ -34,3 +38,14 @@ def feed_to_metrics(
     build(logs, warehouse, built_on, UNCHECKED)
     load_deliveries(FEED.read(spark, source_dir), logs, warehouse, as_of, MERGING)
     return with_refreshed(warehouse[FCT_METRICS], as_of)
+
+
+def stored_lookup_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer the lookups from the stored dimension, load the deliveries, and show what changed."""
+    logs, warehouse = Logs.at(spark, source_dir), Warehouse.scratch(spark)
+    requests, lines = LOOKUPS.read(spark, source_dir), FEED.read(spark, source_dir)
+    options = replace(MERGING, only=[table.name for table in LIFECYCLE_TABLES])
+    build(logs, warehouse, AS_OF, options)
+    earlier = materialize(answer_requests(warehouse, requests), "answers")
+    build(with_deliveries(lines, logs, warehouse), warehouse, AS_OF + WEEK, options)
+    return revised_answers(earlier, answer_requests(warehouse, requests))

@@ -1,7 +1,8 @@
 """The delivery jobs stated as plain SQL for DuckDB, for the tests to compare with."""
 
+from tenuremart.analytics.sql import answers_from
 from tenuremart.defaults import AS_OF, WEEK
-from tenuremart.models.sql import MODELS
+from tenuremart.models.sql import MODELS, model_tables
 from tenuremart.plans.sql import refreshed_fact, run_series
 from tenuremart.sources.logs import ALL_LOGS
 
@@ -78,3 +79,11 @@ _EXTENDED_LOGS = ", ".join(
 
 FACT_AFTER_DELIVERIES = f"""{LINES}, {_EXTENDED_LOGS},
 {run_series([AS_OF, AS_OF + WEEK], last_logs="fed_account_")} {refreshed_fact(AS_OF + WEEK)}"""
+
+REVISED_ANSWERS = f"""{LINES}, {_EXTENDED_LOGS}, {model_tables("_fed", logs="fed_account_")}
+SELECT lookup_id, CASE WHEN earlier.matching_rows = 0 AND later.matching_rows > 0 THEN 'found'
+        WHEN earlier.matching_rows > 0 AND later.matching_rows = 0 THEN 'lost'
+        WHEN earlier IS DISTINCT FROM later THEN 'revised' ELSE 'same' END AS outcome,
+    later.* EXCLUDE (lookup_id, account_id_hashed, lookup_ts),
+    earlier.account_sk AS previous_account_sk, earlier.valid_to_at AS previous_valid_to_at
+FROM ({answers_from("dim")}) earlier JOIN ({answers_from("dim_fed")}) later USING (lookup_id)"""

@@ -1,25 +1,31 @@
 """Date and time expressions."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def day_literal(day: date) -> Column:
+    """A day as a constant. `lit` cannot pass those before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
 
 
 def months_around(months: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
-    """The given months, by their first days, and so many months before and after each."""
+    """The given months, by their first days, and so many before and after each, where any exist."""
     numbers = {
         month.year * 12 + month.month - 1 + step
         for month in months
         for step in range(-before, after + 1)
     }
-    return {date(number // 12, number % 12 + 1, 1) for number in numbers}
+    found = (divmod(number, 12) for number in numbers)
+    return {date(year, month + 1, 1) for year, month in found if MINYEAR <= year <= MAXYEAR}
 
 
 def week_of(day: Column | str) -> Column:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, USER
-from tenuremart.models.coverage import coverage_of
+from tenuremart.functions import day_masks
+from tenuremart.models.coverage import Coverage, coverage_of
 from tenuremart.operators import day_sets
+from tenuremart.operators.rows import join_skewed
 from tenuremart.sources.logs import TRANSACTIONS, Logs
 
 
@@ -21,23 +23,30 @@ def used_days(transactions: DataFrame) -> DataFrame:
     return day_sets.from_days(used, [ACCOUNT], "date")
 
 
-def active_days(transactions: DataFrame, coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def active_days(transactions: DataFrame, coverage: Coverage, by: Sequence[str] = ()) -> DataFrame:
     """Sets of the days on which each user was active, split by the coverage columns `by`.
 
-    A user can have several rows for a month, one for each account and period; every reader
+    A user can have several rows for a month, one for each of their accounts; every reader
     unites them in a shuffle that it needs anyway.
     """
     return while_open(used_days(transactions), coverage, by)
 
 
-def while_open(account_days: DataFrame, coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def while_open(account_days: DataFrame, coverage: Coverage, by: Sequence[str] = ()) -> DataFrame:
     """Credit accounts' day sets to their users, keeping the days within a period, ends included.
 
-    An account enters the join with one row per month, however many transactions it had.
+    An account enters with one row per month, however many transactions it had. Its runs are
+    reduced to one mask for each of those rows, and only then are its holders joined.
     """
-    candidates = account_days.join(coverage.where(F.isnotnull("valid_from_date")), ACCOUNT)
-    covered = day_sets.between(candidates, F.col("valid_from_date"), F.col("valid_to_date"))
-    return covered.select(*by, USER, *account_days.columns).drop(ACCOUNT)
+    is_open = day_masks.span_mask("month", "valid_from_date", "valid_to_date")
+    covered = (
+        account_days.join(coverage.runs.where(F.isnotnull("valid_from_date")), ACCOUNT)
+        .withColumn("days", F.col("days").bitwiseAND(is_open))
+        .where("days != 0")
+    )
+    covered = day_sets.unite(covered, account_days.drop("month", "days").columns)
+    credited = join_skewed(coverage.holders, covered, [ACCOUNT], "inner")
+    return credited.select(*by, USER, *account_days.columns).drop(ACCOUNT)
 
 
 def activity_of(logs: Logs) -> DataFrame:
@@ -46,7 +55,7 @@ def activity_of(logs: Logs) -> DataFrame:
 
 
 def user_activity_daily(
-    transactions: DataFrame, coverage: DataFrame, *, arranged: bool = False
+    transactions: DataFrame, coverage: Coverage, *, arranged: bool = False
 ) -> DataFrame:
     """One row per date and active user, on request already `arranged` for a write by date."""
     per_user = day_sets.unite(active_days(transactions, coverage), [USER])

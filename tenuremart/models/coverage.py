@@ -1,11 +1,12 @@
-"""Coverage: the days on which each account was open, for each of its holders.
+"""Coverage: who holds each account, and on which days it was open.
 
-It has the dimension's account, user, type, `valid_from_date` and `valid_to_date`, and covers the
-same days, which is all that activity and open users depend on. The dimension itself would serve,
-but here a holder's rows are bounded by the calendar, however often the account changed state.
-As in the dimension, a row with a null start covers no day.
+That is all that activity and open users depend on. Unlike the dimension it does not multiply
+periods by creations, and an account's runs are bounded by the calendar, however often it changed
+state. As in the dimension, a row with a null start covers no day.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,16 +18,31 @@ from tenuremart.operators.rows import join_skewed
 from tenuremart.sources.logs import CREATED, Logs
 
 
-def coverage_from(dim: DataFrame) -> DataFrame:
+class Coverage(NamedTuple):
+    """Distinct `holders` (account, user, type), and each account's `runs` of open days.
+
+    A run has `valid_from_date` and `valid_to_date`, which is null while it is going.
+    """
+
+    holders: DataFrame
+    runs: DataFrame
+
+    def rows(self) -> DataFrame:
+        """Each run for each holder. A holder without runs has one row with null dates."""
+        return join_skewed(self.holders, self.runs, [ACCOUNT], "left")
+
+
+def coverage_from(dim: DataFrame) -> Coverage:
     """The coverage of an account dimension: of the periods that end on one day, the longest."""
     longest = F.min("valid_from_date").alias("valid_from_date")
-    return dim.groupBy(ACCOUNT, USER, TYPE, "valid_to_date").agg(longest)
+    runs = dim.groupBy(ACCOUNT, "valid_to_date").agg(longest)
+    return Coverage(dim.select(ACCOUNT, USER, TYPE).distinct(), runs)
 
 
-def coverage_of(logs: Logs) -> DataFrame:
+def coverage_of(logs: Logs) -> Coverage:
     """The coverage straight from the raw logs, without forming the single periods."""
     creations = holders(stage_created(logs[CREATED])).where(F.isnotnull(ACCOUNT))
-    return join_skewed(creations, open_runs(lifecycle_events(logs)), [ACCOUNT], "left")
+    return Coverage(creations.distinct(), open_runs(lifecycle_events(logs)))
 
 
 def open_runs(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tenuremart.columns import ACTIVE_RATE, DAILY_ACTIVE, DAY, OPEN_USERS, SEVEN
 from tenuremart.defaults import CALENDAR_END, CALENDAR_START
 from tenuremart.functions.dates import day_range
 from tenuremart.models.activity import active_days
-from tenuremart.models.coverage import coverage_of
+from tenuremart.models.coverage import Coverage, coverage_of
 from tenuremart.models.open_users import open_days
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
@@ -80,7 +80,7 @@ def with_active_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn(ACTIVE_RATE, F.try_divide(SEVEN_DAY_ACTIVE, OPEN_USERS))
 
 
-def user_metrics_daily(transactions: DataFrame, coverage: DataFrame, as_of: date) -> DataFrame:
+def user_metrics_daily(transactions: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """The fact, computed on day sets without ever forming a row per user and day."""
     active = active_user_counts(active_days(transactions, coverage))
     eligible = open_user_counts(open_days(coverage, as_of))

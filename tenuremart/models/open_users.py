@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY, USER
+from tenuremart.models.coverage import Coverage
 from tenuremart.operators import day_sets
 
 
 def open_spans(
-    coverage: DataFrame, as_of: date, since: date | None = None, until: date | None = None
+    coverage: Coverage, as_of: date, since: date | None = None, until: date | None = None
 ) -> DataFrame:
-    """The coverage or dimension rows that hold a day, with their `first_day` and `last_day`.
+    """Each holder's runs that hold a day, with their `first_day` and `last_day`.
 
     A current period runs to `as_of`; a close booked after it is not capped. `since` and `until`
     clip the spans, so that a repair window never expands the history before it.
     """
     return (
-        coverage.where(F.isnotnull("valid_from_date"))
+        coverage.rows()
+        .where(F.isnotnull("valid_from_date"))
         .withColumn("first_day", F.greatest("valid_from_date", F.lit(since)))
         .withColumn("last_day", F.least(F.coalesce("valid_to_date", F.lit(as_of)), F.lit(until)))
         .where("first_day <= last_day")
     )
 
 
-def open_days(coverage: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+def open_days(coverage: Coverage, as_of: date, by: Sequence[str] = ()) -> DataFrame:
     """Each user's set of days with an open account up to `as_of`, split by the columns `by`."""
     return day_sets.from_spans(open_spans(coverage, as_of, until=as_of), [*by, USER])
 
 
 def open_users_daily(
-    coverage: DataFrame,
+    coverage: Coverage,
     as_of: date,
     since: date | None = None,
     until: date | None = None,

@@ -54,6 +54,7 @@ STG_CREATED = _documented(
     "Account creations, one row per account and creation time.",
     f"{ACCOUNT} string, {USER} string, {TYPE} string, created_ts timestamp",
     key=(ACCOUNT, "created_ts"),
+    partitioning=Partitioning("created_ts", "month"),
 )
 STG_CLOSED = _documented(
     "stg",
@@ -61,6 +62,7 @@ STG_CLOSED = _documented(
     "Account closures, one row per account and closure time.",
     f"{ACCOUNT} string, closed_ts timestamp",
     key=(ACCOUNT, "closed_ts"),
+    partitioning=Partitioning("closed_ts", "month"),
 )
 STG_REOPENED = _documented(
     "stg",
@@ -68,6 +70,7 @@ STG_REOPENED = _documented(
     "Account reopenings, one row per account and reopening time.",
     f"{ACCOUNT} string, reopened_ts timestamp",
     key=(ACCOUNT, "reopened_ts"),
+    partitioning=Partitioning("reopened_ts", "month"),
 )
 STG_TRANSACTIONS = _documented(
     "stg",
@@ -84,6 +87,7 @@ INT_HISTORY = _documented(
     "All lifecycle events on one timeline. User and type are not_applied except on creations.",
     f"{ACCOUNT} string, event_ts timestamp, {STATUS} string, {USER} string, {TYPE} string",
     key=(ACCOUNT, "event_ts", STATUS),
+    partitioning=Partitioning("event_ts", "month"),
 )
 INT_EXPECTED_PERIODS = _documented(
     "int",
@@ -118,6 +122,7 @@ DIM_ACCOUNT = _documented(
     "Type 2 account dimension: one row per period from a creation or reopening to the next close.",
     f"account_sk string, {ACCOUNT} string, {USER} string, {TYPE} string, is_current boolean, "
     "valid_from_date date, valid_to_date date, valid_from_at timestamp, valid_to_at timestamp",
+    partitioning=Partitioning("valid_from_date", "month"),
     cluster_by=(ACCOUNT, "valid_from_at"),
 )
 DIM_DATE = Relation(

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tenuremart.columns import DAY
 from tenuremart.functions.dates import is_between
 from tenuremart.models.activity import active_days, user_activity_daily
-from tenuremart.models.coverage import coverage_of
+from tenuremart.models.coverage import Coverage, coverage_of
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
 from tenuremart.models.open_users import open_users_daily
 from tenuremart.models.relations import DIM_DATE, FCT_METRICS, INT_OPEN_USERS, written_on
 from tenuremart.operators import day_sets
 from tenuremart.plans.refresh import missing_days
-from tenuremart.session import materialize
+from tenuremart.session import materialized
 from tenuremart.sources.logs import TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
 
@@ -30,21 +30,21 @@ def backfill(logs: Logs, warehouse: Warehouse, first: date, last: date, as_of: d
     if first > last:
         raise ValueError(f"The range ends on {last}, before its first day {first}.")
     open_users, fact = warehouse[INT_OPEN_USERS].require(), warehouse[FCT_METRICS].require()
-    transactions = logs[TRANSACTIONS]
-    coverage = materialize(coverage_of(logs), "coverage")
-
-    pairs = open_users_daily(coverage, as_of, since=first, until=last)
-    open_users.replace_between(written_on(pairs, as_of), first, last)
-
-    started = _early_activity(transactions, coverage, first, last)
-    days = metric_days(warehouse[DIM_DATE].read(), started, as_of)
-    in_reach = transactions.where(F.col("date").between(first - LOOKBACK, last))
-    rows = metrics_from_daily_rows(
-        days.where(F.col(DAY).between(first, last)),
-        user_activity_daily(in_reach, coverage),
-        open_users.read_between(first, last),
-    )
-    fact.replace_between(written_on(rows, as_of), first, last)
+    transactions, coverage = logs[TRANSACTIONS], coverage_of(logs)
+    with materialized(coverage.holders) as holders, materialized(coverage.runs) as runs:
+        coverage = Coverage(holders, runs)
+        pairs = open_users_daily(coverage, as_of, since=first, until=last)
+        open_users.replace_between(written_on(pairs, as_of), first, last)
+
+        started = _early_activity(transactions, coverage, first, last)
+        days = metric_days(warehouse[DIM_DATE].read(), started, as_of)
+        in_reach = transactions.where(F.col("date").between(first - LOOKBACK, last))
+        rows = metrics_from_daily_rows(
+            days.where(F.col(DAY).between(first, last)),
+            user_activity_daily(in_reach, coverage),
+            open_users.read_between(first, last),
+        )
+        fact.replace_between(written_on(rows, as_of), first, last)
 
 
 def fill_gaps(logs: Logs, warehouse: Warehouse, as_of: date) -> list[tuple[date, date]]:
@@ -60,7 +60,7 @@ def fill_gaps(logs: Logs, warehouse: Warehouse, as_of: date) -> list[tuple[date,
 
 
 def _early_activity(
-    transactions: DataFrame, coverage: DataFrame, first: date, last: date
+    transactions: DataFrame, coverage: Coverage, first: date, last: date
 ) -> date | None:
     """An activity date early enough to decide which days of the range the fact has.
 

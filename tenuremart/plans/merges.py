@@ -13,10 +13,10 @@ from tenuremart.models.history import lifecycle_events
 from tenuremart.models.relations import DIM_ACCOUNT, STG_TRANSACTIONS
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators.rows import stack
-from tenuremart.session import materialize
+from tenuremart.session import materialized
 from tenuremart.sources.logs import Logs
-from tenuremart.sources.relation import Partitioning, Relation
-from tenuremart.sources.tables import Partition, Warehouse
+from tenuremart.sources.relation import Partition, Partitioning, Relation
+from tenuremart.sources.tables import Warehouse
 
 VERSION = (ACCOUNT, "valid_from_at", USER, TYPE)
 
@@ -26,12 +26,7 @@ MERGED_TRANSACTIONS = replace(
     audit_columns="inserted_on date, updated_on date",
     stored_as="incremental",
 )
-MERGED_DIMENSION = replace(
-    DIM_ACCOUNT,
-    layer="merged",
-    partitioning=Partitioning("valid_from_date", "month"),
-    stored_as="incremental",
-)
+MERGED_DIMENSION = replace(DIM_ACCOUNT, layer="merged", stored_as="incremental")
 DIMENSION_CHANGES = Relation(
     "merged",
     "dim_account_changes",
@@ -96,14 +91,12 @@ def merge_dimension(
     """
     table = warehouse[MERGED_DIMENSION].create()
     new_events = lifecycle_events(logs.loaded_after(loaded_after))
-    accounts = materialize(new_events.select(ACCOUNT).dropna().distinct(), "changed-accounts")
-    their_logs = Logs(lambda log: logs[log].join(accounts, ACCOUNT, "left_semi"))
-    after = materialize(dimension_of(their_logs), "changed-periods")
-    before = table.read().join(accounts, ACCOUNT, "left_semi")
-
-    changes = dimension_changes(before, after).withColumn("merged_on", F.lit(merged_on))
-    warehouse[DIMENSION_CHANGES].upsert(changes)
-    table.replace_keys(accounts, after)
+    with materialized(new_events.select(ACCOUNT).dropna().distinct()) as accounts:
+        their_logs = Logs(lambda log: logs[log].join(accounts, ACCOUNT, "left_semi"))
+        with materialized(dimension_of(their_logs)) as after:
+            changes = dimension_changes(table.read_keys(accounts), after)
+            warehouse[DIMENSION_CHANGES].upsert(changes.withColumn("merged_on", F.lit(merged_on)))
+            table.replace_keys(accounts, after)
     return warehouse[DIMENSION_CHANGES].read_partitions([merged_on]).drop("merged_on")
 
 

@@ -13,7 +13,7 @@ from tenuremart.models.accounts import dim_account, repaired_dimension
 from tenuremart.models.history import history_of
 from tenuremart.models.relations import DIM_ACCOUNT, INT_HISTORY
 from tenuremart.quality import report
-from tenuremart.session import concurrently, materialize
+from tenuremart.session import concurrently, materialized
 from tenuremart.sources.logs import Logs
 from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Table, Warehouse
@@ -56,11 +56,11 @@ class AuditFailed(RuntimeError):
 
 def publish_checked(rows: DataFrame, table: Table, checks: Collection[report.Check]) -> Table:
     """Write `rows` aside, check them there, and replace `table` only if every check passes."""
-    candidate = materialize(rows, "candidate")
-    outcomes = report.run_checks(table.spark, lambda _: candidate, checks)
-    if failed := [outcome for outcome in outcomes if not outcome.passed]:
-        raise AuditFailed(f"{table.relation.name} was not published: {failed}")
-    return table.replace(candidate)
+    with materialized(rows) as candidate:
+        outcomes = report.run_checks(table.spark, lambda _: candidate, checks)
+        if failed := [outcome for outcome in outcomes if not outcome.passed]:
+            raise AuditFailed(f"{table.relation.name} was not published: {failed}")
+        return table.replace(candidate)
 
 
 def publish_repaired_dimension(logs: Logs, warehouse: Warehouse) -> Table:
@@ -71,9 +71,18 @@ def publish_repaired_dimension(logs: Logs, warehouse: Warehouse) -> Table:
 
 def publish_sound_accounts(logs: Logs, warehouse: Warehouse) -> DataFrame:
     """Publish the accounts with a sound lifecycle, quarantine the rest and return the verdicts."""
-    history = materialize(history_of(logs), "history")
-    dim = materialize(dim_account(history), "dimension")
-    verdicts = materialize(account_verdicts(history, dim), "verdicts")
+    with (
+        materialized(history_of(logs)) as history,
+        materialized(dim_account(history)) as dim,
+        materialized(account_verdicts(history, dim)) as verdicts,
+    ):
+        _publish_by_verdict(history, dim, verdicts, warehouse)
+    return warehouse[ACCOUNT_VERDICTS].read()
+
+
+def _publish_by_verdict(
+    history: DataFrame, dim: DataFrame, verdicts: DataFrame, warehouse: Warehouse
+) -> None:
     rejected = verdicts.where(~F.col("published")).select(ACCOUNT, "reason")
 
     name = SOUND_DIMENSION.name
@@ -89,7 +98,6 @@ def publish_sound_accounts(logs: Logs, warehouse: Warehouse) -> DataFrame:
     }
     writes = [partial(warehouse[relation].replace, rows) for relation, rows in records.items()]
     concurrently(warehouse.spark, writes)
-    return warehouse[ACCOUNT_VERDICTS].read()
 
 
 def account_verdicts(history: DataFrame, dim: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ The logs record when each row was loaded, so a job can be run as it would have b
 day. That shows what a refresh schedule does to the numbers before it is put into production.
 """
 
+import logging
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -19,17 +19,20 @@ from tenuremart.models.coverage import coverage_from, coverage_of
 from tenuremart.models.metrics import metrics_of, user_metrics_daily
 from tenuremart.models.relations import DIM_ACCOUNT, FCT_METRICS, INT_OPEN_USERS, written_on
 from tenuremart.operators.rows import stack
-from tenuremart.plans import merges, publishing, snapshots
+from tenuremart.plans import drills, merges, publishing, snapshots
 from tenuremart.plans.backfill import backfill, fill_gaps
 from tenuremart.plans.build import BuildOptions, build, check, inventory, publish
 from tenuremart.plans.refresh import OPEN_USERS_REPAIR_DAYS, record_missing_days, refresh_open_users
 from tenuremart.quality.metrics import metric_drift
 from tenuremart.quality.report import stored_report
+from tenuremart.quality.stores import compare_stores
+from tenuremart.session import materialize
 from tenuremart.sources.catalog import Catalog
 from tenuremart.sources.logs import TRANSACTIONS, Logs
-from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 UNCHECKED = BuildOptions(check=False)
 MERGING = replace(UNCHECKED, merge_loads=True)
 WINDOWED = replace(MERGING, replace_window=True, activity_repair_days=OPEN_USERS_REPAIR_DAYS)
@@ -39,10 +42,6 @@ PAUSED_SCHEDULE = tuple(AS_OF - weeks * WEEK for weeks in (12, 11, 4, 2, 0))
 MONTH_ENDS = (date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31))
 
 
-class DrillStop(Exception):
-    """Ends a run on purpose, to rehearse its restart."""
-
-
 def with_refreshed(table: Table, as_of: date) -> DataFrame:
     """An incremental table's rows, with whether the run of `as_of` wrote each."""
     return table.read().withColumn("refreshed", F.col("written_on") == as_of).drop("written_on")
@@ -88,9 +87,10 @@ def nightly_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
 
 
 def windowed_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Refresh without reading or rewriting old days of any large table, and return the fact.
+    """Refresh by merging the new loads and repairing recent days only, and return the fact.
 
-    The cost of this refresh follows the new loads and the windows, not the length of the history.
+    Only partitions that new rows change, or that lie in a window, are rewritten. Old days of the
+    daily tables are not even read; the history and the dimension are scanned, but not rebuilt.
     """
     logs = Logs.at(spark, source_dir)
     warehouse = _built_on(as_of - WEEK, logs, spark)
@@ -109,15 +109,10 @@ def refresh_restart_after_stop(
     spark: SparkSession, source_dir: str, as_of: date = date(2024, 3, 27)
 ) -> DataFrame:
     """Rehearse a recovery: stop a refresh in the middle of its fact write and start it again."""
-
-    def stop_at_fact(relation: Relation) -> None:
-        if relation is FCT_METRICS:
-            raise DrillStop(relation.name)
-
     logs = Logs.at(spark, source_dir).loaded_by(as_of)
     warehouse = _built_on(as_of - timedelta(days=1), logs, spark)
-    with suppress(DrillStop):
-        build(logs, replace(warehouse, on_staged=stop_at_fact), as_of, MERGING)
+    if not drills.stop_build_at(FCT_METRICS, logs, warehouse, as_of, MERGING):
+        logger.warning("There is no activity, so the refresh had no fact write to be stopped in")
     build(logs, warehouse, as_of, MERGING)
     return with_refreshed(warehouse[FCT_METRICS], as_of)
 
@@ -161,6 +156,48 @@ def metrics_gap_repair(
     return warehouse[FCT_METRICS].read().drop("written_on").withColumn("backfilled", backfilled)
 
 
+def named_marts_stay_current(
+    spark: SparkSession,
+    source_dir: str,
+    built_on: date = date(2024, 2, 14),
+    first: date = date(2024, 2, 1),
+    last: date = date(2024, 2, 29),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Show what readers see by name after a build, a failed run, a refresh and a backfill."""
+    logs = Logs.at(spark, source_dir)
+    warehouse = _built_on(built_on, logs, spark)
+    catalog = publish(warehouse)
+
+    def seen_after(run_name: str) -> DataFrame:
+        sizes = catalog.read(DIM_ACCOUNT).agg(F.count("*"), F.count_if("is_current")).first()
+        dimension_rows, current_rows = (F.lit(size).cast("long") for size in sizes)
+        fact = catalog.read(FCT_METRICS).select(
+            F.lit(run_name).alias("run_name"),
+            *FCT_METRICS.schema.names,
+            dimension_rows.alias("dimension_rows"),
+            current_rows.alias("current_rows"),
+        )
+        return materialize(fact, "seen-marts")
+
+    seen = [seen_after("build")]
+    if not drills.fail_build_at(DIM_ACCOUNT, logs, warehouse, as_of, MERGING):
+        raise RuntimeError("The refresh that was meant to fail went through.")
+    seen.append(seen_after("failed"))
+    build(logs, warehouse, as_of, MERGING)
+    seen.append(seen_after("refresh"))
+    backfill(logs, warehouse, first, last, as_of)
+    return stack([*seen, seen_after("backfill")])
+
+
+def environment_diff(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Build a development warehouse beside last week's production one, and compare their tables."""
+    logs = Logs.at(spark, source_dir)
+    production, development = _built_on(as_of - WEEK, logs, spark), Warehouse.scratch(spark)
+    build(logs, development, as_of, UNCHECKED)
+    return compare_stores(production, development)
+
+
 def open_users_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store open users as of a week ago, then upsert the repair window."""
     table = _refreshed_open_users(spark, source_dir, as_of, replace_window=False)

@@ -1,4 +1,4 @@
-"""Keeping the four date-partitioned tables current without rewriting their whole history.
+"""Keeping activity, open users and the fact current without rewriting their whole history.
 
 Rows before a repair window are frozen: data that arrives later than that needs a backfill.
 """
@@ -9,12 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenuremart.columns import DAY
+from tenuremart.columns import DAY, USER
 from tenuremart.functions.dates import is_between
 from tenuremart.models.activity import user_activity_daily
-from tenuremart.models.coverage import coverage_from
+from tenuremart.models.coverage import Coverage
 from tenuremart.models.metrics import LOOKBACK_DAYS, metric_days, metrics_from_daily_rows
-from tenuremart.models.open_users import open_users_daily
+from tenuremart.models.open_users import open_spans, open_users_daily
 from tenuremart.models.relations import (
     DIM_DATE,
     FCT_METRICS,
@@ -23,10 +23,11 @@ from tenuremart.models.relations import (
     STG_TRANSACTIONS,
     written_on,
 )
-from tenuremart.models.staging import stage_transactions
+from tenuremart.operators import day_sets
 from tenuremart.operators.rows import stack
+from tenuremart.session import cached
 from tenuremart.sources.relation import Relation
-from tenuremart.sources.tables import Warehouse
+from tenuremart.sources.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -38,42 +39,24 @@ MISSING_DAYS = Relation(
 )
 
 
-def refresh_staged_transactions(
-    transactions: DataFrame, warehouse: Warehouse, as_of: date, *, merge_loads: bool = False
-) -> None:
-    """Bring the staged counts fully up to date.
-
-    With `merge_loads`, only the rows loaded since the last run are read, and only the dates that
-    they touch are rewritten. The last run's own day is read again, in case it was incomplete.
-    """
-    table = warehouse[STG_TRANSACTIONS]
-    if merge_loads and (last_run := table.current_as_of()):
-        loads = stage_transactions(transactions.where(F.col("load_date") >= last_run))
-        table.merge(loads, lambda stored, new: stage_transactions(stack([stored, new])))
-    else:
-        table.replace(stage_transactions(transactions))
-    table.mark_current(as_of)
-
-
 def refresh_activity(
-    dim: DataFrame, warehouse: Warehouse, as_of: date, *, repair_days: int | None = None
+    coverage: Coverage, warehouse: Warehouse, as_of: date, *, repair_days: int | None = None
 ) -> None:
     """Derive activity from the staged counts: all of it, or from `repair_days` before the last run.
 
     The window is measured from the last run, so a pause leaves no gap.
     """
     table, staged = warehouse[INT_ACTIVITY], warehouse[STG_TRANSACTIONS]
-    coverage = coverage_from(dim)
-    if repair_days is not None and (last_run := table.current_as_of()):
-        since = min(last_run, as_of) - timedelta(days=repair_days)
+    if repair_days is not None and (last_run := table.marks().get("as_of")):
+        since = min(date.fromisoformat(last_run), as_of) - timedelta(days=repair_days)
         table.replace_between(user_activity_daily(staged.read_between(since), coverage), since)
     else:
         table.replace(user_activity_daily(staged.read(), coverage, arranged=True), arranged=True)
-    table.mark_current(as_of)
+    table.set_marks({"as_of": as_of.isoformat()})
 
 
 def refresh_open_users(
-    coverage: DataFrame,
+    coverage: Coverage,
     warehouse: Warehouse,
     as_of: date,
     *,
@@ -92,11 +75,25 @@ def refresh_open_users(
         table.replace(written_on(history, as_of), arranged=True)
         return
     boundary = as_of - timedelta(days=repair_days)
-    window = written_on(open_users_daily(coverage, as_of, since=boundary), as_of)
     if replace_window:
-        table.replace_between(window, boundary)
+        window = open_users_daily(coverage, as_of, since=boundary)
+        table.replace_between(written_on(window, as_of), boundary)
     else:
-        table.upsert(window)
+        window = day_sets.from_spans(open_spans(coverage, as_of, since=boundary), [USER])
+        _upsert_open_days(window, table, as_of)
+
+
+def _upsert_open_days(fresh: DataFrame, table: Table, as_of: date) -> None:
+    """Stored and fresh days are combined as day sets, so no row per user and day is shuffled."""
+    table.recover()
+    with cached(fresh):
+        touched = table.partitions_of(day_sets.to_days(day_sets.unite(fresh, []), [], DAY))
+        stored = day_sets.from_days(table.read_partitions(touched), [USER, "written_on"], DAY)
+        stale = stored.join(fresh.withColumnRenamed("days", "fresh"), [USER, "month"], "left")
+        stale = stale.withColumn("days", F.expr("days & ~zeroifnull(fresh)"))
+        sets = stack([stale, written_on(fresh, as_of)])
+        rows = day_sets.to_days(sets, [USER, "written_on"], DAY, arranged=True)
+        table.rewrite(touched, rows, may_empty=False, arranged=True)
 
 
 def refresh_metrics(

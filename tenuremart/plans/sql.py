@@ -89,7 +89,7 @@ def _failure_counts() -> str:
     for relation, column in {dim: "account_sk", "dim_date": "date_day", fact: "date_day"}.items():
         counts.append(count(relation, f"unique:{column}", repeats(column, counted=column)))
     for name, relation in RELATIONS.items():
-        if relation.layer == "stg" or (relation.layer == "int" and relation.partitioning):
+        if relation.layer == "stg" or (relation.layer == "int" and relation.is_daily):
             counts.append(count(name, "no_duplicates", repeats(", ".join(relation.key))))
     counts += [
         count("int_account_status_history", "one_created_first", "FROM bad_beginnings"),
@@ -167,6 +167,44 @@ GAP_FILLED_FACT = f"""{MODELS}, {run_series([AS_OF - 7 * WEEK, AS_OF])}
 SELECT * EXCLUDE (written_on), false AS backfilled FROM stored
 UNION ALL SELECT *, true FROM fact ANTI JOIN stored USING (date_day)"""
 
+MARTS_AFTER_EACH_RUN = f"""{MODELS}, {run_series([date(2024, 2, 14), AS_OF])},
+refreshed AS (SELECT * EXCLUDE (written_on) FROM stored),
+backfilled AS (
+    SELECT * FROM fact WHERE date_day BETWEEN '2024-02-01' AND '2024-02-29'
+    UNION ALL SELECT * FROM refreshed WHERE date_day NOT BETWEEN '2024-02-01' AND '2024-02-29')
+""" + " UNION ALL ".join(
+    f"SELECT '{run}' AS run_name, *, (SELECT count(*) FROM {dim}) AS dimension_rows,"
+    f" (SELECT count(*) FROM {dim} WHERE is_current) AS current_rows FROM {fact}"
+    for run, fact, dim in [
+        ("build", "fact_0", "dim_0"),
+        ("failed", "fact_0", "dim_0"),
+        ("refresh", "refreshed", "dim"),
+        ("backfill", "backfilled", "dim"),
+    ]
+)
+
+
+def _differences_by_day(name: str) -> str:
+    later = TABLES[name]
+    earlier = later if later == "calendar" else f"{later}_0"
+    sides = {
+        "prod_rows": earlier,
+        "dev_rows": later,
+        "added_rows": f"(FROM {later} EXCEPT ALL FROM {earlier})",
+        "removed_rows": f"(FROM {earlier} EXCEPT ALL FROM {later})",
+    }
+    day = RELATIONS[name].partitioning.column or "date_day"
+    days = " UNION ALL ".join(
+        f"SELECT {day}::DATE AS row_day, '{side}' AS side FROM {sides[side]}" for side in sides
+    )
+    counts = ", ".join(f"count(*) FILTER (side = '{side}') AS {side}" for side in sides)
+    return f" SELECT '{name}' AS relation_name, row_day, {counts} FROM ({days}) GROUP BY ALL"
+
+
+STORE_DIFFERENCES = TWO_RUNS + " UNION ALL ".join(
+    _differences_by_day(name) for name, table in RELATIONS.items() if table.stored_as != "view"
+)
+
 UPSERTED_OPEN_USERS = f"""{TWO_RUNS}
 SELECT date_day, user_id_hashed, bool_or(refreshed) AS refreshed
 FROM (SELECT *, false AS refreshed FROM open_users_0

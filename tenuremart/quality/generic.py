@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenuremart.operators.rows import count_by, stack, weight_of
+from tenuremart.operators.rows import count_by, join_skewed, stack, weight_of
 
 
 def check_not_null(rows: DataFrame, column: str, where: Column | str = "true") -> DataFrame:
@@ -56,6 +56,13 @@ def check_relationships(
     return values.join(parents, column, "left_anti")
 
 
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """The child rows behind `check_relationships`."""
+    parents = parent.select(F.col(parent_column).alias(column)).distinct()
+    filled = child.where(F.isnotnull(column))
+    return join_skewed(filled, parents, [column], "left_anti").select(child.columns)
+
+
 def compare_row_counts(rows: DataFrame, other: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`row_count` beside `other_row_count`, for each key or, without keys, in total."""
     sides = stack(

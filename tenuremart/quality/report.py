@@ -24,9 +24,10 @@ Reader = Callable[[str], DataFrame]
 QUALITY_REPORT = Relation(
     "audit",
     "quality_report",
-    "The latest outcome of each data check, for each as-of day on which it ran.",
-    "relation_name string, check_name string, failures bigint, passed boolean, checked_on date",
-    key=("checked_on", "relation_name", "check_name"),
+    "The latest outcome of each data check, for each as-of day and range of days that it covered.",
+    "relation_name string, check_name string, failures bigint, passed boolean, "
+    "checked_on date, checked_from date",
+    key=("checked_on", "checked_from", "relation_name", "check_name"),
     partitioning=Partitioning("checked_on"),
 )
 
@@ -64,11 +65,12 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class Outcome:
-    """How often one check failed."""
+    """How often one check failed. If it left earlier days out, `checked_from` is its first."""
 
     relation_name: str
     check_name: str
     failures: int
+    checked_from: date | None = None
 
     @property
     def passed(self) -> bool:
@@ -90,9 +92,9 @@ def refers_to(relation: str, column: str, parent: str, parent_column: str) -> Ch
     """Every value of the column occurs in the parent."""
 
     def rule(rows: DataFrame, parents: DataFrame) -> DataFrame:
-        return generic.check_relationships(rows, column, parents, parent_column)
+        return generic.orphans(rows, column, parents, parent_column)
 
-    return Check(relation, f"relationships:{column}", rule, (parent,), weight="row_count")
+    return Check(relation, f"relationships:{column}", rule, (parent,))
 
 
 def accepted_types(relation: str) -> Check:
@@ -150,6 +152,16 @@ def checks_on(names: Collection[str]) -> list[Check | RowCheck]:
     return [check for check in CHECKS if check.relation in names]
 
 
+def chosen_checks(
+    only: Collection[str] = (), named: Collection[str] = ()
+) -> list[Check | RowCheck]:
+    """The declared checks of the relations `only` that are so `named`. No names means all."""
+    checks = checks_on(only) if only else CHECKS
+    if unknown := set(named) - {check.name for check in checks}:
+        raise ValueError(f"Unknown checks: {sorted(unknown)}.")
+    return [check for check in checks if not named or check.name in named]
+
+
 def run_checks(
     spark: SparkSession, read: Reader, checks: Collection[Check | RowCheck] = CHECKS
 ) -> list[Outcome]:
@@ -173,11 +185,16 @@ def run_checks(
 
 
 def store_report(warehouse: Warehouse, outcomes: Collection[Outcome], as_of: date) -> None:
-    """Record outcomes under `as_of`, keeping those of other checks and other days."""
-    rows = [(o.relation_name, o.check_name, o.failures, o.passed, as_of) for o in outcomes]
+    """Record outcomes under `as_of`, keeping those of other checks, days and ranges."""
+    rows = [
+        (o.relation_name, o.check_name, o.failures, o.passed, as_of, o.checked_from)
+        for o in outcomes
+    ]
     warehouse[QUALITY_REPORT].upsert(small_frame(warehouse.spark, rows, QUALITY_REPORT.columns))
 
 
-def stored_report(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The outcomes recorded under `as_of`."""
-    return warehouse[QUALITY_REPORT].read_partitions([as_of]).drop("checked_on")
+def stored_report(warehouse: Warehouse, as_of: date, checked_from: date | None = None) -> DataFrame:
+    """The outcomes recorded under `as_of`: of whole relations, or of those checked from a day."""
+    recorded = warehouse[QUALITY_REPORT].read_partitions([as_of])
+    recorded = recorded.where(F.col("checked_from").eqNullSafe(checked_from))
+    return recorded.drop("checked_on", "checked_from")

@@ -32,18 +32,16 @@ def metric_restatements(logs: Logs, as_of: date) -> DataFrame:
 
 
 def active_days_by_view(logs: Logs, views: Mapping[str, int | None]) -> DataFrame:
-    """Each user's sets of active days, with one mask for each view."""
-    held, open_runs = _holder_spans(logs, views), _open_runs(logs, views)
-    spans = join_skewed(held, open_runs, [ACCOUNT, "view"], "inner").select(
-        ACCOUNT,
-        USER,
-        "view",
-        F.greatest("first_day", "held_from").alias("first_day"),
-        F.least("last_day", "held_to").alias("last_day"),
-    )
+    """Each user's sets of active days, with one mask for each view.
+
+    An account's runs are reduced to one mask per view and month before its holders are joined.
+    """
     in_own_view = F.coalesce(*[F.when(F.col("view") == name, F.col(name)) for name in views])
-    used = _used_days(logs, views).join(spans, ACCOUNT).withColumn("days", in_own_view)
-    active = day_sets.between(used, F.col("first_day"), F.col("last_day")).withColumns(
+    used = _used_days(logs, views).join(_open_runs(logs, views), ACCOUNT)
+    used = day_sets.between(used.withColumn("days", in_own_view), used.first_day, used.last_day)
+    used = day_sets.unite(used, [ACCOUNT, "view"])
+    held = join_skewed(_holder_spans(logs, views), used, [ACCOUNT, "view"], "inner")
+    active = day_sets.between(held, held.held_from, held.held_to).withColumns(
         {name: F.when(F.col("view") == name, F.col("days")) for name in views}
     )
     return day_sets.unite(active, [USER], list(views))

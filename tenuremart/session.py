@@ -44,8 +44,6 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Join by hashing instead of sorting where every partition has proved to be this small.
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-        # Writing many small partitions costs time per file, so few bytes still deserve all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # Let equal stages of different plans share their compiled code.
         "spark.sql.codegen.useIdInClassName": "false",
     }
@@ -54,6 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
         cores = spark.sparkContext.defaultParallelism
         tuning["spark.sql.shuffle.partitions"] = str(2 * cores)
         tuning["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
+        # Writing many small partitions costs time per file, so few bytes still deserve all cores.
+        tuning["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -38,27 +38,32 @@ class Catalog:
         return self._spark.table(self.name_of(relation))
 
     def publish_table(self, relation: Relation) -> None:
-        """Register a stored table, or bring its entry up to date after a write."""
-        name = self._prepare(relation)
-        columns = [
+        """Register a stored table. From then on, each write to it keeps the entry up to date.
+
+        An entry is made anew only if the relation's declaration or location has changed.
+        """
+        name, table = self._prepare(relation), self._warehouse[relation].require()
+        columns = ", ".join(
             f"{column.name} {column.dataType.simpleString()} {_comment(column)}"
             for column in relation.schema
-        ]
-        partitioning = relation.partitioning
-        if partitioning and partitioning.name not in relation.schema.names:
-            columns.append(f"{partitioning.name} date")
+        )
+        # Folders that are not named after one of the relation's columns stay out of sight.
+        layout = "OPTIONS (recursiveFileLookup true)"
+        if relation.is_daily:
+            layout = f"PARTITIONED BY ({relation.partitioning.name})"
+        definition = (
+            f"({columns}) USING parquet {layout} "
+            f"COMMENT {_quoted(relation.description)} LOCATION {_quoted(table.path)}"
+        )
+        digest = hashlib.sha256(definition.encode()).hexdigest()
         if self._spark.catalog.tableExists(name):
             if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table, so it is kept.")
-            self._spark.sql(f"DROP TABLE {name}")
-        self._spark.sql(
-            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet "
-            + (f"PARTITIONED BY ({partitioning.name}) " if partitioning else "")
-            + f"COMMENT {_quoted(relation.description)} "
-            + f"LOCATION {_quoted(self._warehouse[relation].path)}"
-        )
-        if partitioning:
-            self._spark.catalog.recoverPartitions(name)
+            if self._spark.sql(f"SHOW TBLPROPERTIES {name} (definition)").first().value != digest:
+                self._spark.sql(f"DROP TABLE {name}")
+        properties = f"TBLPROPERTIES (definition '{digest}')"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} {properties}")
+        table.keep_published(name)
 
     def publish_view(self, relation: Relation, query: str, **inputs: Relation) -> None:
         """Name a query without storing rows. Its `{placeholders}` are published relations."""

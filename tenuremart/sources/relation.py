@@ -1,6 +1,6 @@
 """Declarations of stored relations: schema, key, layout and descriptions."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenuremart.functions.dates import month_of
+from tenuremart.functions.dates import day_literal, month_of
+
+Partition = date | int | None
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,7 @@ class Partitioning:
 
     column: str
     grain: Literal["day", "month"] = "day"
+    parse = date.fromisoformat
 
     @property
     def name(self) -> str:
@@ -26,14 +29,51 @@ class Partitioning:
         return self.column if self.grain == "day" else f"{self.column}_month"
 
     def of_rows(self) -> Column:
-        """The partition of each row."""
-        return F.col(self.column) if self.grain == "day" else month_of(self.column)
+        """The partition of each row. The calendar's outermost months take what lies beyond it."""
+        if self.grain == "day":
+            return F.col(self.column)
+        month = month_of(self.column)
+        first, last = day_literal(date.min), day_literal(self.of_day(date.max))
+        return F.when(month < first, first).when(month > last, last).otherwise(month)
 
     def of_day(self, day: date) -> date:
         """The partition that holds a day."""
         return day if self.grain == "day" else day.replace(day=1)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """One folder for each hash bucket of a key, for tables that are looked up by that key."""
+
+    column: str
+    count: int = 32
+    grain = "bucket"
+    parse = int
+
+    @property
+    def name(self) -> str:
+        """The column name in the folder names."""
+        return f"bucket_of_{self.count}"
+
+    def of_rows(self) -> Column:
+        """The bucket of each row."""
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count)).cast("int")
+
+
+@dataclass(frozen=True)
+class Whole:
+    """All rows in one folder, which a write can then swap in like any other partition."""
+
+    column = None
+    grain = "whole"
+    name = "part"
+    parse = int
+
+    def of_rows(self) -> Column:
+        """The only partition."""
+        return F.lit(0)
+
+
 @dataclass(frozen=True, eq=False)
 class Relation:
     """A named table or view in one layer of the warehouse.
@@ -47,12 +87,22 @@ class Relation:
     description: str
     columns: str
     key: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning | Buckets | Whole = Whole()
     cluster_by: tuple[str, ...] = ()
     audit_columns: str = ""
     stored_as: Literal["table", "incremental", "view"] = "table"
     column_descriptions: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_daily(self) -> bool:
+        """Whether one of its own columns, a date, partitions it."""
+        return self.partitioning.grain == "day"
+
+    def lies_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row falls into one of these partitions."""
+        name = F.coalesce(self.partitioning.of_rows().cast("string"), F.lit(str(None)))
+        return name.isin(sorted(map(str, partitions)))
+
     @cached_property
     def schema(self) -> StructType:
         """The columns that readers see, with their descriptions as comments."""

@@ -1,43 +1,45 @@
 """Parquet tables with the writes that a warehouse needs: replace, append, upsert and merge.
 
-All rows go through Spark's own writer. Its overwrite is not atomic across partitions, and a
-merge carries over stored rows that exist nowhere else. So the new content of the partitions is
-first written to a staging folder and only then over the table. If a run stops in between, the
-next write to the table finishes the job from that folder. Each table has one writer at a time.
+All rows go through Spark's own writer, which swaps partitions in only once all its tasks have
+succeeded. A failed write therefore leaves the old rows readable. The swap is not atomic across
+partitions, though, and a merge carries over stored rows that exist nowhere else. So a merge first
+writes the new content of its partitions to a staging folder. If a run stops after that, the next
+write to the table finishes the job from there. Each table has one writer at a time.
 """
 
+import hashlib
 import json
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenuremart.functions.dates import is_between
-from tenuremart.operators.rows import differing_rows, join_skewed, without_keys
-from tenuremart.session import cached, configure, scratch_dir, small_frame
+from tenuremart.operators.rows import differing_rows, join_skewed, stack, without_keys
+from tenuremart.session import cached, concurrently, configure, scratch_dir, small_frame
 from tenuremart.sources.files import Files
-from tenuremart.sources.relation import Partitioning, Relation
-
-Partition = date | None
+from tenuremart.sources.relation import Partition, Relation
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 DESCRIPTION_FILE = "_description.json"
-AS_OF_FILE = "_current_as_of"
+MARKS_FILE = "_marks.json"
+NAMES_FILE = "_published_as"
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A root folder with one subfolder per layer, indexed as `warehouse[relation]`.
 
-    `on_staged` is called whenever a table's new rows are staged but not yet in the table.
+    `on_write` sees the rows of every write just before they enter a table, and returns the rows
+    to write. Recovery drills use it to stop a run, or to make a write fail.
     """
 
     spark: SparkSession
     root: str
-    on_staged: Callable[[Relation], None] | None = None
+    on_write: Callable[[Relation, DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -58,8 +60,9 @@ class Table:
         self.spark = warehouse.spark
         self.relation = relation
         self.path = f"{warehouse.root}/{relation.layer}/{relation.name}"
+        self._layout = relation.partitioning
         self._staging = f"{warehouse.root}/staging/{relation.layer}/{relation.name}"
-        self._on_staged = warehouse.on_staged
+        self._on_write = warehouse.on_write
         self._files = Files(self.spark, self.path)
 
     def exists(self) -> bool:
@@ -76,41 +79,63 @@ class Table:
         """The table and column descriptions that are stored beside the rows."""
         return json.loads(self._files.read_text(f"{self.path}/{DESCRIPTION_FILE}"))
 
+    def marks(self) -> dict[str, str]:
+        """What `set_marks` last recorded, unless the table has been replaced since."""
+        return json.loads(self._note(MARKS_FILE) or "{}")
+
+    def set_marks(self, marks: Mapping[str, str]) -> None:
+        """Record how far the table has been brought, for the job that maintains it."""
+        self._files.write_text(f"{self.path}/{MARKS_FILE}", json.dumps(marks))
+
+    def version(self) -> str:
+        """A text that changes with every write of rows."""
+        return hashlib.sha256(" ".join(sorted(self.require()._data_files())).encode()).hexdigest()
+
+    def keep_published(self, name: str) -> None:
+        """Bring the catalog table of this name up to date, now and after every later write."""
+        names = {name, *self._note(NAMES_FILE).split()}
+        self._files.write_text(f"{self.path}/{NAMES_FILE}", "\n".join(sorted(names)))
+        self._update_catalog()
+
     def partitions(self) -> set[Partition]:
         """The stored partitions, from the folder names alone."""
-        prefix = f"{self._partitioning.name}="
+        prefix = f"{self._layout.name}="
         names = [name for name in self._files.names_in(self.path) if name.startswith(prefix)]
         values = [name.removeprefix(prefix) for name in names]
-        return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
+        return {None if value == NULL_FOLDER else self._layout.parse(value) for value in values}
+
+    def partitions_between(self, first: date | None, last: date | None = None) -> set[date]:
+        """The stored partitions that can hold rows dated `first` to `last`."""
+        first, last = self._layout.of_day(first or date.min), last or date.max
+        return {day for day in self.partitions() if day is not None and first <= day <= last}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that rows fall into: at most one value per bucket or calendar day."""
+        return {row[0] for row in rows.select(self._layout.of_rows()).distinct().collect()}
 
     def outermost_partition(self, *, latest: bool) -> date | None:
         """The earliest or the latest partition that has rows, found without scanning the rest."""
         in_order = sorted(self.require().partitions() - {None}, reverse=latest)
         return next((day for day in in_order if not self._scan_partitions([day]).isEmpty()), None)
 
-    def current_as_of(self) -> date | None:
-        """The day last given to `mark_current`, unless the table has been replaced since."""
-        path = f"{self.path}/{AS_OF_FILE}"
-        text = self._files.read_text(path) if self._files.exists(path) else ""
-        return date.fromisoformat(text) if text else None
-
-    def mark_current(self, as_of: date) -> None:
-        """Record that the table has been brought up to `as_of`."""
-        self._files.write_text(f"{self.path}/{AS_OF_FILE}", as_of.isoformat())
-
     def read(self) -> DataFrame:
         """All rows, with their audit columns."""
         return self.require()._scan([self.path])
 
     def read_between(self, first: date | None, last: date | None = None) -> DataFrame:
         """The rows dated `first` to `last`. Other partitions are not even listed."""
-        rows = self._scan_partitions(self.require()._partitions_between(first, last))
-        return rows.where(is_between(self._partitioning.column, first, last))
+        rows = self._scan_partitions(self.require().partitions_between(first, last))
+        return rows.where(is_between(self._layout.column, first, last))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. Those that do not exist are empty."""
         return self._scan_partitions(self.partitions().intersection(partitions))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, given once each, from the partitions that can hold them."""
+        stored = self.read_partitions(self._partitions_for(keys))
+        return join_skewed(stored, keys, keys.columns, "left_semi")
+
     def create(self) -> "Table":
         """Make the table ready for use: finish a stopped write, and create it empty if missing."""
         self.recover()
@@ -120,10 +145,17 @@ class Table:
     def replace(self, rows: DataFrame, *, arranged: bool = False) -> "Table":
         """Replace the whole table by rows that do not depend on it.
 
-        Rows that are already `arranged`, each task holding few dates, are not shuffled again.
+        The old rows stay until the new ones are completely written. Rows that are already
+        `arranged`, each task holding few dates, are not shuffled again.
         """
         self.recover()
-        self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="static")
+        if not self.exists():
+            self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="static")
+            return self
+        self.set_marks({})
+        old_files = self._data_files()
+        self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="dynamic")
+        self._empty({file.partition("/")[0] for file in old_files & self._data_files()})
         return self
 
     def append_new(self, batch: DataFrame, among: str = "true") -> set[Partition]:
@@ -133,7 +165,7 @@ class Table:
         """
         self.recover()
         with cached(batch):
-            touched = self._partitions_of(batch)
+            touched = self.partitions_of(batch)
             stored = self.read_partitions(touched).where(among)
             # Under its own attempt id, the commit cannot pick up files that a killed run left.
             attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
@@ -157,33 +189,65 @@ class Table:
         """
         self.recover()
         with cached(batch):
-            touched = self._partitions_of(batch)
-            self._rewrite(touched, combine(self.read_partitions(touched), batch), may_empty=False)
+            touched = self.partitions_of(batch)
+            self.rewrite(touched, combine(self.read_partitions(touched), batch), may_empty=False)
         return touched
 
     def replace_between(self, rows: DataFrame, first: date, last: date | None = None) -> None:
         """Make the days `first` to `last` hold exactly `rows`, even where a day becomes empty."""
         self.recover()
-        in_range = is_between(self._partitioning.column, first, last)
+        in_range = is_between(self._layout.column, first, last)
         with cached(self._conform(rows).where(in_range)) as rows:
-            touched = self._partitions_between(first, last) | self._partitions_of(rows)
-            self._rewrite(touched, self.read_partitions(touched).where(~in_range).union(rows))
+            touched = self.partitions_between(first, last) | self.partitions_of(rows)
+            self.rewrite(touched, self.read_partitions(touched).where(~in_range).union(rows))
+
+    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make `rows` the content of some partitions, but leave those alone that have it."""
+        self.create()
+        with cached(self._conform(rows)) as rows:
+            touched = self.partitions_of(differing_rows(self.read_partitions(partitions), rows))
+            if touched:
+                self.rewrite(touched, rows.where(self.relation.lies_in(touched)))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, within: Collection[Partition] | None = None
+    ) -> None:
         """Make `rows` the only rows of some non-null keys, such as accounts.
 
-        `keys` has one row for each of them. Partitions where nothing differs are left alone.
+        `keys` has one row for each of them. Their rows in stored partitions other than those
+        `within` stay, and partitions where nothing differs are left alone.
         """
         self.create()
+        stored = self.read_partitions(self._partitions_for(keys) if within is None else within)
         with cached(self._conform(rows)) as rows:
-            before = join_skewed(self.read(), keys, keys.columns, "left_semi")
-            touched = self._partitions_of(differing_rows(before, rows))
-            others = join_skewed(self.read_partitions(touched), keys, keys.columns, "left_anti")
-            partition = self._partitioning.of_rows()
-            is_touched = F.when(partition.isNull(), None in touched).otherwise(
-                partition.isin(sorted(touched - {None}))
-            )
-            self._rewrite(touched, others.unionByName(rows.where(is_touched)))
+            before = join_skewed(stored, keys, keys.columns, "left_semi")
+            if touched := self.partitions_of(differing_rows(before, rows)):
+                others = join_skewed(self.read_partitions(touched), keys, keys.columns, "left_anti")
+                self.rewrite(touched, stack([others, rows.where(self.relation.lies_in(touched))]))
+
+    def rewrite(
+        self,
+        touched: set[Partition],
+        rows: DataFrame,
+        *,
+        may_empty: bool = True,
+        arranged: bool = False,
+    ) -> None:
+        """Make `rows` the content of the touched partitions.
+
+        They may have been derived from the stored rows, if those were read after `recover`.
+        """
+        overwritten = touched & self.partitions()
+        if not overwritten:
+            self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="dynamic")
+            return
+        folder = self._files.new_folder(self._staging)
+        self._conform(rows).write.parquet(f"{folder}/rows")
+        emptied = overwritten - self.partitions_of(self._staged(folder)) if may_empty else ()
+        self._files.write_text(f"{folder}/emptied", "\n".join(map(self._folder, emptied)))
+        self._files.write_text(f"{folder}/ready", "")
+        self._apply(folder, arranged)
+        self._files.discard(folder, marker="ready")
 
     def recover(self) -> None:
         """Finish the write of a run that stopped after staging its rows."""
@@ -194,50 +258,33 @@ class Table:
                 self._apply(folder)
                 self._files.write_text(f"{folder}/applied", "")
 
-    @property
-    def _partitioning(self) -> Partitioning:
-        if self.relation.partitioning is None:
-            raise ValueError(f"{self.relation.name} has no partitions; it can only be replaced.")
-        return self.relation.partitioning
-
-    def _rewrite(self, touched: set[Partition], rows: DataFrame, may_empty: bool = True) -> None:
-        """Make `rows` the content of the touched partitions."""
-        overwritten = touched & self.partitions()
-        if not touched:
-            self._describe()
-        elif not overwritten:
-            self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        else:
-            folder = self._files.new_folder(self._staging)
-            self._conform(rows).write.parquet(f"{folder}/rows")
-            emptied = overwritten - self._partitions_of(self._staged(folder)) if may_empty else ()
-            self._files.write_text(f"{folder}/emptied", "\n".join(map(self._folder, emptied)))
-            self._files.write_text(f"{folder}/ready", "")
-            if self._on_staged:
-                self._on_staged(self.relation)
-            self._apply(folder)
-            self._files.discard(folder, marker="ready")
-
-    def _apply(self, folder: str) -> None:
+    def _apply(self, folder: str, arranged: bool = False) -> None:
         """Copy staged rows over their partitions. Doing so twice gives the same table."""
         rows = self._staged(folder)
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        nothing = rows.drop(self._partitioning.name).limit(0)
-        for name in self._files.read_text(f"{folder}/emptied").splitlines():
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="dynamic")
+        self._empty(self._files.read_text(f"{folder}/emptied").splitlines())
+
+    def _empty(self, folders: Collection[str]) -> None:
+        def write_nothing(folder: str) -> None:
+            nothing = self._scan([]).drop(self._layout.name)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _write(self, rows: DataFrame, mode: str, *, arranged: bool = False, **options: str) -> None:
-        rows = self._conform(rows)
-        folders = [self._partitioning.name] if self.relation.partitioning else []
-        order = [*folders, *self.relation.cluster_by]
         if folders:
-            rows = rows.withColumn(self._partitioning.name, self._partitioning.of_rows())
+            concurrently(self.spark, [partial(write_nothing, folder) for folder in folders])
+            self._update_catalog()
+
+    def _write(self, rows: DataFrame, mode: str, *, arranged: bool = False, **options: str) -> None:
+        rows, folder = self._conform(rows), self._layout.name
+        rows = rows.withColumn(folder, self._layout.of_rows())
+        if self._layout.grain != "whole" and not arranged:
             # Rebalancing gives a small day one file, and shares a heavy day among many tasks.
-            rows = rows if arranged else rows.hint("rebalance", *folders)
-        if order:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.mode(mode).options(**options).partitionBy(*folders).parquet(self.path)
+            rows = rows.hint("rebalance", folder)
+        rows = rows.sortWithinPartitions(folder, *self.relation.cluster_by)
+        if self._on_write:
+            rows = self._on_write(self.relation, rows)
+        rows.write.mode(mode).options(**options).partitionBy(folder).parquet(self.path)
         self._describe()
+        self._update_catalog()
 
     def _describe(self) -> None:
         if not self.exists():
@@ -245,6 +292,20 @@ class Table:
             described = {"description": self.relation.description, "columns": comments}
             self._files.write_text(f"{self.path}/{DESCRIPTION_FILE}", json.dumps(described))
 
+    def _update_catalog(self) -> None:
+        for name in filter(self.spark.catalog.tableExists, self._note(NAMES_FILE).split()):
+            if self.relation.is_daily:
+                self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.refreshTable(name)
+
+    def _note(self, file: str) -> str:
+        path = f"{self.path}/{file}"
+        return self._files.read_text(path) if self._files.exists(path) else ""
+
+    def _data_files(self) -> set[str]:
+        """Each file as `<partition folder>/<name>`. Every write gives its files new names."""
+        return {"/".join(path.split("/")[-2:]) for path in self._scan([self.path]).inputFiles()}
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = self.relation.stored_schema
         return rows.select(*schema.names).to(schema)
@@ -263,12 +324,8 @@ class Table:
         return self.spark.read.schema(self.relation.stored_schema).parquet(f"{folder}/rows")
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self._partitioning.name}={partition or NULL_FOLDER}"
-
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that rows fall into: at most one value per day of the calendar."""
-        return {row[0] for row in rows.select(self._partitioning.of_rows()).distinct().collect()}
+        return f"{self._layout.name}={NULL_FOLDER if partition is None else partition}"
 
-    def _partitions_between(self, first: date | None, last: date | None) -> set[date]:
-        first, last = self._partitioning.of_day(first or date.min), last or date.max
-        return {day for day in self.partitions() if day is not None and first <= day <= last}
+    def _partitions_for(self, keys: DataFrame) -> set[Partition]:
+        is_by_key = self._layout.column in keys.columns
+        return self.partitions_of(keys) if is_by_key else self.partitions()

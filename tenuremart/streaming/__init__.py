@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as deliveries land.
 
 Events can be months late and none may be dropped, so no watermark could ever release state.
-The state therefore lives in partitioned tables, not on the executors. Each micro-batch reads
-and rewrites only what its rows touch, and taking in the same batch twice changes nothing.
+The state therefore lives in tables, not on the executors. They are partitioned the way that they
+are looked up, by date or by hash bucket, and a micro-batch reads and rewrites only the partitions
+that its rows lead to. Taking in the same batch twice changes nothing.
 """

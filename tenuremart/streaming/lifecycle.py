@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, DAY, NOT_INFORMED, OPEN_USERS, STATUS, USER
-from tenuremart.functions.dates import month_of, months_around
+from tenuremart.functions.dates import months_around
 from tenuremart.models.accounts import active_periods
-from tenuremart.models.coverage import open_runs
+from tenuremart.models.coverage import Coverage, open_runs
 from tenuremart.models.history import lifecycle_events
 from tenuremart.models.open_users import open_spans
 from tenuremart.operators.as_of import next_match
@@ -18,8 +18,8 @@ from tenuremart.operators.rows import join_skewed
 from tenuremart.operators.spans import count_covering, merge_spans
 from tenuremart.session import materialized
 from tenuremart.sources.logs import CLOSED, CREATED, REOPENED
-from tenuremart.sources.relation import Partitioning, Relation
-from tenuremart.sources.tables import Partition, Table, Warehouse
+from tenuremart.sources.relation import Buckets, Partition, Partitioning, Relation
+from tenuremart.sources.tables import Table, Warehouse
 from tenuremart.streaming.runner import StreamJob
 
 QUICK_REOPEN = timedelta(hours=168)
@@ -35,16 +35,27 @@ EVENTS = Relation(
     stored_as="incremental",
 )
 
-# A table has one writer, so each job that needs past events keeps its own.
-PERIOD_EVENTS = replace(EVENTS, name="account_period_events")
+# A table has one writer, so each job that needs past events keeps its own. Those that look up
+# whole accounts keep them in buckets by account.
+PERIOD_EVENTS = replace(EVENTS, name="account_period_events", partitioning=Buckets(ACCOUNT))
 REOPEN_EVENTS = replace(EVENTS, name="quick_reopen_events")
 HOLDER_EVENTS = replace(
-    EVENTS,
+    PERIOD_EVENTS,
     name="open_user_events",
     description="Every lifecycle event that has arrived; a creation once for each user it named.",
     columns=f"{EVENTS.columns}, {USER} string",
     key=(*EVENTS.key, USER),
 )
+NAMED_HOLDERS = Relation(
+    "stream",
+    "named_holders",
+    "For each user, the accounts of which some creation has named them the holder.",
+    f"{USER} string, {ACCOUNT} string",
+    key=(USER, ACCOUNT),
+    partitioning=Buckets(USER),
+    cluster_by=(USER,),
+    stored_as="incremental",
+)
 
 PERIODS = Relation(
     "stream",
@@ -52,7 +63,7 @@ PERIODS = Relation(
     "The periods of the created accounts, by the events that have arrived.",
     f"{ACCOUNT} string, valid_from_at timestamp, valid_to_at timestamp, is_current boolean",
     key=(ACCOUNT, "valid_from_at"),
-    partitioning=Partitioning("valid_from_at", "month"),
+    partitioning=Buckets(ACCOUNT),
     cluster_by=(ACCOUNT, "valid_from_at"),
     stored_as="incremental",
 )
@@ -72,10 +83,18 @@ USER_SPANS = Relation(
     "Each user's unbroken runs of open days. A run that is still going ends on 9999-12-31.",
     f"{USER} string, first_day date, last_day date",
     key=(USER, "first_day"),
-    partitioning=Partitioning("first_day", "month"),
+    partitioning=Buckets(USER),
     cluster_by=(USER,),
     stored_as="incremental",
 )
+BUCKET_COUNTS = Relation(
+    "stream",
+    "open_user_counts_by_bucket",
+    "What each bucket of the users' runs adds to the open users of each day.",
+    f"bucket int, {DAY} date, {OPEN_USERS} bigint",
+    key=("bucket", DAY),
+    stored_as="incremental",
+)
 OPEN_COUNTS = Relation(
     "stream",
     "open_user_counts",
@@ -104,8 +123,10 @@ def account_periods_job() -> StreamJob:
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
         _remember(batch, warehouse[PERIOD_EVENTS])
-        with materialized(_accounts_in(batch)) as accounts:
-            events = warehouse[PERIOD_EVENTS].read().join(accounts, ACCOUNT, "left_semi")
+        with (
+            materialized(_accounts_in(batch)) as accounts,
+            materialized(warehouse[PERIOD_EVENTS].read_keys(accounts)) as events,
+        ):
             created = _accounts_in(events.where(F.col(STATUS) == "created"))
             periods = (
                 join_skewed(active_periods(events), created, [ACCOUNT], "left_semi")
@@ -147,7 +168,7 @@ def quick_reopens_job() -> StreamJob:
         nearby = warehouse[REOPEN_EVENTS].read_partitions(months_around(changed, after=1))
         with materialized(_accounts_in(batch)) as accounts:
             closes = quick_reopens(nearby.join(accounts, ACCOUNT, "left_semi"))
-            warehouse[CLOSES].upsert(closes.where(month_of("closed_ts").isin(sorted(changed))))
+            warehouse[CLOSES].upsert(closes.where(CLOSES.lies_in(changed)))
 
     return StreamJob(
         CLOSES.name,
@@ -162,24 +183,23 @@ def open_user_counts_job(as_of: date) -> StreamJob:
     """Keep the daily number of open users up to `as_of`, taking days back after late closes.
 
     A batch can affect everyone who was ever named as a holder of one of its accounts. Their runs
-    of open days are derived again from all their accounts. The counts need only the two ends of
-    each stored run, so days of any age are corrected.
+    of open days are derived again from all their accounts, and the buckets that hold those runs
+    are counted again, so days of any age are corrected.
     """
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        _remember(batch, warehouse[HOLDER_EVENTS])
-        events = warehouse[HOLDER_EVENTS].read()
-        named = events.where(F.col(STATUS) == "created").fillna(NOT_INFORMED, subset=[USER])
-        affected = join_skewed(named, _accounts_in(batch), [ACCOUNT], "left_semi")
+        events, named = warehouse[HOLDER_EVENTS], warehouse[NAMED_HOLDERS]
+        _remember(batch, events)
+        _remember(_named_holders(batch), named)
+        affected = _named_holders(events.read_keys(_accounts_in(batch)))
         with (
             materialized(affected.select(USER).distinct()) as users,
-            materialized(_accounts_in(named.join(users, USER, "left_semi"))) as accounts,
+            materialized(_accounts_in(named.read_keys(users))) as accounts,
         ):
-            spans = _holder_spans(events.join(accounts, ACCOUNT, "left_semi"))
+            spans = _holder_spans(events.read_keys(accounts))
             runs = merge_spans(spans.join(users, USER, "left_semi"), [USER])
             warehouse[USER_SPANS].replace_keys(users, runs)
-        counts = count_covering(warehouse[USER_SPANS].read(), until=as_of)
-        warehouse[OPEN_COUNTS].replace(counts.toDF(DAY, OPEN_USERS))
+            _recount(users, warehouse, as_of)
 
     return StreamJob(
         OPEN_COUNTS.name,
@@ -191,7 +211,7 @@ def open_user_counts_job(as_of: date) -> StreamJob:
 
 
 def _remember(batch: DataFrame, events: Table) -> set[Partition]:
-    """Store the batch's new events, and return the months of all its events."""
+    """Store the batch's new rows, and return the partitions of all its rows."""
     return events.append_new(batch.select(*events.relation.key).distinct())
 
 
@@ -203,4 +223,20 @@ def _holder_spans(events: DataFrame) -> DataFrame:
     """Every run of open days, for the least user of each creation of its account."""
     creations = events.where(F.col(STATUS) == "created").groupBy(ACCOUNT, "event_ts")
     holders = creations.agg(F.coalesce(F.min(USER), F.lit(NOT_INFORMED)).alias(USER))
-    return open_spans(join_skewed(holders, open_runs(events), [ACCOUNT], "inner"), as_of=date.max)
+    coverage = Coverage(holders.select(ACCOUNT, USER).distinct(), open_runs(events))
+    return open_spans(coverage, as_of=date.max)
+
+
+def _named_holders(events: DataFrame) -> DataFrame:
+    creations = events.where((F.col(STATUS) == "created") & F.isnotnull(ACCOUNT))
+    return creations.fillna(NOT_INFORMED, subset=[USER]).select(USER, ACCOUNT)
+
+
+def _recount(users: DataFrame, warehouse: Warehouse, as_of: date) -> None:
+    """Count the runs in these users' buckets again, and add up all buckets."""
+    spans, bucket = warehouse[USER_SPANS], USER_SPANS.partitioning.of_rows().alias("bucket")
+    theirs = spans.read_partitions(spans.partitions_of(users)).select("*", bucket)
+    counts = count_covering(theirs, until=as_of, by=["bucket"]).toDF("bucket", DAY, OPEN_USERS)
+    warehouse[BUCKET_COUNTS].replace_keys(users.select(bucket).distinct(), counts)
+    totals = warehouse[BUCKET_COUNTS].read().groupBy(DAY).agg(F.sum(OPEN_USERS).alias(OPEN_USERS))
+    warehouse[OPEN_COUNTS].replace(totals)

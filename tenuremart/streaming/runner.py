@@ -45,7 +45,7 @@ class StreamJob:
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             # The batch belongs to the stream's own session, so the tables are read there too.
-            own = Warehouse(batch.sparkSession, warehouse.root, warehouse.on_staged)
+            own = Warehouse(batch.sparkSession, warehouse.root, warehouse.on_write)
             self.absorb(own, batch, batch_id)
 
         streams = {source: _follow(warehouse.spark, source, landing) for source in self.sources}

@@ -1,5 +1,6 @@
 """Jobs on the stream of transaction counts."""
 
+from dataclasses import replace
 from datetime import date
 from operator import itemgetter
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, DAILY_ACTIVE, DAY, SEVEN_DAY_ACTIVE, USER
-from tenuremart.functions.dates import month_of, months_around
-from tenuremart.models.activity import active_days, used_days
-from tenuremart.models.coverage import coverage_from
+from tenuremart.functions.dates import months_around
+from tenuremart.models.activity import used_days, while_open
+from tenuremart.models.coverage import Coverage, coverage_from
 from tenuremart.models.metrics import WINDOW_DAYS, active_user_counts
 from tenuremart.models.relations import DIM_ACCOUNT
 from tenuremart.operators import day_sets
@@ -17,7 +18,7 @@ from tenuremart.operators.rows import stack
 from tenuremart.operators.spans import merge_spans
 from tenuremart.session import materialized
 from tenuremart.sources.logs import TRANSACTIONS
-from tenuremart.sources.relation import Partitioning, Relation
+from tenuremart.sources.relation import Buckets, Partitioning, Relation
 from tenuremart.sources.tables import Table, Warehouse
 from tenuremart.streaming.runner import StreamJob
 
@@ -42,6 +43,20 @@ ACTIVE_DAYS = Relation(
     cluster_by=(USER,),
     stored_as="incremental",
 )
+OPEN_RUNS = Relation(
+    "stream",
+    "account_open_runs",
+    "The runs of open days of the dimension's accounts, for looking accounts up.",
+    f"{ACCOUNT} string, valid_from_date date, valid_to_date date",
+    partitioning=Buckets(ACCOUNT),
+    cluster_by=(ACCOUNT,),
+)
+HOLDERS = replace(
+    OPEN_RUNS,
+    name="account_holders",
+    description="The holders of the dimension's accounts, for looking accounts up.",
+    columns=f"{ACCOUNT} string, {USER} string",
+)
 ACTIVE_COUNTS = Relation(
     "stream",
     "active_user_counts",
@@ -70,6 +85,7 @@ SPELLS = Relation(
     # New rows mostly extend recent spells, so months of finished spells are rarely rewritten.
     partitioning=Partitioning("last_date", "month"),
     cluster_by=(ACCOUNT,),
+    audit_columns="batch_id bigint",
     stored_as="incremental",
 )
 
@@ -116,12 +132,13 @@ def active_users_job() -> StreamJob:
     """
 
     def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        activity = active_days(batch, coverage_from(warehouse[DIM_ACCOUNT].read()))
-        touched = _add_days(activity, warehouse[ACTIVE_DAYS], USER)
+        with materialized(used_days(batch)) as used:
+            activity = while_open(used, _coverage_near(used, warehouse))
+            touched = _add_days(activity, warehouse[ACTIVE_DAYS], USER)
         changed = months_around(touched, after=1)
         needed = months_around(changed, before=1)
         counts = active_user_counts(warehouse[ACTIVE_DAYS].read_partitions(needed))
-        warehouse[ACTIVE_COUNTS].upsert(counts.where(month_of(DAY).isin(sorted(changed))))
+        warehouse[ACTIVE_COUNTS].upsert(counts.where(ACTIVE_COUNTS.lies_in(changed)))
 
     return StreamJob(
         ACTIVE_COUNTS.name,
@@ -132,32 +149,65 @@ def active_users_job() -> StreamJob:
     )
 
 
-def activity_spells(account_days: DataFrame) -> DataFrame:
-    """Each account's maximal runs of used dates whose neighbours lie at most seven days apart."""
-    within_months = day_sets.to_spans(account_days, [ACCOUNT], WINDOW_DAYS)
-    spells = merge_spans(within_months, [ACCOUNT], WINDOW_DAYS, add_up=["day_count"])
-    return spells.toDF(*SPELLS.schema.names)
+def extended_spells(spells: DataFrame, new_days: DataFrame, batch_id: int) -> DataFrame:
+    """Maximal runs of used dates at most seven days apart, from stored spells and new day sets.
+
+    A spell remembers the batch that last extended it, so that no batch is counted twice.
+    """
+    stored = spells.withColumnsRenamed({"first_date": "first_day", "last_date": "last_day"})
+    stored = stored.withColumn("counted", F.when(F.col("batch_id") == batch_id, F.col("used_days")))
+    spans = stack([stored, day_sets.to_spans(new_days, [ACCOUNT], WINDOW_DAYS)])
+    sums = ["used_days", "counted", "day_count", "batch_id"]
+    return merge_spans(spans, [ACCOUNT], WINDOW_DAYS, add_up=sums).select(
+        ACCOUNT,
+        F.col("first_day").alias("first_date"),
+        F.col("last_day").alias("last_date"),
+        F.expr("coalesce(counted, zeroifnull(used_days) + zeroifnull(day_count)) AS used_days"),
+        F.nvl2("day_count", F.lit(batch_id), "batch_id").alias("batch_id"),
+    )
 
 
 def activity_spells_job() -> StreamJob:
-    """Keep each account's spells current. A late row may extend a spell or join two."""
+    """Keep each account's spells current. A late row may extend a spell or join two.
 
-    def absorb(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+    A batch reads the day sets of its own months, and the spells that can reach the first of them.
+    Its days are stored last, so that they are still new if it has to be processed again.
+    """
+
+    def absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        days, spells = warehouse[USED_DAYS].create(), warehouse[SPELLS].create()
         with materialized(used_days(batch)) as used:
-            _add_days(used, warehouse[USED_DAYS], ACCOUNT)
+            if not (months := days.partitions_of(used)):
+                return
+            known = days.read_partitions(months).withColumnRenamed("days", "known")
+            new = used.join(known, [ACCOUNT, "month"], "left")
+            new = new.withColumn("days", F.expr("days & ~zeroifnull(known)"))
             accounts = used.select(ACCOUNT).distinct()
-            their_days = warehouse[USED_DAYS].read().join(accounts, ACCOUNT, "left_semi")
-            warehouse[SPELLS].replace_keys(accounts, activity_spells(their_days))
+            in_reach = spells.partitions_between(min(months_around(months, before=1)))
+            theirs = spells.read_partitions(in_reach).join(accounts, ACCOUNT, "left_semi")
+            spells.replace_keys(accounts, extended_spells(theirs, new, batch_id), in_reach)
+            _add_days(used, days, ACCOUNT)
 
     return StreamJob(
         SPELLS.name,
         [TRANSACTIONS],
         prepare=itemgetter(TRANSACTIONS),
         absorb=absorb,
-        result=lambda warehouse: warehouse[SPELLS].read(),
+        result=lambda warehouse: warehouse[SPELLS].read().drop("batch_id"),
     )
 
 
+def _coverage_near(accounts: DataFrame, warehouse: Warehouse) -> Coverage:
+    """The coverage in these accounts' buckets. It is stored once per version of the dimension."""
+    dim, tables = warehouse[DIM_ACCOUNT], (warehouse[HOLDERS], warehouse[OPEN_RUNS])
+    marks = {DIM_ACCOUNT.name: dim.version()}
+    for table, rows in zip(tables, coverage_from(dim.read()), strict=True):
+        if table.marks() != marks:
+            table.replace(rows).set_marks(marks)
+    buckets = warehouse[OPEN_RUNS].partitions_of(accounts)
+    return Coverage(*(table.read_partitions(buckets) for table in tables))
+
+
 def _add_days(sets: DataFrame, table: Table, key: str) -> set[date]:
     """Unite day sets with the stored ones, and return the months that they touch."""
     return table.merge(sets, lambda stored, new: day_sets.unite(stack([stored, new]), [key]))

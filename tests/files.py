@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from tenuremart.sources.relation import Relation
 from tenuremart.sources.tables import Table
 
@@ -11,12 +13,13 @@ class Stopped(Exception):
     """Stands for the loss of the process."""
 
 
-def stop_at(relation: Relation) -> Callable[[Relation], None]:
-    """An `on_staged` hook that ends the run in the middle of a relation's write."""
+def stop_at(relation: Relation) -> Callable[[Relation, DataFrame], DataFrame]:
+    """An `on_write` hook that ends the run in the middle of a relation's write."""
 
-    def hook(staged: Relation) -> None:
-        if staged is relation:
+    def hook(written: Relation, rows: DataFrame) -> DataFrame:
+        if written is relation:
             raise Stopped(relation.name)
+        return rows
 
     return hook
 

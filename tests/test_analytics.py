@@ -5,6 +5,7 @@ from datetime import timedelta
 from tenuremart.analytics import queries, sql
 from tenuremart.analytics.engagement import against_prior_year, eligible_only_metrics
 from tenuremart.models.accounts import dimension_of
+from tenuremart.models.coverage import coverage_of
 from tenuremart.models.lookups import accounts_as_of, with_account_key
 from tenuremart.models.relations import FCT_METRICS
 from tenuremart.session import small_frame
@@ -73,7 +74,7 @@ def test_on_a_day_of_close_and_reopening_the_later_period_gives_the_key(spark, l
 
 def test_a_user_who_closed_is_not_an_eligible_active(logs_of):
     logs = logs_of(valid_sources())
-    fact = eligible_only_metrics(logs[TRANSACTIONS], dimension_of(logs), jan(12))
+    fact = eligible_only_metrics(logs[TRANSACTIONS], coverage_of(logs), jan(12))
     assert_rows(
         fact.where(fact.date_day.between(jan(5), jan(9))).select("seven_day_active_users"),
         [(1,), (2,), (2,), (2,), (3,)],

@@ -1,14 +1,17 @@
 """The command line, from arguments to stored tables and exit status."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenuremart.cli import CHECKS_FAILED, main
-from tenuremart.models.relations import INT_ACTIVITY
+from tenuremart.models.relations import DIM_ACCOUNT, INT_ACTIVITY
 from tenuremart.ready_made import ready_made_queries, summary
-from tenuremart.sources.logs import FEED, TRANSACTIONS
+from tenuremart.session import materialize
+from tenuremart.sources.logs import FEED, LOOKUPS, TRANSACTIONS
 from tenuremart.sources.tables import Warehouse
 from tenuremart.streaming.transactions import COUNTS
 from tests.bank import jan, valid_sources, write_sources
@@ -31,6 +34,32 @@ def test_build_check_backfill_and_trace(spark, tmp_path, capsys):
     assert "a3\t2024-01-09 07:00:00\treopened" in capsys.readouterr().out
 
 
+@pytest.mark.slow
+def test_damage_to_a_stored_dimension_is_shown_diagnosed_and_cleared(spark, tmp_path, capsys):
+    source = write_sources(tmp_path, valid_sources() | {LOOKUPS: [(1, "a3", jan(3, 0))]})
+    root, sound = ["--root", f"{tmp_path}/out"], f"{tmp_path}/sound"
+    common = ["--source", source, *root, "--as-of", "2024-01-12"]
+    main(["build", *common, "--no-checks"])
+    shutil.copytree(root[1], sound)
+    # Made-up damage: a closed period is flagged as current.
+    dim = Warehouse(spark, root[1])[DIM_ACCOUNT]
+    flag = F.expr("is_current OR account_id_hashed = 'a3'")
+    dim.replace(materialize(dim.read().withColumn("is_current", flag), "damaged"))
+
+    checking = ["check", *common, "--checks", "one_current", "--store-failures"]
+    assert main(checking) == main(["failures", *root]) == main(["diagnose", *root]) == CHECKS_FAILED
+    assert main(["compare", *root, sound]) == 0
+    printed = capsys.readouterr().out
+    assert "account_id_hashed\tcurrent_count\na3\t2\n" in printed and "mart_fault: 1" in printed
+    assert printed.endswith("removed_rows\ndim_account\t2024-01-02\t2\t2\t1\t1\n")
+    for question, rows in (("--current", 4), ("--periods", 6), (f"--requests={source}", 1)):
+        main(["lookup", *root, question, "--output", output := f"{tmp_path}/answer-{rows}"])
+        assert spark.read.parquet(output).count() == rows
+
+    main(["build", *common, "--no-checks", "--only", "dim_account"])
+    assert main(checking) == main(["failures", *root]) == 0
+
+
 @pytest.mark.slow
 def test_deliveries_and_a_stream(spark, tmp_path):
     # One made-up delivered line.

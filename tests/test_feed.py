@@ -60,6 +60,8 @@ COUNTS = {
     '"-9223372036854775808"': -(2**63),
     "9223372036854775808": BAD,
     '"9223372036854775808"': BAD,
+    "1" * 1001: BAD,
+    f'"{"0" * 1001}7"': 7,
     "2.0": BAD,
     "1e3": BAD,
     '"+1"': BAD,
@@ -69,6 +71,13 @@ COUNTS = {
     "[1]": BAD,
 }
 TEXTS = {'" \\u00e9\\"\\n"': ' é"\n', '""': "", '"null"': "null", "7": BAD, "{}": BAD}
+TEXTS |= {
+    r'"\ud800"': BAD,
+    r'"\uD83D\uDE00\uDE00"': BAD,
+    r'"\ud83d\ude00"': "\U0001f600",
+    r'"\\ud800"': r"\ud800",
+    f'"{"1" * 60_000}"': "1" * 60_000,
+}
 
 
 def lines_of(spark, source_table, payloads):
@@ -87,6 +96,12 @@ def test_deliveries_reach_the_fact(spark, dirty_dir):
     assert_matches_sql(fact, sql.FACT_AFTER_DELIVERIES, dirty_dir)
 
 
+@pytest.mark.slow
+def test_deliveries_revise_the_answers_of_the_stored_dimension(spark, dirty_dir):
+    answers = queries.stored_lookup_revisions(spark, dirty_dir)
+    assert_matches_sql(answers, sql.REVISED_ANSWERS, dirty_dir)
+
+
 @pytest.mark.parametrize(
     "source_table, field, column, cases",
     [
@@ -106,6 +121,7 @@ def test_values_are_read_strictly(spark, source_table, field, column, cases):
 
 def test_only_one_whole_json_object_is_well_formed(spark):
     fine = ["{}", ' {"closed_ts": null}\n', '{"Closed_ts": 1, "date": 1, "x": {"closed_ts": 1}}']
+    fine += [f'{{"x": 0.{"1" * 1001}}}', f'{{"{"x" * 50_001}": 1}}', r'{"x": "\ud800"}']
     broken = [None, "", "null", "1", '"{}"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
     broken += ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "cut']
     assert_rows(

@@ -94,7 +94,13 @@ def test_coverage_holds_the_same_days_as_the_dimension(logs_of, as_of):
     created = [(account, f"holder of {account}", "t", when) for account, when in events(180)]
     rows = {CREATED: created, CLOSED: events(800), REOPENED: events(600)}
     logs = logs_of({log: on_time(*its_rows) for log, its_rows in rows.items()})
-    expected = rows_of(open_users_daily(dimension_of(logs), as_of))
+    periods = dimension_of(logs).select("user_id_hashed", "valid_from_date", "valid_to_date")
+    expected = {
+        (jan(day), user)
+        for user, first, last in rows_of(periods)
+        for day in range(31)
+        if first <= jan(day) <= (last or as_of)
+    }
     assert_rows(open_users_daily(coverage_of(logs), as_of), expected)
     assert_rows(open_users_daily(coverage_from(dimension_of(logs)), as_of), expected)
 
@@ -102,7 +108,7 @@ def test_coverage_holds_the_same_days_as_the_dimension(logs_of, as_of):
 def test_activity_needs_a_positive_count_on_an_open_account(logs_of):
     logs = logs_of(valid_sources())
     assert_rows(
-        user_activity_daily(logs[TRANSACTIONS], dimension_of(logs)),
+        user_activity_daily(logs[TRANSACTIONS], coverage_from(dimension_of(logs))),
         [(jan(3), "u1"), (jan(4), "u2"), (jan(6), "u3"), (jan(12), "u2")],
     )
 
@@ -112,7 +118,7 @@ def test_only_current_periods_are_capped_by_the_as_of_day(logs_of):
     created.append(("c", "not yet", "t", jan(11, 0)))
     dim = dimension_of(logs_of({CREATED: on_time(*created), CLOSED: on_time(("a", jan(11, 0)))}))
     assert_rows(
-        open_users_daily(dim, as_of=jan(10), since=jan(10)),
+        open_users_daily(coverage_from(dim), as_of=jan(10), since=jan(10)),
         [(jan(10), "booked"), (jan(11), "booked"), (jan(10), "open")],
     )
 

@@ -6,22 +6,26 @@ from datetime import date
 import pytest
 
 from tenuremart.models.accounts import dimension_of
+from tenuremart.models.coverage import coverage_from
+from tenuremart.models.history import history_of
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.relations import (
     DIM_ACCOUNT,
+    DIM_DATE,
     FCT_METRICS,
     GLOSSARY,
     INT_ACTIVITY,
+    INT_HISTORY,
     INT_OPEN_USERS,
     RELATIONS,
     STG_TRANSACTIONS,
     written_on,
 )
 from tenuremart.models.staging import stage_transactions
-from tenuremart.plans import merges, publishing, queries, snapshots, sql
+from tenuremart.plans import drills, loads, merges, publishing, queries, snapshots, sql
 from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build, check
-from tenuremart.plans.queries import UNCHECKED, WINDOWED
+from tenuremart.plans.queries import MERGING, UNCHECKED, WINDOWED
 from tenuremart.plans.refresh import record_missing_days, refresh_open_users
 from tenuremart.quality import report
 from tenuremart.session import small_frame
@@ -63,6 +67,8 @@ def stored_fact(warehouse):
         queries.account_snapshots: sql.ACCOUNT_SNAPSHOTS,
         queries.windowed_refresh: sql.WINDOWED_FACT,
         queries.metrics_gap_repair: sql.GAP_FILLED_FACT,
+        queries.named_marts_stay_current: sql.MARTS_AFTER_EACH_RUN,
+        queries.environment_diff: sql.STORE_DIFFERENCES,
     }
 )
 def test_job_matches_its_sql(spark, dirty_dir, query, statement):
@@ -124,6 +130,33 @@ def test_a_windowed_refresh_leaves_old_counts_and_activity_alone(late_logs, ware
     assert_rows(staged.read(), stage_transactions(late_logs[TRANSACTIONS]))
 
 
+def test_merged_loads_equal_a_rebuild_and_no_new_rows_rewrite_nothing(spark, dirty_dir, warehouse):
+    logs, tables = Logs.at(spark, dirty_dir), [*loads.LIFECYCLE_TABLES, DIM_DATE]
+    options = replace(MERGING, only=[table.name for table in (*tables, STG_TRANSACTIONS)])
+    # The first run's as-of day lies after loads that have not landed yet.
+    build(logs.loaded_by(jan(60)), warehouse, jan(80), options)
+    build(logs, warehouse, jan(91), options)
+    for log, staged in loads.STAGED.items():
+        assert_rows(warehouse[staged].read(), loads.STAGING_MODELS[log](logs[log]))
+    assert_rows(warehouse[INT_HISTORY].read(), history_of(logs))
+    assert_rows(warehouse[DIM_ACCOUNT].read(), dimension_of(logs))
+
+    versions = [warehouse[table].version() for table in tables]
+    build(logs, warehouse, jan(92), options)
+    assert [warehouse[table].version() for table in tables] == versions
+
+
+@pytest.mark.parametrize("last_used", [jan(3), date(2034, 1, 1)])
+def test_the_restart_drill_stops_even_if_no_fact_day_is_due(logs_of, warehouse, last_used):
+    transactions = [(jan(2), "a", 1, jan(2)), (last_used, "a", 1, jan(3))]
+    logs = logs_of({CREATED: on_time(("a", "u", "t", jan(1, 0))), TRANSACTIONS: transactions})
+    build(logs.loaded_by(jan(2)), warehouse, jan(2), UNCHECKED)
+    before = warehouse[FCT_METRICS].version()
+    assert drills.stop_build_at(FCT_METRICS, logs, warehouse, jan(3), UNCHECKED)
+    assert jan(3) in warehouse[INT_OPEN_USERS].partitions()
+    assert warehouse[FCT_METRICS].version() == before
+
+
 def test_a_pause_longer_than_the_window_is_reported(late_logs, warehouse):
     for day in (jan(5), jan(31)):
         build(late_logs.loaded_by(day), warehouse, day, UNCHECKED)
@@ -138,8 +171,8 @@ def test_a_late_close_leaves_stale_pairs_unless_the_window_is_replaced(
     rows[CLOSED].append(("a1", jan(10, 12), jan(13)))
     logs = logs_of(rows)
     for day in (jan(12), jan(13), jan(13)):
-        dim = dimension_of(logs.loaded_by(day))
-        refresh_open_users(dim, warehouse, day, replace_window=replace_window)
+        coverage = coverage_from(dimension_of(logs.loaded_by(day)))
+        refresh_open_users(coverage, warehouse, day, replace_window=replace_window)
     found = warehouse[INT_OPEN_USERS].read_between(jan(11)).groupBy("date_day").count()
     assert_rows(found, zip([jan(11), jan(12), jan(13)], counts, strict=True))
 
@@ -149,7 +182,7 @@ def test_a_refresh_that_is_stopped_twice_ends_like_an_uninterrupted_one(logs_of,
     build(logs.loaded_by(jan(8)), warehouse, jan(8), UNCHECKED)
     for relation in (INT_OPEN_USERS, FCT_METRICS):
         with pytest.raises(Stopped):
-            build(logs, replace(warehouse, on_staged=stop_at(relation)), jan(12), UNCHECKED)
+            build(logs, replace(warehouse, on_write=stop_at(relation)), jan(12), UNCHECKED)
     build(logs, warehouse, jan(12), UNCHECKED)
     assert_rows(stored_fact(warehouse), metrics_of(logs, jan(12)))
     assert warehouse[INT_OPEN_USERS].read().count() == 30
@@ -178,7 +211,13 @@ def test_the_fact_can_be_refreshed_alone_and_its_own_rows_do_not_move_the_bounda
 def test_checks_can_be_kept_to_recent_days(logs_of, warehouse):
     logs = logs_of(valid_sources())
     result = build(logs, warehouse, jan(12), BuildOptions(check_days=4))
-    assert result.failed == [report.Outcome(FCT_METRICS.name, "between:seven_day_active_rate", 1)]
+    rate_check = FCT_METRICS.name, "between:seven_day_active_rate"
+    assert result.failed == [report.Outcome(*rate_check, 1, checked_from=jan(8))]
+
+    check(logs, warehouse, jan(12), only=[FCT_METRICS.name])
+    for checked_from, failures in ((None, 3), (jan(8), 1)):
+        recorded = report.stored_report(warehouse, jan(12), checked_from)
+        assert_rows(recorded.where("NOT passed"), [(*rate_check, failures, False)])
 
 
 def test_nothing_downstream_of_a_failed_check_is_built_on_request(logs_of, warehouse):
@@ -217,7 +256,7 @@ def test_a_merged_dimension_equals_a_rebuild_and_keeps_its_changes(spark, dirty_
     logs, table = Logs.at(spark, dirty_dir), warehouse[merges.MERGED_DIMENSION]
     old = dimension_of(logs.loaded_by(jan(70)))
     table.replace(old)
-    stopping = replace(warehouse, on_staged=stop_at(merges.MERGED_DIMENSION))
+    stopping = replace(warehouse, on_write=stop_at(merges.MERGED_DIMENSION))
     with pytest.raises(Stopped):
         merges.merge_dimension(logs, stopping, jan(70), jan(91))
     changes = merges.merge_dimension(logs, warehouse, jan(70), jan(91))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tenuremart.analytics import queries as analytics
 from tenuremart.defaults import AS_OF
 from tenuremart.models.accounts import active_periods, compact_dimension, dimension_of
+from tenuremart.models.activity import activity_of
+from tenuremart.models.coverage import coverage_of
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.models.sql import ACCOUNT_DIMENSION
 from tenuremart.operators.rows import join_skewed
 from tenuremart.quality import queries as quality
-from tenuremart.quality.periods import check_one_current, overlap_findings
+from tenuremart.quality.periods import check_no_overlap, check_one_current, overlap_findings
 from tenuremart.session import configure, materialize
-from tenuremart.sources.logs import CREATED, TRANSACTIONS, Logs
+from tenuremart.sources.logs import CLOSED, CREATED, REOPENED, TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
 from tests.bank import jan, on_time
 from tests.compare import assert_matches_sql, plan_of, rows_of
@@ -60,17 +62,48 @@ def test_range_logic_needs_no_nested_loop_and_no_python(strained, sample_dir, qu
     assert not re.search("NestedLoop|Cartesian|Python|InPandas", plan)
 
 
-def test_the_events_of_one_hot_account_are_paired_in_many_tasks(strained):
+def rows_per_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    return [task["count"] for task in tasks.collect()]
+
+
+def busy_account(creations, reopenings=0):
+    """One user's account, created very often on one day, then closed and reopened on later days."""
+    instants = [jan(1, 0) + timedelta(microseconds=n) for n in range(creations)]
+    return {
+        CREATED: on_time(*[("hot", "u", "t", instant) for instant in instants]),
+        CLOSED: on_time(*[("hot", jan(1 + 3 * n, 9)) for n in range(reopenings)]),
+        REOPENED: on_time(*[("hot", jan(4 + 3 * n, 0)) for n in range(reopenings)]),
+        TRANSACTIONS: on_time(*[(jan(day), "hot", 1) for day in range(1, 301)]),
+    }
+
+
+@pytest.mark.parametrize("micros_apart", [30_000_000, 10_000, 1], ids=["weeks", "hour", "second"])
+def test_the_events_of_one_hot_account_are_paired_in_many_tasks(strained, micros_apart):
     events = strained.range(200_000).select(
         F.lit("hot").alias("account_id_hashed"),
-        F.timestamp_seconds(F.col("id") * 30).alias("event_ts"),
+        F.timestamp_micros(F.col("id") * micros_apart).alias("event_ts"),
         F.when(F.col("id") % 2 == 0, "reopened").otherwise("closed").alias("account_status"),
     )
-    length = F.unix_seconds("valid_to_at") - F.unix_seconds("valid_from_at")
-    periods = active_periods(events).withColumn("task", F.spark_partition_id())
-    tasks = periods.groupBy("task").agg(F.count_if(length == 30).alias("paired")).collect()
-    assert sum(task.paired for task in tasks) == 100_000
-    assert max(task.paired for task in tasks) < 25_000
+    length = F.unix_micros("valid_to_at") - F.unix_micros("valid_from_at")
+    paired = rows_per_task(active_periods(events).where(length == micros_apart))
+    assert sum(paired) == 100_000 and max(paired) < 25_000
+
+
+def test_repeated_creations_multiply_neither_coverage_nor_activity(logs_of):
+    logs = logs_of(busy_account(creations=5_000, reopenings=99))
+    assert coverage_of(logs).rows().count() == 100
+    assert activity_of(logs).count() == 10
+
+
+def test_the_dimension_of_one_often_created_account_is_made_in_many_tasks(logs_of):
+    made = rows_per_task(dimension_of(logs_of(busy_account(creations=3_000))))
+    assert sum(made) == 3_000**2 and max(made) < sum(made) / 4
+
+
+def test_the_overlaps_of_one_often_created_account_are_listed_in_many_tasks(logs_of):
+    listed = rows_per_task(check_no_overlap(compact_dimension(logs_of(busy_account(creations=50)))))
+    assert sum(listed) == 50**2 * (50 * 49 // 2) and max(listed) < sum(listed) / 4
 
 
 def test_an_account_created_by_many_users_multiplies_no_work(logs_of):

@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 from tenuremart.defaults import AS_OF
 from tenuremart.models.accounts import dimension_of
 from tenuremart.models.relations import DIM_ACCOUNT
-from tenuremart.sources.logs import CLOSED, CREATED, TRANSACTIONS, Logs
+from tenuremart.sources.logs import CLOSED, CREATED, FEED, REOPENED, TRANSACTIONS, Logs
+from tenuremart.sources.tables import Table
 from tenuremart.streaming import lifecycle, queries, routing, sql, transactions
 from tenuremart.streaming.runner import replay
 from tests.bank import jan, on_time, write_sources
-from tests.compare import assert_matches_sql, assert_rows, each_query
-from tests.files import Stopped, data_files
+from tests.compare import assert_matches_sql, assert_rows, each_query, run_sql
+from tests.files import Stopped, data_files, rewritten, stop_at
 
 pytestmark = pytest.mark.slow
 
@@ -77,6 +79,81 @@ def test_random_arrival_order_and_a_batch_processed_twice_change_nothing(
     assert_matches_sql(job.result(warehouse), statement, dirty_dir)
 
 
+@pytest.mark.parametrize("job, statement", JOBS, ids=[job.name for job, _ in JOBS])
+def test_the_first_and_last_days_of_the_calendar_are_ordinary_days(
+    spark, warehouse, tmp_path, job, statement
+):
+    first, last = datetime(1, 1, 1), datetime(9999, 12, 31)
+    days = [date.min, jan(2), date(9999, 12, 1), date.max]
+    # Made-up delivered lines.
+    lines = [f'{{"date": "{day}", "account_id_hashed": "a"}}' for day in days]
+    rows = {
+        CREATED: [("old", "u", "t", first), ("a", "u", "t", jan(1, 0)), ("b", "v", "t", last)],
+        CLOSED: [("old", first), ("old", first.replace(day=3)), ("a", last)],
+        REOPENED: [("old", first), ("a", last.replace(hour=23))],
+        TRANSACTIONS: [(day, account, 1) for day in days for account in ("old", "a")],
+        FEED: [(number, TRANSACTIONS.name, line) for number, line in enumerate(lines)],
+    }
+    loaded = {source: [(*row, jan(2)) for row in its_rows] for source, its_rows in rows.items()}
+    source_dir = write_sources(tmp_path, loaded)
+    warehouse[DIM_ACCOUNT].replace(dimension_of(Logs.at(spark, source_dir)))
+    # Python's dates end with the year 9999, so the tables are compared in Arrow.
+    found = replay(job, source_dir, warehouse, deliveries=1).toArrow()
+    order = [(name, "ascending") for name in found.column_names]
+    assert found.sort_by(order).columns == run_sql(statement, source_dir).sort_by(order).columns
+
+
+@pytest.mark.parametrize(
+    "job, state",
+    [
+        (lifecycle.account_periods_job(), [lifecycle.PERIOD_EVENTS, lifecycle.PERIODS]),
+        (
+            lifecycle.open_user_counts_job(AS_OF),
+            [lifecycle.HOLDER_EVENTS, lifecycle.NAMED_HOLDERS, lifecycle.USER_SPANS],
+        ),
+        (transactions.activity_spells_job(), [transactions.USED_DAYS, transactions.SPELLS]),
+        (
+            transactions.active_users_job(),
+            [transactions.OPEN_RUNS, transactions.HOLDERS, transactions.ACTIVE_DAYS],
+        ),
+    ],
+    ids=["periods", "open_users", "spells", "active_users"],
+)
+def test_a_batch_of_one_account_reads_and_rewrites_little_state(
+    logs_of, warehouse, monkeypatch, job, state
+):
+    created = [(f"a{n}", f"u{n}", "t", jan(-4 * n, 0)) for n in range(200)]
+    used = [(jan(-4 * n), f"a{n}", 1) for n in range(200)]
+    history = logs_of({CREATED: on_time(*created), TRANSACTIONS: on_time(*used)})
+    warehouse[DIM_ACCOUNT].replace(dimension_of(history))
+    job.absorb(warehouse, job.prepare(history), 0)
+    before = {relation: data_files(warehouse[relation]) for relation in state}
+    opened, scan = set(), Table._scan
+
+    def recording(table, folders):
+        opened.update(folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    batch = logs_of({CLOSED: on_time(("a0", jan(3, 0))), TRANSACTIONS: on_time((jan(2), "a0", 1))})
+    job.absorb(warehouse, job.prepare(batch), 1)
+    for relation, files in before.items():
+        table = warehouse[relation]
+        assert len(files) > 24 and len(rewritten(table, files)) <= 2 and table.path not in opened
+        assert sum(folder.startswith(f"{table.path}/") for folder in opened) <= 2
+
+
+def test_spells_count_a_day_once_after_a_stop_between_their_two_writes(logs_of, warehouse):
+    job = transactions.activity_spells_job()
+    first, second = (logs_of({TRANSACTIONS: on_time((jan(day), "a", 1))}) for day in (30, 33))
+    job.absorb(warehouse, job.prepare(first), 0)
+    with pytest.raises(Stopped):
+        stopping = replace(warehouse, on_write=stop_at(transactions.USED_DAYS))
+        job.absorb(stopping, job.prepare(second), 1)
+    job.absorb(warehouse, job.prepare(second), 1)
+    assert_rows(job.result(warehouse), [("a", jan(30), jan(33), 2)])
+
+
 def test_a_late_row_joins_two_spells(warehouse, tmp_path):
     rows = [(jan(25), "a", 1, jan(25)), (jan(39), "a", 1, jan(50)), (jan(32), "a", 1, jan(80))]
     source_dir = write_sources(tmp_path, {TRANSACTIONS: rows})

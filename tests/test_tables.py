@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tenuremart.session import materialized, scratch_dir, small_frame
 from tenuremart.sources.catalog import Catalog
 from tenuremart.sources.files import Files
-from tenuremart.sources.relation import Partitioning, Relation
+from tenuremart.sources.relation import Buckets, Partitioning, Relation, Whole
 from tenuremart.sources.tables import NULL_FOLDER, Warehouse
 from tests.bank import jan
 from tests.compare import assert_rows
@@ -29,6 +30,9 @@ DAILY = Relation(
     column_descriptions={"day": "When.", "key": "Who's reading.", "value": "How much."},
 )
 MONTHLY = replace(DAILY, partitioning=Partitioning("day", "month"))
+WHOLE = replace(DAILY, partitioning=Whole())
+BUCKETED = replace(DAILY, partitioning=Buckets("key", 8))
+LAYOUTS = {each.partitioning.grain: each for each in (DAILY, MONTHLY, WHOLE, BUCKETED)}
 ROWS = [(jan(1), "a", 1), (jan(2), "a", 2), (jan(2), None, 3), (jan(40), "b", 4), (None, "a", 5)]
 
 
@@ -48,6 +52,41 @@ def test_replace_leaves_nothing_of_the_old_rows(table, frame):
     assert_rows(table.replace(frame([])).read(), [])
 
 
+@pytest.mark.parametrize("relation", LAYOUTS.values(), ids=LAYOUTS)
+def test_readers_keep_the_old_rows_after_a_failed_replace_and_see_each_later_write(
+    warehouse, frame, relation
+):
+    table, catalog = warehouse[relation].replace(frame(ROWS)), Catalog(warehouse)
+    catalog.publish_table(relation)
+
+    def assert_seen(rows):
+        assert_rows(table.read(), rows)
+        assert_rows(catalog.read(relation).select(*relation.schema.names), rows)
+        assert len(catalog.read(relation).columns) == 3
+
+    def break_a_task(_, rows):
+        return rows.where(F.assert_true(F.monotonically_increasing_id() < 0, "broken").isNull())
+
+    with pytest.raises(Exception, match="broken"):
+        replace(warehouse, on_write=break_a_task)[relation].replace(frame(ROWS[:2]))
+    assert_seen(ROWS)
+    table.upsert(frame([(jan(70), "c", 6)]))
+    assert_seen([*ROWS, (jan(70), "c", 6)])
+    table.replace(frame(ROWS[:1]))
+    assert_seen(ROWS[:1])
+
+
+def test_publishing_again_keeps_an_unchanged_entry(spark, warehouse, table):
+    catalog = Catalog(warehouse)
+    catalog.publish_table(DAILY)
+    spark.sql(f"ALTER TABLE {catalog.name_of(DAILY)} SET TBLPROPERTIES (steward 'someone')")
+    catalog.publish_table(DAILY)
+    steward = spark.sql(f"SHOW TBLPROPERTIES {catalog.name_of(DAILY)} (steward)")
+    assert steward.first().value == "someone"
+    catalog.publish_table(replace(DAILY, description="Reworded."))
+    assert spark.catalog.getTable(catalog.name_of(DAILY)).description == "Reworded."
+
+
 def test_files_are_sorted_by_the_cluster_key(warehouse, frame):
     table = warehouse[DAILY].replace(frame([(jan(n % 3), str(n * 37 % 101), n) for n in range(99)]))
     files = list(Path(table.path).glob("*/*.parquet"))
@@ -104,7 +143,7 @@ def test_replacing_keys_rewrites_only_where_rows_differ(spark, table, frame):
 
 def test_rows_carried_over_survive_a_stop_in_the_middle_of_the_overwrite(warehouse, table, frame):
     with pytest.raises(Stopped):
-        replace(warehouse, on_staged=stop_at(DAILY))[DAILY].upsert(frame([(jan(2), "a", 20)]))
+        replace(warehouse, on_write=stop_at(DAILY))[DAILY].upsert(frame([(jan(2), "a", 20)]))
     assert_rows(table.read(), ROWS)
 
     # The worst moment: the old partition is gone and the new one is not yet in its place.
