@@ -58,10 +58,11 @@ def format_chats(
     long_chats = messages.groupBy("chat").count().where(F.col("count") > part_messages)
     long_chats = materialize(long_chats, "long-chats")
     parts = _gathered(messages.join(long_chats, "chat", "anti").withColumn("part", F.lit(0)))
-    parts = parts.withColumns({"first_state": F.lit(START), "last_state": F.lit(None).cast("string")})
+    parts = parts.withColumn("first_state", F.lit(START))
+    parts = parts.withColumn("last_state", F.lit(None).cast("string"))
     if not long_chats.isEmpty():
-        long_parts = _split_into_parts(messages.join(long_chats, "chat", "semi"), rules, part_messages)
-        parts = stack([parts, long_parts])
+        in_long_chats = messages.join(long_chats, "chat", "semi")
+        parts = stack([parts, _split_into_parts(in_long_chats, rules, part_messages)])
 
     @F.udf(RENDERED_SCHEMA, useArrow=True)
     def render(messages, first_state, last_state):

@@ -58,7 +58,8 @@ class PolytopeIndex:
         step = max(1, VALUES_AT_ONCE // (self.dimensions * self.tables * self.hashes))
         buckets = np.empty((len(vectors), self.tables, self.probes), np.int64)
         for start in range(0, len(vectors), step):
-            buckets[start : start + step] = self._codes(self._rotated(vectors[start : start + step]))
+            part = slice(start, start + step)
+            buckets[part] = self._codes(self._rotated(vectors[part]))
         return buckets * self.tables + np.arange(self.tables)[:, None] + 1
 
     @cached_property

@@ -20,7 +20,8 @@ PASSWORD_WORDS = (
 ).split()
 
 # Symbols that are written for the letters they resemble.
-LOOKALIKES = str.maketrans("013457@$!" + string.ascii_uppercase, "oieastasi" + string.ascii_lowercase)
+LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+TO_PLAIN = LOOKALIKES | str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # The rows of a US keyboard: how many half keys each is indented, its keys, and those with shift.
 KEYBOARD = (
@@ -69,7 +70,7 @@ class GuessModel:
     def __init__(self, ranked_words: Iterable[str] = ()):
         self.words: dict[str, tuple[str, float]] = {}
         for rank, word in enumerate(chain(PASSWORD_WORDS, ranked_words), start=1):
-            self.words.setdefault(word.translate(LOOKALIKES), (word, math.log2(rank)))
+            self.words.setdefault(word.translate(TO_PLAIN), (word, math.log2(rank)))
         self.beginnings = {word[:stop] for word in self.words for stop in range(1, len(word) + 1)}
 
     def bits(self, value: str) -> float:
@@ -107,7 +108,7 @@ class GuessModel:
             yield Segment(start, start + length, pattern, bits)
 
     def _words(self, text: str) -> Iterator[tuple[int, str, float]]:
-        plain = text.translate(LOOKALIKES)
+        plain = text.translate(TO_PLAIN)
         for length in range(1, len(text) + 1):
             if plain[:length] not in self.beginnings:
                 return
@@ -157,11 +158,13 @@ def _walks(text: str) -> Iterator[tuple[int, str, float]]:
     heading, turns, shifts = None, 0, 0
     for steps in range(1, len(text)):
         here, there = KEY_PLACES.get(text[steps - 1]), KEY_PLACES.get(text[steps])
-        if not (here and there) or (step := (there[0] - here[0], there[1] - here[1])) not in KEY_STEPS:
+        step = here and there and (there[0] - here[0], there[1] - here[1])
+        if step not in KEY_STEPS:
             return
         heading, turns, shifts = step, turns + (step != heading), shifts + (here[2] != there[2])
         if steps >= 2:
-            ways = len(KEY_PLACES) * steps * len(KEY_STEPS) ** turns * math.comb(steps - 1, turns - 1)
+            shapes = len(KEY_STEPS) ** turns * math.comb(steps - 1, turns - 1)
+            ways = len(KEY_PLACES) * steps * shapes
             yield steps + 1, "keyboard_walk", math.log2(ways) + _choice_bits(steps, shifts)
 
 

@@ -50,8 +50,9 @@ class LanguageModel:
         rows, found = np.nonzero(shares)
         order = np.lexsort((-shares[rows, found], rows))
         mixed = arrays.struct_array(lang=names.take(found[order]), share=shares[rows, found][order])
+        main = np.where(shares.any(axis=1), shares.argmax(axis=1), len(self.languages))
         return arrays.struct_array(
-            lang_pred=names.take(np.where(shares.any(axis=1), shares.argmax(axis=1), len(names) - 1)),
+            lang_pred=names.take(main),
             lang_score=np.minimum(shares.max(axis=1) * confidence, 1),
             languages=arrays.list_array(mixed, arrays.offsets_of((shares > 0).sum(axis=1))),
         )
@@ -85,7 +86,8 @@ def train_language_model(labelled: DataFrame, max_languages: int = 200) -> Langu
                     np.add.at(counts[lang], buckets.ravel(), 1)
         for lang, totals in counts.items():
             seen = np.flatnonzero(totals[1:]) + 1
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": totals[seen]})
+            columns = [pa.repeat(lang, len(seen)), seen, totals[seen]]
+            yield pa.record_batch(columns, ["lang", "bucket", "n"])
 
     texts = labelled.select("lang", text_or_empty().alias("text"))
     counts = texts.mapInArrow(count, "lang string, bucket long, n long")

@@ -92,7 +92,8 @@ def _links(
     dealt = deal_into_tiles(entries, F.lit(1), block_vectors).join(probed, "member")
     so_far = F.slice("all", 1, (F.col("table") + 1) * index.probes)
     dealt = dealt.withColumn("probed", so_far).drop("all")
-    return map_tiles(dealt, partial(_verified, index, threshold), "member long, root long, links long")
+    verify = partial(_verified, index, threshold)
+    return map_tiles(dealt, verify, "member long, root long, links long")
 
 
 def _scaled(embeddings: pa.Array, dimensions: int) -> np.ndarray:

@@ -32,8 +32,9 @@ class _Side:
 
     def __init__(self, tokens: Sequence[int]):
         self.tokens, self.marked = tokens, bytearray(len(tokens))
-        hashes = accumulate(tokens, lambda total, token: (total * BASE + token) % MODULUS, initial=0)
-        self.prefixes = list(hashes)
+        self.prefixes = list(
+            accumulate(tokens, lambda total, token: (total * BASE + token) % MODULUS, initial=0)
+        )
 
     def windows(self, length: int) -> Iterator[tuple[int, int, int | None, int]]:
         """For each unmarked window: its hash, start, unmarked token before, and room to grow."""
@@ -73,10 +74,10 @@ def _maximal_matches(item: _Side, text: _Side, search: int) -> Iterator[Tile]:
             if before is not None and before == text_before:
                 continue
             for start, room in places:
-                length, room = search, min(room, text_room)
-                while length < room and item.tokens[start + length] == text.tokens[text_start + length]:
-                    length += 1
-                yield Tile(start, text_start, length)
+                a, b, stop = start + search, text_start + search, start + min(room, text_room)
+                while a < stop and item.tokens[a] == text.tokens[b]:
+                    a, b = a + 1, b + 1
+                yield Tile(start, text_start, a - start)
 
 
 def _mark(item: _Side, text: _Side, matches: list[Tile], search: int) -> list[Tile]:

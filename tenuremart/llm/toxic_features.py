@@ -76,6 +76,7 @@ def _word_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     pronouns = np.concatenate(([-apart], pronouns + apart * owners[pronouns], [apart * len(texts)]))
     following = np.searchsorted(pronouns, places)
     distances = np.minimum(pronouns[following] - places, places - pronouns[following - 1])
+    closeness = (distances < apart // 2) / (1 + distances)
     in_thousandths = arrays.offsets_of(np.rint(1000 * hit_weights))
     passages = in_thousandths[np.searchsorted(places, places + PASSAGE_WORDS)] - in_thousandths[:-1]
     return {
@@ -87,7 +88,7 @@ def _word_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
         "densest_passage": largest(passages / 1000),
         "insult_density": density(insult),
         "second_person_density": density(pronoun),
-        "second_person_proximity": largest(hit_weights * (distances < apart // 2) / (1 + distances)),
+        "second_person_proximity": largest(hit_weights * closeness),
         "shouted_word_rate": density(shouted),
         "obfuscation_rate": density(np.asarray(disguised)),
         "obfuscated_lexicon_density": density(weights * np.asarray(disguised)),

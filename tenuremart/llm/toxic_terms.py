@@ -78,16 +78,17 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int, store: Store
     few terms, and a term without votes is dropped as explained by others.
     """
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    counts = examples.mapInArrow(
-        lambda batches: arrays.summed(map(_term_counts, arrays.text_blocks(batches)), "term", "fold"),
-        "term string, fold long, uses double, toxic double",
-    )
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return arrays.summed(map(_term_counts, arrays.text_blocks(batches)), "term", "fold")
 
     def weight_without(fold: int) -> Column:
         toxic, uses = (F.sum(F.when(F.col("fold") != fold, F.col(n))) for n in ("toxic", "uses"))
         return F.when(toxic >= MIN_TOXIC_TEXTS, _wilson_lower_bound(toxic, uses))
 
-    weights = counts.groupBy("term").agg(F.array(*map(weight_without, range(folds + 1))).alias("all"))
+    counts = examples.mapInArrow(count, "term string, fold long, uses double, toxic double")
+    per_lexicon = F.array(*map(weight_without, range(folds + 1)))
+    weights = counts.groupBy("term").agg(per_lexicon.alias("all"))
     weights = weights.select("term", F.posexplode("all").alias("fold", "weight"))
     weights = store(weights.where(F.col("weight") > base_rate + (1 - base_rate) / 5))
     heaviest = stack(

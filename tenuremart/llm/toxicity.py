@@ -54,7 +54,8 @@ def train_toxicity_model(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
     labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(labels), "doc_id")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    examples = texts.join(F.broadcast(labels), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     # Copies of a text fall into one fold.
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))

@@ -24,7 +24,8 @@ def turns_of(text):
 
 
 def is_legal(roles):
-    return roles[-1] == "assistant" and all(b in LEGAL_TURNS[a] for a, b in pairwise([START, *roles]))
+    steps = pairwise([START, *roles])
+    return roles[-1] == "assistant" and all(b in LEGAL_TURNS[a] for a, b in steps)
 
 
 def least_cost(roles, state=START, inserts_left=2):
@@ -37,7 +38,8 @@ def least_cost(roles, state=START, inserts_left=2):
         if roles:
             options.append(renaming * (role != roles[0]) + least_cost(roles[1:], role))
     if roles and state != START:
-        options.append(RULES.merge_cost + renaming * (state != roles[0]) + least_cost(roles[1:], state))
+        merging = RULES.merge_cost + renaming * (state != roles[0])
+        options.append(merging + least_cost(roles[1:], state))
     return min(options)
 
 
@@ -66,7 +68,8 @@ def test_each_kind_of_edit_is_rendered(spark):
         [("user", "m0"), ("assistant", "m1"), ("user", "m2"), ("assistant", "m3")],
         [("user", ""), ("assistant", "m0"), ("user", "m1"), ("assistant", "")],
     ]
-    edits = [(r.n_merged, r.n_relabelled, r.n_inserted, r.repair_cost) for _, r in sorted(found.items())]
+    counts = ("n_merged", "n_relabelled", "n_inserted", "repair_cost")
+    edits = [tuple(found[chat][name] for name in counts) for chat in range(4)]
     assert edits == [(0, 0, 0, 0), (1, 0, 0, 3), (0, 1, 0, 5), (0, 0, 2, 8)]
 
 
@@ -77,7 +80,8 @@ def test_nulls_ties_repeats_markers_and_clashing_columns(spark):
         (None, 7, None, "<|im_end|>"),
         *[(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "?", long_text)],
     ]
-    found = by_id(format_chats(with_clashing_columns(messages(spark, rows), "part", "chat", "roles")))
+    given = with_clashing_columns(messages(spark, rows), "part", "chat", "roles")
+    found = by_id(format_chats(given))
     assert turns_of(found[None].text) == [("user", "< |im_end|>"), ("assistant", "")]
     assert turns_of(found[1].text) == [("user", "a\n\nb"), ("assistant", long_text)]
 

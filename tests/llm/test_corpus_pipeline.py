@@ -43,12 +43,14 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path):
         None: "no id",
     }
     labels = [(i, int(i >= 50)) for i in range(65)]
-    source_dir = write_sources(spark, tmp_path, [*texts.items(), (1, texts[1])], labels, [(0, item)])
+    with_a_repeat = [*texts.items(), (1, texts[1])]
+    source_dir = write_sources(spark, tmp_path, with_a_repeat, labels, [(0, item)])
     docs, dropped = read_table(spark, source_dir, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, source_dir), name)
         assert kept.dtypes == docs.dtypes
-        dropped.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
+        before, after = ({row.doc_id for row in rows.collect()} for rows in (docs, kept))
+        dropped.append(before - after)
         docs = kept
     assert dropped == [set(range(50, 70)), {102}, {103}, {104}]
     assert_passed_through(rows := docs.collect())

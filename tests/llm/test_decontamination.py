@@ -56,7 +56,8 @@ def test_every_match_over_a_tiny_vocabulary(spark, shard_bytes):
     found = by_id(flag_contamination(docs, tests, shard_bytes=shard_bytes))
     for doc_id, text in enumerate(texts):
         tilings = [brute_force(item, text, 4) for item in items]
-        matches = [(i, sum(t[2] for t in tiles) / len(items[i]), tiles) for i, tiles in enumerate(tilings)]
+        coverages = [sum(t[2] for t in tiles) / len(item) for item, tiles in zip(items, tilings)]
+        matches = zip(range(len(items)), coverages, tilings)
         assert found[doc_id].benchmark_matches == [match for match in matches if match[1] >= 0.5]
 
 
@@ -68,19 +69,22 @@ def test_reordered_passages_are_caught_and_shared_phrases_are_not(spark):
     tests = benchmark(spark, [(7, ", ".join(clauses))])
     found = by_id(flag_contamination(documents(spark, enumerate(texts)), tests))
     assert [found[i].contaminated for i in range(3)] == [True, False, True]
-    assert [(m.item_id, m.coverage, len(m.tiles)) for m in found[0].benchmark_matches] == [(7, 1, 6)]
+    [match] = found[0].benchmark_matches
+    assert (match.item_id, match.coverage, len(match.tiles)) == (7, 1, 6)
     assert found[2].benchmark_matches[0].tiles == [(0, 300_000, 30)]
 
 
 def test_odd_rows_and_clashing_columns(spark):
     leak = "one two three four five"
-    rows = [(None, leak), (None, "clean"), (1, leak), (1, leak), (1, None), (2, ""), (3, "too short")]
+    rows = [(None, leak), (None, "clean"), (1, leak), (1, leak)]
+    rows += [(1, None), (2, ""), (3, "too short")]
     docs = with_clashing_columns(documents(spark, rows), "contaminated", "benchmark_matches")
     tests = benchmark(spark, [(None, leak), (None, leak), (1, None), (2, ""), (3, "too short")])
     found = flag_contamination(docs, with_clashing_columns(tests, "doc_id")).collect()
     assert_passed_through(found)
     assert len(found) == len(rows)
-    assert all(len(row.benchmark_matches) == row.contaminated == (row.text == leak) for row in found)
+    for row in found:
+        assert len(row.benchmark_matches) == row.contaminated == (row.text == leak)
     kept = drop_contaminated(docs, tests)
     assert kept.columns == docs.columns and kept.count() == 4
 

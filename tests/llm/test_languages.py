@@ -25,7 +25,8 @@ def model(spark):
 
 def test_mixtures_are_recovered_and_stray_words_are_not_a_language(spark, model):
     chance = random.Random(1)
-    recipes = [{"aa": 300}, {"aa": 90, "bb": 210}, {"bb": 300, "aa": 1}, {"aa": 100_000, "bb": 150_000}]
+    recipes = [{"aa": 300}, {"aa": 90, "bb": 210}, {"bb": 300, "aa": 1}]
+    recipes.append({"aa": 100_000, "bb": 150_000})
     texts = [" ".join(prose(chance, n, ALPHABETS[lang]) for lang, n in r.items()) for r in recipes]
     texts.append(" ".join(prose(chance, 100, letters) for letters in ALPHABETS.values()).upper())
     found = by_id(identify_languages(documents(spark, enumerate(texts)), model))

@@ -37,7 +37,8 @@ def assert_exact(found, texts, width, percent):
         for a, b in combinations(sets, 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
-    expected = {i: (len(sets[i]), least, i == least) for i, least in least_reachable(sets, links).items()}
+    groups = least_reachable(sets, links)
+    expected = {i: (len(sets[i]), least, i == least) for i, least in groups.items()}
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in by_id(found).items()} == expected
 
 
@@ -77,7 +78,8 @@ def test_a_crowd_around_the_threshold_and_a_chain(spark, block_shingles):
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     chance = random.Random(2)
-    words, others, long_text = prose(chance, 104).split(), prose(chance, 104).split(), prose(chance, 250_000)
+    words, others = prose(chance, 104).split(), prose(chance, 104).split()
+    long_text = prose(chance, 250_000)
     texts = [" ".join(part) for part in (words, words[:84], others, others[:83])]
     texts += [long_text, edited(chance, long_text, 500), long_text[:700_000]]
     found = by_id(group_near_duplicates(documents(spark, enumerate(texts))))
@@ -98,7 +100,8 @@ def test_an_empty_table(spark):
 
 
 def test_components_are_joined_across_tasks(spark):
-    links = [(node, node + 1) for node in range(150) if node % 50] + [(-1, n) for n in range(200, 260)]
+    links = [(node, node + 1) for node in range(150) if node % 50]
+    links += [(-1, node) for node in range(200, 260)]
     prepare_workers(spark)
     with scratch_tables(spark) as store:
         found = by_id(components(small_frame(spark, links, "a long, b long"), store, 40))
@@ -109,5 +112,6 @@ def test_components_are_joined_across_tasks(spark):
 
 
 def test_the_query_on_sample_documents(spark, sample_dir):
-    texts = dict(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    docs = queries.read_table(spark, sample_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     assert_exact(queries.minhash_dedup(spark, sample_dir), texts, 3, 85)

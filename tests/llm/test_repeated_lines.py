@@ -38,8 +38,9 @@ def test_the_suffix_array_and_its_common_prefixes(spark):
         for i, symbol in enumerate(sequence):
             rows.append((start + i, start, start + len(sequence), symbol))
             suffixes[start + i] = sequence[i:]
+    symbols = small_frame(spark, rows, "at long, start long, stop long, symbol long")
     with scratch_tables(spark) as store:
-        array = suffix_array(small_frame(spark, rows, "at long, start long, stop long, symbol long"), store)
+        array = suffix_array(symbols, store)
         slots = by_id(array.select("slot", "at"))
         prefixes = by_id(common_prefixes(array, store))
     in_order = [suffixes[slots[slot].at] for slot in range(len(rows))]

@@ -86,7 +86,8 @@ def test_a_passage_in_most_documents_and_very_long_texts(spark):
 
 def test_periodic_text_gives_few_pieces():
     data = np.frombuffer(b"abc" * 50_000, np.uint8)
-    assert sum(len(part.start) for part in find_pieces(data, np.array([0, len(data)]), 200, 66)) < 20
+    parts = find_pieces(data, np.array([0, len(data)]), 200, 66)
+    assert sum(len(part.start) for part in parts) < 20
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):

@@ -15,14 +15,15 @@ from tenuremart.llm.guess_cost import SEGMENT_BITS, GuessModel, alphabet_size
 from tenuremart.llm.secret_scan import SHAPES, common_words, find_secrets
 from tests.llm.corpus import assert_passed_through, by_id, documents, with_clashing_columns
 
+FRAGMENTS = ["H0rse", "1987", "12", "asdf", "ab", "abc", "!", "é"]
 ATTACKER = GuessModel(["horse", "battery"])
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def by_shape(text):
     """The plain scans, one kind after another."""
     scans = [
-        ("assign", re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII), 2, 12),
+        ("assign", re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII), 2, 12),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 18),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 16),
     ]
@@ -35,7 +36,7 @@ def by_shape(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-@given(st.lists(st.sampled_from(["H0rse", "1987", "12", "asdf", "ab", "abc", "!", "é"]), min_size=1, max_size=6))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=6))
 @settings(deadline=None)
 def test_the_division_is_the_cheapest_of_all(parts):
     value = "".join(parts)
@@ -43,9 +44,11 @@ def test_the_division_is_the_cheapest_of_all(parts):
 
     @cache
     def cheapest(start):
-        options = [(stop, per_character * (stop - start)) for stop in range(start + 1, len(value) + 1)]
+        if start == len(value):
+            return -SEGMENT_BITS
+        options = [(start + n, per_character * n) for n in range(1, len(value) - start + 1)]
         options += [(found.stop, found.bits) for found in ATTACKER.patterns_at(value, start)]
-        return min(bits + (stop < len(value) and SEGMENT_BITS + cheapest(stop)) for stop, bits in options)
+        return min(bits + SEGMENT_BITS + cheapest(stop) for stop, bits in options)
 
     assert ATTACKER.bits(value) == pytest.approx(cheapest(0))
     assert "".join(value[found.start : found.stop] for found in ATTACKER.segments(value)) == value
@@ -69,7 +72,8 @@ def test_each_pattern_is_recognised(value, patterns):
 
 def test_shapes_are_found_as_the_plain_scans_find_them(spark):
     chance = random.Random(0)
-    parts = ["token", "API_KEY", "toKen", "toKen", " = ", ":", '"', "AKIA", "0123ABCD", "deadbeef", "🦜", " "]
+    parts = ["token", "API_KEY", "toKen", "to\N{KELVIN SIGN}en", " = ", ":", '"', " "]
+    parts += ["AKIA", "0123ABCD", "deadbeef", "🦜"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(400)]
     found = by_id(find_secrets(documents(spark, enumerate(texts))))
     for doc_id, text in enumerate(texts):

@@ -26,7 +26,8 @@ def abusive(chance):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    texts = [abusive(chance) if i % 4 == 0 else prose(chance, chance.randint(0, 120)) for i in range(300)]
+    texts = [abusive(chance) for _ in range(75)]
+    texts += [prose(chance, chance.randint(0, 120)) for _ in range(225)]
     texts += [f"{texts[0]} {i}" for i in range(40)]
     marks = [(i, int("zwyx" in text)) for i, text in enumerate(texts)]
     marks += [(0, 0), (1, None), (None, 1), (999, 1)]
@@ -50,7 +51,8 @@ def test_calibration_is_the_least_squares_rising_fit():
         for i in range(40)
     ]
     assert Isotonic.fit(margins, truth)(margins) == pytest.approx(expected)
-    assert Isotonic.fit(np.zeros(4), np.array([0, 1, 1, 1]))(np.array([-9, 9])).tolist() == [0.75] * 2
+    tied = Isotonic.fit(np.zeros(4), np.array([0, 1, 1, 1]))
+    assert tied(np.array([-9, 9])).tolist() == [0.75] * 2
 
 
 def test_features_see_through_disguises_and_stay_within_their_text():
@@ -97,7 +99,8 @@ def test_empty_tables(spark, model):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, larger_sample_dir):
     truth = queries.read_table(spark, larger_sample_dir, "labels")
-    found = queries.toxicity_scores(spark, larger_sample_dir).join(truth, "doc_id", "left").collect()
+    scores = queries.toxicity_scores(spark, larger_sample_dir)
+    found = scores.join(truth, "doc_id", "left").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     judged = [(row.predicted, row.toxic) for row in found if row.held_out and row.toxic is not None]
     assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) > 0.85
