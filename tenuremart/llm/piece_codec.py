@@ -1,15 +1,10 @@
 """Encoding and decoding with a SentencePiece vocabulary of the merge (BPE) type.
 
-A text starts as one symbol per character. An agenda holds the adjacent pairs that spell a piece,
-best score first and then leftmost, and its top is merged until it is empty. No merge can cross
-two bytes that are adjacent in no piece, so texts are cut there into short segments, and each
-distinct segment is merged only once.
+No merge can cross two bytes that are adjacent in no piece, so texts are cut there into short
+segments. Only the distinct segments that have not been seen lately go to the `merge_agenda`.
 """
 
-import heapq
 import re
-from array import array
-from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +13,15 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from tenuremart.llm import arrays
+from tenuremart.llm.merge_agenda import MergeRules
 
 SPACE_SYMBOL = "\u2581"
 NOT_A_CHARACTER = "\U0010ffff"
 UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
+ID_LISTS = pa.list_(pa.int32())
 
-# The remembered segments are forgotten once they take about this many bytes.
-MEMORY_BYTES = 64 << 20
+# Once the remembered segments take this many bytes, the later and so rarer half is forgotten.
+MEMORY_BYTES = 8 << 20
 
 
 class PieceCodec:
@@ -37,63 +34,36 @@ class PieceCodec:
     def __init__(self, model: bytes, check_stride: int):
         self.library = library = SentencePieceProcessor(model_proto=model)
         self.check_stride = check_stride
-        self.byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(library.is_byte, self.byte_ids)):
+        byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if not all(map(library.is_byte, byte_ids)):
             raise ValueError("The model has no byte fallback.")
         ids = range(library.get_piece_size())
         reserved = library.is_control, library.is_unknown, library.is_byte, library.is_unused
-        self.pieces = {
-            library.id_to_piece(i).replace(SPACE_SYMBOL, " "): (-library.get_score(i), i)
+        pieces = {
+            library.id_to_piece(i).replace(SPACE_SYMBOL, " "): (i, library.get_score(i))
             for i in ids
             if not any(test(i) for test in reserved)
         }
-        surfaces = {i: piece.encode() for piece, (_, i) in self.pieces.items()}
+        self.rules = MergeRules(pieces, byte_ids)
+        surfaces = {i: piece.encode() for piece, (i, _) in pieces.items()}
         self.spaced = np.array([surfaces.get(i, b"").startswith(b" ") for i in ids])
         # Indexed by two adjacent bytes. A text is never cut before a continuation byte.
         self.may_cut = np.ones((256, 256), bool)
         self.may_cut[:, 0x80:0xC0] = False
         for pair in {pair for surface in surfaces.values() for pair in pairwise(surface)}:
             self.may_cut[pair] = False
-        surfaces |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)}
+        surfaces |= {i: bytes([byte]) for byte, i in enumerate(byte_ids)}
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self.surfaces = pa.array([surfaces.get(i, b"") for i in ids], pa.large_binary())
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
-
-    def merge(self, segment: str) -> list[int]:
-        """The ids of a string in which spaces stand for the space symbol."""
-        symbols = [*segment, ""]
-        before, after = list(range(-1, len(segment))), list(range(1, len(symbols) + 1))
-        agenda = []
-
-        def propose(left: int, right: int) -> None:
-            pair = symbols[left] + symbols[right]
-            if symbols[left] and symbols[right] and pair in self.pieces:
-                heapq.heappush(agenda, (self.pieces[pair][0], left, right, pair))
-
-        for left in range(len(segment) - 1):
-            propose(left, left + 1)
-        while agenda:
-            _, left, right, pair = heapq.heappop(agenda)
-            if symbols[left] and symbols[right] and symbols[left] + symbols[right] == pair:
-                symbols[left], symbols[right] = pair, ""
-                after[left], before[after[right]] = after[right], left
-                propose(before[left], left)
-                propose(left, after[left])
-        ids = []
-        for symbol in filter(None, symbols):
-            if symbol in self.pieces:
-                ids.append(self.pieces[symbol][1])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in symbol.encode())
-        return ids
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array, with_ends: bool) -> pa.Array:
         """The ids of each text, between the begin and end ids if `with_ends`. A null is empty."""
         segments, segment_offsets = self._segments(texts)
-        distinct = self._merged(segments.dictionary.to_numpy(zero_copy_only=False))
-        packed, byte_offsets = arrays.flat_bytes(distinct.take(segments.indices))
-        ids, offsets = packed.view(np.int32), byte_offsets[segment_offsets] // 4
+        distinct = self._merged(segments.dictionary)
+        ids, id_offsets = arrays.flat_values(distinct.take(segments.indices))
+        offsets = id_offsets[segment_offsets]
         if with_ends:
             ends = np.tile([self.library.bos_id(), self.library.eos_id()], len(texts))
             ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], ends)
@@ -132,19 +102,28 @@ class PieceCodec:
         segments = arrays.binary_array(data, bounds).view(pa.large_string())
         return segments.dictionary_encode(), np.searchsorted(bounds, offsets)
 
-    def _merged(self, segments: Sequence[str]) -> pa.Array:
-        """The ids of each segment as packed 32-bit integers."""
-        if self._remembered_bytes > MEMORY_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        if new := [segment for segment in segments if segment not in self._remembered]:
-            # A character outside the vocabulary keeps the library's leading space apart.
-            skipped = len(self.library.encode(NOT_A_CHARACTER))
-            expected = self.library.encode([NOT_A_CHARACTER + s for s in new], num_threads=1)
-            for segment, library_ids in zip(new, expected):
-                _confirm((ids := self.merge(segment)) == library_ids[skipped:])
-                self._remembered[segment] = array("i", ids).tobytes()
-                self._remembered_bytes += 128 + len(segment) + 4 * len(ids)
-        return pa.array([self._remembered[segment] for segment in segments], pa.large_binary())
+    def _merged(self, segments: pa.Array) -> pa.Array:
+        """The ids of each of some distinct segments."""
+        if self._known.nbytes + self._known_ids.nbytes > MEMORY_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        # Looking the many known segments up among the few present ones hashes less.
+        present = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
+        places = np.full(len(segments), -1)
+        places[present[present >= 0]] = np.flatnonzero(present >= 0)
+        if len(new := segments.filter(places < 0)):
+            new_ids = self.rules.encode(new)
+            _confirm(new_ids.equals(self._by_library(new)))
+            places[places < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(places)
+
+    def _by_library(self, segments: pa.Array) -> pa.Array:
+        """A character outside the vocabulary keeps the library's leading space off each segment."""
+        guarded = [NOT_A_CHARACTER + segment for segment in segments.to_numpy(zero_copy_only=False)]
+        encoded = pa.array(self.library.encode(guarded, num_threads=1), ID_LISTS)
+        return pc.list_slice(encoded, len(self.library.encode(NOT_A_CHARACTER)))
 
 
 def _as_text(data: bytes) -> str:

@@ -11,12 +11,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tenuremart.llm import queries
+from tenuremart.llm.merge_agenda import MergeRules
 from tenuremart.llm.piece_codec import PieceCodec
 from tenuremart.llm.tokenization import decode_ids, default_model_path, encode_texts
 from tests.compare import plan_of
 from tests.llm.corpus import assert_passed_through, by_id, documents, prose, with_clashing_columns
 
 FRAGMENTS = [" ", "   ", " " * 19, "▁", "\n", "\r", "\0", "the", "aaa", "==", "<s>", "é", "梦", "🦜"]
+FRAGMENTS += [" " * 70, "there" * 14]
 
 
 @pytest.fixture(scope="module")
@@ -45,14 +47,15 @@ def test_unknown_ids_and_broken_bytes_are_decoded_as_the_library_does(codec, lib
 
 def test_a_wrong_merge_is_caught_by_the_check():
     damaged = PieceCodec(default_model_path().read_bytes(), check_stride=64)
-    del damaged.pieces[" the"]
+    damaged.rules = MergeRules({}, damaged.rules.byte_ids)
     with pytest.raises(ValueError, match="another result"):
-        damaged.encode(pa.array(["fine", "in the way"]), with_ends=False)
+        damaged.encode(pa.array(["", "not checked as a whole"]), with_ends=False)
 
 
 def test_odd_rows_survive_a_round_trip(spark, library):
     texts = [None, "", " ", "twice", "twice", "a" * 30_000, prose(random.Random(0), 250_000)]
-    docs = with_clashing_columns(documents(spark, [(None, t) for t in texts]), "token_ids", "decoded")
+    docs = documents(spark, [(None, text) for text in texts])
+    docs = with_clashing_columns(docs, "token_ids", "decoded")
     model = default_model_path()
     found = decode_ids(encode_texts(docs, model, with_ends=False), model).collect()
     assert_passed_through(found)
@@ -72,5 +75,6 @@ def test_the_query_on_sample_documents_encodes_once(spark, sample_dir, library):
     for doc in queries.read_table(spark, sample_dir, "documents").collect():
         ids = library.encode(doc.text, add_bos=True, add_eos=True)
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
-        assert found[doc.doc_id][1:] == (len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        assert found[doc.doc_id][1:] == (len(ids), *digests)
     assert plan_of(coded).count("encode(") == 1 and "Exchange" not in plan_of(coded)
