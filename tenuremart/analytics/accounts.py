@@ -16,7 +16,7 @@ DORMANCY_DAYS = 90
 def user_open_spans(coverage: Coverage, as_of: date) -> DataFrame:
     """Each user's unbroken runs of days with an open account, and the gap before each run."""
     previous_end = F.lag("last_day").over(Window.partitionBy(USER).orderBy("first_day"))
-    return merge_spans(open_spans(coverage, as_of), [USER]).select(
+    return merge_spans(open_spans(coverage.rows(), as_of), [USER]).select(
         USER,
         "first_day",
         "last_day",
@@ -30,7 +30,7 @@ def account_flows(coverage: Coverage, as_of: date) -> DataFrame:
 
     Only the two ends of each run of open days are counted; the stock is their running total.
     """
-    runs = merge_spans(open_spans(coverage, as_of, until=as_of), [ACCOUNT, TYPE])
+    runs = merge_spans(open_spans(coverage.rows(), as_of, until=as_of), [ACCOUNT, TYPE])
     ends = runs.select(TYPE, F.posexplode(F.array("first_day", F.date_add("last_day", 1))))
     flows = ends.groupBy(TYPE, F.col("col").alias(DAY)).agg(
         F.count_if(F.col("pos") == 0).alias("gained"), F.count_if(F.col("pos") == 1).alias("lost")

@@ -12,16 +12,15 @@ from tenuremart.operators import day_sets
 
 
 def open_spans(
-    coverage: Coverage, as_of: date, since: date | None = None, until: date | None = None
+    periods: DataFrame, as_of: date, since: date | None = None, until: date | None = None
 ) -> DataFrame:
-    """Each holder's runs that hold a day, with their `first_day` and `last_day`.
+    """The coverage or dimension rows that hold a day, with their `first_day` and `last_day`.
 
     A current period runs to `as_of`; a close booked after it is not capped. `since` and `until`
     clip the spans, so that a repair window never expands the history before it.
     """
     return (
-        coverage.rows()
-        .where(F.isnotnull("valid_from_date"))
+        periods.where(F.isnotnull("valid_from_date"))
         .withColumn("first_day", F.greatest("valid_from_date", F.lit(since)))
         .withColumn("last_day", F.least(F.coalesce("valid_to_date", F.lit(as_of)), F.lit(until)))
         .where("first_day <= last_day")
@@ -30,7 +29,7 @@ def open_spans(
 
 def open_days(coverage: Coverage, as_of: date, by: Sequence[str] = ()) -> DataFrame:
     """Each user's set of days with an open account up to `as_of`, split by the columns `by`."""
-    return day_sets.from_spans(open_spans(coverage, as_of, until=as_of), [*by, USER])
+    return day_sets.from_spans(open_spans(coverage.rows(), as_of, until=as_of), [*by, USER])
 
 
 def open_users_daily(
@@ -45,5 +44,5 @@ def open_users_daily(
 
     A user's periods are united before they become days, so the large result needs no `distinct`.
     """
-    per_user = day_sets.from_spans(open_spans(coverage, as_of, since, until), [USER])
+    per_user = day_sets.from_spans(open_spans(coverage.rows(), as_of, since, until), [USER])
     return day_sets.to_days(per_user, [USER], DAY, arranged=arranged)

@@ -79,7 +79,7 @@ def refresh_open_users(
         window = open_users_daily(coverage, as_of, since=boundary)
         table.replace_between(written_on(window, as_of), boundary)
     else:
-        window = day_sets.from_spans(open_spans(coverage, as_of, since=boundary), [USER])
+        window = day_sets.from_spans(open_spans(coverage.rows(), as_of, since=boundary), [USER])
         _upsert_open_days(window, table, as_of)
 
 

@@ -224,7 +224,7 @@ def _holder_spans(events: DataFrame) -> DataFrame:
     creations = events.where(F.col(STATUS) == "created").groupBy(ACCOUNT, "event_ts")
     holders = creations.agg(F.coalesce(F.min(USER), F.lit(NOT_INFORMED)).alias(USER))
     coverage = Coverage(holders.select(ACCOUNT, USER).distinct(), open_runs(events))
-    return open_spans(coverage, as_of=date.max)
+    return open_spans(coverage.rows(), as_of=date.max)
 
 
 def _named_holders(events: DataFrame) -> DataFrame:
