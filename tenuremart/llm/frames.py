@@ -27,12 +27,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to `findings`, which has one row per `KEY`, and add its other columns."""
-    id_name, hash_name = (unused_name(docs, f"found_{name}") for name in KEY)
+    """Join documents to `findings`, which has one row per `KEY`, and add its other columns.
+
+    Texts are hashed before the join, so they are shuffled only if the caller goes on to use them.
+    """
+    own_hash = unused_name(docs, "text_hash")
+    found_id, found_hash = (unused_name(docs, f"found_{name}") for name in KEY)
     added = [name for name in findings.columns if name not in KEY]
-    findings = findings.withColumnsRenamed({"doc_id": id_name, "text_hash": hash_name})
-    same = F.col("doc_id").eqNullSafe(F.col(id_name)) & (F.hash("text") == F.col(hash_name))
-    return docs.drop(*added).join(findings, same, how).drop(id_name, hash_name)
+    docs = docs.drop(*added).withColumn(own_hash, F.hash("text"))
+    findings = findings.withColumnsRenamed({"doc_id": found_id, "text_hash": found_hash})
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.col(own_hash) == F.col(found_hash))
+    return docs.join(findings, same, how).drop(own_hash, found_id, found_hash)
 
 
 def hashed(findings: DataFrame) -> DataFrame:
