@@ -36,9 +36,9 @@ class Lexicon:
     weights: np.ndarray
 
     def best_terms(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, its heaviest term and that term's weight; -1 and 0 if it has none."""
+        """For each word, its heaviest and then longest term, and its weight; else -1 and 0."""
         terms = pc.index_in(terms_of(spellings), self.terms).fill_null(-1).to_numpy()
-        terms = terms.reshape(len(STEM_LENGTHS) + 1, -1)
+        terms = terms.reshape(len(STEM_LENGTHS) + 1, -1)[::-1]
         weights = np.append(self.weights, 0)[terms]
         return terms[weights.argmax(axis=0), np.arange(len(spellings))], weights.max(axis=0)
 
