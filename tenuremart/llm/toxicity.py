@@ -51,11 +51,8 @@ def train_toxicity_model(
     several texts with one id the least is used. With no toxic example, every score is 0.
     """
     prepare_workers(docs.sparkSession)
-    labels = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
-    labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = texts.join(F.broadcast(labels), "doc_id")
+    examples = texts.join(F.broadcast(_sample_of(labels, max_examples)), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     # Copies of a text fall into one fold.
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
@@ -87,6 +84,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", score(text_or_empty()))
 
 
+def _sample_of(labels: DataFrame, size: int) -> DataFrame:
+    """One label for each of the `size` ids with the least hashes."""
+    labels = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
+    labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Hashes are uniform, so only a safe multiple of the sample has to reach the last task.
+    share, place = (2 * size + 100) / max(labels.count(), 1), F.xxhash64("doc_id")
+    return labels.where(place / 2.0**64 + 0.5 <= share).orderBy(place, "doc_id").limit(size)
+
+
 def _features_out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches):

@@ -91,6 +91,15 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert len({row.toxicity for row in found[:3]}) == 1
 
 
+def test_a_sample_of_the_labels_is_enough_to_learn_from(spark):
+    chance = random.Random(3)
+    texts = [abusive(chance) if i % 2 else prose(chance, 60) for i in range(800)]
+    docs, marks = documents(spark, enumerate(texts)), [(i, i % 2) for i in range(800)]
+    sampled = train_toxicity_model(docs, labels(spark, marks), max_examples=60)
+    scored = score_toxicity(docs, sampled).collect()
+    assert all((row.toxicity >= 0.5) == row.doc_id % 2 for row in scored)
+
+
 def test_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
     docs = documents(spark, [(1, "idiot")])
