@@ -15,7 +15,8 @@ import numpy as np
 
 # Below this many dimensions, signed Hadamard transforms are too few to pass for random rotations.
 MIN_DIMENSIONS = 32
-BUCKETS_PER_VECTOR = 8
+# Multiplying a vector by this many others costs about as much as shuffling it once more.
+VECTORS_PER_BUCKET = 1024
 TRIAL_PAIRS = 2000
 VALUES_AT_ONCE = 1 << 18
 
@@ -37,19 +38,21 @@ class PolytopeIndex:
     dimensions: int
     hashes: int
     tables: int
-    probes: int = 8
+    probes: int = 2
     seed: int = 0
 
     @classmethod
     def sized_for(cls, count: int, length: int, cosine: float, recall: float) -> "PolytopeIndex":
         """An index in which two vectors with this `cosine` meet with a probability of `recall`.
 
-        Tables get more hashes as `count` grows, so that unrelated vectors rarely meet. There are
-        as many tables as then keep the recall, by a trial on random pairs at that cosine.
+        Tables get more hashes until a vector shares its home with no more than `VECTORS_PER_BUCKET`
+        of `count` unrelated ones. There are as many tables as then keep the recall. Both rates are
+        found by trials on random vectors.
         """
         dimensions = max(MIN_DIMENSIONS, 1 << (length - 1).bit_length())
-        hashes = math.ceil(math.log(BUCKETS_PER_VECTOR * max(count, 1), 2 * dimensions))
-        single = cls(dimensions, hashes, tables=1)
+        single = cls(dimensions, hashes=1, tables=1)
+        while single._strangers_at_home(count) > VECTORS_PER_BUCKET:
+            single = replace(single, hashes=single.hashes + 1)
         tables = math.log(1 - recall) / math.log(1 - single._meeting_rate(cosine))
         return replace(single, tables=math.ceil(tables))
 
@@ -89,6 +92,14 @@ class PolytopeIndex:
             codes, costs = (np.take_along_axis(values, chosen, -1) for values in (codes, costs))
         return codes
 
+    def _strangers_at_home(self, count: int) -> float:
+        """How many of `count` random vectors share a vector's home. Buckets differ in size."""
+        trials = max(TRIAL_PAIRS, math.isqrt(100 * count // VECTORS_PER_BUCKET))
+        chance = np.random.default_rng(self.seed + 2)
+        homes = self.buckets(chance.standard_normal((trials, self.dimensions), np.float32))[:, 0, 0]
+        sizes = np.unique(homes, return_counts=True)[1]
+        return count * float((sizes * (sizes - 1)).sum()) / trials**2
+
     def _meeting_rate(self, cosine: float) -> float:
         """The share of pairs at this cosine of which one probes the other's home."""
         shape = (2, TRIAL_PAIRS, self.dimensions)

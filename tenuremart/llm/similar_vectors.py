@@ -1,6 +1,8 @@
 """Grouping embeddings that point in nearly the same direction."""
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,17 @@ from tenuremart.llm.components import least_ids, local_roots
 from tenuremart.llm.cross_polytope import PolytopeIndex
 from tenuremart.llm.frames import unused_name
 from tenuremart.llm.runtime import Store, prepare_workers, scratch_tables
-from tenuremart.llm.tiles import deal_into_tiles, facing_rows, map_tiles
+from tenuremart.llm.tiles import crowded_buckets, map_tiles, split_crowded
+from tenuremart.operators.rows import stack
 from tenuremart.session import materialize
 
+COSINES_AT_ONCE = 1 << 18
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def group_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.999, block_vectors: int = 1024
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.999, block_vectors: int = 4096
 ) -> DataFrame:
     """Link rows whose `embedding` has a cosine of at least `threshold`, and group them by links.
 
@@ -27,30 +34,28 @@ def group_similar_vectors(
     is verified in double precision. Links are counted within tiles of `block_vectors` by
     `block_vectors`, and only the counts and a spanning forest leave the task.
 
-    Equal vectors are indexed once, and each of their rows counts as a link, whatever its id. A
-    vector that is null, empty or zero, or holds a null or non-finite value, is linked with nothing.
-    Shorter vectors are read as filled up with zeros. Other columns pass through.
+    Equal vectors, known by a 128-bit hash, are indexed once, and each of their rows counts as a
+    link, whatever its id. A vector that is null, empty or zero, or holds a null or non-finite
+    value, is linked with nothing. Shorter vectors are read as filled up with zeros. Other columns
+    pass through, and no vectors give no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1.")
     prepare_workers(vectors.sparkSession)
+    key = unused_name(vectors, "fingerprint")
+    vectors = vectors.withColumn(key, _fingerprint(F.col("embedding")))
     with scratch_tables(vectors.sparkSession) as store:
-        members = vectors.where(_usable(F.col("embedding"))).groupBy("embedding")
-        members = members.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        members = store(members.withColumn("member", F.monotonically_increasing_id()))
-        count, length = members.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        usable = vectors.where(F.col(key).isNotNull())
+        count, length = usable.agg(F.count_distinct(key), F.max(F.size("embedding"))).first()
         index = PolytopeIndex.sized_for(count, length or 1, threshold, recall)
-        linked = store(_links(members, index, threshold, block_vectors, store))
+        members = store(_indexed(usable, key, index))
+        linked = _links(members, index, threshold, block_vectors, store)
         degrees = linked.groupBy("member").agg(F.sum("links").alias("links"))
         found = least_ids(members, linked.select("member", "root"), store)
-        found = found.join(degrees, "member", "left").select(
-            F.col("embedding").alias(key := unused_name(vectors, "found_embedding")),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            "component_id",
-        )
-        found = materialize(found, "vector-groups")
-    vectors = vectors.drop("n_links", "component_id")
-    grouped = vectors.join(found, F.col("embedding") == F.col(key), "left").drop(key)
+        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        found = found.join(degrees, "member", "left").select(key, n_links, "component_id")
+        found = materialize(found.where("n_links > 0"), "vector-groups")
+    grouped = vectors.drop("n_links", "component_id").join(found, key, "left").drop(key)
     component = F.coalesce("component_id", "vec_id").cast("long")
     return grouped.withColumns(
         {
@@ -61,10 +66,26 @@ def group_similar_vectors(
     )
 
 
-def _usable(vector: Column) -> Column:
+def _fingerprint(vector: Column) -> Column:
+    """Two hashes of a vector that has a direction, and null for any other."""
     # Spark orders NaN above infinity, and a null element makes the test null.
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    return finite & F.exists(vector, lambda value: value != 0)
+    halves = F.xxhash64(vector).alias("high"), F.xxhash64(F.size(vector), vector).alias("low")
+    return F.when(finite & F.exists(vector, lambda value: value != 0), F.struct(*halves))
+
+
+def _indexed(vectors: DataFrame, key: str, index: PolytopeIndex) -> DataFrame:
+    """One numbered `member` for each distinct vector, with its buckets in all tables."""
+
+    @F.arrow_udf("array<long>")
+    def probe(embeddings: pa.Array) -> pa.Array:
+        buckets = index.buckets(_scaled(embeddings, index.dimensions))
+        return arrays.rows_as_lists(buckets.reshape(len(buckets), index.tables * index.probes))
+
+    members = vectors.groupBy(key, "embedding")
+    members = members.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    members = members.withColumn("probed", probe("embedding"))
+    return members.withColumn("member", F.monotonically_increasing_id())
 
 
 def _links(
@@ -72,28 +93,24 @@ def _links(
 ) -> DataFrame:
     """For each tile and linked member, its number of `links` there and the `root` of its tree.
 
-    Probes are on the left of a bucket and residents on its right. Buckets are first formed of ids
-    alone, and a vector travels only to those in which it has a partner.
+    Probes are on the left of a bucket and residents on its right. Tables are searched one after
+    another, so the shuffle holds one copy of the vectors per probe, however many tables there are.
     """
 
-    @F.arrow_udf("array<long>")
-    def probe(embeddings: pa.Array) -> pa.Array:
-        buckets = index.buckets(_scaled(embeddings, index.dimensions))
-        return arrays.rows_as_lists(buckets.reshape(len(buckets), index.tables * index.probes))
+    def entries(rows: DataFrame, buckets: Column) -> DataFrame:
+        rows = rows.select("*", F.posexplode(buckets).alias("probe", "bucket"))
+        sides = {"left": F.lit(True), "right": F.col("probe") % index.probes == 0}
+        return rows.withColumns(sides).drop("probe")
 
-    probed = store(members.select("member", "copies", "embedding", probe("embedding").alias("all")))
-    entries = probed.select("member", F.posexplode("all").alias("place", "bucket")).select(
-        "member",
-        "bucket",
-        F.floor(F.col("place") / index.probes).cast("int").alias("table"),
-        F.lit(True).alias("left"),
-        (F.col("place") % index.probes == 0).alias("right"),
-    )
-    dealt = deal_into_tiles(entries, F.lit(1), block_vectors).join(probed, "member")
-    so_far = F.slice("all", 1, (F.col("table") + 1) * index.probes)
-    dealt = dealt.withColumn("probed", so_far).drop("all")
-    verify = partial(_verified, index, threshold)
-    return map_tiles(dealt, verify, "member long, root long, links long")
+    crowded = store(crowded_buckets(entries(members, F.col("probed")), block_vectors))
+    found = []
+    for table in range(index.tables):
+        so_far = F.slice("probed", 1, (table + 1) * index.probes).alias("probed")
+        rows = members.select("member", "copies", "embedding", so_far)
+        rows = entries(rows, F.slice("probed", -index.probes, index.probes))
+        dealt, verify = split_crowded(rows, crowded), partial(_verified, index, table, threshold)
+        found.append(store(map_tiles(dealt, verify, "member long, root long, links long")))
+    return stack(found)
 
 
 def _scaled(embeddings: pa.Array, dimensions: int) -> np.ndarray:
@@ -103,18 +120,13 @@ def _scaled(embeddings: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _verified(
-    index: PolytopeIndex, threshold: float, batch: pa.RecordBatch, tiles: np.ndarray
+    index: PolytopeIndex, table: int, threshold: float, batch: pa.RecordBatch, tiles: np.ndarray
 ) -> pa.RecordBatch:
-    member, copies, table = (batch[name].to_numpy() for name in ("member", "copies", "table"))
-    vectors = _scaled(batch["embedding"], index.dimensions)
-    norms = np.linalg.norm(vectors, axis=1)
-    probed = arrays.matrix_of(batch["probed"], index.tables * index.probes, np.int64)
-    probed = probed.reshape(len(batch), index.tables, index.probes)
+    member, copies = batch["member"].to_numpy(), batch["copies"].to_numpy()
+    probed = arrays.flat_values(batch["probed"])[0].reshape(len(batch), table + 1, index.probes)
     links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-    for a, b in facing_rows(batch, tiles, pair_bytes=16 * index.dimensions):
-        a, b = _first_meetings(a, b, member, table, probed)
-        close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= threshold
-        a, b = a[close], b[close]
+    for a, b in _close_pairs(batch, tiles, index.dimensions, threshold):
+        a, b = _first_meetings(a, b, member, probed)
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         roots = local_roots(a, b, roots)
@@ -122,16 +134,33 @@ def _verified(
     return found.filter(links > 0)
 
 
-def _first_meetings(
-    a: np.ndarray, b: np.ndarray, member: np.ndarray, table: np.ndarray, probed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keep a pair only in the first table where it meets, and there in only one direction."""
-
-    def visits(guest: np.ndarray, host: np.ndarray, at: np.ndarray | int) -> np.ndarray:
-        return (probed[guest, at] == probed[host, at, :1]).any(axis=1)
-
-    for earlier in range(table[a].max(initial=0)):
-        new = (table[a] <= earlier) | ~(visits(a, b, earlier) | visits(b, a, earlier))
+def _close_pairs(
+    batch: pa.RecordBatch, tiles: np.ndarray, dimensions: int, threshold: float
+) -> Iterator[Pairs]:
+    """The left and right rows of each tile that are close enough, by bounded matrix products."""
+    vectors = _scaled(batch["embedding"], dimensions)
+    norms = np.linalg.norm(vectors, axis=1)
+    sides = [np.asarray(batch[side]) for side in ("left", "right")]
+    for start, stop in pairwise([*np.flatnonzero(arrays.run_starts(tiles)), len(tiles)]):
+        lefts, rights = (start + np.flatnonzero(side[start:stop]) for side in sides)
+        residents, step = vectors[rights].T, COSINES_AT_ONCE // (len(rights) + 1) + 1
+        for guests in np.split(lefts, range(step, len(lefts), step)):
+            cosines = vectors[guests] @ residents / np.outer(norms[guests], norms[rights])
+            a, b = np.divmod(np.flatnonzero(cosines >= threshold), len(rights))
+            if (distinct := guests[a] != rights[b]).any():
+                yield guests[a[distinct]], rights[b[distinct]]
+
+
+def _first_meetings(a: np.ndarray, b: np.ndarray, member: np.ndarray, probed: np.ndarray) -> Pairs:
+    """Keep the pairs that meet in no table before the last of `probed`, in one direction each."""
+
+    def visits(guest: np.ndarray, host: np.ndarray, table: int) -> np.ndarray:
+        home = probed[:, table, 0][host]
+        return np.logical_or.reduce([buckets[guest] == home for buckets in probed[:, table].T])
+
+    once = (member[a] < member[b]) | ~visits(b, a, -1)
+    a, b = a[once], b[once]
+    for earlier in range(probed.shape[1] - 1):
+        new = ~(visits(a, b, earlier) | visits(b, a, earlier))
         a, b = a[new], b[new]
-    once = (member[a] < member[b]) | ~visits(b, a, table[a])
-    return a[once], b[once]
+    return a, b

@@ -24,23 +24,21 @@ def deal_into_tiles(members: DataFrame, weight: Column, block_weight: int) -> Da
     `members` has a long `bucket` and `member` and the booleans `left` and `right`, which in the
     result hold for that tile. Buckets with nothing to compare are left out.
     """
+    shapes = _shapes(members, weight, block_weight)
+    return _dealt(join_skewed(members, shapes, ["bucket"], "inner"))
 
-    def blocks(side: str) -> Column:
-        return F.ceil(F.sum(F.when(F.col(side), weight)) / block_weight).alias(f"{side}_blocks")
 
-    shapes = members.groupBy("bucket").agg(blocks("left"), blocks("right"), F.count("*").alias("n"))
-    shapes = shapes.where("n > 1 AND left_blocks > 0 AND right_blocks > 0").drop("n")
-    height, width = F.col("left_blocks"), F.col("right_blocks")
-    row, column = F.pmod(F.xxhash64("member"), height), F.pmod(F.xxhash64("member"), width)
-    across = F.when(F.col("left"), F.sequence(row * width, (row + 1) * width - 1))
-    down = F.when(F.col("right"), F.sequence(column, height * width - 1, width))
-    tiles = F.array_union(across.otherwise(F.array()), down.otherwise(F.array()))
-    dealt = join_skewed(members, shapes, ["bucket"], "inner").withColumn("tile", F.explode(tiles))
-    sides = {
-        "left": F.col("left") & (F.expr("tile DIV right_blocks") == row),
-        "right": F.col("right") & (F.col("tile") % width == column),
-    }
-    return dealt.withColumns(sides).drop("left_blocks", "right_blocks")
+def crowded_buckets(members: DataFrame, block_rows: int) -> DataFrame:
+    """The buckets that need more than one tile, with the number of blocks on each side."""
+    return _shapes(members, F.lit(1), block_rows).where("left_blocks > 1 OR right_blocks > 1")
+
+
+def split_crowded(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """`deal_into_tiles` for wide rows, where every bucket that is not `crowded` is one tile.
+
+    Store `crowded` first. If it proves small, the rows are not shuffled to meet it.
+    """
+    return _dealt(members.join(crowded, "bucket", "left").fillna(1, crowded.columns[1:]))
 
 
 def map_tiles(
@@ -66,3 +64,25 @@ def facing_rows(
     for part in bounded_slices(stops - starts, WORKING_BYTES // pair_bytes):
         owners, places = expand_ranges(starts[part], stops[part])
         yield lefts[part][owners], rights[places]
+
+
+def _shapes(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    def blocks(side: str) -> Column:
+        return F.ceil(F.sum(F.when(F.col(side), weight)) / block_weight).alias(f"{side}_blocks")
+
+    shapes = members.groupBy("bucket").agg(blocks("left"), blocks("right"), F.count("*").alias("n"))
+    return shapes.where("n > 1 AND left_blocks > 0 AND right_blocks > 0").drop("n")
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    height, width = F.col("left_blocks"), F.col("right_blocks")
+    row, column = F.pmod(F.xxhash64("member"), height), F.pmod(F.xxhash64("member"), width)
+    across = F.when(F.col("left"), F.sequence(row * width, (row + 1) * width - 1))
+    down = F.when(F.col("right"), F.sequence(column, height * width - 1, width))
+    tiles = F.array_union(across.otherwise(F.array()), down.otherwise(F.array()))
+    sides = {
+        "left": F.col("left") & (F.expr("tile DIV right_blocks") == row),
+        "right": F.col("right") & (F.col("tile") % width == column),
+    }
+    dealt = members.withColumn("tile", F.explode(tiles))
+    return dealt.withColumns(sides).drop("left_blocks", "right_blocks")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tenuremart.llm import queries
-from tenuremart.llm.cross_polytope import PolytopeIndex, hadamard
+from tenuremart.llm.cross_polytope import VECTORS_PER_BUCKET, PolytopeIndex, hadamard
 from tenuremart.llm.similar_vectors import group_similar_vectors
 from tenuremart.session import small_frame
 from tests.llm.corpus import assert_passed_through, by_id, least_reachable, with_clashing_columns
@@ -40,6 +40,15 @@ def test_recall_at_the_threshold_holds_at_every_size(count):
     assert ((a == b[..., :1]) | (b == a[..., :1])).any(axis=(1, 2)).mean() >= 0.99
 
 
+@pytest.mark.parametrize("count", [100_000, 10_000_000, 1_000_000_000])
+def test_unrelated_vectors_per_bucket_stay_bounded(count):
+    index = PolytopeIndex.sized_for(count, 64, cosine=0.9, recall=0.5)
+    homes = index.buckets(np.random.default_rng(6).normal(size=(20_000, 64)))[:, 0, 0]
+    sizes = np.unique(homes, return_counts=True)[1]
+    sharing = (sizes * (sizes - 1)).sum() / len(homes) ** 2
+    assert sharing * count <= VECTORS_PER_BUCKET
+
+
 @pytest.mark.parametrize("block_vectors", [1024, 16])
 def test_links_are_counted_once_in_a_crowd_around_the_threshold(spark, block_vectors):
     chance = np.random.default_rng(0)
@@ -62,6 +71,12 @@ def test_odd_vectors_and_clashing_columns(spark):
     assert summary(found) == expected | {i: (3, 12, i == 12) for i in (12, 13, 14, None)}
 
 
+def test_zeros_of_either_sign_and_repeated_rows(spark):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, 0.0])]
+    found = group_similar_vectors(embeddings(spark, rows)).drop("embedding").collect()
+    assert sorted(found) == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True)]
+
+
 def test_an_empty_table(spark):
     assert group_similar_vectors(embeddings(spark, [])).collect() == []
 
