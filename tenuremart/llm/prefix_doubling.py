@@ -4,6 +4,8 @@ See Manber and Myers, "Suffix arrays" (1993), and Dementiev and others, "Better
 suffix array construction" (2008), on discarding what is already sorted.
 """
 
+from collections.abc import Set
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,17 +74,18 @@ def common_prefixes(suffixes: DataFrame, store: Store) -> DataFrame:
             pairs = pairs.join(ahead, "ahead")
 
 
-def prefix_intervals(prefixes: DataFrame, depth: int, store: Store) -> DataFrame:
-    """The suffixes in each maximal range of slots that have `depth` symbols in common.
+def prefix_intervals(prefixes: DataFrame, depths: Set[int], store: Store) -> DataFrame:
+    """For each `depth`, the maximal ranges of slots whose suffixes have so many symbols in common.
 
     Gives each such suffix's `at`, the least address of its interval (`first_at`), and the length
     of the `longest` repeat that starts with it.
     """
-    links = numbered(prefixes.where(F.col("shared") >= depth), ["slot"], "link", store)
-    links = links.withColumn("interval", F.col("slot") - F.col("link"))
-    firsts = links.groupBy("interval").agg(F.min(F.least("at", "other_at")).alias("first_at"))
-    members = links.join(store(firsts), "interval")
-    members = members.select(F.explode(F.array("at", "other_at")).alias("at"), "first_at", "shared")
-    return members.groupBy("at").agg(
+    links = prefixes.withColumn("depth", F.explode(F.lit(sorted(depths))))
+    links = numbered(links.where("shared >= depth"), ["depth", "slot"], "link", store)
+    links, interval = links.withColumn("gap", F.col("slot") - F.col("link")), ["depth", "gap"]
+    firsts = links.groupBy(*interval).agg(F.min(F.least("at", "other_at")).alias("first_at"))
+    members = links.join(store(firsts), interval)
+    members = members.withColumn("at", F.explode(F.array("at", "other_at")))
+    return members.groupBy("at", "depth").agg(
         F.min("first_at").alias("first_at"), F.max("shared").alias("longest")
     )

@@ -12,9 +12,14 @@ from tenuremart.session import materialize
 PADDING = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, passage_words: int = 50
+) -> DataFrame:
     """Delete every run of at least `min_lines` lines that also starts earlier in the corpus.
 
+    A line of `passage_words` words or more is a run by itself. So a copied paragraph goes, while
+    a heading or a greeting that many documents happen to share stays.
+
     The corpus is ordered by `doc_id`, then by line. Lines end at line feeds and are identified
     by a 64-bit hash, without surrounding blanks. Blank lines neither count nor break a run, and
     go only from within one. A suffix array of the line ids brings the copies of each run together
@@ -27,26 +32,33 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     A null text stays null and has no lines; a wholly repeated text becomes empty. Null ids come
     first, and a hash of the text orders equal ids. Repeated rows count as one document.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive.")
+    if min_lines < 1 or passage_words < 1:
+        raise ValueError("min_lines and passage_words must be positive.")
     with scratch_tables(docs.sparkSession) as store:
-        lines = _shared_stretches(keyed_texts(docs), min_lines, store)
+        lines = _shared_stretches(store(_lines(keyed_texts(docs), passage_words)), min_lines, store)
         prefixes = common_prefixes(suffix_array(lines, store), store)
-        repeats = lines.join(prefix_intervals(prefixes, min_lines, store), "at")
+        repeats = lines.join(prefix_intervals(prefixes, {1, min_lines}, store), "at")
+        repeats = repeats.where((F.col("depth") == min_lines) | F.col("passage"))
+        repeats = repeats.withColumn("line_stop", F.expr("if(depth = 1, line + 1, line_stop)"))
         findings = materialize(_later_copies(repeats), "repeated-lines")
     return _without_runs(join_findings(docs, hashed(findings)))
 
 
-def _shared_stretches(texts: DataFrame, min_lines: int, store: Store) -> DataFrame:
+def _lines(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Each numbered `line` with its `symbol`, null if it is blank, and whether it is a passage."""
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    content = F.btrim("content", F.lit(PADDING))
+    symbol = F.when(content != "", F.xxhash64(content)).alias("symbol")
+    passage = F.col("content").rlike(rf"^(?:\s*+\S++){{{passage_words}}}+").alias("passage")
+    return lines.select(*KEY, "line", symbol, passage)
+
+
+def _shared_stretches(lines: DataFrame, min_lines: int, store: Store) -> DataFrame:
     """The sequences to index: stretches of lines that each occur more than once.
 
     A line that occurs once ends every repeat, so leaving it out changes no common prefix.
     Addresses rise in corpus order. `line_stop` ends the shortest run that starts at a `line`.
     """
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    content = F.btrim("content", F.lit(PADDING))
-    symbol = F.when(content != "", F.xxhash64(content)).alias("symbol")
-    lines = store(lines.select(*KEY, "line", symbol))
     shared = lines.groupBy("symbol").count().where("count > 1")
     lines = stack([join_skewed(lines, shared, ["symbol"], "semi"), lines.where("symbol IS NULL")])
 
@@ -62,11 +74,12 @@ def _shared_stretches(texts: DataFrame, min_lines: int, store: Store) -> DataFra
             "line_stop": F.lead("line", min_lines - 1).over(stretch) + 1,
         }
     )
-    lines = lines.where(F.col("length") >= min_lines).sortWithinPartitions(*KEY, "stretch", "line")
+    lines = lines.where((F.col("length") >= min_lines) | F.col("passage"))
+    lines = lines.sortWithinPartitions(*KEY, "stretch", "line")
     lines = lines.withColumn("at", F.monotonically_increasing_id())
     start = F.col("at") - F.col("index")
     bounds = [start.alias("start"), (start + F.col("length")).alias("stop")]
-    return store(lines.select(*KEY, "line", "line_stop", "symbol", "at", *bounds))
+    return store(lines.select(*KEY, "line", "line_stop", "symbol", "passage", "at", *bounds))
 
 
 def _later_copies(repeats: DataFrame) -> DataFrame:

@@ -14,14 +14,16 @@ from tests.compare import plan_of
 from tests.llm.corpus import assert_passed_through, by_id, documents, with_clashing_columns
 
 
-def brute_force(texts, min_lines):
+def brute_force(texts, min_lines, passage_words=50):
     """Each text without the runs seen before, and the number of lines that it loses."""
     seen = set()
     for text in texts:
         lines, gone = text.split("\n"), set()
         filled = [(i, line.strip(" \t\r")) for i, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
+        runs = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
+        if min_lines > 1:
+            runs += [[(i, line)] for i, line in filled if len(line.split()) >= passage_words]
+        for numbers, run in (zip(*numbered) for numbered in runs):
             if run in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -63,6 +65,20 @@ def test_later_copies_go_and_first_ones_stay(spark, min_lines):
         assert (found[doc_id].text, found[doc_id].n_removed_lines) == expected
 
 
+def test_a_long_line_is_a_run_by_itself(spark):
+    chance = random.Random(4)
+    common = ["a", "b", "c  d", "e f g", " e f g", "h\ti j k", ""]
+    texts = [
+        "\n".join(chance.choice([*common, *[str(chance.random())] * 4]) for _ in range(6))
+        for _ in range(60)
+    ]
+    texts += ["x y z", "x y", "own\nx y z\nlines", "x y"]
+    found = by_id(remove_repeated_lines(documents(spark, enumerate(texts)), passage_words=3))
+    assert [found[i].text for i in range(60, 64)] == ["x y z", "x y", "own\nlines", "x y"]
+    for doc_id, expected in enumerate(brute_force(texts, 2, passage_words=3)):
+        assert (found[doc_id].text, found[doc_id].n_removed_lines) == expected
+
+
 def test_a_very_long_text_reports_its_maximal_runs(spark):
     lines = [f"line {number}" for number in range(30_000)]
     copy = ["new", *lines[100:111], "newer", lines[5]]
