@@ -65,6 +65,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared scratch space, which is removed when the block ends."""
+    files = Files(spark, _shared_folder(spark))
+    folder = files.new_folder(_shared_folder(spark))
+    try:
+        yield folder
+    finally:
+        files.discard(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
@@ -79,14 +90,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a job that never ends leaves no copies."""
-    spark = rows.sparkSession
-    files = Files(spark, _shared_folder(spark))
-    folder = files.new_folder(_shared_folder(spark))
-    try:
+    with scratch_folder(rows.sparkSession) as folder:
         rows.write.mode("append").parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        files.discard(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
