@@ -3,13 +3,13 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenuremart.session import configure, scratch_dir
+from tenuremart.session import configure, scratch_dir, scratch_folder
 from tenuremart.sources.files import Files
 
 Store = Callable[[DataFrame], DataFrame]
@@ -41,23 +41,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     as soon as it is written. The tables themselves are removed when the block ends.
     """
     configure(spark)
-    parent = scratch_dir(spark, "steps")
-    files = Files(spark, parent)
-    folders = []
+    with ExitStack() as at_the_end:
 
-    def store(rows: DataFrame) -> DataFrame:
-        folders.append(folder := files.new_folder(parent))
-        rows.write.mode("append").option("compression", "zstd").parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
+        def store(rows: DataFrame) -> DataFrame:
+            folder = at_the_end.enter_context(scratch_folder(spark))
+            rows.write.mode("append").option("compression", "zstd").parquet(folder)
+            return spark.read.schema(rows.schema).parquet(folder)
 
-    cleanup = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+        at_the_end.callback(spark.conf.set, SHUFFLE_CLEANUP, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
         yield store
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
-        for folder in folders:
-            files.discard(folder)
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
