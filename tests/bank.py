@@ -46,9 +46,11 @@ def write_sources(folder: Path, rows: dict[Source, list[tuple]]) -> str:
     return str(folder)
 
 
-def dirty_sources(seed: int, accounts: int = 60) -> dict[Source, list[tuple]]:
+def dirty_sources(
+    seed: int, accounts: int = 60, first_day: date = FIRST_DAY
+) -> dict[Source, list[tuple]]:
     """Random rows with nulls, ties, repeats, late loads, future dates and a hot account."""
-    rng = random.Random(seed)
+    rng, span = random.Random(seed), (AS_OF - first_day).days
     ids = [f"a{number}" for number in range(accounts)] + ODD_IDS
     users = [f"u{number}" for number in range(accounts // 2)] + ODD_IDS + ["not_informed", "z"]
 
@@ -56,14 +58,14 @@ def dirty_sources(seed: int, accounts: int = 60) -> dict[Source, list[tuple]]:
         return rng.choices(["a0", "never created", rng.choice(ids)], weights=[15, 2, 83])[0]
 
     def instant() -> datetime | None:
-        day = FIRST_DAY + timedelta(days=rng.randrange(0, 114, 3))
+        day = first_day + timedelta(days=rng.randrange(0, span + 10, 3))
         return None if rng.random() < 0.04 else datetime.combine(day, rng.choice(TIMES))
 
     def day() -> date | None:
-        return None if rng.random() < 0.02 else FIRST_DAY + timedelta(days=rng.randrange(107))
+        return None if rng.random() < 0.02 else first_day + timedelta(days=rng.randrange(span + 3))
 
     def loaded(when: date | None) -> date:
-        happened = date.fromordinal((when or FIRST_DAY).toordinal())
+        happened = date.fromordinal((when or first_day).toordinal())
         delay = rng.choice([0, 0, 0, 0, 1, 1, -1, 6, 7, 14, 15, 30, 31, 70])
         return min(happened + timedelta(days=delay), AS_OF)
 
