@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that this leaves blank."""
-    cleaned = remove_repeated_lines(_set_aside(docs))
+    """Delete every later copy of a line, and drop the documents that this leaves blank."""
+    cleaned = remove_repeated_lines(_set_aside(docs), min_lines=1)
     emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     kept = _restored(cleaned.where(~emptied), docs)
     if "n_chars" not in docs.columns:

@@ -31,8 +31,8 @@ def chat_formatting(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document without the runs of lines, and lines of 50 words or more, seen earlier."""
-    cleaned = remove_repeated_lines(read_table(spark, source_dir, "documents"))
+    """Each document without the lines that were seen earlier, however short they are."""
+    cleaned = remove_repeated_lines(read_table(spark, source_dir, "documents"), min_lines=1)
     return cleaned.select(
         "doc_id", "n_lines", "n_removed_lines", "longest_repeat", "removed_runs", "text"
     )

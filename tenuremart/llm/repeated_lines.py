@@ -18,7 +18,8 @@ def remove_repeated_lines(
     """Delete every run of at least `min_lines` lines that also starts earlier in the corpus.
 
     A line of `passage_words` words or more is a run by itself. So a copied paragraph goes, while
-    a heading or a greeting that many documents happen to share stays.
+    a heading or a greeting that many documents happen to share stays. With `min_lines=1`, every
+    later copy of a line goes, whatever its length.
 
     The corpus is ordered by `doc_id`, then by line. Lines end at line feeds and are identified
     by a 64-bit hash, without surrounding blanks. Blank lines neither count nor break a run, and
@@ -34,8 +35,12 @@ def remove_repeated_lines(
     """
     if min_lines < 1 or passage_words < 1:
         raise ValueError("min_lines and passage_words must be positive.")
+    lines = _lines(keyed_texts(docs), passage_words)
+    if min_lines == 1:
+        # Every line is a run by itself, so no words need counting.
+        lines = lines.withColumn("passage", F.lit(True))
     with scratch_tables(docs.sparkSession) as store:
-        lines = _shared_stretches(store(_lines(keyed_texts(docs), passage_words)), min_lines, store)
+        lines = _shared_stretches(store(lines), min_lines, store)
         prefixes = common_prefixes(suffix_array(lines, store), store)
         repeats = lines.join(prefix_intervals(prefixes, {1, min_lines}, store), "at")
         repeats = repeats.where((F.col("depth") == min_lines) | F.col("passage"))

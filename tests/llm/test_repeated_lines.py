@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tenuremart.llm import queries
 from tenuremart.llm.prefix_doubling import common_prefixes, suffix_array
 from tenuremart.llm.repeated_lines import remove_repeated_lines
@@ -100,10 +101,21 @@ def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
+def test_the_query_and_the_stage_delete_lone_short_lines(spark, tmp_path):
+    footer = "All rights reserved."
+    texts = [f"one\n{footer}", f"two\n{footer}\nthree", footer, "Yes.\nfour\nYes."]
+    kept = {0: texts[0], 1: "two\nthree", 3: "Yes.\nfour"}
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = queries.line_dedup(spark, str(tmp_path))
+    assert dict(cleaned.select("doc_id", "text").collect()) == kept | {2: ""}
+    assert dict(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()) == kept
+
+
 def test_the_query_on_sample_documents_runs_no_python(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
     cleaned = queries.line_dedup(spark, sample_dir)
     found = by_id(cleaned)
-    expected = [text for text, _ in brute_force([doc.text for doc in docs], 2)]
+    expected = [text for text, _ in brute_force([doc.text for doc in docs], 1)]
     assert [found[doc.doc_id].text for doc in docs] == expected
     assert "Python" not in plan_of(cleaned) and "Arrow" not in plan_of(cleaned)
