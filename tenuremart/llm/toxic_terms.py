@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tenuremart.llm import arrays
 from tenuremart.llm.runtime import Store
 from tenuremart.llm.words import Words, alphanumeric, split_words
-from tenuremart.operators.rows import stack
 
 # Symbols that are written inside words to slip past filters, and the letters they stand for.
 MASKS = "@$*"
@@ -70,12 +69,13 @@ def terms_of(spellings: pa.Array) -> pa.Array:
     return pa.concat_arrays([*(pc.utf8_slice_codeunits(whole, 0, n) for n in STEM_LENGTHS), whole])
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_terms: int, store: Store) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int, store: Store) -> list[Lexicon]:
     """One lexicon without each `fold` of the examples (`text`, `toxic`), and last one from all.
 
     A term weighs the lower confidence bound of the toxic share among its uses. That alone would
     admit every rare word of a much-copied toxic text, so each toxic text votes for its heaviest
-    few terms, and a term without votes is dropped as explained by others.
+    few terms, and a term without votes is dropped as explained by others. Every term that is
+    heavy enough stands for the vote, and every elected one is kept.
     """
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
 
@@ -91,11 +91,7 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int, store: Store
     weights = counts.groupBy("term").agg(per_lexicon.alias("all"))
     weights = weights.select("term", F.posexplode("all").alias("fold", "weight"))
     weights = store(weights.where(F.col("weight") > base_rate + (1 - base_rate) / 5))
-    heaviest = stack(
-        weights.where(F.col("fold") == fold).orderBy(F.desc("weight"), "term").limit(max_terms)
-        for fold in range(folds + 1)
-    ).toArrow()
-    heaviest = heaviest.sort_by([("weight", "descending"), ("term", "ascending")])
+    heaviest = weights.toArrow().sort_by([("weight", "descending"), ("term", "ascending")])
     tables = [heaviest.filter(pc.field("fold") == fold) for fold in range(folds + 1)]
     candidates = [Lexicon(t["term"].combine_chunks(), t["weight"].to_numpy()) for t in tables]
 

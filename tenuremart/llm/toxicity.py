@@ -37,7 +37,6 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
     folds: int = 4,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1.
@@ -58,7 +57,7 @@ def train_toxicity_model(
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
     with scratch_tables(docs.sparkSession) as store:
         examples = store(examples)
-        lexicons = learn_lexicons(examples, folds, max_terms, store)
+        lexicons = learn_lexicons(examples, folds, store)
         table = _features_out_of_fold(examples, lexicons).toArrow().sort_by("doc_id")
 
     rows = arrays.matrix_of(table["features"].combine_chunks(), len(FEATURES), np.float32)

@@ -81,6 +81,18 @@ def test_new_slang_is_learned_but_not_the_other_words_of_a_copied_text(spark, mo
         assert (row.toxicity >= 0.5) == (row.doc_id < 20)
 
 
+def test_a_light_term_is_learned_behind_very_many_heavier_ones(spark):
+    chance, slang = random.Random(4), "zwyxtuvrsq"
+    # The words of these much-copied texts have some 28,000 stems, all heavier than the slang.
+    words = ["".join(chance.sample("abcdefghijklmnop", 10)) for _ in range(4000)]
+    toxic = [" ".join(words[i::20]) for i in range(20)] * 12 + [f"{slang} {i}" for i in range(6)]
+    texts = toxic + [f"quiet words {i}" for i in range(800)]
+    marks = labels(spark, [(i, int(i < len(toxic))) for i in range(len(texts))])
+    lexicon = train_toxicity_model(documents(spark, enumerate(texts)), marks).lexicon
+    assert lexicon.best_terms(pa.array([slang]))[1] == pytest.approx([0.6])
+    assert len(lexicon.terms) < 100
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long_text = "calm words " * 200_000
     texts = [None, "", "", long_text, long_text + abusive(random.Random(2)) * 8_000]
