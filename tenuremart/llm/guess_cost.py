@@ -7,8 +7,8 @@ Costs are in bits, so they add up. See Wheeler, "zxcvbn: low-budget password str
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, count
 from typing import NamedTuple
 
 # Words that passwords and placeholders are most often made of, the commonest first.
@@ -65,12 +65,18 @@ class Segment(NamedTuple):
 
 
 class GuessModel:
-    """An attacker who knows the usual patterns, and these words in order of their frequency."""
+    """An attacker who knows the usual patterns, and these words in order of their frequency.
 
-    def __init__(self, ranked_words: Iterable[str] = ()):
+    An excerpt of a dictionary is given as a mapping from each word to its rank, counted from zero.
+    """
+
+    def __init__(self, ranked_words: Iterable[str] | Mapping[str, int] = ()):
+        is_excerpt = isinstance(ranked_words, Mapping)
+        ranks = ranked_words.items() if is_excerpt else zip(ranked_words, count())
+        later = ((word, len(PASSWORD_WORDS) + rank) for word, rank in ranks)
         self.words: dict[str, tuple[str, float]] = {}
-        for rank, word in enumerate(chain(PASSWORD_WORDS, ranked_words), start=1):
-            self.words.setdefault(word.translate(TO_PLAIN), (word, math.log2(rank)))
+        for word, rank in chain(zip(PASSWORD_WORDS, count()), later):
+            self.words.setdefault(word.translate(TO_PLAIN), (word, math.log2(rank + 1)))
         self.beginnings = {word[:stop] for word in self.words for stop in range(1, len(word) + 1)}
 
     def bits(self, value: str) -> float:

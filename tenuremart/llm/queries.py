@@ -14,7 +14,7 @@ from tenuremart.llm.languages import identify_languages, train_language_model
 from tenuremart.llm.near_duplicates import group_near_duplicates
 from tenuremart.llm.repeated_lines import remove_repeated_lines
 from tenuremart.llm.repeated_spans import remove_repeated_spans
-from tenuremart.llm.secret_scan import SHAPES, common_words, find_secrets
+from tenuremart.llm.secret_scan import SHAPES, find_secrets, word_ranks
 from tenuremart.llm.similar_vectors import group_similar_vectors
 from tenuremart.llm.tokenization import decode_ids, default_model_path, encode_texts
 from tenuremart.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
@@ -102,7 +102,7 @@ def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     docs = read_table(spark, source_dir, "documents")
-    return find_secrets(docs, common_words(docs)).select(
+    return find_secrets(docs, word_ranks(docs)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES],
         F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),

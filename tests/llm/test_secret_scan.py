@@ -5,6 +5,7 @@ import math
 import random
 import re
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tenuremart.llm import queries
 from tenuremart.llm.guess_cost import SEGMENT_BITS, GuessModel, alphabet_size
-from tenuremart.llm.secret_scan import SHAPES, common_words, find_secrets
+from tenuremart.llm.secret_scan import SHAPES, common_words, find_secrets, word_ranks
 from tests.llm.corpus import assert_passed_through, by_id, documents, with_clashing_columns
 
 FRAGMENTS = ["H0rse", "1987", "12", "asdf", "ab", "abc", "!", "é"]
@@ -93,6 +94,32 @@ def test_guess_costs_tell_credentials_from_placeholders(spark):
         assert [(s.kind, row.text[s.start : s.stop]) for s in row.secrets] == cases[row.text]
 
 
+def test_the_query_prices_the_rarest_word_by_its_rank(spark, tmp_path):
+    frequent = list(map("".join, product("bcdfghjk", repeat=5)))
+    texts = [" ".join([*frequent, "pwd"] * 2), "marzipanwolke", "pwd=M@rzipanwolke"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_scan(spark, str(tmp_path)))[2]
+    assert found.spans == "weak:4:17"
+    attacker = GuessModel([*frequent, "pwd", "marzipanwolke"])
+    assert found.least_guess_bits == attacker.bits("M@rzipanwolke")
+
+
+def test_a_joined_dictionary_gives_the_costs_of_a_listed_one(spark):
+    chance = random.Random(1)
+    parts = [*FRAGMENTS, "Straße", "b@ttery", "пароль", "🦜", "token", " pwd="]
+    texts = [f"pwd={''.join(chance.choices(parts, k=8))}" for _ in range(200)]
+    texts += ["horse battery straße пароль", texts[0], None, ""]
+    docs = documents(spark, [(None, text) for text in texts])
+    docs = with_clashing_columns(docs, "candidates", "key", "known")
+    joined, listed = (
+        find_secrets(docs, words).orderBy("text").collect()
+        for words in (word_ranks(docs), common_words(docs))
+    )
+    assert_passed_through(joined)
+    assert joined == listed and len(joined) == len(texts)
+    assert find_secrets(docs.limit(0), word_ranks(docs.limit(0))).collect() == []
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_value = "".join(random.Random(0).choices("XYZxyz+/", k=30_000))
     texts = [None, "", "", "word " * 500_000 + f"secret={long_value}"]
