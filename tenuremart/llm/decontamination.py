@@ -13,7 +13,7 @@ from tenuremart.llm.frames import KEY, join_findings, keyed_texts, text_or_empty
 from tenuremart.llm.runtime import Store, prepare_workers, scratch_tables
 from tenuremart.llm.string_tiling import Tile, greedy_tiles
 from tenuremart.llm.words import alphanumeric, split_words
-from tenuremart.operators.rows import stack
+from tenuremart.operators.rows import join_skewed
 from tenuremart.session import materialize
 
 MATCH_SCHEMA = (
@@ -22,6 +22,9 @@ MATCH_SCHEMA = (
 )
 TILES = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int32())))
 
+# A frequent seed is salted so that about this many of its pairs of text and item share a join key.
+PAIRS_PER_SALT = 10_000
+
 
 def flag_contamination(
     docs: DataFrame,
@@ -36,8 +39,9 @@ def flag_contamination(
     words in the `greedy_tiles` of at least `min_words` that it has with the document. Adds
     `benchmark_matches` (item, coverage and tiles, counted in words) and `contaminated`.
 
-    Documents are joined to an index of the items' seeds where they lie. The index is broadcast,
-    so a benchmark of more than `shard_bytes` is taken a shard at a time, with the same result.
+    A benchmark of less than `shard_bytes` is broadcast as an index of its seeds, and documents are
+    searched where they lie. A larger one stays distributed and is joined to the documents by seed,
+    with the same result. Finding the matches then takes two scans, whatever the benchmark's size.
 
     Null and empty texts match nothing, and neither do items of fewer than `min_words` words.
     Repeated items count once, repeated documents get equal results, and ids may be null.
@@ -73,14 +77,13 @@ def _matches(
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         items = store(items.distinct())
-        shards = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // shard_bytes + 1
-        found = []
-        for shard in range(shards):
-            own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-            found.append(_search(texts, SeedIndex(own.toArrow(), min_words), min_coverage, store))
+        if (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) < shard_bytes:
+            found = _search(texts, SeedIndex(items.toArrow(), min_words), min_coverage, store)
+        else:
+            found = _search_by_join(texts, items, min_words, min_coverage, store)
         match = F.struct("item_id", "coverage", "tiles")
         listed = F.sort_array(F.collect_set(match)).alias("benchmark_matches")
-        return materialize(stack(found).groupBy(*KEY).agg(listed), "benchmark-matches")
+        return materialize(found.groupBy(*KEY).agg(listed), "benchmark-matches")
 
 
 def _search(texts: DataFrame, index: "SeedIndex", min_coverage: float, store: Store) -> DataFrame:
@@ -100,6 +103,69 @@ def _search(texts: DataFrame, index: "SeedIndex", min_coverage: float, store: St
         shared.destroy()
 
 
+def _search_by_join(
+    texts: DataFrame, items: DataFrame, width: int, min_coverage: float, store: Store
+) -> DataFrame:
+    """Tile the pairs whose shared seeds cover enough. Tiles can never cover more than seeds."""
+
+    def tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.text_blocks(batches):
+            sides = (_Seeded(block[name], width) for name in ("item_text", "text"))
+            coverages, tiles = map(list, zip(*_tile_pairs(*sides)))
+            columns = {name: block[name] for name in (*KEY, "item_id")} | {"coverage": coverages}
+            yield pa.record_batch(columns | {"tiles": pa.array(tiles, TILES)})
+
+    texts = texts.withColumn("doc", F.xxhash64("text"))
+    items = store(items.withColumn("item", F.monotonically_increasing_id()))
+    seeds = _seeds(texts, "doc", width).select("doc", "seed")
+    shared = _join_seeds(seeds, store(_seeds(items, "item", width)), store)
+    places = F.flatten(F.collect_list(F.sequence("start", F.col("start") + width - 1)))
+    pairs = shared.groupBy("doc", "item", "words").agg(F.size(F.array_distinct(places)).alias("n"))
+    pairs = store(pairs.where(F.col("n") / F.col("words") >= min_coverage).select("doc", "item"))
+    pairs = pairs.join(items.withColumnRenamed("text", "item_text"), "item").join(texts, "doc")
+    return pairs.mapInArrow(tile, MATCH_SCHEMA).where(F.col("coverage") >= min_coverage)
+
+
+def _seeds(texts: DataFrame, key: str, width: int) -> DataFrame:
+    """Each `seed` with its `start`, and the `key` and number of `words` of its text."""
+
+    def list_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.text_blocks(batches):
+            seeded = _Seeded(block["text"], width)
+            starts, owners = seeded.whole(np.arange(len(seeded.seeds)))
+            yield pa.record_batch(
+                {
+                    key: block[key].take(owners),
+                    "seed": seeded.seeds[starts].view(np.int64),
+                    "start": starts - seeded.offsets[owners],
+                    "words": np.diff(seeded.offsets)[owners],
+                }
+            )
+
+    schema = f"{key} long, seed long, start long, words long"
+    return texts.select(key, "text").mapInArrow(list_seeds, schema)
+
+
+def _join_seeds(seeds: DataFrame, postings: DataFrame, store: Store) -> DataFrame:
+    """Pair each `doc` with the postings of its seeds. Those of a frequent seed go to every salt."""
+    hits = store(join_skewed(seeds, postings.groupBy("seed").count(), ["seed"], "inner").distinct())
+    needed = F.least(F.count("*"), F.ceil(F.sum("count") / PAIRS_PER_SALT))
+    salts = store(hits.groupBy("seed").agg(needed.alias("salts")))
+    hits = hits.join(salts, "seed").select("doc", "seed", F.pmod("doc", "salts").alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return hits.join(postings.join(salts, "seed").withColumn("salt", every_salt), ["seed", "salt"])
+
+
+def _tile_pairs(items: "_Seeded", docs: "_Seeded") -> Iterator[tuple[float, list[Tile]]]:
+    """The coverage and tiles of each item in the text of the same number."""
+    for item, text in zip(pairwise(items.offsets), pairwise(docs.offsets)):
+        item, text = slice(*item), slice(*text)
+        shared = np.flatnonzero(np.isin(docs.seeds[text], items.seeds[item]))
+        shared = shared[text.start + shared + docs.width <= text.stop]
+        tiles = _tiles_around(items.tokens[item], docs.tokens[text], shared, docs.width)
+        yield sum(tile.length for tile in tiles) / (item.stop - item.start), tiles
+
+
 class _Seeded:
     """The hashed words of some texts, and the hash of the seed that starts at each word."""
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenuremart.llm import queries
+from tenuremart.llm import decontamination, queries
 from tenuremart.llm.decontamination import drop_contaminated, flag_contamination
 from tenuremart.llm.string_tiling import greedy_tiles
 from tenuremart.session import small_frame
@@ -61,6 +61,23 @@ def test_every_match_over_a_tiny_vocabulary(spark, shard_bytes):
         assert found[doc_id].benchmark_matches == [match for match in matches if match[1] >= 0.5]
 
 
+def test_a_large_benchmark_is_joined_without_being_fetched(spark, monkeypatch):
+    chance, opening = random.Random(2), "which of the following is true"
+    items = [f"{opening} {prose(chance, 10)}" for _ in range(30)]
+    texts = [f"{prose(chance, 20)} {item if i % 2 else opening}" for i, item in enumerate(items)]
+    docs = documents(spark, [*enumerate(texts), (1, texts[1]), (None, items[0]), (2, None)])
+    tests = benchmark(spark, [*enumerate(items), (1, items[1]), (None, items[0]), (3, None)])
+    expected = flag_contamination(docs, tests).orderBy("doc_id", "text").collect()
+    assert sum(row.contaminated for row in expected) == 17
+
+    monkeypatch.setattr(type(tests), "toArrow", lambda _: pytest.fail("A table was fetched."))
+    assert drop_contaminated(docs, tests, shard_bytes=500).count() == 16
+    assert flag_contamination(docs.limit(0), tests, shard_bytes=500).collect() == []
+    monkeypatch.setattr(decontamination, "PAIRS_PER_SALT", 100)
+    salted = flag_contamination(docs, tests, shard_bytes=500)
+    assert salted.orderBy("doc_id", "text").collect() == expected
+
+
 def test_reordered_passages_are_caught_and_shared_phrases_are_not(spark):
     chance = random.Random(1)
     clauses = [prose(chance, 5) for _ in range(6)]
