@@ -29,7 +29,7 @@ def by_shape(text):
         ("hex", re.finditer("[0-9a-f]+", text), 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, matches, group, least in scans
         for match in matches
         if len(match[group]) >= least
@@ -81,14 +81,21 @@ def test_shapes_are_found_as_the_plain_scans_find_them(spark):
         assert [s[:3] for s in found[doc_id].secrets if s.kind in SHAPES] == by_shape(text)
 
 
+def test_an_assignment_is_reported_whole_but_judged_by_its_value(spark):
+    texts = ['🦜 Token = "0123456789abcdef"', "password = 'elevenchars'"]
+    found = by_id(find_secrets(documents(spark, enumerate(texts))))
+    spans = [[s[:3] for s in found[n].secrets if s.kind in SHAPES] for n in range(2)]
+    assert spans == [[("assign", 2, 27), ("hex", 11, 27)], []]
+
+
 def test_guess_costs_tell_credentials_from_placeholders(spark):
     cases = {
         "pwd=Xq7#vL9!rT2w": [("strong", "Xq7#vL9!rT2w")],
         "é: my password is Dragon24.12.99.": [("weak", "Dragon24.12.99")],
         "db://app:x8Kq2Lp0Zr4T@host/": [("strong", "x8Kq2Lp0Zr4T")],
         "password: changeme, secret = 'xxxxxxxx', the password is required": [],
-        "token=your_token_here": [("assign", "your_token_here"), ("weak", "your_token_here")],
-        "token=passwordpassword": [("assign", "passwordpassword")],
+        "token=your_token_here": [("assign", "token=your_token_here"), ("weak", "your_token_here")],
+        "token=passwordpassword": [("assign", "token=passwordpassword")],
     }
     for row in find_secrets(documents(spark, enumerate(cases)), ["required"]).collect():
         assert [(s.kind, row.text[s.start : s.stop]) for s in row.secrets] == cases[row.text]
@@ -128,7 +135,7 @@ def test_odd_rows_and_clashing_columns(spark):
     found = find_secrets(docs).collect()
     assert_passed_through(found)
     spans = sorted([secret[:3] for secret in row.secrets] for row in found)
-    assert spans == [[], [], [], [(kind, 2_500_007, 2_530_007) for kind in ("assign", "strong")]]
+    assert spans == [[], [], [], [("assign", 2_500_000, 2_530_007), ("strong", 2_500_007, 2_530_007)]]
 
 
 def test_an_empty_table(spark):
