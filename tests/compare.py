@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.bank import SOURCES
 
 INSTANT = pa.timestamp("us", tz="UTC")
+CORPUS_TABLES = ("documents", "embeddings")
 
 
 def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -36,6 +38,9 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
         database.sql("SET TimeZone = 'UTC'")
         for source in SOURCES:
             database.sql(f"CREATE VIEW {source.name} AS FROM '{source.path(source_dir)}'")
+        for name in CORPUS_TABLES:
+            if (path := Path(source_dir, f"{name}.parquet")).exists():
+                database.sql(f"CREATE VIEW {name} AS FROM '{path}'")
         table = database.sql(statement).to_arrow_table()
     types = {f.name: INSTANT if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
     return table.cast(pa.schema(types))
