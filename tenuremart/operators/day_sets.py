@@ -65,19 +65,12 @@ def from_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def to_days(sets: DataFrame, keys: Sequence[str], day: str, *, arranged: bool = False) -> DataFrame:
     """One row for every day of every set.
 
-    `arranged` rows are ready to be written by date: each task has few dates, with their keys in
-    order. For that the sets are shuffled and sorted in pieces of eight days, while still small.
+    `arranged` rows are ready to be written by date: each task has few months, with their keys in
+    order. For that the sets are shuffled and sorted while still small.
     """
-    pieces = (
-        sets.withColumn("_skipped", F.explode(F.lit([0, 8, 16, 24])))
-        .withColumn("_first", F.date_add("month", "_skipped"))
-        .withColumn("days", F.expr("(days >> _skipped) & 255"))
-        .where("days != 0")
-    )
     if arranged:
-        pieces = pieces.hint("rebalance", "_first").sortWithinPartitions(*keys)
-    days = _each_day(pieces, ["days"], length=8)
-    return days.select(F.date_add("_first", "_offset").alias(day), *keys)
+        sets = sets.hint("rebalance", "month").sortWithinPartitions("month", *keys)
+    return _each_day(sets, ["days"]).select(F.date_add("month", "_offset").alias(day), *keys)
 
 
 def between(sets: DataFrame, first: Column | date | None, last: Column | date | None) -> DataFrame:

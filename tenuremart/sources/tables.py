@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenuremart.functions.dates import is_between
 from tenuremart.operators.rows import differing_rows, join_skewed, stack, without_keys
-from tenuremart.session import cached, concurrently, configure, scratch_dir, small_frame
+from tenuremart.session import (
+    COMPACT_PARQUET,
+    cached,
+    concurrently,
+    configure,
+    scratch_dir,
+    small_frame,
+)
 from tenuremart.sources.files import Files
 from tenuremart.sources.relation import Partition, Relation
 
@@ -28,6 +35,13 @@ DESCRIPTION_FILE = "_description.json"
 MARKS_FILE = "_marks.json"
 NAMES_FILE = "_published_as"
 
+# A task that writes many days side by side holds a row group and a page for each of them.
+SMALL_BUFFERS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size": str(64 * 2**10),
+    "parquet.dictionary.page.size": str(64 * 2**10),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -146,7 +160,7 @@ class Table:
         """Replace the whole table by rows that do not depend on it.
 
         The old rows stay until the new ones are completely written. Rows that are already
-        `arranged`, each task holding few dates, are not shuffled again.
+        `arranged`, each task holding few months in key order, are not shuffled or sorted again.
         """
         self.recover()
         if not self.exists():
@@ -242,7 +256,7 @@ class Table:
             self._write(rows, "overwrite", arranged=arranged, partitionOverwriteMode="dynamic")
             return
         folder = self._files.new_folder(self._staging)
-        self._conform(rows).write.parquet(f"{folder}/rows")
+        self._conform(rows).write.options(**COMPACT_PARQUET).parquet(f"{folder}/rows")
         emptied = overwritten - self.partitions_of(self._staged(folder)) if may_empty else ()
         self._files.write_text(f"{folder}/emptied", "\n".join(map(self._folder, emptied)))
         self._files.write_text(f"{folder}/ready", "")
@@ -276,16 +290,21 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, *, arranged: bool = False, **options: str) -> None:
         rows, folder = self._conform(rows), self._layout.name
         rows = rows.withColumn(folder, self._layout.of_rows())
-        if self._layout.grain != "whole" and not arranged:
-            # Rebalancing gives a small day one file, and shares a heavy day among many tasks.
-            rows = rows.hint("rebalance", folder)
-        rows = rows.sortWithinPartitions(folder, *self.relation.cluster_by)
+        options |= COMPACT_PARQUET
+        if arranged:
+            options |= SMALL_BUFFERS
+        else:
+            rows = self._rebalanced(rows).sortWithinPartitions(folder, *self.relation.cluster_by)
         if self._on_write:
             rows = self._on_write(self.relation, rows)
         rows.write.mode(mode).options(**options).partitionBy(folder).parquet(self.path)
         self._describe()
         self._update_catalog()
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file, and shares a heavy day among many tasks."""
+        return rows if self._layout.grain == "whole" else rows.hint("rebalance", self._layout.name)
+
     def _describe(self) -> None:
         if not self.exists():
             comments = {field.name: field.metadata.get("comment") for field in self.relation.schema}

@@ -1,16 +1,18 @@
 """Tables with a row per day and key are moved as months, never as single days."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenuremart.columns import DAY, USER
 from tenuremart.models import relations
+from tenuremart.operators import day_sets
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.tables import Warehouse
 from tests.bank import jan
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 USERS, DAYS = 2_000, 40
 
@@ -63,3 +65,26 @@ def test_repeated_and_undated_rows_pair_off_one_to_one(spark, tmp_path):
     ]
     compared = compare_stores(*stores_of(tmp_path, *sides)).drop("relation_name")
     assert_rows(compared, [(jan(1), 3, 2, 0, 1), (None, 1, 2, 1, 0), (jan(32), 1, 2, 1, 0)])
+
+
+def watched(warehouse):
+    """The same warehouse, and the plan of the latest write to each of its relations."""
+    plans = {}
+
+    def note(relation, rows):
+        plans[relation] = plan_of(rows)
+        return rows
+
+    return Warehouse(warehouse.spark, warehouse.root, note), plans
+
+
+def test_arranged_days_are_stored_compactly_without_being_sorted(open_users, warehouse):
+    warehouse, plans = watched(warehouse)
+    keys = [USER, "written_on"]
+    rows = day_sets.to_days(day_sets.from_days(open_users, keys, DAY), keys, DAY, arranged=True)
+    table = warehouse[relations.INT_OPEN_USERS].replace(rows, arranged=True)
+    assert "Sort" not in plans[table.relation].split("Generate")[0]
+    assert sum(f.stat().st_size for f in Path(table.path).rglob("*.parquet")) < 20 * USERS * DAYS
+    assert_rows(table.read(), open_users)
+    users = [row[USER] for row in table.read_partitions([jan(9)]).collect()]
+    assert users == sorted(users)
