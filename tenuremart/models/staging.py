@@ -5,9 +5,9 @@ which collapses repeated rows before the shuffle.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, TYPE, USER
+from tenuremart.operators import day_sets
 from tenuremart.operators.rows import keep_least
 
 
@@ -29,4 +29,4 @@ def stage_reopened(reopened: DataFrame) -> DataFrame:
 
 def stage_transactions(transactions: DataFrame) -> DataFrame:
     """One row per date and account. Reports are running counts, so the largest holds."""
-    return transactions.groupBy("date", ACCOUNT).agg(F.max(COUNT).alias(COUNT))
+    return day_sets.largest_per_day(transactions, [ACCOUNT], "date", COUNT)

@@ -73,6 +73,22 @@ def to_days(sets: DataFrame, keys: Sequence[str], day: str, *, arranged: bool =
     return _each_day(sets, ["days"]).select(F.date_add("month", "_offset").alias(day), *keys)
 
 
+def largest_per_day(rows: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+    """The largest `value` of each day and key, with nulls counting as equal.
+
+    It is shuffled as one row per key and month, and the days of that row come out together.
+    """
+    offset = F.zeroifnull(F.dayofmonth(day) - 1)
+    placed = rows.select(*keys, value, month_of(day).alias("month"), offset.alias("_offset"))
+    slots = [F.when(F.col("_offset") == n, F.col(value)) for n in range(day_masks.LONGEST_MONTH)]
+    months = placed.groupBy(*keys, "month").agg(
+        F.expr("bit_or(1L << _offset) AS days"), F.array(*map(F.max, slots)).alias(value)
+    )
+    return _each_day(months, ["days"]).select(
+        F.date_add("month", "_offset").alias(day), *keys, F.get(value, "_offset").alias(value)
+    )
+
+
 def between(sets: DataFrame, first: Column | date | None, last: Column | date | None) -> DataFrame:
     """Keep the days from `first` to `last`, both included. A null bound is no bound."""
     allowed = day_masks.span_mask("month", F.lit(first).cast("date"), F.lit(last).cast("date"))

@@ -98,6 +98,12 @@ class Relation:
         """Whether one of its own columns, a date, partitions it."""
         return self.partitioning.grain == "day"
 
+    @property
+    def is_daily_by_key(self) -> bool:
+        """Whether it has a row per day and `cluster_by` key, so that keys recur day after day."""
+        day_and_key = (self.partitioning.column, *self.cluster_by)
+        return self.is_daily and bool(self.cluster_by) and self.key == day_and_key
+
     def lies_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row falls into one of these partitions."""
         name = F.coalesce(self.partitioning.of_rows().cast("string"), F.lit(str(None)))

@@ -17,7 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenuremart.functions.dates import is_between
+from tenuremart.functions.dates import is_between, month_of
 from tenuremart.operators.rows import differing_rows, join_skewed, stack, without_keys
 from tenuremart.session import (
     COMPACT_PARQUET,
@@ -303,6 +303,10 @@ class Table:
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small day one file, and shares a heavy day among many tasks."""
+        if self.relation.is_daily_by_key:
+            # A key's days stay next to each other, so compression ships its id once a month.
+            rows = rows.withColumn("_month", month_of(self._layout.column))
+            return rows.hint("rebalance", "_month").drop("_month")
         return rows if self._layout.grain == "whole" else rows.hint("rebalance", self._layout.name)
 
     def _describe(self) -> None:

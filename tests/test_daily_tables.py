@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tenuremart.columns import DAY, USER
+from tenuremart.columns import ACCOUNT, COUNT, DAY, USER
 from tenuremart.models import relations
+from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.tables import Warehouse
@@ -88,3 +89,17 @@ def test_arranged_days_are_stored_compactly_without_being_sorted(open_users, war
     assert_rows(table.read(), open_users)
     users = [row[USER] for row in table.read_partitions([jan(9)]).collect()]
     assert users == sorted(users)
+
+
+def test_transactions_are_staged_without_shuffling_days(open_users, largest_shuffle):
+    counts = open_users.select(DAY, USER, F.dayofyear(DAY)).toDF("date", ACCOUNT, COUNT)
+    staged = stage_transactions(counts)
+    assert largest_shuffle(staged) < USERS * DAYS / 4
+    assert_rows(staged, counts)
+
+
+def test_staging_by_month_keeps_nulls_and_negative_counts(spark):
+    kept = [(None, "a", 2), (None, None, None), (jan(31), None, -1), (jan(1), "a", None)]
+    rows = [*kept, (None, "a", 1), (jan(31), None, -2), (jan(31), None, None)]
+    counts = spark.createDataFrame(rows, relations.STG_TRANSACTIONS.columns)
+    assert_rows(stage_transactions(counts), kept)
