@@ -16,6 +16,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenuremart.functions.dates import is_between, month_of
 from tenuremart.operators.rows import differing_rows, join_skewed, stack, without_keys
@@ -35,6 +36,9 @@ DESCRIPTION_FILE = "_description.json"
 MARKS_FILE = "_marks.json"
 NAMES_FILE = "_published_as"
 
+# Bounds the plan of a read that keeps files together. Beyond it, a branch takes several tasks.
+MAX_READ_BRANCHES = 256
+
 # A task that writes many days side by side holds a row group and a page for each of them.
 SMALL_BUFFERS = {
     "parquet.block.size": str(4 * 2**20),
@@ -338,7 +342,8 @@ class Table:
         if not folders:
             return small_frame(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        rows = reader.parquet(*folders)
+        return (_as_written(rows) if self.relation.is_daily_by_key else rows).select(*schema.names)
 
     def _scan_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         return self._scan([f"{self.path}/{self._folder(partition)}" for partition in partitions])
@@ -352,3 +357,17 @@ class Table:
     def _partitions_for(self, keys: DataFrame) -> set[Partition]:
         is_by_key = self._layout.column in keys.columns
         return self.partitions_of(keys) if is_by_key else self.partitions()
+
+
+def _as_written(scan: DataFrame) -> DataFrame:
+    """Read in one task the files that one task wrote. They bear the same name in each day's folder.
+
+    Those hold all days of some keys in a month, which an aggregate can then collapse before it
+    shuffles. Left alone, Spark deals files out by size, and a task rarely meets a key twice.
+    """
+    names = sorted({path.rpartition("/")[2] for path in scan.inputFiles()})
+    if len(names) < 2:
+        return scan
+    groups = filter(None, (names[n::MAX_READ_BRANCHES] for n in range(MAX_READ_BRANCHES)))
+    file_name = F.col("_metadata.file_name")
+    return stack(scan.where(file_name.isin(group)).coalesce(len(group)) for group in groups)

@@ -103,3 +103,9 @@ def test_staging_by_month_keeps_nulls_and_negative_counts(spark):
     rows = [*kept, (None, "a", 1), (jan(31), None, -2), (jan(31), None, None)]
     counts = spark.createDataFrame(rows, relations.STG_TRANSACTIONS.columns)
     assert_rows(stage_transactions(counts), kept)
+
+
+def test_the_days_of_a_month_are_read_in_the_task_that_has_their_user(open_users, warehouse):
+    stored = warehouse[relations.INT_OPEN_USERS].replace(open_users).read()
+    placed = stored.select(USER, F.month(DAY), F.spark_partition_id())
+    assert placed.distinct().count() == 2 * USERS
