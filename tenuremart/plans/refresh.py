@@ -76,8 +76,8 @@ def refresh_open_users(
         return
     boundary = as_of - timedelta(days=repair_days)
     if replace_window:
-        window = open_users_daily(coverage, as_of, since=boundary)
-        table.replace_between(written_on(window, as_of), boundary)
+        window = open_users_daily(coverage, as_of, since=boundary, arranged=True)
+        table.replace_between(written_on(window, as_of), boundary, arranged=True)
     else:
         window = day_sets.from_spans(open_spans(coverage.rows(), as_of, since=boundary), [USER])
         _upsert_open_days(window, table, as_of)

@@ -211,13 +211,16 @@ class Table:
             self.rewrite(touched, combine(self.read_partitions(touched), batch), may_empty=False)
         return touched
 
-    def replace_between(self, rows: DataFrame, first: date, last: date | None = None) -> None:
+    def replace_between(
+        self, rows: DataFrame, first: date, last: date | None = None, *, arranged: bool = False
+    ) -> None:
         """Make the days `first` to `last` hold exactly `rows`, even where a day becomes empty."""
         self.recover()
         in_range = is_between(self._layout.column, first, last)
         with cached(self._conform(rows).where(in_range)) as rows:
             touched = self.partitions_between(first, last) | self.partitions_of(rows)
-            self.rewrite(touched, self.read_partitions(touched).where(~in_range).union(rows))
+            kept = self.read_partitions(touched).where(~in_range)
+            self.rewrite(touched, kept.union(rows), arranged=arranged)
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make `rows` the content of some partitions, but leave those alone that have it."""

@@ -10,9 +10,11 @@ from tenuremart.columns import ACCOUNT, COUNT, DAY, USER
 from tenuremart.models import relations
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
+from tenuremart.plans.build import BuildOptions, build
 from tenuremart.quality.stores import compare_stores
+from tenuremart.sources.logs import CREATED, TRANSACTIONS
 from tenuremart.sources.tables import Warehouse
-from tests.bank import jan
+from tests.bank import jan, on_time
 from tests.compare import assert_rows, plan_of
 
 USERS, DAYS = 2_000, 40
@@ -109,3 +111,22 @@ def test_the_days_of_a_month_are_read_in_the_task_that_has_their_user(open_users
     stored = warehouse[relations.INT_OPEN_USERS].replace(open_users).read()
     placed = stored.select(USER, F.month(DAY), F.spark_partition_id())
     assert placed.distinct().count() == 2 * USERS
+
+
+@pytest.fixture
+def logs(logs_of):
+    created, used = on_time(("a", "u", "t", jan(1, 0))), on_time((jan(2), "a", 1))
+    return logs_of({CREATED: created, TRANSACTIONS: used})
+
+
+@pytest.fixture
+def built(logs, warehouse):
+    build(logs, warehouse, jan(3), BuildOptions(check=False))
+    return watched(warehouse)
+
+
+def test_a_replaced_window_of_open_users_is_not_shuffled_as_days(logs, built):
+    (warehouse, plans), relation = built, relations.INT_OPEN_USERS
+    build(logs, warehouse, jan(4), BuildOptions([relation.name], check=False, replace_window=True))
+    assert not re.search("Exchange|Sort", plans[relation])
+    assert_rows(warehouse[relation].read(), [(jan(day), "u", jan(4)) for day in range(1, 5)])
