@@ -33,8 +33,8 @@ def backfill(logs: Logs, warehouse: Warehouse, first: date, last: date, as_of: d
     transactions, coverage = logs[TRANSACTIONS], coverage_of(logs)
     with materialized(coverage.holders) as holders, materialized(coverage.runs) as runs:
         coverage = Coverage(holders, runs)
-        pairs = open_users_daily(coverage, as_of, since=first, until=last)
-        open_users.replace_between(written_on(pairs, as_of), first, last)
+        pairs = open_users_daily(coverage, as_of, since=first, until=last, arranged=True)
+        open_users.replace_between(written_on(pairs, as_of), first, last, arranged=True)
 
         started = _early_activity(transactions, coverage, first, last)
         days = metric_days(warehouse[DIM_DATE].read(), started, as_of)

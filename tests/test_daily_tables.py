@@ -10,6 +10,7 @@ from tenuremart.columns import ACCOUNT, COUNT, DAY, USER
 from tenuremart.models import relations
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
+from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.logs import CREATED, TRANSACTIONS
@@ -130,3 +131,9 @@ def test_a_replaced_window_of_open_users_is_not_shuffled_as_days(logs, built):
     build(logs, warehouse, jan(4), BuildOptions([relation.name], check=False, replace_window=True))
     assert not re.search("Exchange|Sort", plans[relation])
     assert_rows(warehouse[relation].read(), [(jan(day), "u", jan(4)) for day in range(1, 5)])
+
+
+def test_backfilled_open_users_are_not_shuffled_as_days(logs, built):
+    warehouse, plans = built
+    backfill(logs, warehouse, jan(1), jan(2), jan(3))
+    assert not re.search("Exchange|Sort", plans[relations.INT_OPEN_USERS])
