@@ -49,7 +49,8 @@ def refresh_activity(
     table, staged = warehouse[INT_ACTIVITY], warehouse[STG_TRANSACTIONS]
     if repair_days is not None and (last_run := table.marks().get("as_of")):
         since = min(date.fromisoformat(last_run), as_of) - timedelta(days=repair_days)
-        table.replace_between(user_activity_daily(staged.read_between(since), coverage), since)
+        window = user_activity_daily(staged.read_between(since), coverage, arranged=True)
+        table.replace_between(window, since, arranged=True)
     else:
         table.replace(user_activity_daily(staged.read(), coverage, arranged=True), arranged=True)
     table.set_marks({"as_of": as_of.isoformat()})

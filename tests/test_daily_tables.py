@@ -137,3 +137,11 @@ def test_backfilled_open_users_are_not_shuffled_as_days(logs, built):
     warehouse, plans = built
     backfill(logs, warehouse, jan(1), jan(2), jan(3))
     assert not re.search("Exchange|Sort", plans[relations.INT_OPEN_USERS])
+
+
+def test_a_repaired_window_of_activity_is_not_shuffled_as_days(logs, built):
+    (warehouse, plans), relation = built, relations.INT_ACTIVITY
+    options = BuildOptions([relation.name], check=False, activity_repair_days=2)
+    build(logs, warehouse, jan(4), options)
+    assert not re.search("Exchange|Sort", plans[relation])
+    assert_rows(warehouse[relation].read(), [(jan(2), "u")])
