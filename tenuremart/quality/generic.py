@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenuremart.operators import day_sets
 from tenuremart.operators.rows import count_by, join_skewed, stack, weight_of
 
 
@@ -23,6 +24,17 @@ def check_no_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_by(rows, keys, "row_count").where("row_count > 1")
 
 
+def check_no_duplicate_days(rows: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:
+    """`check_no_duplicates` on a day and keys that recur daily.
+
+    A key repeats a day only if it has more rows than days in the month. Just the months where some
+    key does are counted row by row.
+    """
+    sets = day_sets.tallied(keys, day, days=rows)
+    suspects = day_sets.join_inexact_months(rows, day, sets, "left_semi")
+    return check_no_duplicates(suspects, [day, *keys])
+
+
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The values that repeat, with their `row_count`. Nulls pass."""
     return check_no_duplicates(rows.where(F.isnotnull(column)), [column])

@@ -121,7 +121,10 @@ def _declared_checks() -> Iterator[Check | RowCheck]:
         yield from (not_null(table.name, column) for column in table.key)
     staged = [table for table in relations.RELATIONS.values() if table.layer == "stg"]
     for table in (*staged, *daily_tables):
-        rule = partial(generic.check_no_duplicates, keys=table.key)
+        if table.is_daily_by_key:
+            rule = partial(generic.check_no_duplicate_days, day=table.key[0], keys=table.key[1:])
+        else:
+            rule = partial(generic.check_no_duplicates, keys=table.key)
         yield Check(table.name, "no_duplicates", rule)
 
     history = relations.INT_HISTORY.name

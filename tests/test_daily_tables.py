@@ -12,6 +12,7 @@ from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
 from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build
+from tenuremart.quality.report import chosen_checks
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.logs import CREATED, TRANSACTIONS
 from tenuremart.sources.tables import Warehouse
@@ -145,3 +146,13 @@ def test_a_repaired_window_of_activity_is_not_shuffled_as_days(logs, built):
     build(logs, warehouse, jan(4), options)
     assert not re.search("Exchange|Sort", plans[relation])
     assert_rows(warehouse[relation].read(), [(jan(2), "u")])
+
+
+def test_only_months_with_repeats_are_counted_by_day(spark, open_users, largest_shuffle):
+    repeated = [(jan(70), "a"), (jan(70), None), (None, "a")]
+    rows = [*repeated, *repeated, (jan(71), "a"), (None, "b")]
+    stored = open_users.select(DAY, USER).union(spark.createDataFrame(rows, "day date, id string"))
+    [check] = chosen_checks([relations.INT_OPEN_USERS.name], ["no_duplicates"])
+    found = check.failing_rows(lambda _: stored)
+    assert largest_shuffle(found) < USERS * DAYS / 4
+    assert_rows(found, [(*key, 2) for key in repeated])
