@@ -25,6 +25,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def stack_by_key(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """`stack`, partitioned by keys that each have a bounded number of rows, such as one a day.
+
+    A key's rows enter the shuffle next to each other, so compression ships the key only once.
+    """
+    return stack(rows.sortWithinPartitions(*keys) for rows in frames).repartition(*keys)
+
+
 def keep_least(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the `order_by` values of its least row, with nulls sorting last.
 
@@ -58,8 +66,12 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(taken, same_key, "left_anti")
 
 
-def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows that the two frames do not hold equally often."""
-    signed = stack([left.withColumn("_sign", F.lit(1)), right.withColumn("_sign", F.lit(-1))])
+def differing_rows(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows that the two frames do not hold equally often.
+
+    With `keys`, the rows are brought together as in `stack_by_key`.
+    """
+    sides = [left.withColumn("_sign", F.lit(1)), right.withColumn("_sign", F.lit(-1))]
+    signed = stack_by_key(sides, keys) if keys else stack(sides)
     balance = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_sign"))
     return balance.where(F.col("_sign") != 0).drop("_sign")

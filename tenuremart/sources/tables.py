@@ -225,8 +225,10 @@ class Table:
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make `rows` the content of some partitions, but leave those alone that have it."""
         self.create()
+        stored = self.read_partitions(partitions)
+        keys = self.relation.cluster_by if self.relation.is_daily_by_key else ()
         with cached(self._conform(rows)) as rows:
-            touched = self.partitions_of(differing_rows(self.read_partitions(partitions), rows))
+            touched = self.partitions_of(differing_rows(stored, rows, keys))
             if touched:
                 self.rewrite(touched, rows.where(self.relation.lies_in(touched)))
 

@@ -10,6 +10,7 @@ from tenuremart.columns import ACCOUNT, COUNT, DAY, USER
 from tenuremart.models import relations
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
+from tenuremart.operators.rows import differing_rows
 from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build
 from tenuremart.quality.report import chosen_checks
@@ -156,3 +157,10 @@ def test_only_months_with_repeats_are_counted_by_day(spark, open_users, largest_
     found = check.failing_rows(lambda _: stored)
     assert largest_shuffle(found) < USERS * DAYS / 4
     assert_rows(found, [(*key, 2) for key in repeated])
+
+
+def test_rows_compared_by_key_enter_the_shuffle_in_key_order(open_users):
+    differing = differing_rows(open_users, open_users.where(F.col(DAY) != jan(5)), [USER])
+    _, before_shuffle = plan_of(differing).split("Exchange")
+    assert before_shuffle.count(f"Sort [{USER}") == 2 and "Aggregate" not in before_shuffle
+    assert_rows(differing, open_users.where(F.col(DAY) == jan(5)))
