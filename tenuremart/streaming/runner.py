@@ -81,7 +81,8 @@ def replay(job: StreamJob, source_dir: str, warehouse: Warehouse, deliveries: in
 
     def land(source: Source, after: date | None, through: date | None) -> None:
         is_due = is_between("load_date", after and after + timedelta(days=1), through)
-        stored[source].where(is_due).write.mode("append").parquet(source.path(landing))
+        due = stored[source].where(is_due)
+        due.write.mode("append").option("compression", "zstd").parquet(source.path(landing))
 
     for bounds in pairwise([None, *cuts, None]):
         concurrently(spark, [partial(land, source, *bounds) for source in job.sources])

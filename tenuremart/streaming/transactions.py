@@ -14,7 +14,7 @@ from tenuremart.models.coverage import Coverage, coverage_from
 from tenuremart.models.metrics import WINDOW_DAYS, active_user_counts
 from tenuremart.models.relations import DIM_ACCOUNT
 from tenuremart.operators import day_sets
-from tenuremart.operators.rows import stack
+from tenuremart.operators.rows import stack, stack_by_key
 from tenuremart.operators.spans import merge_spans
 from tenuremart.session import materialized
 from tenuremart.sources.logs import TRANSACTIONS
@@ -101,13 +101,14 @@ def staged_counts_job() -> StreamJob:
         def add_once(stored: DataFrame, reported: DataFrame) -> DataFrame:
             already_added = F.max(F.when(F.col("batch_id") >= batch_id, F.col("reports")))
             return (
-                stack([stored, reported])
+                stack_by_key([stored, reported], [ACCOUNT])
                 .groupBy(*COUNTS.key)
                 .agg(
                     F.max(COUNT).alias(COUNT),
                     F.coalesce(already_added, F.sum("reports")).alias("reports"),
                     F.greatest(F.max("batch_id"), F.max("arrived_in")).alias("batch_id"),
                 )
+                .sortWithinPartitions(ACCOUNT, "date")
             )
 
         reported = batch.groupBy(*COUNTS.key).agg(

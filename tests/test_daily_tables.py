@@ -16,7 +16,8 @@ from tenuremart.plans.build import BuildOptions, build
 from tenuremart.quality.report import chosen_checks
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.logs import CREATED, TRANSACTIONS
-from tenuremart.sources.tables import Warehouse
+from tenuremart.sources.tables import Table, Warehouse
+from tenuremart.streaming.transactions import staged_counts_job
 from tests.bank import jan, on_time
 from tests.compare import assert_rows, plan_of
 
@@ -164,3 +165,10 @@ def test_rows_compared_by_key_enter_the_shuffle_in_key_order(open_users):
     _, before_shuffle = plan_of(differing).split("Exchange")
     assert before_shuffle.count(f"Sort [{USER}") == 2 and "Aggregate" not in before_shuffle
     assert_rows(differing, open_users.where(F.col(DAY) == jan(5)))
+
+
+def test_streamed_counts_meet_the_stored_ones_by_account(logs, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "rewrite", lambda _, days, rows, **how: plans.append(plan_of(rows)))
+    staged_counts_job().absorb(warehouse, logs[TRANSACTIONS], 0)
+    assert re.search(rf"Exchange hashpartitioning\({ACCOUNT}#\d+, \d+\)", plans[0])
