@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenuremart.functions.dates import hour_number
 from tenuremart.operators.rows import STANDS_FOR, stack, weight_of
 from tenuremart.operators.running import Running, with_running
+from tenuremart.session import materialize
 
 
 def next_match(
@@ -72,7 +73,7 @@ def version_at(
     bounds = periods.select(key, F.inline(F.array(opening, closing))).where(F.isnotnull(time))
     instants = requests.select(key, time).dropna().distinct()
     timeline = with_running(
-        stack([bounds, instants]),
+        materialize(stack([bounds, instants]), "timeline"),
         [key],
         slice_by=hour_number(time),
         refine_by=F.unix_micros(time),

@@ -44,7 +44,7 @@ def with_running(
         return rows.withColumns(whole_key)
 
     hot_keys = materialize(hot_keys, "hot-keys")
-    sliced = keyed.join(hot_keys, "_key", "left_semi")
+    sliced = materialize(keyed.join(hot_keys, "_key", "left_semi"), "hot-rows")
     sliced = sliced.withColumns({"_slice": slice_by, "_cut": F.lit(0)})
     if refine_by is not None:
         sliced = _cut_hot_slices(sliced, refine_by)

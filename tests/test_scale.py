@@ -11,6 +11,7 @@ from tenuremart.defaults import AS_OF
 from tenuremart.models.accounts import active_periods, compact_dimension, dimension_of
 from tenuremart.models.activity import activity_of
 from tenuremart.models.coverage import coverage_of
+from tenuremart.models.lookups import accounts_as_of
 from tenuremart.models.metrics import metrics_of
 from tenuremart.models.relations import STG_TRANSACTIONS
 from tenuremart.models.sql import ACCOUNT_DIMENSION
@@ -18,7 +19,7 @@ from tenuremart.operators.rows import join_skewed
 from tenuremart.quality import queries as quality
 from tenuremart.quality.periods import check_no_overlap, check_one_current, overlap_findings
 from tenuremart.session import configure, materialize
-from tenuremart.sources.logs import CLOSED, CREATED, REOPENED, TRANSACTIONS, Logs
+from tenuremart.sources.logs import CLOSED, CREATED, LOOKUPS, REOPENED, TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
 from tests.bank import jan, on_time
 from tests.compare import assert_matches_sql, plan_of, rows_of
@@ -148,3 +149,9 @@ def test_a_heavy_day_is_written_by_many_tasks_and_a_light_one_by_one(strained, t
     )
     files = data_files(Warehouse(strained, str(tmp_path))[STG_TRANSACTIONS].replace(rows))
     assert len(files["2024-01-01"]) == 1 and len(files["2024-01-02"]) >= 4
+
+
+def test_lookups_do_not_derive_their_timeline_from_the_dimension_again(spark, sample_dir):
+    dim = materialize(dimension_of(Logs.at(spark, sample_dir)), "dimension")
+    answers = accounts_as_of(LOOKUPS.read(spark, sample_dir), dim, "lookup_ts")
+    assert not set(dim.inputFiles()) & set(answers.inputFiles())
