@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenuremart.columns import (
@@ -83,7 +83,8 @@ def active_and_open_days(
 def calendar_rollup(transactions: DataFrame, coverage: Coverage, as_of: date) -> DataFrame:
     """Distinct active and open users per week, month, quarter and year.
 
-    Daily counts cannot be added up to these, because a user is active on many days.
+    Daily counts cannot be added up to these, because a user is active on many days. Instead each
+    user counts in their first month within a unit, so only the totals are held in memory.
     """
     users = active_and_open_days(transactions, coverage, as_of, since=CALENDAR_START)
     users = materialize(users, "user-months")
@@ -94,19 +95,29 @@ def calendar_rollup(transactions: DataFrame, coverage: Coverage, as_of: date) ->
         F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("unit_start"))
         for grain in ("month", "quarter", "year")
     ]
-    whole_months = (
-        users.repartition(USER)
-        .select(USER, "active", F.inline(F.array(*units_of_month)))
-        .groupBy("grain", "unit_start", USER)
-        .agg(F.sum(F.bit_count("active")).alias("active"))
-        .drop(USER)
+    earlier = Window.partitionBy(USER).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    is_active = F.col("active") != 0
+    whole_months = users.withColumns(
+        {
+            "last_open": F.max("month").over(earlier),
+            "last_active": F.max(F.when(is_active, F.col("month"))).over(earlier),
+        }
+    ).select(
+        "last_open",
+        "last_active",
+        F.bit_count("active").alias("active"),
+        F.inline(F.array(*units_of_month)),
     )
+
+    def not_yet_counted(last_month: str) -> Column:
+        return F.isnull(last_month) | (F.col(last_month) < F.col("unit_start"))
+
     units = (
         stack([weeks, whole_months])
         .groupBy("grain", "unit_start")
         .agg(
-            F.count_if(F.col("active") > 0).alias("active_users"),
-            F.count("*").alias("open_users"),
+            F.count_if(is_active & not_yet_counted("last_active")).alias("active_users"),
+            F.count_if(not_yet_counted("last_open")).alias("open_users"),
             F.sum("active").alias("active_user_days"),
         )
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenuremart.functions import day_masks
@@ -159,20 +159,29 @@ def days_per_week(sets: DataFrame, keys: Sequence[str], masks: Sequence[str]) ->
     """For each key and `week_start`, the number of days in each mask; empty weeks are left out.
 
     The input must have one row per key and month. It is shuffled by key before it grows, and the
-    result stays partitioned that way.
+    result stays partitioned that way. A week that lies in two of a key's months is given by the
+    later one, so no table of weeks is held in memory.
     """
-    from_monday = {name: F.expr(f"{name} << weekday(month)") for name in masks}
+    in_order = Window.partitionBy(*keys).orderBy("month")
+    follows = months_apart(F.lag("month").over(in_order), "month") == 1
+    is_followed = months_apart("month", F.lead("month").over(in_order)) == 1
+
+    def from_monday(name: str) -> Column:
+        before = F.when(follows, F.lag(name).over(in_order))
+        earlier_weeks = F.dayofmonth(F.date_sub("month", 1)) - F.weekday("month")
+        carried = F.zeroifnull(F.call_function("shiftright", before, earlier_weeks))
+        return F.expr(f"{name} << weekday(month)").bitwiseOR(carried)
+
+    handed_on = F.when(is_followed, week_of(F.add_months("month", 1)))
     weeks = (
-        sets.withColumns({"_monday": week_of("month"), **from_monday})
-        .repartition(*keys)
+        sets.withColumns({"_handed_on": handed_on, **{name: from_monday(name) for name in masks}})
         .withColumn("_skipped", F.explode(F.lit([0, 7, 14, 21, 28, 35])))
+        .withColumn("week_start", F.date_add(week_of("month"), "_skipped"))
         .withColumns({name: F.expr(f"({name} >> _skipped) & 127") for name in masks})
+        .where((_any_of(masks) != 0) & ~F.col("week_start").eqNullSafe(F.col("_handed_on")))
     )
-    return (
-        weeks.where(_any_of(masks) != 0)
-        .groupBy(*keys, F.date_add("_monday", "_skipped").alias("week_start"))
-        .agg(*[F.sum(F.bit_count(name)).alias(name) for name in masks])
-    )
+    counts = [F.bit_count(name).cast("long").alias(name) for name in masks]
+    return weeks.select(*keys, "week_start", *counts)
 
 
 def _up_to(count: int) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenuremart.analytics import queries as analytics
+from tenuremart.analytics.engagement import calendar_rollup
 from tenuremart.defaults import AS_OF
 from tenuremart.models.accounts import active_periods, compact_dimension, dimension_of
 from tenuremart.models.activity import activity_of
@@ -155,3 +156,10 @@ def test_lookups_do_not_derive_their_timeline_from_the_dimension_again(spark, sa
     dim = materialize(dimension_of(Logs.at(spark, sample_dir)), "dimension")
     answers = accounts_as_of(LOOKUPS.read(spark, sample_dir), dim, "lookup_ts")
     assert not set(dim.inputFiles()) & set(answers.inputFiles())
+
+
+def test_the_calendar_rollup_holds_no_table_of_users_and_units(strained, sample_dir):
+    logs = Logs.at(strained, sample_dir)
+    plan = plan_of(calendar_rollup(logs[TRANSACTIONS], coverage_of(logs), AS_OF))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert groupings and not any("user_id_hashed" in keys for keys in groupings)
