@@ -105,12 +105,15 @@ def with_deliveries(lines: DataFrame, logs: Logs, warehouse: Warehouse) -> Logs:
 
 
 def copy_logs(logs: Logs, warehouse: Warehouse) -> Logs:
-    """The warehouse's own copies of the logs, made on first use. The sources stay untouched."""
+    """The warehouse's own copies of the logs, made on first use. The sources stay untouched.
+
+    Each task writes the rows that it reads, in their order, to one file for each month of loads.
+    """
 
     def copy(log: Log) -> None:
         table = warehouse[LOG_COPIES[log]]
         if not table.exists():
-            table.replace(logs[log].withColumn("line_id", F.lit(None)))
+            table.replace(logs[log].withColumn("line_id", F.lit(None)), arranged=True)
 
     concurrently(warehouse.spark, [partial(copy, log) for log in ALL_LOGS])
     return Logs(lambda log: warehouse[LOG_COPIES[log]].read().drop("line_id"))

@@ -164,7 +164,7 @@ class Table:
         """Replace the whole table by rows that do not depend on it.
 
         The old rows stay until the new ones are completely written. Rows that are already
-        `arranged`, each task holding few months in key order, are not shuffled or sorted again.
+        `arranged`, each task holding few partitions, are written as they lie and in their order.
         """
         self.recover()
         if not self.exists():

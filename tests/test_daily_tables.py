@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT, COUNT, DAY, USER
+from tenuremart.feed.ingest import LOG_COPIES, copy_logs
 from tenuremart.models import relations
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
@@ -172,3 +173,12 @@ def test_streamed_counts_meet_the_stored_ones_by_account(logs, warehouse, monkey
     monkeypatch.setattr(Table, "rewrite", lambda _, days, rows, **how: plans.append(plan_of(rows)))
     staged_counts_job().absorb(warehouse, logs[TRANSACTIONS], 0)
     assert re.search(rf"Exchange hashpartitioning\({ACCOUNT}#\d+, \d+\)", plans[0])
+
+
+def test_logs_are_copied_without_a_shuffle_or_a_sort(logs_of, warehouse):
+    rows = [(jan(2), "b", 1, jan(40)), (None, None, None, jan(2)), (jan(2), "b", 1, jan(40))]
+    warehouse, plans = watched(warehouse)
+    copies = copy_logs(logs_of({TRANSACTIONS: rows}), warehouse)
+    assert not re.search("Exchange|Sort", plans[LOG_COPIES[TRANSACTIONS]])
+    assert warehouse[LOG_COPIES[TRANSACTIONS]].partitions() == {jan(1), jan(32)}
+    assert_rows(copies[TRANSACTIONS], rows)
