@@ -14,13 +14,15 @@ from tenuremart.operators import day_sets
 from tenuremart.operators.rows import differing_rows
 from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build
+from tenuremart.plans.loads import refresh_staging
 from tenuremart.quality.report import chosen_checks
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.logs import CREATED, TRANSACTIONS
-from tenuremart.sources.tables import Table, Warehouse
+from tenuremart.sources.tables import NULL_FOLDER, Table, Warehouse
 from tenuremart.streaming.transactions import staged_counts_job
 from tests.bank import jan, on_time
 from tests.compare import assert_rows, plan_of
+from tests.files import data_files, rewritten
 
 USERS, DAYS = 2_000, 40
 
@@ -182,3 +184,20 @@ def test_logs_are_copied_without_a_shuffle_or_a_sort(logs_of, warehouse):
     assert not re.search("Exchange|Sort", plans[LOG_COPIES[TRANSACTIONS]])
     assert warehouse[LOG_COPIES[TRANSACTIONS]].partitions() == {jan(1), jan(32)}
     assert_rows(copies[TRANSACTIONS], rows)
+
+
+def test_counts_are_merged_as_months_and_only_changed_days_are_rewritten(logs_of, warehouse):
+    stored = [(jan(1), "a", 5), (jan(2), "a", 5), (jan(3), None, None), (jan(4), None, 1)]
+    stored += [(jan(2), "b", 1), (None, "a", 1), (jan(31), "a", 1), (jan(32), "a", 1)]
+    no_news = [(jan(1), "a", 4), (jan(4), None, 1), (jan(32), "a", None)]
+    news = [(jan(2), "a", 6), (jan(3), None, -1), (None, "a", 2), (jan(31), "c", None)]
+    loaded = [(*row, jan(33)) for row in stored] + [(*row, jan(34)) for row in no_news + news]
+    logs, (warehouse, plans) = logs_of({TRANSACTIONS: loaded}), watched(warehouse)
+    table = warehouse[relations.STG_TRANSACTIONS]
+    refresh_staging(TRANSACTIONS, logs.loaded_by(jan(33)), warehouse)
+    for changed in (["2024-01-02", "2024-01-03", "2024-01-31", NULL_FOLDER], []):
+        before = data_files(table)
+        refresh_staging(TRANSACTIONS, logs, warehouse, merge=True)
+        assert rewritten(table, before) == changed
+        assert_rows(table.read(), [*news, stored[0], stored[3], stored[4], *stored[6:]])
+    assert not re.search("Exchange|Sort", plans[table.relation])
