@@ -15,6 +15,7 @@ from tenuremart.operators.rows import differing_rows
 from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build
 from tenuremart.plans.loads import refresh_staging
+from tenuremart.quality.failures import findings_by_subject, store_findings
 from tenuremart.quality.report import chosen_checks
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.logs import CREATED, TRANSACTIONS
@@ -201,3 +202,21 @@ def test_counts_are_merged_as_months_and_only_changed_days_are_rewritten(logs_of
         assert rewritten(table, before) == changed
         assert_rows(table.read(), [*news, stored[0], stored[3], stored[4], *stored[6:]])
     assert not re.search("Exchange|Sort", plans[table.relation])
+
+
+def test_doubled_days_are_found_and_listed_without_shuffling_them(
+    open_users, warehouse, largest_shuffle
+):
+    table = warehouse[relations.INT_OPEN_USERS].replace(open_users)
+    # Damage made up for the test: every row is stored twice.
+    table.append(table.read(), arranged=True)
+    [check] = chosen_checks([table.relation.name], ["no_duplicates"])
+    found = check.failing_rows(lambda _: table.read())
+    assert largest_shuffle(found) < USERS * DAYS / 4
+    assert_rows(found, open_users.select(DAY, USER, F.lit(2)))
+
+    store_findings(warehouse, lambda _: table.read(), [check])
+    listed = findings_by_subject(warehouse, [check])
+    assert "Exchange" not in plan_of(listed)
+    subjects = listed.select(F.to_date("subject_ts"), "subject_id", "failures")
+    assert_rows(subjects, open_users.select(DAY, USER, F.lit(1)))
