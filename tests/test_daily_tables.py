@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tenuremart.columns import ACCOUNT, COUNT, DAY, USER
 from tenuremart.feed.ingest import LOG_COPIES, copy_logs
 from tenuremart.models import relations
+from tenuremart.models.metrics import metrics_from_daily_rows
 from tenuremart.models.staging import stage_transactions
 from tenuremart.operators import day_sets
 from tenuremart.operators.rows import differing_rows
@@ -220,3 +221,19 @@ def test_doubled_days_are_found_and_listed_without_shuffling_them(
     assert "Exchange" not in plan_of(listed)
     subjects = listed.select(F.to_date("subject_ts"), "subject_id", "failures")
     assert_rows(subjects, open_users.select(DAY, USER, F.lit(1)))
+
+
+def test_the_history_is_stacked_without_a_shuffle(logs, built):
+    (warehouse, plans), relation = built, relations.INT_HISTORY
+    build(logs, warehouse, jan(4), BuildOptions([relation.name], check=False))
+    assert "Exchange" not in plans[relation]
+    assert_rows(warehouse[relation].read().drop("event_ts"), [("a", "created", "u", "t")])
+
+
+def test_stored_activity_is_shuffled_by_user_only_once(spark, open_users):
+    days = spark.createDataFrame([(jan(day),) for day in (31, 37, 38)], f"{DAY} date")
+    activity = open_users.where(F.col(DAY) <= jan(31)).withColumnRenamed(DAY, "date")
+    fact = metrics_from_daily_rows(days, activity, open_users)
+    assert plan_of(fact).count(f"Exchange hashpartitioning({USER}") == 1
+    counts = [(31, USERS, USERS, USERS, 1.0), (37, 0, USERS, USERS, 1.0), (38, 0, 0, USERS, 0.0)]
+    assert_rows(fact, [(jan(day), *values) for day, *values in counts])
