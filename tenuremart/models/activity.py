@@ -36,11 +36,13 @@ def while_open(account_days: DataFrame, coverage: Coverage, by: Sequence[str] =
     """Credit accounts' day sets to their users, keeping the days within a period, ends included.
 
     An account enters with one row per month, however many transactions it had. Its runs are
-    reduced to one mask for each of those rows, and only then are its holders joined.
+    reduced to one mask for each of those rows, and only then are its holders joined. A merge join
+    leaves an account's months side by side, so compression ships its id to the holders only once.
     """
     is_open = day_masks.span_mask("month", "valid_from_date", "valid_to_date")
+    runs = coverage.runs.where(F.isnotnull("valid_from_date"))
     covered = (
-        account_days.join(coverage.runs.where(F.isnotnull("valid_from_date")), ACCOUNT)
+        account_days.join(runs.hint("merge"), ACCOUNT)
         .withColumn("days", F.col("days").bitwiseAND(is_open))
         .where("days != 0")
     )

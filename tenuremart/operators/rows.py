@@ -45,18 +45,19 @@ def keep_least(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     return least.select(*keys, *[f"least.{name}" for name in order_by])
 
 
-def spread(lookup: DataFrame) -> DataFrame:
+def spread(lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Prepare an aggregate for a join on its own key with rows in which a key may be hot.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate that is still partitioned by the join key would be joined where it lies.
+    aggregate that is still partitioned by the join key would be joined where it lies. With its key
+    restated as an equal expression, it is shuffled for the join, once and in its present order.
     """
-    return lookup.hint("rebalance")
+    return lookup.withColumns({name: F.greatest(name, name) for name in on})
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a `lookup` aggregated by `on`, so that a hot key is split across tasks."""
-    return rows.join(spread(lookup), list(on), how)
+    return rows.join(spread(lookup, on), list(on), how)
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from tenuremart.session import configure, materialize
 from tenuremart.sources.logs import CLOSED, CREATED, LOOKUPS, REOPENED, TRANSACTIONS, Logs
 from tenuremart.sources.tables import Warehouse
 from tests.bank import jan, on_time
-from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.files import data_files
 
 
@@ -163,3 +163,10 @@ def test_the_calendar_rollup_holds_no_table_of_users_and_units(strained, sample_
     plan = plan_of(calendar_rollup(logs[TRANSACTIONS], coverage_of(logs), AS_OF))
     groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
     assert groupings and not any("user_id_hashed" in keys for keys in groupings)
+
+
+def test_an_aggregate_is_shuffled_only_once_more_for_a_skewed_join(strained):
+    rows = strained.range(6).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("key"))
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert plan_of(joined).count("Exchange") == 3
+    assert_rows(joined, [(None, None), (1, 2), (2, 2)] * 2)
