@@ -38,8 +38,13 @@ def while_open(account_days: DataFrame, coverage: Coverage, by: Sequence[str] =
     An account enters with one row per month, however many transactions it had. Its runs are
     reduced to one mask for each of those rows, and only then are its holders joined. A merge join
     leaves an account's months side by side, so compression ships its id to the holders only once.
+    Runs that come paired with their holders need a single join.
     """
     is_open = day_masks.span_mask("month", "valid_from_date", "valid_to_date")
+    if coverage.held_runs is not None:
+        held = account_days.join(coverage.held_runs.where(F.isnotnull("valid_from_date")), ACCOUNT)
+        held = held.withColumn("days", F.col("days").bitwiseAND(is_open)).where("days != 0")
+        return held.select(*by, USER, *account_days.columns).drop(ACCOUNT)
     runs = coverage.runs.where(F.isnotnull("valid_from_date"))
     covered = (
         account_days.join(runs.hint("merge"), ACCOUNT)
@@ -60,5 +65,5 @@ def user_activity_daily(
     transactions: DataFrame, coverage: Coverage, *, arranged: bool = False
 ) -> DataFrame:
     """One row per date and active user, on request already `arranged` for a write by date."""
-    per_user = day_sets.unite(active_days(transactions, coverage), [USER])
-    return day_sets.to_days(per_user, [USER], "date", arranged=arranged)
+    sets = active_days(transactions, coverage)
+    return day_sets.distinct_days(sets, [USER], "date", arranged=arranged)

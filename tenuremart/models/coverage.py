@@ -22,13 +22,17 @@ class Coverage(NamedTuple):
     """Distinct `holders` (account, user, type), and each account's `runs` of open days.
 
     A run has `valid_from_date` and `valid_to_date`, which is null while it is going.
+    `held_runs` are the `rows`, if their source has paired holders and runs already.
     """
 
     holders: DataFrame
     runs: DataFrame
+    held_runs: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """Each run for each holder. A holder without runs has one row with null dates."""
+        if self.held_runs is not None:
+            return self.held_runs
         return join_skewed(self.holders, self.runs, [ACCOUNT], "left")
 
 
@@ -36,7 +40,8 @@ def coverage_from(dim: DataFrame) -> Coverage:
     """The coverage of an account dimension: of the periods that end on one day, the longest."""
     longest = F.min("valid_from_date").alias("valid_from_date")
     runs = dim.groupBy(ACCOUNT, "valid_to_date").agg(longest)
-    return Coverage(dim.select(ACCOUNT, USER, TYPE).distinct(), runs)
+    held_runs = dim.groupBy(ACCOUNT, USER, TYPE, "valid_to_date").agg(longest)
+    return Coverage(dim.select(ACCOUNT, USER, TYPE).distinct(), runs, held_runs)
 
 
 def coverage_of(logs: Logs) -> Coverage:

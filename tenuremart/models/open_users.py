@@ -44,5 +44,5 @@ def open_users_daily(
 
     A user's periods are united before they become days, so the large result needs no `distinct`.
     """
-    per_user = day_sets.from_spans(open_spans(coverage.rows(), as_of, since, until), [USER])
-    return day_sets.to_days(per_user, [USER], DAY, arranged=arranged)
+    sets = day_sets.months_of_spans(open_spans(coverage.rows(), as_of, since, until))
+    return day_sets.distinct_days(sets, [USER], DAY, arranged=arranged)

@@ -79,6 +79,16 @@ def to_days(sets: DataFrame, keys: Sequence[str], day: str, *, arranged: bool =
     return _each_day(sets, ["days"]).select(F.date_add("month", "_offset").alias(day), *keys)
 
 
+def distinct_days(
+    sets: DataFrame, keys: Sequence[str], day: str, *, arranged: bool = False
+) -> DataFrame:
+    """`to_days` of sets that are yet to be united. One shuffle both unites and arranges them."""
+    if not arranged:
+        return to_days(unite(sets, keys), keys, day)
+    ranges = sets.select(*keys, "month", "days").repartitionByRange("month", *keys)
+    return to_days(unite(ranges, keys).sortWithinPartitions("month", *keys), keys, day)
+
+
 def values_per_month(
     rows: DataFrame, keys: Sequence[str], day: str, value: str, aggregate: Aggregate
 ) -> DataFrame:

@@ -202,7 +202,8 @@ def _coverage_near(accounts: DataFrame, warehouse: Warehouse) -> Coverage:
     """The coverage in these accounts' buckets. It is stored once per version of the dimension."""
     dim, tables = warehouse[DIM_ACCOUNT], (warehouse[HOLDERS], warehouse[OPEN_RUNS])
     marks = {DIM_ACCOUNT.name: dim.version()}
-    for table, rows in zip(tables, coverage_from(dim.read()), strict=True):
+    coverage = coverage_from(dim.read())
+    for table, rows in zip(tables, (coverage.holders, coverage.runs), strict=True):
         if table.marks() != marks:
             table.replace(rows).set_marks(marks)
     buckets = warehouse[OPEN_RUNS].partitions_of(accounts)

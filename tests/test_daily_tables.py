@@ -237,3 +237,18 @@ def test_stored_activity_is_shuffled_by_user_only_once(spark, open_users):
     assert plan_of(fact).count(f"Exchange hashpartitioning({USER}") == 1
     counts = [(31, USERS, USERS, USERS, 1.0), (37, 0, USERS, USERS, 1.0), (38, 0, 0, USERS, 0.0)]
     assert_rows(fact, [(jan(day), *values) for day, *values in counts])
+
+
+def test_days_are_united_and_arranged_in_one_shuffle(logs_of, warehouse):
+    created = on_time(("a", "u", "t", jan(1, 0)), ("b", "u", "t", jan(2, 0)))
+    used = on_time((jan(2), "a", 1), (jan(2), "b", 1))
+    warehouse, plans = watched(warehouse)
+    logs = logs_of({CREATED: created, TRANSACTIONS: used})
+    build(logs, warehouse, jan(2), BuildOptions(check=False))
+    activity, open_users = relations.INT_ACTIVITY, relations.INT_OPEN_USERS
+    for relation in (activity, open_users):
+        by_user = re.findall(rf"Exchange \w+\((?:month|{USER})", plans[relation])
+        assert len(by_user) == 1
+    assert "Join" not in plans[open_users]
+    assert_rows(warehouse[activity].read(), [(jan(2), "u")])
+    assert_rows(warehouse[open_users].read(), [(jan(day), "u", jan(2)) for day in (1, 2)])
