@@ -38,8 +38,8 @@ def stage_accounts_reopened(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_account_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the transaction counts by date, keeping the largest per day and account."""
-    staged = staging.stage_transactions(TRANSACTIONS.read(spark, source_dir))
-    return stored(relations.STG_TRANSACTIONS, staged)
+    staged = staging.stage_transactions(TRANSACTIONS.read(spark, source_dir), arranged=True)
+    return stored(relations.STG_TRANSACTIONS, staged, arranged=True)
 
 
 def account_status_history(spark: SparkSession, source_dir: str) -> DataFrame:

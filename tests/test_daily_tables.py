@@ -252,3 +252,10 @@ def test_days_are_united_and_arranged_in_one_shuffle(logs_of, warehouse):
     assert "Join" not in plans[open_users]
     assert_rows(warehouse[activity].read(), [(jan(2), "u")])
     assert_rows(warehouse[open_users].read(), [(jan(day), "u", jan(2)) for day in (1, 2)])
+
+
+def test_staged_counts_are_arranged_before_they_become_days(logs, warehouse):
+    (warehouse, plans), relation = watched(warehouse), relations.STG_TRANSACTIONS
+    refresh_staging(TRANSACTIONS, logs, warehouse)
+    assert not re.search("Exchange|Sort", plans[relation].split("Generate")[0])
+    assert_rows(warehouse[relation].read(), [(jan(2), "a", 1)])
