@@ -28,9 +28,10 @@ def check_no_duplicate_days(rows: DataFrame, day: str, keys: Sequence[str]) -> D
     """`check_no_duplicates` on a day and keys that recur daily.
 
     A key repeats a day only if it has more rows than days in the month. Just the months where some
-    key does are counted day by day, and they too are shuffled as one row per key.
+    key does are counted day by day, and they too are shuffled as one row per key. The search
+    for those months needs only hashes of the keys: a collision merely has one more month counted.
     """
-    sets = day_sets.tallied(keys, day, days=rows)
+    sets = day_sets.tallied(["_hash"], day, days=rows.withColumn("_hash", F.xxhash64(*keys)))
     suspects = day_sets.join_inexact_months(rows, day, sets, "left_semi")
     weighted = suspects.withColumn("row_count", weight_of(rows))
     months = day_sets.values_per_month(weighted, keys, day, "row_count", F.sum)

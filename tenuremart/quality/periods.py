@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tenuremart.columns import ACCOUNT
 from tenuremart.operators.fan_out import repeat_rows
-from tenuremart.operators.rows import count_by, stack, weight_of
+from tenuremart.operators.rows import count_by, join_skewed, stack, weight_of
 from tenuremart.operators.running import Running, with_running
+from tenuremart.session import materialize
 
 PERIOD = ("account_sk", ACCOUNT, "valid_from_at", "valid_to_at")
 NEVER = 2**63 - 1
@@ -41,7 +42,7 @@ def overlap_findings(dim: DataFrame) -> DataFrame:
     periods = count_by(dim, PERIOD, "copies")
     is_reversed = F.col("valid_from_at") >= F.col("valid_to_at")
     reversed_rows = periods.where(is_reversed).withColumnRenamed("copies", "findings")
-    comparable = periods.dropna(subset=["account_sk", ACCOUNT, "valid_from_at"]).withColumns(
+    comparable = _with_siblings(dim).withColumns(
         {
             "starts": F.unix_micros("valid_from_at"),
             "ends": F.coalesce(F.unix_micros("valid_to_at"), F.lit(NEVER)),
@@ -53,6 +54,14 @@ def overlap_findings(dim: DataFrame) -> DataFrame:
     return stack(findings)
 
 
+def _with_siblings(dim: DataFrame) -> DataFrame:
+    """The periods of accounts with several rows. Only they can overlap, and they are read often."""
+    known = dim.dropna(subset=["account_sk", ACCOUNT, "valid_from_at"])
+    accounts = known.groupBy(ACCOUNT).count().where("count > 1").select(ACCOUNT)
+    rows = join_skewed(known, accounts, [ACCOUNT], "left_semi")
+    return materialize(count_by(rows, PERIOD, "copies"), "periods")
+
+
 def _sharing_an_end(periods: DataFrame) -> DataFrame:
     """Periods with the same end all overlap, so a row's partners are counted, not paired."""
     asked_and_counted = periods.where("starts < ends").withColumn(

@@ -17,6 +17,7 @@ from tenuremart.plans.backfill import backfill
 from tenuremart.plans.build import BuildOptions, build
 from tenuremart.plans.loads import refresh_staging
 from tenuremart.quality.failures import findings_by_subject, store_findings
+from tenuremart.quality.periods import overlap_findings
 from tenuremart.quality.report import chosen_checks
 from tenuremart.quality.stores import compare_stores
 from tenuremart.sources.logs import CREATED, TRANSACTIONS
@@ -259,3 +260,15 @@ def test_staged_counts_are_arranged_before_they_become_days(logs, warehouse):
     refresh_staging(TRANSACTIONS, logs, warehouse)
     assert not re.search("Exchange|Sort", plans[relation].split("Generate")[0])
     assert_rows(warehouse[relation].read(), [(jan(2), "a", 1)])
+
+
+def test_accounts_with_one_period_are_not_searched_for_overlaps(spark, largest_shuffle):
+    dim = spark.range(USERS + 1).select(
+        F.col("id").cast("string").alias("account_sk"),
+        (F.col("id") % USERS).cast("string").alias(ACCOUNT),
+        F.timestamp_seconds("id").alias("valid_from_at"),
+        F.when(F.col("id") == 7, F.timestamp_seconds(F.lit(0))).alias("valid_to_at"),
+    )
+    found = overlap_findings(dim).select("account_sk", "findings")
+    assert largest_shuffle(found) < USERS / 4
+    assert_rows(found, [("0", 1), ("7", 1)])
