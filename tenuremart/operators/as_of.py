@@ -19,11 +19,8 @@ def next_match(
     Returns the distinct (`key`, `time`, `matched_at`). `inclusive` admits a match at the very
     same instant. Events without a time neither find a match nor serve as one.
     """
-    marks = (
-        events.select(key, time, is_match.alias("_is_match"))
-        .where(F.isnotnull(time) | ~F.col("_is_match"))
-        .distinct()
-    )
+    marks = events.select(key, time, is_match.alias("_is_match"))
+    marks = marks.where(F.isnotnull(time) | ~F.col("_is_match"))
     tie_order = F.desc("_is_match") if inclusive else F.asc("_is_match")
     backwards = with_running(
         marks,
@@ -32,6 +29,7 @@ def next_match(
         refine_by=F.unix_micros(time),
         order_by=[F.desc_nulls_first(time), tie_order],
         descending=True,
+        distinct=True,
         matched_at=Running(F.min, F.when(F.col("_is_match"), F.col(time))),
     )
     return backwards.where(~F.col("_is_match")).select(key, time, "matched_at")

@@ -28,6 +28,7 @@ def with_running(
     order_by: Sequence[Column | str],
     descending: bool = False,
     refine_by: Column | None = None,
+    distinct: bool = False,
     **running: Running,
 ) -> DataFrame:
     """Add, for each keyword, an aggregate of the key's strictly earlier rows; null if none.
@@ -35,20 +36,26 @@ def with_running(
     A plain window would sort a hot key in one task, so the keys are counted first. A hot one is
     cut into slices, such as hours, which must ascend along `order_by` (or be `descending`), the
     null slice first. A slice that is still hot is cut at quantiles of the number `refine_by`.
+    With `distinct`, copies of a row are dropped first, in the shuffle that the window needs anyway.
     """
     rows = rows.withColumns({name: part.value for name, part in running.items()})
     whole_key = _earlier(Window.partitionBy(*keys).orderBy(*order_by), running)
+
+    def key_by_key(cold: DataFrame) -> DataFrame:
+        return (cold.repartition(*keys).distinct() if distinct else cold).withColumns(whole_key)
+
     keyed = rows.withColumn("_key", F.struct(*keys))
     hot_keys = _hot(keyed, "_key")
     if hot_keys.isEmpty():
-        return rows.withColumns(whole_key)
+        return key_by_key(rows)
 
     hot_keys = materialize(hot_keys, "hot-keys")
-    sliced = materialize(keyed.join(hot_keys, "_key", "left_semi"), "hot-rows")
+    hot = keyed.join(hot_keys, "_key", "left_semi")
+    sliced = materialize(hot.distinct() if distinct else hot, "hot-rows")
     sliced = sliced.withColumns({"_slice": slice_by, "_cut": F.lit(0)})
     if refine_by is not None:
         sliced = _cut_hot_slices(sliced, refine_by)
-    cold = keyed.join(hot_keys, "_key", "left_anti").withColumns(whole_key)
+    cold = key_by_key(keyed.join(hot_keys, "_key", "left_anti"))
     return stack([cold, _across_slices(sliced, order_by, descending, running)]).select(rows.columns)
 
 

@@ -40,9 +40,10 @@ NAMES_FILE = "_published_as"
 MAX_READ_BRANCHES = 256
 
 # A task that writes many days side by side holds a row group and a page for each of them.
+# In pages of up to 256 KB, zstd would code short chance repeats within hashed ids at any level.
 SMALL_BUFFERS = {
     "parquet.block.size": str(4 * 2**20),
-    "parquet.page.size": str(64 * 2**10),
+    "parquet.page.size": str(512 * 2**10),
     "parquet.dictionary.page.size": str(64 * 2**10),
 }
 

@@ -272,3 +272,13 @@ def test_accounts_with_one_period_are_not_searched_for_overlaps(spark, largest_s
     found = overlap_findings(dim).select("account_sk", "findings")
     assert largest_shuffle(found) < USERS / 4
     assert_rows(found, [("0", 1), ("7", 1)])
+
+
+def test_a_stored_id_takes_less_room_than_its_hash(spark, warehouse):
+    users = 50_000
+    rows = spark.range(users).select(
+        F.lit(jan(1)).alias(DAY), F.md5(F.col("id").cast("string")).alias(USER)
+    )
+    rows = relations.written_on(rows, jan(1)).coalesce(1).sortWithinPartitions(USER)
+    table = warehouse[relations.INT_OPEN_USERS].replace(rows, arranged=True)
+    assert sum(f.stat().st_size for f in Path(table.path).rglob("*.parquet")) < 16 * users

@@ -170,3 +170,15 @@ def test_an_aggregate_is_shuffled_only_once_more_for_a_skewed_join(strained):
     joined = join_skewed(rows, rows.groupBy("key").count(), ["key"], "left")
     assert plan_of(joined).count("Exchange") == 3
     assert_rows(joined, [(None, None), (1, 2), (2, 2)] * 2)
+
+
+def test_repeated_events_are_dropped_and_paired_in_one_shuffle(strained):
+    events = strained.range(12).select(
+        F.lit("a").alias("account_id_hashed"),
+        F.timestamp_seconds(F.col("id") % 3).alias("event_ts"),
+        F.when(F.col("id") % 3 == 1, "closed").otherwise("reopened").alias("account_status"),
+    )
+    periods = active_periods(events)
+    assert plan_of(periods).count("Exchange") == 1
+    bounds = periods.select(F.unix_seconds("valid_from_at"), F.unix_seconds("valid_to_at"))
+    assert_rows(bounds, [(0, 1), (2, None)])
